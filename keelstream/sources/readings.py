@@ -19,12 +19,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Surrounding white space, as Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
-EDGE_SPACE = r"^\s+|\s+$"
+# Surrounding white space: space, tab, line feed, vertical tab, form feed, carriage return.
+# \z anchors at the very end; Java's $ would also match before a final line break.
+EDGE_SPACE = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+\z"
 # A whole number with an optional sign.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional sign: 30, 30.5, 30. or .5; no exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 READING_COLUMNS = ["id", "ts", "temp"]

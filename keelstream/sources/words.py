@@ -19,7 +19,7 @@ TOPIC_SEPARATORS = {"words": " ", "words_csv": ","}
 def split_keep_inner(col: Column, sep: str) -> Column:
     """Split at a literal separator, dropping trailing empty tokens only."""
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
