@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 
 def register_id_length(spark: SparkSession, name: str = "id_length") -> Callable[[Column], Column]:
@@ -28,7 +29,8 @@ def register_id_length(spark: SparkSession, name: str = "id_length") -> Callable
     return lambda col: F.call_function(name, col)
 
 
-@udtf(returnType="pos int, word string, len int", useArrow=True)
+@udtf(returnType=StructType([StructField("pos", IntegerType()), StructField("word", StringType()),
+                             StructField("len", IntegerType())]), useArrow=True)
 class SplitParts:
     """Rows (pos, word, len) for the '_'-separated parts of a string; trailing empty parts dropped."""
 
@@ -68,7 +70,7 @@ class UserAggregate:
         return partial.select(*keys, self.finish(*[F.col(n) for n in names]).alias(name))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _mean_finish(total: pd.Series, count: pd.Series) -> pd.Series:
     return total.astype("float64") / count.astype("float64")
 
