@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelstream.operators.scan import DEFAULT_ROWS_PER_BUCKET, bucket_seconds, seconds_bucket, time_bucket
 from keelstream.sources.readings import parse_json_readings, read_reading_files, readings_from_feed
-from keelstream.sources.tables import file_lines, json_messages, read_table, sensor_messages, word_messages
+from keelstream.sources.tables import file_lines, read_table, word_messages
 from keelstream.sources.words import tokens
 
 # Arrival order of topic messages, and of tokens within a message.
@@ -17,12 +17,13 @@ TOKEN_ORDER = ["arrival", "slot", "msg_offset", "pos"]
 
 def feed_readings(spark: SparkSession, base_dir: str, keep_line: bool = False) -> DataFrame:
     """Valid readings of the sensor line topic: slot, msg_offset, arrival, id, ts, temp (and line)."""
-    return readings_from_feed(sensor_messages(spark, base_dir), keep_line=keep_line)
+    return readings_from_feed(read_table(spark, base_dir, "sensor_feed"), keep_line=keep_line)
 
 
 def json_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid readings of the JSON sensor topic."""
-    return parse_json_readings(json_messages(spark, base_dir), on_error="quarantine").readings
+    """Valid readings of the JSON sensor topic, parsed where read and then each message once."""
+    raw = read_table(spark, base_dir, "sensor_json").select("slot", "msg_offset", "arrival", "payload")
+    return parse_json_readings(raw, on_error="quarantine").readings.distinct()
 
 
 def file_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,13 +19,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Surrounding white space: space, tab, line feed, vertical tab, form feed, carriage return.
-# \z anchors at the very end; Java's $ would also match before a final line break.
-EDGE_SPACE = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+\z"
-# A whole number with an optional sign.
+# Characters stripped from both ends of a line: space, tab, line feed, vertical tab, form feed, carriage return.
+EDGE_CHARS = " \t\n\x0b\f\r"
+# A whole number with an optional sign.  \z anchors at the very end (Java's $ also matches before a line break).
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional sign: 30, 30.5, 30. or .5; no exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
+DECIMAL_NUMBER = rf"^{DECIMAL}\z"
+# A whole valid line in one pattern, so each line is matched once: a non-empty id, a whole-number ts and a
+# decimal temp, then optionally more fields.  Comma-separated, or space-separated when the line has no comma.
+COMMA_LINE = rf"(?s)^[^,]+,[+-]?[0-9]+,{DECIMAL}(?:,.*)?\z"
+SENSOR_LINE = rf"(?s)^(?:[^,]+,[+-]?[0-9]+,{DECIMAL}(?:,.*)?|[^ ,]+ [+-]?[0-9]+ {DECIMAL}(?: [^,]*)?)\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 READING_COLUMNS = ["id", "ts", "temp"]
@@ -39,20 +43,25 @@ class Parsed(NamedTuple):
 
 
 def strip_space(col: Column) -> Column:
-    return F.regexp_replace(col, EDGE_SPACE, "")
+    return F.btrim(col, F.lit(EDGE_CHARS))
 
 
-def _typed_fields(fields: Column) -> tuple[Column, Column, Column, Column]:
-    """(id, ts, temp, error) from an array of at least three text fields."""
+def _typed_fields(s: Column, sep: Column | str, pattern: str) -> tuple[Column, Column, Column, Column]:
+    """(id, ts, temp, error) from a stripped line.
+
+    Only ``error`` matches ``pattern``, the whole-line shape; the typed values
+    are plain casts, right for every row whose error is null.  So a line is
+    matched once however many columns a query keeps.
+    """
+    fields = F.split(s, sep if isinstance(sep, Column) else F.lit(sep), 4)
     id_s, ts_s, temp_s = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
-    ts = F.when(ts_s.rlike(WHOLE_NUMBER), ts_s.try_cast("bigint"))
-    temp_d = F.when(temp_s.rlike(DECIMAL_NUMBER), temp_s.try_cast("double"))
+    ts = ts_s.try_cast("bigint")
+    temp_d = temp_s.try_cast("double")
     temp = F.when(F.abs(temp_d) < F.lit(float("inf")), temp_d)
     error = (
-        F.when(F.size(fields) < 3, F.lit("fewer than three fields"))
-        .when(id_s == "", F.lit("empty id"))
-        .when(ts.isNull(), F.lit("ts is not a whole number"))
-        .when(temp.isNull(), F.lit("temp is not a finite decimal"))
+        F.when(~s.rlike(pattern), F.lit("not id, whole-number ts and decimal temp"))
+        .when(ts.isNull(), F.lit("ts out of range"))
+        .when(temp.isNull(), F.lit("temp is not finite"))
     )
     return id_s, ts, temp, error
 
@@ -80,12 +89,12 @@ def parse_reading_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
 
     The line is stripped of surrounding white space and split on commas, or on
     single spaces when it has no comma.  Fields past the third are ignored; the
-    id is kept exactly as written.
+    id is kept exactly as written.  One pattern match per line decides validity.
     """
     line = F.col(line_col)
     s = strip_space(line)
-    fields = F.when(s.contains(","), F.split(s, ",", -1)).otherwise(F.split(s, " ", -1))
-    id_s, ts, temp, error = _typed_fields(fields)
+    sep = F.when(s.contains(","), F.lit(",")).otherwise(F.lit(" "))
+    id_s, ts, temp, error = _typed_fields(s, sep, SENSOR_LINE)
     error = F.when(line.isNull(), F.lit("null line")).otherwise(error)
     return df.withColumns({"id": id_s, "ts": ts, "temp": temp, "error": error})
 
@@ -101,9 +110,16 @@ def parse_readings(
     return _finish(parse_reading_lines(df, line_col), list(identity), line_col, on_error, drop_raw=not keep_line)
 
 
-def readings_from_feed(messages_df: DataFrame, keep_line: bool = False) -> DataFrame:
-    """The valid readings of a sensor line topic, bad lines set aside."""
-    return parse_readings(messages_df, on_error="quarantine", keep_line=keep_line).readings.drop("msg_key")
+def readings_from_feed(topic_df: DataFrame, keep_line: bool = False) -> DataFrame:
+    """The valid readings of a sensor line topic, each message once, bad lines set aside.
+
+    Lines are parsed where they are read and only valid, typed rows are
+    deduplicated: parsing is deterministic, so a message's copies still give
+    equal rows, and the shuffle carries typed columns instead of raw text.
+    """
+    cols = ["slot", "msg_offset", "arrival", "line"]
+    valid = parse_readings(topic_df.select(*cols), on_error="quarantine", keep_line=keep_line).readings
+    return valid.distinct()
 
 
 def _json_type(v: Column) -> Column:
@@ -120,11 +136,12 @@ def parse_json_readings(df: DataFrame, on_error: str = "quarantine", payload_col
     one complete JSON object, or whose fields are missing, null or malformed,
     is bad.
     """
-    v = F.try_parse_json(F.col(payload_col))
-    is_object = F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
-    id_v = F.try_variant_get(v, "$.id", "variant")
-    ts_v = F.try_variant_get(v, "$.ts", "variant")
-    temp_v = F.try_variant_get(v, "$.temp", "variant")
+    # One parse per payload: the object's three fields as a struct of JSON values.  ``inline`` makes them
+    # columns of a generator, which later expressions read without parsing the payload again.
+    fields = F.try_variant_get(F.try_parse_json(F.col(payload_col)), "$", "struct<id variant, ts variant, temp variant>")
+    df = df.select("*", F.inline(F.array(F.struct(fields.alias("_json")))))
+    is_object = F.col("_json").isNotNull()
+    id_v, ts_v, temp_v = F.col("_json.id"), F.col("_json.ts"), F.col("_json.temp")
     id_t, ts_t, temp_t = _json_type(id_v), _json_type(ts_v), _json_type(temp_v)
 
     id_s = F.when(id_t == "STRING", F.try_variant_get(id_v, "$", "string"))
@@ -150,7 +167,7 @@ def parse_json_readings(df: DataFrame, on_error: str = "quarantine", payload_col
         .when(ts.isNull(), F.lit("ts missing or not a whole number"))
         .when(temp.isNull(), F.lit("temp missing or not a finite number"))
     )
-    tagged = df.withColumns({"id": id_s, "ts": ts, "temp": temp, "error": error})
+    tagged = df.withColumns({"id": id_s, "ts": ts, "temp": temp, "error": error}).drop("_json")
     return _finish(tagged, list(identity), payload_col, on_error, drop_raw=True)
 
 
@@ -160,9 +177,10 @@ def parse_file_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     A leading byte-order mark, a trailing carriage return and surrounding white
     space are removed; lines left empty are skipped.  The rest splits on commas.
     """
-    s = strip_space(F.regexp_replace(F.col(line_col), "^" + BYTE_ORDER_MARK, ""))
-    fields = F.split(s, ",", -1)
-    id_s, ts, temp, error = _typed_fields(fields)
+    line = F.col(line_col)
+    no_mark = F.when(line.startswith(BYTE_ORDER_MARK), F.substring(line, 2, 1 << 30)).otherwise(line)
+    s = strip_space(no_mark)
+    id_s, ts, temp, error = _typed_fields(s, ",", COMMA_LINE)
     return df.where(s != "").withColumns({"id": id_s, "ts": ts, "temp": temp, "error": error})
 
 

@@ -2,9 +2,9 @@
 
 A topic message is identified by its position (``slot``, ``msg_offset``, and
 ``topic`` where several topics share a table).  Brokers deliver some messages
-twice; the copies are identical rows, so one hash aggregate on the position
-keeps each message once.  That aggregate is combined map-side, so a hot slot
-never lands in one task whole.
+twice; the copies are identical rows, so one hash aggregate over the row keeps
+each message once.  That aggregate is combined map-side, so a hot slot never
+lands in one task whole.
 """
 
 from __future__ import annotations
@@ -18,13 +18,35 @@ FILE_COLUMNS = ["file", "line_no", "line"]
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<base_dir>/<name>.parquet``, spread over every core when it splits into fewer parts."""
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer partitions.
+
+    A table stored as one large row group scans in a single task, which would
+    then parse every row alone.  Inputs that already split into enough parts
+    (any table of real size) are left as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def messages(df: DataFrame, identity: list[str]) -> DataFrame:
-    """Each message once: copies share their identity columns and are equal rows."""
-    return df.dropDuplicates(identity)
+    """Each message once.
+
+    Copies share their identity columns and are equal rows, so a ``distinct``
+    over the message's columns keeps one of each; it plans as a hash
+    aggregate with a map-side combine.  ``identity`` names the columns that
+    must hold the message position.
+    """
+    missing = [c for c in identity if c not in df.columns]
+    if missing:
+        raise ValueError(f"identity columns {missing} are not in the table")
+    return df.distinct()
 
 
 def sensor_messages(spark: SparkSession, base_dir: str, table: str = "sensor_feed") -> DataFrame:
