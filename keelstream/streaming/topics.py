@@ -1,0 +1,36 @@
+"""Streaming topic reader that stores its read positions per slot.
+
+Messages of each micro-batch are appended under the batch id, and the
+highest offset read per slot is upserted into a positions table: what a
+consumer group commits.  The stream checkpoint holds the source's own
+positions, so a restart resumes after the last committed batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keelstream.sinks.store import AppendTable, KeyedTable
+
+
+def topic_values(stream: DataFrame, dedup_delay: str = "10 minutes") -> DataFrame:
+    """slot, msg_offset, arrival and value = the line exactly as sent, each message once."""
+    return (stream.select("slot", "msg_offset", "arrival", F.col("line").alias("value"))
+            .withWatermark("arrival", dedup_delay)
+            .dropDuplicatesWithinWatermark(["slot", "msg_offset"]))
+
+
+def store_with_positions(messages: AppendTable, positions: KeyedTable):
+    """A ``foreachBatch`` writer: append the messages, then upsert the slot positions."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        messages.append(batch, batch_id)
+        latest = batch.groupBy("slot").agg(F.max("msg_offset").alias("msg_offset"))
+        current = positions.read()
+        if current is not None:
+            latest = (latest.unionByName(current.select("slot", "msg_offset"))
+                      .groupBy("slot").agg(F.max("msg_offset").alias("msg_offset")))
+        positions.upsert(latest, batch_id)
+
+    return write
