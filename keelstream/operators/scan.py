@@ -27,12 +27,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket that one task sorts, summed over all keys.
-DEFAULT_ROWS_PER_BUCKET = 250_000
+# Rows per bucket, summed over all keys: a bound on what one task sorts for a hot key, and the
+# divisor of the row count giving the number of buckets a key's carry window runs over.
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Session setting that overrides the default.
+ROWS_PER_BUCKET_CONF = "keelstream.scan.rowsPerBucket"
 # The narrowest bucket, in seconds.
 MIN_BUCKET_SECONDS = 0.001
 
 _BUCKET = "_scan_bucket"
+_WIDTHS: dict = {}
 
 
 @dataclass(frozen=True)
@@ -70,11 +74,23 @@ def bucket_seconds(df: DataFrame, time_col: str, rows_per_bucket: int = DEFAULT_
     """A bucket width that puts about ``rows_per_bucket`` rows of ``df`` in each bucket.
 
     One aggregate row (count, first and last time) reaches the driver.  Pass
-    the raw input table, which is cheaper to count than a derived one.
+    the raw input table, which is cheaper to count than a derived one.  The
+    width is remembered per set of input files, so jobs over the same files
+    compute it once.
     """
+    key = (tuple(sorted(df.inputFiles())), time_col, rows_per_bucket, seconds)
+    if key[0] and key in _WIDTHS:
+        return _WIDTHS[key]
     c = F.col(time_col)
     t = c.cast("double") if seconds else F.unix_micros(c) / F.lit(1_000_000.0)
     n, lo, hi = df.agg(F.count(c), F.min(t), F.max(t)).first()
+    width = _width(n, lo, hi, rows_per_bucket)
+    if key[0]:
+        _WIDTHS[key] = width
+    return width
+
+
+def _width(n, lo, hi, rows_per_bucket: int) -> float:
     if not n or lo is None or hi is None or hi <= lo:
         return 3600.0
     return max(MIN_BUCKET_SECONDS, (hi - lo) * rows_per_bucket / n)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import DEFAULT_ROWS_PER_BUCKET, bucket_seconds, seconds_bucket, time_bucket
+from keelstream.operators.scan import (DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, bucket_seconds, seconds_bucket,
+                                       time_bucket)
 from keelstream.sources.readings import parse_json_readings, read_reading_files, readings_from_feed
 from keelstream.sources.tables import file_lines, read_table, word_messages
 from keelstream.sources.words import tokens
@@ -37,10 +38,15 @@ def word_topic_tokens(spark: SparkSession, base_dir: str, topic: str = "words")
     return tokens(word_messages(spark, base_dir, topic=topic), sep=sep).withColumn("pos", F.col("pos").cast("int"))
 
 
-def bucket_width(spark: SparkSession, base_dir: str, table: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+def rows_per_bucket(spark: SparkSession) -> int:
+    """Rows per scan bucket: the session's ``keelstream.scan.rowsPerBucket``, else the default."""
+    return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+
+
+def bucket_width(spark: SparkSession, base_dir: str, table: str, rows: int | None = None,
                  col: str = "arrival") -> float:
-    """Bucket width in seconds giving about ``rows_per_bucket`` rows of the raw table per bucket."""
-    return bucket_seconds(read_table(spark, base_dir, table), col, rows_per_bucket)
+    """Bucket width in seconds giving about ``rows`` rows of the raw table per bucket."""
+    return bucket_seconds(read_table(spark, base_dir, table), col, rows or rows_per_bucket(spark))
 
 
 def micros_bucket(col: str, width_seconds: float) -> Column:
@@ -48,15 +54,11 @@ def micros_bucket(col: str, width_seconds: float) -> Column:
     return F.floor(F.col(col) / F.lit(max(1, int(round(width_seconds * 1_000_000)))))
 
 
-def arrival_bucket(spark: SparkSession, base_dir: str, table: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   col: str = "arrival") -> Column:
+def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> Column:
     """A bucket of ``col`` sized from the raw table so each bucket holds about ``rows_per_bucket`` rows."""
-    width = bucket_seconds(read_table(spark, base_dir, table), col, rows_per_bucket)
-    return time_bucket(col, width)
+    return time_bucket(col, bucket_width(spark, base_dir, table, col=col))
 
 
-def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed",
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, col: str = "ts") -> Column:
+def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed", col: str = "ts") -> Column:
     """A bucket of event-time seconds, sized like ``arrival_bucket`` from the table's arrival span."""
-    width = bucket_seconds(read_table(spark, base_dir, table), "arrival", rows_per_bucket)
-    return seconds_bucket(col, max(1.0, width))
+    return seconds_bucket(col, max(1.0, bucket_width(spark, base_dir, table)))

@@ -12,40 +12,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, alerts
-from keelstream.plans.files import tagged_readings
 from keelstream.plans.inputs import ARRIVAL_ORDER, arrival_bucket, feed_readings
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, KeyedTable
 from keelstream.sources.readings import parse_json_readings, parse_readings, read_reading_files
-from keelstream.sources.tables import file_lines, json_messages, sensor_messages
+from keelstream.sources.tables import file_lines, read_table, sensor_messages
 
 READINGS_SCHEMA = "source string, src_ref string, id string, ts bigint, temp double"
 QUARANTINE_SCHEMA = "source string, src_ref string, raw string, error string"
 
 
-def quarantine_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bad input of every reading source, with source, reference, raw text and reason."""
+def _tagged(parsed_valid: DataFrame, parsed_bad: DataFrame, source: str, ref, raw: str) -> DataFrame:
+    good = parsed_valid.select(F.lit("readings").alias("kind"), F.lit(source).alias("source"), ref.alias("src_ref"),
+                               "id", "ts", "temp", F.lit(None).cast("string").alias("raw"),
+                               F.lit(None).cast("string").alias("error"))
+    bad = parsed_bad.select(F.lit("quarantine").alias("kind"), F.lit(source).alias("source"), ref.alias("src_ref"),
+                            F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("ts"),
+                            F.lit(None).cast("double").alias("temp"), F.col(raw).alias("raw"), "error")
+    return good.unionByName(bad)
+
+
+def landing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every input row of the three sources once, as ``kind`` 'readings' or 'quarantine'.
+
+    Topic messages are parsed where read; valid rows are deduplicated as typed
+    rows, bad ones with their raw text.  File lines are each their own row.
+    """
     ref = F.concat_ws(":", F.col("slot").cast("string"), F.col("msg_offset").cast("string"))
     fref = F.concat_ws(":", F.col("file"), F.col("line_no").cast("string"))
-    feed = parse_readings(sensor_messages(spark, base_dir), on_error="quarantine").quarantine
-    js = parse_json_readings(json_messages(spark, base_dir), on_error="quarantine").quarantine
-    fl = read_reading_files(file_lines(spark, base_dir), on_error="quarantine").quarantine
-    return (feed.select(F.lit("feed").alias("source"), ref.alias("src_ref"), F.col("line").alias("raw"), "error")
-            .unionByName(js.select(F.lit("json").alias("source"), ref.alias("src_ref"),
-                                   F.col("payload").alias("raw"), "error"))
-            .unionByName(fl.select(F.lit("file").alias("source"), fref.alias("src_ref"),
-                                   F.col("line").alias("raw"), "error")))
+    feed_raw = read_table(spark, base_dir, "sensor_feed").select("slot", "msg_offset", "arrival", "line")
+    feed = parse_readings(feed_raw, on_error="quarantine")
+    json_raw = read_table(spark, base_dir, "sensor_json").select("slot", "msg_offset", "arrival", "payload")
+    js = parse_json_readings(json_raw, on_error="quarantine")
+    fl = read_reading_files(file_lines(spark, base_dir), on_error="quarantine")
+    return (_tagged(feed.readings.distinct(), feed.quarantine.distinct(), "feed", ref, "line")
+            .unionByName(_tagged(js.readings.distinct(), js.quarantine.distinct(), "json", ref, "payload"))
+            .unionByName(_tagged(fl.readings, fl.quarantine, "file", fref, "line")))
+
+
+def quarantine_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad input of every reading source, with source, reference, raw text and reason."""
+    return landing_rows(spark, base_dir).where(F.col("kind") == "quarantine").select("source", "src_ref", "raw", "error")
 
 
 def readings_landing_job(spark: SparkSession, base_dir: str, path: str | None = None, batch_id: int = 0) -> DataFrame:
-    """All valid readings of the three sources landed in one table; bad input to a quarantine table."""
+    """All valid readings of the three sources landed in one table; bad input in a quarantine table.
+
+    One pass writes both tables: the batch folder is split by ``kind``.
+    """
     root = path or work_path(spark, "tables", "landing", unique=True)
-    parts = tagged_readings(spark, base_dir)
-    valid = parts["feed"].unionByName(parts["json"]).unionByName(parts["file"])
-    AppendTable(spark, f"{root}/readings").append(valid, batch_id)
-    AppendTable(spark, f"{root}/quarantine").append(quarantine_of(spark, base_dir), batch_id)
-    return AppendTable(spark, f"{root}/readings").read(READINGS_SCHEMA).select(
-        "source", "src_ref", "id", "ts", "temp")
+    table = AppendTable(spark, f"{root}/landed")
+    table.append(landing_rows(spark, base_dir), batch_id, split_by="kind")
+    return table.read_part("kind=readings", READINGS_SCHEMA).select("source", "src_ref", "id", "ts", "temp")
 
 
 def topic_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -86,8 +86,22 @@ class AppendTable:
     def batches(self) -> list[int]:
         return _committed(self.spark, self.path, "batch=")
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+    def append(self, batch: DataFrame, batch_id: int, split_by: str | None = None) -> None:
+        """Write ``batch`` as batch ``batch_id``; ``split_by`` files its rows under one folder per value."""
+        writer = batch.write.mode("overwrite")
+        if split_by:
+            writer = writer.partitionBy(split_by)
+        writer.parquet(f"{self.path}/batch={int(batch_id)}")
+
+    def read_part(self, part: str, schema: str | None = None) -> DataFrame | None:
+        """The rows filed under ``part`` (for example ``kind=readings``) in every committed batch."""
+        fs_paths = [f"{self.path}/batch={i}/{part}" for i in self.batches()]
+        fs, _ = _fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        present = [p for p in fs_paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
+        if not present:
+            return self.spark.createDataFrame([], schema) if schema else None
+        return self.spark.read.parquet(*present)
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         ids = self.batches()

@@ -29,6 +29,8 @@ def spark():
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.ui.showConsoleProgress": "false",
+        # Small scan buckets, so running aggregates cross many buckets even on small tables.
+        "keelstream.scan.rowsPerBucket": "300",
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
