@@ -15,6 +15,8 @@ from keelstream.operators import aggregates, alerts, lateness, rolling, routing,
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, bucket_width, feed_readings, micros_bucket,
                                      ts_bucket)
+from keelstream.session import work_path
+from keelstream.sinks.store import AppendTable
 from keelstream.sources.readings import parse_readings
 from keelstream.sources.tables import sensor_messages
 
@@ -49,10 +51,25 @@ def filter_threshold_job(spark: SparkSession, base_dir: str, threshold: float =
     return routing.above(feed_readings(spark, base_dir), threshold).select(*IDENTITY, "id", "ts", "temp")
 
 
-def reading_router_job(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
-    """Readings with ``route`` high or low; ``routing.select_branch`` gives each output."""
+def reading_router_job(spark: SparkSession, base_dir: str, threshold: float = 30.0, path: str | None = None,
+                       batch_id: int = 0) -> DataFrame:
+    """Readings routed to a high and a low output by temp; bad lines set aside.
+
+    One pass writes both outputs (filed by ``route``) and the set-aside lines;
+    the two outputs are returned together, each row with its route.
+    """
+    root = path or work_path(spark, "tables", "router", unique=True)
     labelled = routing.label_high_low(feed_readings(spark, base_dir), threshold, out="route")
-    return labelled.select(*IDENTITY, "id", "ts", "temp", "route")
+    outputs = AppendTable(spark, f"{root}/routed")
+    outputs.append(labelled.select(*IDENTITY, "id", "ts", "temp", "route"), batch_id, split_by="route")
+    AppendTable(spark, f"{root}/set_aside").append(quarantined_lines(spark, base_dir), batch_id)
+    high = outputs.read_part("route=high", ROUTED_SCHEMA)
+    low = outputs.read_part("route=low", ROUTED_SCHEMA)
+    return (high.withColumn("route", F.lit("high")).unionByName(low.withColumn("route", F.lit("low")))
+            .select(*IDENTITY, "id", "ts", "temp", "route"))
+
+
+ROUTED_SCHEMA = "slot int, msg_offset bigint, id string, ts bigint, temp double"
 
 
 def select_where_job(spark: SparkSession, base_dir: str, sensor: str = "sensor_1", use_sql: bool = False) -> DataFrame:
@@ -64,9 +81,27 @@ def select_where_job(spark: SparkSession, base_dir: str, sensor: str = "sensor_1
     return spark.sql("SELECT slot, msg_offset, id, temp FROM readings WHERE id = :sensor", args={"sensor": sensor})
 
 
-def side_output_job(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
-    """Branch 'main' keeps hot readings' raw lines; branch 'side' keeps (id, temp) of the others."""
-    return routing.side_output_split(feed_readings(spark, base_dir, keep_line=True), threshold)
+def side_output_job(spark: SparkSession, base_dir: str, threshold: float = 30.0, path: str | None = None,
+                    batch_id: int = 0) -> DataFrame:
+    """Branch 'main' keeps hot readings' raw lines; branch 'side' keeps (id, temp) of the others.
+
+    The two outputs are written separately in one pass and returned together.
+    """
+    root = path or work_path(spark, "tables", "side_output", unique=True)
+    split = routing.side_output_split(feed_readings(spark, base_dir, keep_line=True), threshold)
+    table = AppendTable(spark, f"{root}/outputs")
+    table.append(split, batch_id, split_by="branch")
+    schema = "slot int, msg_offset bigint, line string, id string, temp double"
+    main = table.read_part("branch=main", schema).withColumn("branch", F.lit("main"))
+    side = table.read_part("branch=side", schema).withColumn("branch", F.lit("side"))
+    return main.unionByName(side).select(*IDENTITY, "branch", "line", "id", "temp")
+
+
+def quarantine_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad input set aside by the landing job, counted per source and reason."""
+    from keelstream.plans.landing import quarantine_of
+
+    return quarantine_of(spark, base_dir).groupBy("source", "error").agg(F.count(F.lit(1)).alias("count"))
 
 
 def connect_co_map_job(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:

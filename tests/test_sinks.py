@@ -70,3 +70,31 @@ def test_partition_map_task_indexes(spark, data_dir):
     n = feed_readings(spark, base).rdd.getNumPartitions()
     tasks = {r.task for r in out.select("task").distinct().collect()}
     assert tasks <= set(range(max(n, 1))) and out.count() == feed_readings(spark, base).count()
+
+
+def test_quarantine_report_counts_every_bad_row(spark, data_dir):
+    from keelstream.plans import inputs, sensors
+    from keelstream.sources.tables import read_table
+
+    base = os.path.join(data_dir, "odd")
+    report = {(r.source, r.error): r["count"] for r in sensors.quarantine_report_job(spark, base).collect()}
+    feed_msgs = read_table(spark, base, "sensor_feed").select("slot", "msg_offset").distinct().count()
+    json_msgs = read_table(spark, base, "sensor_json").select("slot", "msg_offset").distinct().count()
+    assert sum(v for (s, _), v in report.items() if s == "feed") == feed_msgs - inputs.feed_readings(spark, base).count()
+    assert sum(v for (s, _), v in report.items() if s == "json") == json_msgs - inputs.json_readings(spark, base).count()
+
+
+def test_router_and_side_outputs_partition_the_readings(spark, data_dir):
+    from keelstream.plans import sensors
+    from keelstream.plans.inputs import feed_readings
+
+    base = os.path.join(data_dir, "sf0.001")
+    n = feed_readings(spark, base).count()
+    root = work_path(spark, "router", unique=True)
+    routed = sensors.reading_router_job(spark, base, path=root)
+    high = AppendTable(spark, f"{root}/routed").read_part("route=high")
+    low = AppendTable(spark, f"{root}/routed").read_part("route=low")
+    assert high.count() + low.count() == n == routed.count()
+    assert high.where("temp <= 30").count() == 0 and low.where("temp > 30").count() == 0
+    side = sensors.side_output_job(spark, base)
+    assert side.count() == n and side.where("branch = 'main' AND line IS NULL").count() == 0
