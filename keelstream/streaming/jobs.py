@@ -55,3 +55,23 @@ def run_topic_lines(spark: SparkSession, inbox: str, root: str) -> DataFrame:
     runner.run_available(stream.writeStream.option("checkpointLocation", f"{root}/checkpoints/topic")
                          .foreachBatch(topics.store_with_positions(messages, positions)))
     return messages.read("slot int, msg_offset bigint, arrival timestamp, value string")
+
+
+WORD_FEED_SCHEMA = "topic string, slot int, msg_offset bigint, arrival timestamp, line string"
+
+
+def run_word_count_table(spark: SparkSession, inbox: str, root: str) -> DataFrame:
+    """Keep absolute counts of space-separated words in a table keyed by word; return the table."""
+    from keelstream.sources.words import tokens
+    from keelstream.streaming.word_counts import message_stream
+
+    msgs = message_stream(runner.read_landed(spark, inbox, WORD_FEED_SCHEMA))
+    counts = tokens(msgs.where("topic = 'words'"), sep=" ").groupBy("word").count()
+    table = KeyedTable(spark, f"{root}/word_counts", ["word"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.selectExpr("word", "CAST(count AS BIGINT) AS ct"), batch_id)
+
+    runner.run_available(counts.writeStream.outputMode("update")
+                         .option("checkpointLocation", f"{root}/checkpoints/word_counts").foreachBatch(write))
+    return table.read("word string, ct bigint")

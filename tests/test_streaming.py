@@ -101,3 +101,35 @@ def test_topic_lines_resume_from_positions(spark, base):
     top = {r.slot: r.m for r in read_table(spark, base, "sensor_feed").groupBy("slot")
            .agg(F.max("msg_offset").alias("m")).collect()}
     assert positions == top
+
+
+def test_word_count_table_stream_restart(spark, base):
+    from keelstream.plans import outputs
+
+    root = work_path(spark, "stream_word_table", unique=True)
+    first, second = _halves(spark, base, "word_feed")
+    _land(first, f"{root}/inbox", 1)
+    jobs.run_word_count_table(spark, f"{root}/inbox/*", root)
+    _land(second, f"{root}/inbox", 2)
+    got = jobs.run_word_count_table(spark, f"{root}/inbox/*", root)
+    again = jobs.run_word_count_table(spark, f"{root}/inbox/*", root)
+    want = sorted(rows_of_spark(outputs.word_count_table_job(spark, base)))
+    assert sorted(rows_of_spark(got)) == want == sorted(rows_of_spark(again))
+
+
+def test_grouped_aggregates_run_on_streams(spark, base):
+    from keelstream.operators import aggregates
+    from keelstream.streaming.monitor import stream_readings
+
+    root = work_path(spark, "stream_minmax", unique=True)
+    first, second = _halves(spark, base, "sensor_feed")
+    # One file per half, read one per micro-batch: files land in arrival order, as a topic delivers them.
+    _land(first.coalesce(1), f"{root}/inbox", 1)
+    _land(second.coalesce(1), f"{root}/inbox", 2)
+    stream = stream_readings(runner.read_landed(spark, f"{root}/inbox/*", jobs.SENSOR_FEED_SCHEMA, 1))
+    mm = aggregates.min_max_per_key(stream, ["id"])
+    table = KeyedTable(spark, f"{root}/minmax", ["id"])
+    runner.run_available(mm.writeStream.outputMode("update").option("checkpointLocation", f"{root}/ck")
+                         .foreachBatch(lambda b, i: table.upsert(b, i)))
+    want = sorted(rows_of_spark(aggregates.min_max_per_key(inputs.feed_readings(spark, base), ["id"])))
+    assert sorted(rows_of_spark(table.read())) == want
