@@ -9,8 +9,10 @@ so the scan splits the order into buckets instead:
    each row its aggregate *within* the bucket; each bucket is its own task.
 2. A grouped aggregate gives each ``(key, bucket)`` its total, combined
    map-side, so the hot key costs no more than any other.
-3. A window over that small table of totals, per key in bucket order, gives
-   each bucket the aggregate of all earlier buckets (its *carry*).
+3. Windows over that small table of totals give each bucket the aggregate
+   of all earlier buckets of its key (its *carry*), in two levels (buckets
+   within a super-bucket, then super-buckets), so no task scans all of a
+   key's buckets.
 4. Joining the carry back and combining it with the local value gives the
    exact running aggregate.
 
@@ -36,6 +38,9 @@ ROWS_PER_BUCKET_CONF = "keelstream.scan.rowsPerBucket"
 MIN_BUCKET_SECONDS = 0.001
 
 _BUCKET = "_scan_bucket"
+_SUPER = "_scan_super"
+# Buckets per super-bucket in the two-level carry.
+FANOUT = 1024
 _WIDTHS: dict = {}
 
 
@@ -104,6 +109,7 @@ def running(
     aggs: list[Running],
     inclusive: bool = True,
     peers: bool = False,
+    fanout: int = FANOUT,
 ) -> DataFrame:
     """Add one column per ``Running`` aggregate over each key's rows in ``order``.
 
@@ -113,6 +119,7 @@ def running(
     a SQL ``RANGE`` frame does; the bucket must then be a function of it.
     ``prev`` is always the value of the row just before, or null for a key's
     first row.  ``bucket`` must not decrease along ``order`` within a key.
+    ``fanout`` is the number of buckets per super-bucket of the carry.
     """
     if peers and not inclusive:
         raise ValueError("peers frames are inclusive")
@@ -150,20 +157,7 @@ def running(
 
     with_local = d.withColumns(local)
     per_bucket = d.groupBy(*part).agg(*totals)
-    wk = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    carry = {}
-    for a in aggs:
-        t = F.col(f"_t_{a.name}")
-        if a.kind in ("count", "sum"):
-            carry[f"_c_{a.name}"] = F.sum(t).over(before)
-        elif a.kind == "max":
-            carry[f"_c_{a.name}"] = F.max(t).over(before)
-        elif a.kind == "min":
-            carry[f"_c_{a.name}"] = F.min(t).over(before)
-        else:
-            carry[f"_c_{a.name}"] = F.lag(t).over(wk)
-    carried = per_bucket.select(*part, *[v.alias(k) for k, v in carry.items()])
+    carried = _carry(per_bucket, keys, aggs, fanout)
 
     joined = with_local.join(carried, on=part, how="left")
     out = {}
@@ -183,6 +177,62 @@ def running(
     return joined.withColumns(out).drop(*helper)
 
 
+def _carry(per_bucket: DataFrame, keys: list[str], aggs: list[Running], fanout: int) -> DataFrame:
+    """Each bucket's aggregate over all earlier buckets of its key, in two levels.
+
+    Buckets group into super-buckets of ``fanout``.  A window within each
+    super-bucket gives the prefix over earlier buckets there; a window over
+    the super-bucket totals gives the prefix over earlier super-buckets.  No
+    task handles more than ``fanout`` buckets, or one key's super-buckets.
+    """
+    pb = per_bucket.withColumn(_SUPER, F.floor(F.col(_BUCKET) / F.lit(fanout)))
+    w1 = Window.partitionBy(*keys, _SUPER).orderBy(_BUCKET)
+    before1 = w1.rowsBetween(Window.unboundedPreceding, -1)
+    level1, level2_totals = {}, []
+    for a in aggs:
+        t = F.col(f"_t_{a.name}")
+        if a.kind in ("count", "sum"):
+            level1[f"_c1_{a.name}"] = F.sum(t).over(before1)
+            level2_totals.append(F.sum(t).alias(f"_s_{a.name}"))
+        elif a.kind in ("max", "min"):
+            fn = F.max if a.kind == "max" else F.min
+            level1[f"_c1_{a.name}"] = fn(t).over(before1)
+            level2_totals.append(fn(t).alias(f"_s_{a.name}"))
+        else:
+            level1[f"_c1_{a.name}"] = F.lag(t).over(w1)
+            level1[f"_f1_{a.name}"] = F.row_number().over(w1) == 1
+            level2_totals.append(F.max_by(t, F.col(_BUCKET)).alias(f"_s_{a.name}"))
+    lvl1 = pb.select(*keys, _BUCKET, _SUPER, *[v.alias(k) for k, v in level1.items()])
+    supers = pb.groupBy(*keys, _SUPER).agg(*level2_totals)
+    w2 = Window.partitionBy(*keys).orderBy(_SUPER) if keys else Window.orderBy(_SUPER)
+    before2 = w2.rowsBetween(Window.unboundedPreceding, -1)
+    level2 = {}
+    for a in aggs:
+        t = F.col(f"_s_{a.name}")
+        if a.kind in ("count", "sum"):
+            level2[f"_c2_{a.name}"] = F.sum(t).over(before2)
+        elif a.kind == "max":
+            level2[f"_c2_{a.name}"] = F.max(t).over(before2)
+        elif a.kind == "min":
+            level2[f"_c2_{a.name}"] = F.min(t).over(before2)
+        else:
+            level2[f"_c2_{a.name}"] = F.lag(t).over(w2)
+    lvl2 = supers.select(*keys, _SUPER, *[v.alias(k) for k, v in level2.items()])
+    both = lvl1.join(lvl2, on=[*keys, _SUPER], how="left")
+    out = {}
+    for a in aggs:
+        c1, c2 = F.col(f"_c1_{a.name}"), F.col(f"_c2_{a.name}")
+        if a.kind in ("count", "sum"):
+            out[f"_c_{a.name}"] = F.when(c1.isNull(), c2).when(c2.isNull(), c1).otherwise(c1 + c2)
+        elif a.kind == "max":
+            out[f"_c_{a.name}"] = F.greatest(c1, c2)
+        elif a.kind == "min":
+            out[f"_c_{a.name}"] = F.least(c1, c2)
+        else:
+            out[f"_c_{a.name}"] = F.when(F.col(f"_f1_{a.name}"), c2).otherwise(c1)
+    return both.select(*keys, _BUCKET, *[v.alias(k) for k, v in out.items()])
+
+
 def row_numbers(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
                 name: str = "n") -> DataFrame:
     """1, 2, 3, ... per key in ``order``: the running count of rows."""

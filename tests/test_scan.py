@@ -14,12 +14,13 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-5, 5)),
 
 
 @settings(max_examples=12, deadline=None)
-@given(data=rows, width=st.integers(1, 7))
-def test_running_matches_plain_window(spark, data, width):
+@given(data=rows, width=st.integers(1, 7), fanout=st.sampled_from([1, 2, 3, 1024]))
+def test_running_matches_plain_window(spark, data, width, fanout):
     df = spark.createDataFrame([(i, k, float(v)) for i, (k, v) in enumerate(data)], "seq long, k string, v double")
-    got = running(df, ["k"], ["seq"], F.floor(F.col("seq") / width), [
+    got = running(df, ["k"], ["seq"], F.floor(F.col("seq") / width), fanout=fanout, aggs=[
         Running("count", F.lit(1), "n"), Running("max", "v", "mx"), Running("min", "v", "mn"),
         Running("sum", "v", "s"), Running("prev", "v", "p"), Running("max", "v", "before", before=True)])
+
     w = Window.partitionBy("k").orderBy("seq")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("seq", F.count(F.lit(1)).over(run).alias("n"), F.max("v").over(run).alias("mx"),
@@ -35,6 +36,9 @@ def test_running_matches_plain_window(spark, data, width):
 def test_watermark_is_prefix_max(spark, ts, width):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(ts)], "seq long, ts long")
     got = {r.seq: r.wm for r in with_watermark_column(df, F.floor(F.col("seq") / width), "ts", 2, ["seq"]).collect()}
+    keyless = running(df, [], ["seq"], F.floor(F.col("seq") / width), [Running("max", "ts", "m", before=True)],
+                      fanout=2)
+    assert {r.seq: r.m for r in keyless.collect()} == {i: (max(ts[:i]) if i else None) for i in range(len(ts))}
     want = {i: (max(ts[:i]) - 2 if i else None) for i in range(len(ts))}
     assert got == want
 
