@@ -75,3 +75,15 @@ def run_word_count_table(spark: SparkSession, inbox: str, root: str) -> DataFram
     runner.run_available(counts.writeStream.outputMode("update")
                          .option("checkpointLocation", f"{root}/checkpoints/word_counts").foreachBatch(write))
     return table.read("word string, ct bigint")
+
+
+def run_computed_event_time(spark: SparkSession, inbox: str, root: str) -> DataFrame:
+    """Landed CSV lines as typed readings with ``rt`` and a 1 s watermark on it; return the rows so far."""
+    from keelstream.sources.files import with_event_time
+    from keelstream.sources.readings import read_reading_files
+
+    lines = runner.read_landed(spark, inbox, READING_FILES_SCHEMA)
+    timed = with_event_time(read_reading_files(lines, on_error="quarantine").readings, "ts", "1 second", "rt")
+    runner.run_available(timed.writeStream.format("parquet").option("path", f"{root}/rows")
+                         .option("checkpointLocation", f"{root}/checkpoints/rows").outputMode("append"))
+    return spark.read.parquet(f"{root}/rows")

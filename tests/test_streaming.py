@@ -133,3 +133,14 @@ def test_grouped_aggregates_run_on_streams(spark, base):
                          .foreachBatch(lambda b, i: table.upsert(b, i)))
     want = sorted(rows_of_spark(aggregates.min_max_per_key(inputs.feed_readings(spark, base), ["id"])))
     assert sorted(rows_of_spark(table.read())) == want
+
+
+def test_computed_event_time_stream_keeps_every_row(spark, base):
+    from keelstream.plans import files as file_jobs
+
+    root = work_path(spark, "stream_rt", unique=True)
+    _land(read_table(spark, base, "reading_files"), f"{root}/inbox", 1)
+    got = jobs.run_computed_event_time(spark, f"{root}/inbox/*", root)
+    cols = ["file", "line_no", "id", "ts", "temp", "rt"]
+    assert sorted(rows_of_spark(got.select(*cols))) == sorted(
+        rows_of_spark(file_jobs.computed_event_time_job(spark, base).select(*cols)))
