@@ -27,7 +27,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_running_windows_are_bucketed(spark, data_dir):
     text = plan(sensors.over_arrival_job(spark, os.path.join(data_dir, "sf0.001")))
     windows = [line for line in text.splitlines() if "Window [" in line]
-    assert windows and all("_scan_bucket" in line for line in windows)
+    # Row-level windows run per (key, bucket); the others run over per-bucket or per-super-bucket totals.
+    assert windows and all("_scan_bucket" in line or "_scan_super" in line for line in windows)
 
 
 def test_top_n_limits_before_shuffle(spark, data_dir):
