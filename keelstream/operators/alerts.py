@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
+from keelstream.operators.scan import Buckets, Running, running
 
 
 def _replay_segments(duration_us: int, n_keys: int):
@@ -64,7 +64,7 @@ def _replay_segments(duration_us: int, n_keys: int):
     return step
 
 
-def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column, clock: str = "arrival",
+def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, clock: str = "arrival",
                    duration_seconds: float = 10.0, value: str = "temp", out: str = "fire_time") -> DataFrame:
     """Alerts (keys, ``out``) for rises not followed by a fall within ``duration_seconds`` of ``clock``."""
     prev = running(df.select(*keys, *order, *([clock] if clock not in order else []), value),

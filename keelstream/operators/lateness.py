@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
+from keelstream.operators.scan import Buckets, Running, running
 from keelstream.operators.windows import windows_of
 
 ON_TIME, ALLOWED, EXPIRED = "on_time", "allowed", "expired"
@@ -36,7 +36,7 @@ def classify_windows(df: DataFrame, size: int, slide: int | None, lateness: int,
     return w.withColumn("status", status)
 
 
-def lateness_emissions(df: DataFrame, keys: list[str], order: list[str], bucket: Column, size: int,
+def lateness_emissions(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, size: int,
                        slide: int | None = None, lateness: int = 2, ts_col: str = "ts",
                        wm_col: str = "wm") -> DataFrame:
     """Window counts with corrections: keys, window_start, window_end, emission, count.

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
+from keelstream.operators.scan import Buckets, Running, running
 
 
-def rolling_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
+def rolling_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
                 first_cols: tuple[str, ...] = ("ts",)) -> DataFrame:
     """Running maximum of ``value``; ``first_cols`` keep the key's first row's values."""
     first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
@@ -24,7 +24,7 @@ def rolling_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column
     return r.withColumns({value: F.col("_max"), **firsts}).drop("_max", "_first")
 
 
-def rolling_max_by(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
+def rolling_max_by(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
                    carry: tuple[str, ...] = ("ts", "temp")) -> DataFrame:
     """The whole row holding the running maximum of ``value``; the earliest wins a tie.
 
@@ -42,13 +42,14 @@ def rolling_max_by(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     return r.withColumns({c: F.col(f"_best._c{i}") for i, c in enumerate(carry)}).drop("_best")
 
 
-def rolling_reduce(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp") -> DataFrame:
+def rolling_reduce(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets,
+                   value: str = "temp") -> DataFrame:
     """Running maximum of ``value``, every other column from the current row."""
     r = running(df, keys, order, bucket, [Running("max", value, "_max")])
     return r.withColumn(value, F.col("_max")).drop("_max")
 
 
-def running_count_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
+def running_count_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
                       peers: bool = False) -> DataFrame:
     """Add ``cnt`` and ``max_<value>``: rows so far and their maximum.
 
@@ -58,25 +59,26 @@ def running_count_max(df: DataFrame, keys: list[str], order: list[str], bucket:
                    [Running("count", F.lit(1), "cnt"), Running("max", value, f"max_{value}")], peers=peers)
 
 
-def occurrence_number(df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "n") -> DataFrame:
+def occurrence_number(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets,
+                      name: str = "n") -> DataFrame:
     """``name`` = 1 + the number of earlier rows with the same key."""
     return running(df, keys, order, bucket, [Running("count", F.lit(1), name)])
 
 
-def previous_value(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
+def previous_value(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
                    name: str = "prev_temp") -> DataFrame:
     """``name`` = ``value`` of the key's previous row, null on its first row."""
     return running(df, keys, order, bucket, [Running("prev", value, name)])
 
 
-def jump_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column, limit: float = 10.0,
+def jump_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, limit: float = 10.0,
                 value: str = "temp") -> DataFrame:
     """Rows whose ``value`` differs from the key's previous one by more than ``limit``."""
     p = previous_value(df, keys, order, bucket, value, "prev_temp")
     return p.where(F.col("prev_temp").isNotNull() & (F.abs(F.col(value) - F.col("prev_temp")) > F.lit(limit)))
 
 
-def max_changelog(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
+def max_changelog(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
                   out: str = "max_temp") -> DataFrame:
     """The running maximum as retractions and additions (``is_add``, ``out``).
 

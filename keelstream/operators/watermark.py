@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
+from keelstream.operators.scan import Buckets, Running, running
 
 ARRIVAL_ORDER = ["arrival", "slot", "msg_offset"]
 
 
-def with_watermark_column(df: DataFrame, bucket: Column, time_col: str = "ts", delay: int = 2,
+def with_watermark_column(df: DataFrame, bucket: Column | Buckets, time_col: str = "ts", delay: int = 2,
                           order: list[str] | None = None, out: str = "wm") -> DataFrame:
     """Add ``out`` = max(``time_col`` of strictly earlier arrivals) - ``delay`` (same unit)."""
     scanned = running(df, [], order or ARRIVAL_ORDER, bucket, [Running("max", time_col, "_seen", before=True)])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
+from keelstream.operators.scan import Buckets, Running, running
 
 
 def _seconds(n: int) -> str:
@@ -63,7 +63,7 @@ def arrival_window_counts(df: DataFrame, keys: list[str], size: int, slide: int
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float, bucket: Column,
+def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float, bucket: Column | Buckets,
              tiebreak: list[str] | None = None) -> DataFrame:
     """Sessions per key: rows at most ``gap_seconds`` after the previous one join it.
 

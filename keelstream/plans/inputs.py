@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import (DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, bucket_seconds, seconds_bucket,
-                                       time_bucket)
+from keelstream.operators.scan import (DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, Buckets, bucket_plan,
+                                       seconds_bucket, time_bucket)
 from keelstream.sources.readings import parse_json_readings, read_reading_files, readings_from_feed
 from keelstream.sources.tables import file_lines, read_table, word_messages
 from keelstream.sources.words import tokens
@@ -43,22 +43,29 @@ def rows_per_bucket(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
 
 
-def bucket_width(spark: SparkSession, base_dir: str, table: str, rows: int | None = None,
-                 col: str = "arrival") -> float:
-    """Bucket width in seconds giving about ``rows`` rows of the raw table per bucket."""
-    return bucket_seconds(read_table(spark, base_dir, table), col, rows or rows_per_bucket(spark))
+def _plan(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> tuple[float, int]:
+    return bucket_plan(read_table(spark, base_dir, table), col, rows_per_bucket(spark))
 
 
-def micros_bucket(col: str, width_seconds: float) -> Column:
-    """Bucket of a column holding epoch microseconds."""
-    return F.floor(F.col(col) / F.lit(max(1, int(round(width_seconds * 1_000_000)))))
+def bucket_width(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> float:
+    """Bucket width in seconds giving about ``rows_per_bucket`` rows of the raw table per bucket."""
+    return _plan(spark, base_dir, table, col)[0]
 
 
-def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> Column:
-    """A bucket of ``col`` sized from the raw table so each bucket holds about ``rows_per_bucket`` rows."""
-    return time_bucket(col, bucket_width(spark, base_dir, table, col=col))
+def micros_bucket(spark: SparkSession, base_dir: str, table: str, col: str) -> Buckets:
+    """Buckets of a column holding epoch microseconds, sized from the table's arrival span."""
+    width, count = _plan(spark, base_dir, table)
+    width_us = max(1, int(round(max(1.0, width) * 1_000_000)))
+    return Buckets(F.floor(F.col(col) / F.lit(width_us)), count)
 
 
-def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed", col: str = "ts") -> Column:
-    """A bucket of event-time seconds, sized like ``arrival_bucket`` from the table's arrival span."""
-    return seconds_bucket(col, max(1.0, bucket_width(spark, base_dir, table)))
+def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> Buckets:
+    """Buckets of ``col`` sized from the raw table so each holds about ``rows_per_bucket`` rows."""
+    width, count = _plan(spark, base_dir, table, col)
+    return Buckets(time_bucket(col, width), count)
+
+
+def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed", col: str = "ts") -> Buckets:
+    """Buckets of event-time seconds, sized like ``arrival_bucket`` from the table's arrival span."""
+    width, count = _plan(spark, base_dir, table)
+    return Buckets(seconds_bucket(col, max(1.0, width)), count)

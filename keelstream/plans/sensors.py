@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, alerts, lateness, rolling, routing, windows
 from keelstream.operators.watermark import with_watermark_column
-from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, bucket_width, feed_readings, micros_bucket,
+from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
                                      ts_bucket)
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable
@@ -220,7 +220,7 @@ def slide_reduce_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_event_job(spark: SparkSession, base_dir: str, gap: int = 5) -> DataFrame:
     """Readings per sensor per event-time session closed by a ``gap``-second silence."""
     r = feed_readings(spark, base_dir)
-    bucket = micros_bucket("_t", max(1.0, bucket_width(spark, base_dir, "sensor_feed")))
+    bucket = micros_bucket(spark, base_dir, "sensor_feed", "_t")
     return windows.sessions(r, ["id"], F.col("ts") * F.lit(1_000_000), gap, bucket, tiebreak=IDENTITY)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, alerts, rolling, routing, windows
-from keelstream.plans.inputs import TOKEN_ORDER, arrival_bucket, bucket_width, micros_bucket, word_topic_tokens
+from keelstream.plans.inputs import TOKEN_ORDER, arrival_bucket, micros_bucket, word_topic_tokens
 from keelstream.sources.tables import word_messages
 from keelstream.sources.words import tokens
 
@@ -82,7 +82,7 @@ def slide_arrival_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_arrival_job(spark: SparkSession, base_dir: str, gap: int = 5) -> DataFrame:
     """Tokens per word per burst, a burst ending after ``gap`` s without the word."""
     t = word_topic_tokens(spark, base_dir)
-    bucket = micros_bucket("_t", bucket_width(spark, base_dir, "word_feed"))
+    bucket = micros_bucket(spark, base_dir, "word_feed", "_t")
     return windows.sessions(t, ["word"], F.unix_micros("arrival"), gap, bucket, tiebreak=["slot", "msg_offset", "pos"])
 
 
