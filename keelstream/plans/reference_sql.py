@@ -238,11 +238,11 @@ SQL = {
         SELECT 'row' AS kind, line, arrival AS time FROM m UNION ALL
         SELECT DISTINCT 'timer' AS kind, line, arrival + INTERVAL 5 SECOND AS time FROM m""",
     "tumble_arrival": f"""WITH {WORD_TOKENS}, x AS (SELECT word, floor(epoch_us(arrival) / 5000000) * 5000000 AS st FROM tokens)
-        SELECT word, make_timestamp(CAST(st AS BIGINT)) AS window_start, make_timestamp(CAST(st + 5000000 AS BIGINT)) AS window_end,
+        SELECT word, to_timestamp(st / 1000000) AS window_start, to_timestamp((st + 5000000) / 1000000) AS window_end,
         count(*) AS count FROM x GROUP BY word, st""",
     "slide_arrival": f"""WITH {WORD_TOKENS}, x AS (SELECT word, epoch_us(arrival) AS t,
         floor(epoch_us(arrival) / 2000000) * 2000000 - 2000000 * unnest(range(3)) AS st FROM tokens)
-        SELECT word, make_timestamp(CAST(st AS BIGINT)) AS window_start, make_timestamp(CAST(st + 5000000 AS BIGINT)) AS window_end,
+        SELECT word, to_timestamp(st / 1000000) AS window_start, to_timestamp((st + 5000000) / 1000000) AS window_end,
         count(*) AS count FROM x WHERE st > t - 5000000 GROUP BY word, st""",
     "session_arrival": f"""WITH {WORD_TOKENS},
         g AS (SELECT word, arrival, slot, msg_offset, pos, CASE WHEN lag(arrival) OVER ({W_TOK}) IS NULL
