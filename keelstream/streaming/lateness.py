@@ -1,0 +1,97 @@
+"""Allowed lateness and late side output on a stream.
+
+Spark's stateful operators drop late rows before user code in their
+event-time modes, so this processor runs with no timeout, where late rows
+are delivered and the current watermark can be read.  Per key it keeps the
+open windows with their on-time and allowed counts:
+
+- when the watermark has passed a window's end, the window emits its
+  on-time count once (emission 1);
+- an allowed row (``end <= wm < end + lateness``) adds one and emits the
+  new total at once;
+- a row every window of which has expired is emitted as a late row;
+- a window is dropped from state once the watermark passes end + lateness.
+
+Output rows carry ``kind`` 'window' or 'late'.  The watermark moves once per
+micro-batch, so the stream equals the batch replay
+(``keelstream.operators.lateness``) when each micro-batch holds one arrival.
+A window only emits when its key receives data, so a key's last window
+stays open until the key is heard from again.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ARRIVAL_ORDER = ["arrival", "slot", "msg_offset"]
+OUTPUT_SCHEMA = ("kind string, id string, window_start timestamp, window_end timestamp, emission int, count bigint, "
+                 "slot int, msg_offset bigint, ts bigint, temp double")
+STATE_SCHEMA = "starts array<bigint>, on_time array<bigint>, allowed array<bigint>, fired array<boolean>"
+
+
+def _window_starts(ts: int, size: int, slide: int) -> list[int]:
+    last = (ts // slide) * slide
+    return [s for s in range(last, ts - size, -slide)]
+
+
+def lateness_step(size: int, slide: int | None, lateness: int):
+    """The per-key function for ``applyInPandasWithState``."""
+    slide = slide or size
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        wm_ms = state.getCurrentWatermarkMs()
+        wm = wm_ms / 1000.0 if wm_ms and wm_ms > 0 else -math.inf
+        if state.exists:
+            starts, on_time, allowed, fired = (list(x) for x in state.get)
+        else:
+            starts, on_time, allowed, fired = [], [], [], []
+        windows = {s: [o, a, f] for s, o, a, f in zip(starts, on_time, allowed, fired)}
+        out = []
+
+        def window_row(s, emission, count):
+            out.append(("window", key[0], pd.Timestamp(s, unit="s"), pd.Timestamp(s + size, unit="s"), emission,
+                        count, None, None, None, None))
+
+        for s in sorted(windows):
+            o, a, f = windows[s]
+            if not f and s + size <= wm and o > 0:
+                window_row(s, 1, o)
+                windows[s][2] = True
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="mergesort")
+        for r in rows.itertuples(index=False):
+            counted = False
+            for s in _window_starts(int(r.ts), size, slide):
+                end = s + size
+                if wm < end:
+                    w = windows.setdefault(s, [0, 0, False])
+                    w[0] += 1
+                    counted = True
+                elif wm < end + lateness:
+                    w = windows.setdefault(s, [0, 0, False])
+                    w[1] += 1
+                    counted = True
+                    window_row(s, w[1] + (1 if w[0] > 0 else 0), w[0] + w[1])
+            if not counted:
+                out.append(("late", key[0], None, None, None, None, int(r.slot), int(r.msg_offset), int(r.ts),
+                            float(r.temp)))
+        keep = {s: w for s, w in windows.items() if s + size + lateness > wm}
+        ordered = sorted(keep)
+        state.update((ordered, [keep[s][0] for s in ordered], [keep[s][1] for s in ordered],
+                      [keep[s][2] for s in ordered]))
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+
+    return step
+
+
+def lateness_stream(readings: DataFrame, size: int = 5, slide: int | None = None, delay: str = "2 seconds",
+                    lateness: int = 2) -> DataFrame:
+    """Window emissions with corrections, and late rows, from a stream of readings (append mode)."""
+    timed = readings.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
+    return timed.groupBy("id").applyInPandasWithState(
+        lateness_step(size, slide, lateness), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")

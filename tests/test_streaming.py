@@ -144,3 +144,35 @@ def test_computed_event_time_stream_keeps_every_row(spark, base):
     cols = ["file", "line_no", "id", "ts", "temp", "rt"]
     assert sorted(rows_of_spark(got.select(*cols))) == sorted(
         rows_of_spark(file_jobs.computed_event_time_job(spark, base).select(*cols)))
+
+
+def test_lateness_stream_one_arrival_per_batch(spark):
+    from keelstream.operators import lateness
+    from keelstream.operators.watermark import with_watermark_column
+    from keelstream.streaming.lateness import lateness_stream
+
+    root = work_path(spark, "stream_late", unique=True)
+    schema = "slot int, msg_offset bigint, arrival timestamp, id string, ts bigint, temp double"
+    times = [1, 7, 2, 9, 3]
+    for i, t in enumerate(times):
+        spark.createDataFrame([(0, i, None, "a", t, 1.0)], schema).withColumn(
+            "arrival", F.timestamp_seconds(F.lit(1000 + i))).coalesce(1).write.parquet(f"{root}/inbox/part={i}")
+    stream = runner.read_landed(spark, f"{root}/inbox/*", schema, 1)
+    out = lateness_stream(stream)
+    runner.run_available(out.writeStream.format("parquet").option("path", f"{root}/out")
+                         .option("checkpointLocation", f"{root}/ck").outputMode("append"))
+    got = spark.read.parquet(f"{root}/out")
+    windows = sorted((_epoch(r.window_start), r.emission, r["count"]) for r in got.where("kind = 'window'").collect())
+    late = [r.msg_offset for r in got.where("kind = 'late'").collect()]
+    batch = spark.createDataFrame([(0, i, None, "a", t, 1.0) for i, t in enumerate(times)], schema)
+    wm = with_watermark_column(batch, F.lit(0), "ts", 2, ["msg_offset"])
+    want = lateness.lateness_emissions(wm, ["id"], ["msg_offset"], F.lit(0), 5, None, 2).collect()
+    want = sorted((_epoch(r.window_start), r.emission, r["count"]) for r in want)
+    # The last window, [5, 10), closes only when the key is heard from again.
+    assert windows == [w for w in want if w[0] != 5] and late == [4]
+
+
+def _epoch(t) -> int:
+    import calendar
+
+    return calendar.timegm(t.utctimetuple()) if t.tzinfo else calendar.timegm(t.timetuple())
