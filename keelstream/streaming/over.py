@@ -1,0 +1,59 @@
+"""Cumulative count and maximum per key in event-time order, on a stream.
+
+A row is kept if its event time is ahead of the watermark it arrives under,
+as in the batch form.  A kept row's result (rows of its key with event time
+at or before its own, and their maximum) is final once the watermark reaches
+its event time: later rows at or behind the watermark are dropped, so none
+can sort before it.  The processor buffers kept rows until then, so the
+buffer holds at most the watermark delay's worth of each key's rows, and
+releases them in event-time order with equal times counted together.
+Releases happen when the key receives data.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+OUTPUT_SCHEMA = "slot int, msg_offset bigint, id string, ts bigint, cnt bigint, max_temp double"
+STATE_SCHEMA = ("done_cnt bigint, done_max double, p_slot array<int>, p_offset array<bigint>, p_ts array<bigint>, "
+                "p_temp array<double>")
+
+
+def over_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    wm_ms = state.getCurrentWatermarkMs()
+    wm = wm_ms / 1000.0 if wm_ms and wm_ms > 0 else -math.inf
+    if state.exists:
+        done_cnt, done_max, slots, offsets, tss, temps = state.get
+        pending = pd.DataFrame({"slot": list(slots), "msg_offset": list(offsets), "ts": list(tss),
+                                "temp": list(temps)})
+    else:
+        done_cnt, done_max = 0, None
+        pending = pd.DataFrame({"slot": [], "msg_offset": [], "ts": [], "temp": []})
+    rows = pd.concat(list(batches), ignore_index=True)
+    kept = rows[rows["ts"] > wm][["slot", "msg_offset", "ts", "temp"]]
+    pending = pd.concat([pending, kept], ignore_index=True)
+    ready = pending[pending["ts"] <= wm].sort_values("ts", kind="mergesort")
+    rest = pending[pending["ts"] > wm]
+    if len(ready):
+        per_ts = ready.groupby("ts", sort=True)["temp"].agg(["size", "max"])
+        cum_cnt = per_ts["size"].cumsum() + done_cnt
+        cum_max = per_ts["max"].cummax()
+        if done_max is not None:
+            cum_max = cum_max.clip(lower=done_max)
+        out = ready.assign(id=key[0], cnt=ready["ts"].map(cum_cnt), max_temp=ready["ts"].map(cum_max))
+        done_cnt, done_max = int(cum_cnt.iloc[-1]), float(cum_max.iloc[-1])
+        yield out[["slot", "msg_offset", "id", "ts", "cnt", "max_temp"]].astype(
+            {"slot": "int32", "msg_offset": "int64", "ts": "int64", "cnt": "int64"})
+    state.update((done_cnt, done_max, rest["slot"].astype(int).tolist(), rest["msg_offset"].astype(int).tolist(),
+                  rest["ts"].astype(int).tolist(), rest["temp"].astype(float).tolist()))
+
+
+def over_event_time_stream(readings: DataFrame, delay: str = "2 seconds") -> DataFrame:
+    """Released rows (slot, msg_offset, id, ts, cnt, max_temp) of a stream of readings, append mode."""
+    timed = readings.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
+    return timed.groupBy("id").applyInPandasWithState(over_step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")

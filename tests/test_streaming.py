@@ -176,3 +176,29 @@ def _epoch(t) -> int:
     import calendar
 
     return calendar.timegm(t.utctimetuple()) if t.tzinfo else calendar.timegm(t.timetuple())
+
+
+def test_over_event_time_stream_releases_final_rows(spark):
+    from keelstream.operators import rolling
+    from keelstream.operators.watermark import with_watermark_column
+    from keelstream.streaming.over import over_event_time_stream
+
+    root = work_path(spark, "stream_over", unique=True)
+    schema = "slot int, msg_offset bigint, arrival timestamp, id string, ts bigint, temp double"
+    # Made-up readings: out-of-order times, a repeated time and one row behind the watermark.
+    data = [(1, 10.0), (3, 12.0), (2, 11.0), (3, 9.0), (8, 7.0), (4, 30.0), (12, 1.0), (20, 2.0), (30, 3.0)]
+    for i, (t, v) in enumerate(data):
+        spark.createDataFrame([(0, i, None, "a", t, v)], schema).withColumn(
+            "arrival", F.timestamp_seconds(F.lit(1000 + i))).coalesce(1).write.parquet(f"{root}/inbox/part={i}")
+    stream = runner.read_landed(spark, f"{root}/inbox/*", schema, 1)
+    runner.run_available(over_event_time_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
+                         .option("checkpointLocation", f"{root}/ck").outputMode("append"))
+    got = sorted(rows_of_spark(spark.read.parquet(f"{root}/out")))
+    batch = spark.createDataFrame([(0, i, None, "a", t, v) for i, (t, v) in enumerate(data)], schema)
+    wm = with_watermark_column(batch, F.lit(0), "ts", 2, ["msg_offset"])
+    kept = wm.where(F.col("wm").isNull() | (F.col("ts") > F.col("wm")))
+    want = rolling.running_count_max(kept, ["id"], ["ts"], F.lit(0), "temp", peers=True)
+    want = sorted(rows_of_spark(want.select("slot", "msg_offset", "id", "ts", "cnt", "max_temp")))
+    assert got and set(got) <= set(want)
+    released_ts = max(r[3] for r in got)
+    assert [w for w in want if w[3] <= released_ts] == got
