@@ -44,7 +44,7 @@ def rows_per_bucket(spark: SparkSession) -> int:
 
 
 def _plan(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> tuple[float, int]:
-    return bucket_plan(read_table(spark, base_dir, table), col, rows_per_bucket(spark))
+    return bucket_plan(read_table(spark, base_dir, table, spread_small=False), col, rows_per_bucket(spark))
 
 
 def bucket_width(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> float:

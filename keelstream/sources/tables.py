@@ -17,9 +17,10 @@ WORD_COLUMNS = ["topic", "slot", "msg_offset", "arrival", "line"]
 FILE_COLUMNS = ["file", "line_no", "line"]
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``, spread over every core when it splits into fewer parts."""
-    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_small else df
 
 
 def spread(df: DataFrame) -> DataFrame:
