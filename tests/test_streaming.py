@@ -202,3 +202,22 @@ def test_over_event_time_stream_releases_final_rows(spark):
     assert got and set(got) <= set(want)
     released_ts = max(r[3] for r in got)
     assert [w for w in want if w[3] <= released_ts] == got
+
+
+def test_delayed_timer_stream_matches_batch_up_to_the_watermark(spark, base):
+    from keelstream.plans import words
+    from keelstream.streaming.timers import delayed_timer_stream
+
+    root = work_path(spark, "stream_timer", unique=True)
+    runner.use_rocksdb_state(spark)
+    first, second = _halves(spark, base, "word_feed")
+    _land(first.where("topic = 'words'").coalesce(1), f"{root}/inbox", 1)
+    _land(second.where("topic = 'words'").coalesce(1), f"{root}/inbox", 2)
+    stream = word_counts.message_stream(runner.read_landed(spark, f"{root}/inbox/*", jobs.WORD_FEED_SCHEMA, 1))
+    runner.run_available(delayed_timer_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
+                         .option("checkpointLocation", f"{root}/ck").outputMode("append"))
+    got = rows_of_spark(spark.read.parquet(f"{root}/out").select("kind", "line", "time"))
+    want = rows_of_spark(words.delayed_timer_job(spark, base))
+    assert sorted(r for r in got if r[0] == "row") == sorted(r for r in want if r[0] == "row")
+    timers = [r for r in got if r[0] == "timer"]
+    assert timers and len(timers) == len(set(timers)) and set(timers) <= set(r for r in want if r[0] == "timer")
