@@ -8,6 +8,7 @@ with the stream checkpoint holding read positions and keyed state.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +79,15 @@ def sensor_monitor_job(spark: SparkSession, base_dir: str, path: str | None = No
     Returns the count table.
     """
     root = path or work_path(spark, "tables", "monitor", unique=True)
-    readings = feed_readings(spark, base_dir)
-    counts = KeyedTable(spark, f"{root}/counts", ["id"])
-    counts.upsert(aggregates.count_per_key(readings, ["id"], "count"), batch_id)
-    fired = alerts.no_drop_alerts(readings, ["id"], ARRIVAL_ORDER, arrival_bucket(spark, base_dir, "sensor_feed"),
-                                  "arrival", seconds)
-    AppendTable(spark, f"{root}/alerts").append(fired, batch_id)
+    # Both writes read the same typed readings; keep them for this job's two actions only.  Lost blocks are
+    # recomputed from the plan, and the returned table is read back from its files.
+    readings = feed_readings(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = KeyedTable(spark, f"{root}/counts", ["id"])
+        counts.upsert(aggregates.count_per_key(readings, ["id"], "count"), batch_id)
+        fired = alerts.no_drop_alerts(readings, ["id"], ARRIVAL_ORDER,
+                                      arrival_bucket(spark, base_dir, "sensor_feed"), "arrival", seconds)
+        AppendTable(spark, f"{root}/alerts").append(fired, batch_id)
+    finally:
+        readings.unpersist()
     return counts.read()
