@@ -7,47 +7,84 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from keelstream.llm.components import cut_lineage
 
-#: Words whose ids a task remembers, and pieces that it packs at once: both bound its memory.
-REMEMBERED = 200_000
+#: Words whose ids a Python process remembers, and pieces that it packs at once: both bound its memory.
+REMEMBERED = 600_000
 PACKED_AT_ONCE = 200_000
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+#: Signs that may follow a word's letters without changing how those are encoded.
+CLOSING = ".,;:!?)*#%&$-"
 
 
 class WordEncoder:
-    """Ids of texts by a tokenizer that never joins across white space, with each word encoded once.
+    """Ids of texts by a tokenizer that lowers case and never joins across white space, letters and other signs.
 
-    The ids of a text are those of its words in turn, so a word's ids, kept as bytes, serve every text of the task.
+    The ids of a text are those of its words in turn, so a word's ids, kept as bytes, serve every text of the
+    task. A word of letters and closing signs, as most are, is looked up by its letters in lower case. New ones
+    are encoded many at a time, and told apart by the tokens that end a word. The rest are encoded each by itself.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = _tokenizer(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.array([i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")], np.uint32)
+        self.words, self.letters = {}, {}
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * (np.flatnonzero(np.isin(ids, self.ends)) + 1)).tolist()
+        if len(stops) != len(words):
+            return self._encode_each(words)
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+
+    def _learn(self, new: set[bytes]) -> None:
+        whole, words, cores, tails = [], [], [], []
+        for word in new:
+            text = word.decode()
+            core = text.rstrip(CLOSING)
+            # The lower case of a capital sigma depends on its place, which tokenizers ignore.
+            if core.isalpha() and "\u03a3" not in core:
+                words.append(word)
+                cores.append(core.lower())
+                tails.append(text[len(core) :])
+            else:
+                whole.append(text)
+        for encode, found in ((self._encode_letters, cores), (self._encode_each, tails)):
+            wanted = list(set(found) - self.letters.keys())
+            for start in range(0, len(wanted), 5000):
+                part = wanted[start : start + 5000]
+                self.letters.update(zip(part, encode(part), strict=True))
+        ids = self.letters.__getitem__
+        self.words.update(zip(words, map(add, map(ids, cores), map(ids, tails)), strict=True))
+        self.words.update(zip((w.encode() for w in whole), self._encode_each(whole), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, without special ones."""
-        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({w for ws in words for w in ws if w not in self.known})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        if len(self.words) > REMEMBERED:
+            self.words = {}
+        if len(self.letters) > REMEMBERED:
+            self.letters = {}
+        self._learn(set().union(*split) - self.words.keys())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process: later tasks go on with the words that earlier ones learned."""
+    return WordEncoder(path)
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:
@@ -88,7 +125,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     types = dict(docs.dtypes)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, waiting, made = WordEncoder(tokenizer), [], TaskContext.get().partitionId() << 33
+        encoder, waiting, made = word_encoder(tokenizer), [], TaskContext.get().partitionId() << 33
         end = np.array([end_id], "<u4").tobytes()
 
         def packed() -> pd.DataFrame:
