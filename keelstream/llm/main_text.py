@@ -27,8 +27,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements around the main text, and words in a class, id or role that mark others as such.
 AROUND = set("head nav footer aside form button select dialog menu".split())
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav"
-    r"|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|respond|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|discussion|disqus|footer|gdpr|login|masthead|menu|modal|nav"
+    r"|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|side|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?=$|[\s_-])",
     re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -64,18 +64,19 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     """Scores of words and tags from pages that mark their main text with an ``article`` element.
 
     A score is the log of how much more often the token occurs inside than outside. Words score between 0.1
-    and 1, words around the main text and tags at most -0.05. A tag never seen scores -0.5.
+    and 1 and tags at most -0.05; one never seen scores -0.2. What lies around the main text is left out of it
+    anyway, so each token there costs little, and an advert doesn't cut an article in two.
     """
     inside, outside = Counter(), Counter()
     for page in pages:
         depth = 0
         for tag, text, around in tokens(page or ""):
             depth = max(0, depth - (tag == "/article"))
-            (inside if depth else outside)[tag or ("around" if around else "word")] += len(text.split()) if text else 1
+            (inside if depth else outside)["around" if around else tag or "word"] += len(text.split()) if text else 1
             depth += tag == "article"
-    odds = {k: math.log((inside[k] + 0.5) / (outside[k] + 0.5)) for k in {*inside, *outside}}
+    odds = {k: math.log((inside[k] + 0.5) / (outside[k] + 0.5)) for k in {*inside, *outside, "around", "word"}}
     weights = {k: max(-10.0, min(-0.05, v)) for k, v in odds.items()}
-    return weights | {"word": min(1.0, max(0.1, odds.get("word", 1.0))), "around": min(-1.0, weights.get("around", -1.0))}
+    return weights | {"word": min(1.0, max(0.1, odds["word"])) if pages else 1.0, "around": max(-0.1, weights["around"])}
 
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
@@ -83,7 +84,7 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
     found = list(tokens(page or ""))
     total, start, best, region = 0.0, 0, 0.0, (0, 0)
     for k, (tag, text, around) in enumerate(found):
-        total += weights.get(tag, -0.5) if tag else len(text.split()) * weights["around" if around else "word"]
+        total += (len(text.split()) if text else 1) * weights.get("around" if around else tag or "word", -0.2)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
