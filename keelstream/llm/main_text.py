@@ -102,10 +102,16 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
 
 
 def train_page_weights(pages: DataFrame, rows: int = 2000, page: str = "html") -> dict[str, float]:
-    """Weights from at most ``rows`` pages with an ``article`` element, those with the smallest hashes."""
+    """Weights from at most ``rows`` different pages with an ``article`` element, those with the smallest hashes.
+
+    The hashes are sorted first, so that only the chosen pages leave their tasks.
+    """
     column = F.col(f"`{page}`")
-    labelled = pages.where(F.lower(column).contains("</article>")).select(column.alias("html"), F.xxhash64(column).alias("key"))
-    return learn_weights([r.html for r in labelled.orderBy("key", "html").limit(rows).collect()])
+    labelled = pages.where(F.lower(column).contains("</article>")).select(F.xxhash64(column).alias("key"), column.alias("html"))
+    chosen = labelled.select("key").distinct().orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    if chosen is None:
+        return learn_weights([])
+    return learn_weights([r.html for r in labelled.where(F.col("key") <= chosen).dropDuplicates(["key"]).sort("key").collect()])
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], page: str = "html", keep: list[str] | None = None) -> DataFrame:
