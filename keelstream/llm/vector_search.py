@@ -141,7 +141,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, beam: i
         return pd.DataFrame({"size": part["size"].iloc[:1], "shard": part["shard"].iloc[:1], "ids": [np.concatenate(ids)], "copies": [np.array([len(i) for i in ids])],
                              "vectors": [vectors[order].tobytes()], "graph": [graph.astype(np.int32).tobytes()]})
 
-    indexed = cut_lineage(dealt.groupBy("size", "shard").applyInPandas(index, f"size int, shard int, ids array<{kind}>, copies array<int>, vectors binary, graph binary"))
+    # A graph takes long to build for its few bytes, so shards aren't merged into fewer tasks by size.
+    tasks = 4 * (sizes.agg(F.sum("shards")).first()[0] or 1)
+    indexed = cut_lineage(dealt.repartition(tasks, "size", "shard").groupBy("size", "shard").applyInPandas(index, f"size int, shard int, ids array<{kind}>, copies array<int>, vectors binary, graph binary"))
 
     asked = cut_lineage(table(queries).distinct().withColumn("size", F.size("vector")))
     blocks = asked.groupBy("size").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("blocks")).join(sizes, "size")
