@@ -141,9 +141,13 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 400, wind
     language, those with the smallest hashes, so the sample is bounded, the same on every run, and drawn
     from the whole table. Prediction reads every text in full.
     """
-    usable = labelled.where("lang is not null and length(trim(text)) > 0")
+    counts = labelled.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_rows"))
+    key = F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 1)
+    # Hashes are evenly spread: this share of them holds about four times the texts wanted, so few go to the sort.
+    likely = key <= F.lit(4.0 * rows_per_language) / F.col("_rows") * F.lit(2.0**63)
+    usable = labelled.where("lang is not null and length(trim(text)) > 0").join(counts, F.col("lang") == F.col("_lang")).where(likely)
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - window, F.lit(1))).cast("int") + 1
-    cut = usable.select("lang", F.substring("text", start, F.lit(window)).alias("text"), F.xxhash64("text", F.lit(1)).alias("key"))
+    cut = usable.select("lang", F.substring("text", start, F.lit(window)).alias("text"), key.alias("key"))
     first = Window.partitionBy("lang").orderBy("key", "text")
     sample = cut.withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows_per_language)
     rows = sorted(sample.select("lang", "key", "text").collect())
