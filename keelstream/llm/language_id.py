@@ -141,11 +141,13 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 400, wind
     language, those with the smallest hashes, so the sample is bounded, the same on every run, and drawn
     from the whole table. Prediction reads every text in full.
     """
-    counts = labelled.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_rows"))
+    counts = labelled.where("lang is not null").groupBy("lang").count().collect()
+    if not counts:
+        return None
     key = F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 1)
     # Hashes are evenly spread: this share of them holds about four times the texts wanted, so few go to the sort.
-    likely = key <= F.lit(4.0 * rows_per_language) / F.col("_rows") * F.lit(2.0**63)
-    usable = labelled.where("lang is not null and length(trim(text)) > 0").join(counts, F.col("lang") == F.col("_lang")).where(likely)
+    share = F.create_map(*[F.lit(v) for lang, rows in counts for v in (lang, 4.0 * rows_per_language / rows)])
+    usable = labelled.where("lang is not null and length(trim(text)) > 0").where(key / F.lit(2.0**63) <= share[F.col("lang")])
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - window, F.lit(1))).cast("int") + 1
     cut = usable.select("lang", F.substring("text", start, F.lit(window)).alias("text"), key.alias("key"))
     first = Window.partitionBy("lang").orderBy("key", "text")
@@ -168,7 +170,7 @@ def identify_language(docs: DataFrame, model: ByteGRU | None, text: str = "text"
     fields = source.schema.fields[:-1]
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in (batch.iloc[k : k + 1000] for batch in batches for k in range(0, len(batch), 1000)):
             known = np.array([bool(model) and isinstance(t, str) and bool(LETTER.search(t)) for t in rows["_text"]], bool)
             lang, score = np.full(len(rows), UNDETERMINED, object), np.zeros(len(rows))
             if known.any():
