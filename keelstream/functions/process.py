@@ -114,6 +114,8 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str], process: Key
         def close_key() -> None:
             for when, domain in ctx._all():
                 process.on_timer(when, domain, ctx)
+            # Timers set meanwhile lie after the key's end; they must not reach the next key.
+            ctx._all()
 
         for pdf in batches:
             for row in pdf.to_dict("records"):

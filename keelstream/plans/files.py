@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, routing
 from keelstream.plans.inputs import feed_readings, file_readings, json_readings
-from keelstream.sources.readings import read_reading_files
-from keelstream.sources.tables import file_lines
+from keelstream.sinks.store import set_aside
+from keelstream.sources.files import with_event_time
+from keelstream.sources.readings import parse_json_readings, read_reading_files
+from keelstream.sources.tables import file_lines, json_messages
 
 FILE_KEY = ["file", "line_no"]
 
 
 def read_reading_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid landed lines: file, line_no, id, ts, temp."""
+    """Valid landed lines: file, line_no, id, ts, temp; the others go to a quarantine table."""
+    set_aside(invalid_file_lines(spark, base_dir), "reading_files")
     return file_readings(spark, base_dir)
 
 
@@ -24,8 +27,8 @@ def invalid_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def computed_event_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The file readings with ``rt`` = ts as a UTC timestamp (the stream form adds a 1 s watermark)."""
-    return file_readings(spark, base_dir).withColumn("rt", F.timestamp_seconds("ts"))
+    """The file readings with ``rt`` = ts as a UTC timestamp and a watermark 1 s behind it."""
+    return with_event_time(file_readings(spark, base_dir))
 
 
 def csv_max_per_sensor_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +43,8 @@ def split_select_job(spark: SparkSession, base_dir: str, threshold: float = 30.0
 
 
 def parse_json_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid JSON readings: slot, msg_offset, arrival, id, ts, temp."""
+    """Valid JSON readings: slot, msg_offset, arrival, id, ts, temp; bad messages go to a quarantine table."""
+    set_aside(parse_json_readings(json_messages(spark, base_dir)).quarantine, "sensor_json")
     return json_readings(spark, base_dir).select("slot", "msg_offset", "arrival", "id", "ts", "temp")
 
 

@@ -8,7 +8,6 @@ with the stream checkpoint holding read positions and keyed state.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,35 +58,45 @@ def quarantine_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def readings_landing_job(spark: SparkSession, base_dir: str, path: str | None = None, batch_id: int = 0) -> DataFrame:
     """All valid readings of the three sources landed in one table; bad input in a quarantine table.
 
-    One pass writes both tables: the batch folder is split by ``kind``.
+    A later batch into the same ``path`` lands only rows that no earlier one did. Each batch folder is split by
+    ``kind`` into the two tables.
     """
     root = path or work_path(spark, "tables", "landing", unique=True)
     table = AppendTable(spark, f"{root}/landed")
-    table.append(landing_rows(spark, base_dir), batch_id, split_by="kind")
+    fresh = table.without_earlier(landing_rows(spark, base_dir), batch_id, ["source", "src_ref"])
+    table.append(fresh, batch_id, split_by="kind")
     return table.read_part("kind=readings", READINGS_SCHEMA).select("source", "src_ref", "id", "ts", "temp")
 
 
-def topic_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each message of the sensor topic once, its value the line exactly as sent."""
-    return sensor_messages(spark, base_dir).select("slot", "msg_offset", "arrival", F.col("line").alias("value"))
+def topic_lines_job(spark: SparkSession, base_dir: str, path: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Each message of the sensor topic once, its value the line exactly as sent.
+
+    Messages go to a table below ``path``, and the highest offset read of each slot to a table of positions. A
+    later batch adds only messages that aren't there yet.
+    """
+    root = path or work_path(spark, "tables", "topic", unique=True)
+    messages, positions = AppendTable(spark, f"{root}/messages"), KeyedTable(spark, f"{root}/positions", ["slot"])
+    values = sensor_messages(spark, base_dir).select("slot", "msg_offset", "arrival", F.col("line").alias("value"))
+    messages.append(messages.without_earlier(values, batch_id, ["slot", "msg_offset"]), batch_id)
+    stored = messages.read()
+    positions.upsert(stored.groupBy("slot").agg(F.max("msg_offset").alias("msg_offset")), batch_id)
+    return stored.select("slot", "msg_offset", "arrival", "value")
 
 
 def sensor_monitor_job(spark: SparkSession, base_dir: str, path: str | None = None, batch_id: int = 0,
                        seconds: float = 10.0) -> DataFrame:
     """Reading counts per sensor upserted into a count table; no-drop alerts appended to an alert log.
 
-    Returns the count table.
+    Both come from the typed readings, which are written once per batch. An alert that an earlier batch logged
+    isn't logged again. Returns the count table.
     """
     root = path or work_path(spark, "tables", "monitor", unique=True)
-    # Both writes read the same typed readings; keep them for this job's two actions only.  Lost blocks are
-    # recomputed from the plan, and the returned table is read back from its files.
-    readings = feed_readings(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = KeyedTable(spark, f"{root}/counts", ["id"])
-        counts.upsert(aggregates.count_per_key(readings, ["id"], "count"), batch_id)
-        fired = alerts.no_drop_alerts(readings, ["id"], ARRIVAL_ORDER,
-                                      arrival_bucket(spark, base_dir, "sensor_feed"), "arrival", seconds)
-        AppendTable(spark, f"{root}/alerts").append(fired, batch_id)
-    finally:
-        readings.unpersist()
+    folder = f"{root}/readings/batch={int(batch_id)}"
+    feed_readings(spark, base_dir).write.mode("overwrite").parquet(folder)
+    readings = spark.read.parquet(folder)
+    counts = KeyedTable(spark, f"{root}/counts", ["id"])
+    counts.upsert(aggregates.count_per_key(readings, ["id"], "count"), batch_id)
+    fired = alerts.no_drop_alerts(readings, ["id"], ARRIVAL_ORDER, arrival_bucket(spark, base_dir, "sensor_feed"), "arrival", seconds)
+    log = AppendTable(spark, f"{root}/alerts")
+    log.append(log.without_earlier(fired, batch_id, ["id", "fire_time"]), batch_id)
     return counts.read()

@@ -16,7 +16,7 @@ from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
                                      ts_bucket)
 from keelstream.session import work_path
-from keelstream.sinks.store import AppendTable
+from keelstream.sinks.store import AppendTable, set_aside
 from keelstream.sources.readings import parse_readings
 from keelstream.sources.tables import sensor_messages
 
@@ -32,7 +32,8 @@ def _with_wm(spark: SparkSession, base_dir: str, delay: int) -> DataFrame:
 
 
 def parse_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid readings of the topic (bad lines quarantined): slot, msg_offset, arrival, id, ts, temp."""
+    """Valid readings of the topic: slot, msg_offset, arrival, id, ts, temp; bad lines go to a quarantine table."""
+    set_aside(quarantined_lines(spark, base_dir), "sensor_feed")
     return feed_readings(spark, base_dir).select(*IDENTITY, "arrival", "id", "ts", "temp")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +46,18 @@ def udtaf_top2_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return udfs.top_n_table_aggregate(feed_readings(spark, base_dir), ["id"], "temp", 2)
 
 
+def _task_started(task: int) -> tuple[int, float]:
+    logging.getLogger(__name__).info("task %d starts", task)
+    return task, time.monotonic()
+
+
+def _task_ended(started: tuple[int, float]) -> None:
+    logging.getLogger(__name__).info("task %d took %.1f s", started[0], time.monotonic() - started[1])
+
+
 def partition_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each reading's sensor id beside the index of the task that mapped it."""
-    return udfs.with_task_index(feed_readings(spark, base_dir), ["id"])
+    """Each reading's sensor id beside the index of the task that mapped it; tasks log their start and their time."""
+    return udfs.with_task_index(feed_readings(spark, base_dir), ["id"], setup=_task_started, teardown=_task_ended)
 
 
 KEYED_PROCESS_SCHEMA = "output string, id string, time_us bigint, temp double"

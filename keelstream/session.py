@@ -33,12 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Sink tables, streaming checkpoints and lineage cuts all live below it, so
     that every executor sees them and they survive the loss of any machine.
-    When it is unset, the SQL warehouse folder (where managed tables live,
-    and so shared by the cluster) is used instead.
+    When it is unset, a local session uses the SQL warehouse folder. On a
+    cluster that is an error if the folder is a local one, since each machine
+    would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

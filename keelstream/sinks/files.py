@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Headerless CSV of ``columns`` (bound by name) into ``path``, replacing earlier files."""
-    df.select(*columns).write.mode("overwrite").option("header", "false").csv(path)
+    """Headerless CSV of ``columns`` (bound by name) into ``path``, replacing earlier files; blanks in values stay."""
+    writer = df.select(*columns).write.mode("overwrite").option("header", "false")
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -48,6 +48,13 @@ def merge_statement(table: str, staging: str, keys: list[str], columns: list[str
             f" WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})")
 
 
+def mysql_upsert_statement(table: str, staging: str, keys: list[str], columns: list[str]) -> str:
+    """The same for MySQL, which has no MERGE: ``keys`` must be the table's primary or a unique key."""
+    names = ", ".join(columns)
+    update = ", ".join(f"{c} = s.{c}" for c in [c for c in columns if c not in keys] or keys[:1])
+    return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} s ON DUPLICATE KEY UPDATE {update}"
+
+
 def upsert(df: DataFrame, url: str, table: str, keys: list[str], properties: dict[str, str],
            staging: str | None = None) -> None:
     """Write ``df`` (one row per key) to a staging table, then merge it into ``table``."""
@@ -60,7 +67,8 @@ def upsert(df: DataFrame, url: str, table: str, keys: list[str], properties: dic
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(table, staging, keys, df.columns))
+        statement = mysql_upsert_statement if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else merge_statement
+        stmt.executeUpdate(statement(table, staging, keys, df.columns))
         stmt.close()
     finally:
         conn.close()

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelstream.session import work_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -103,6 +105,13 @@ class AppendTable:
             return self.spark.createDataFrame([], schema) if schema else None
         return self.spark.read.parquet(*present)
 
+    def without_earlier(self, batch: DataFrame, batch_id: int, identity: list[str]) -> DataFrame:
+        """The rows of ``batch`` whose ``identity`` no other committed batch holds."""
+        others = [f"{self.path}/batch={i}" for i in self.batches() if i != int(batch_id)]
+        if not others:
+            return batch
+        return batch.join(self.spark.read.option("mergeSchema", "true").parquet(*others).select(*identity), identity, "left_anti")
+
     def read(self, schema: str | None = None) -> DataFrame | None:
         ids = self.batches()
         if not ids:
@@ -110,6 +119,12 @@ class AppendTable:
         return self.spark.read.parquet(*[f"{self.path}/batch={i}" for i in ids])
 
 
+def set_aside(rows: DataFrame, name: str, path: str | None = None) -> None:
+    """Write what a parser rejected to a quarantine table of its own, or to ``path``."""
+    spark = rows.sparkSession
+    AppendTable(spark, path or work_path(spark, "tables", "quarantine", name, unique=True)).append(rows, 0)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
     """Per key, ``carry`` of its last row in ``order``: the row a last-write-wins sink keeps.
 

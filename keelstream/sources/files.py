@@ -33,6 +33,5 @@ def csv_table(spark: SparkSession, path: str, schema: str, view: str | None = No
 
 
 def with_event_time(df: DataFrame, ts_col: str = "ts", delay: str = "1 second", out: str = "rt") -> DataFrame:
-    """``out`` = epoch seconds as a UTC timestamp, with a watermark trailing it by ``delay`` on a stream."""
-    timed = df.withColumn(out, F.timestamp_seconds(F.col(ts_col)))
-    return timed.withWatermark(out, delay) if df.isStreaming else timed
+    """``out`` = epoch seconds as a UTC timestamp, with a watermark trailing it by ``delay``."""
+    return df.withColumn(out, F.timestamp_seconds(F.col(ts_col))).withWatermark(out, delay)

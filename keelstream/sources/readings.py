@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of a line: space, tab, line feed, vertical tab, form feed, carriage return.
 EDGE_CHARS = " \t\n\x0b\f\r"
 # A whole number with an optional sign.  \z anchors at the very end (Java's $ also matches before a line break).
-WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional sign: 30, 30.5, 30. or .5; no exponent.
 DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
-DECIMAL_NUMBER = rf"^{DECIMAL}\z"
+JSON_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole valid line in one pattern, so each line is matched once: a non-empty id, a whole-number ts and a
 # decimal temp, then optionally more fields.  Comma-separated, or space-separated when the line has no comma.
 COMMA_LINE = rf"(?s)^[^,]+,[+-]?[0-9]+,{DECIMAL}(?:,.*)?\z"
@@ -136,29 +135,28 @@ def parse_json_readings(df: DataFrame, on_error: str = "quarantine", payload_col
     one complete JSON object, or whose fields are missing, null or malformed,
     is bad.
     """
-    # One parse per payload: the object's three fields as a struct of JSON values.  ``inline`` makes them
-    # columns of a generator, which later expressions read without parsing the payload again.
-    fields = F.try_variant_get(F.try_parse_json(F.col(payload_col)), "$", "struct<id variant, ts variant, temp variant>")
-    df = df.select("*", F.inline(F.array(F.struct(fields.alias("_json")))))
+    # The parser ignores what follows a value.  In brackets, a second object or trailing text breaks the array or
+    # adds to it.  One parse per payload: the fields as a struct of JSON values.  ``inline`` makes them columns of a
+    # generator, which later expressions read without parsing the payload again.
+    payload = strip_space(F.col(payload_col))
+    listed = F.try_parse_json(F.when(payload.endswith("}"), F.concat(F.lit("["), payload, F.lit("]"))))
+    kind = "struct<id variant, ts variant, temp variant>"
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    df = df.select("*", F.inline(F.array(F.struct(F.when(alone, F.try_variant_get(listed, "$[0]", kind)).alias("_json")))))
     is_object = F.col("_json").isNotNull()
-    id_v, ts_v, temp_v = F.col("_json.id"), F.col("_json.ts"), F.col("_json.temp")
-    id_t, ts_t, temp_t = _json_type(id_v), _json_type(ts_v), _json_type(temp_v)
-
-    id_s = F.when(id_t == "STRING", F.try_variant_get(id_v, "$", "string"))
-    ts_text = F.trim(F.try_variant_get(ts_v, "$", "string"))
-    ts_num = F.try_variant_get(ts_v, "$", "double")
-    ts = (
-        F.when(ts_t == "STRING", F.when(ts_text.rlike(WHOLE_NUMBER), ts_text.try_cast("bigint")))
-        .when(ts_t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(ts_v, "$", "bigint"))
-        .when((ts_t.startswith("DECIMAL") | (ts_t == "DOUBLE")) & (ts_num == F.floor(ts_num)),
-              F.try_variant_get(ts_v, "$", "bigint"))
-    )
-    temp_text = F.trim(F.try_variant_get(temp_v, "$", "string"))
-    temp_any = (
-        F.when(temp_t == "STRING", F.when(temp_text.rlike(DECIMAL_NUMBER), temp_text.try_cast("double")))
-        .when(temp_t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | temp_t.startswith("DECIMAL"),
-              F.try_variant_get(temp_v, "$", "double"))
-    )
+
+    def text(name: str) -> Column:
+        return strip_space(F.try_variant_get(F.col(f"_json.{name}"), "$", "string"))
+
+    def number(name: str) -> Column:
+        """A number's text, quoted or not, so that both follow one rule."""
+        usual = ~_json_type(F.col(f"_json.{name}")).isin("BOOLEAN", "VOID") & text(name).rlike(JSON_NUMBER)
+        return F.when(usual, text(name))
+
+    id_s = F.when(_json_type(F.col("_json.id")) == "STRING", F.try_variant_get(F.col("_json.id"), "$", "string"))
+    exact = number("ts").try_cast("decimal(38,9)")
+    ts = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    temp_any = number("temp").try_cast("double")
     temp = F.when(F.abs(temp_any) < F.lit(float("inf")), temp_any)
     error = (
         F.when(F.col(payload_col).isNull(), F.lit("null payload"))

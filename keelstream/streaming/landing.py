@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelstream.sinks.store import AppendTable
 from keelstream.sources.readings import parse_json_readings, parse_readings, read_reading_files
-
+from keelstream.streaming.runner import each_message_once
 
 
 def _topic_ref():
@@ -25,10 +25,9 @@ def _file_ref():
     return F.concat_ws(":", F.col("file"), F.col("line_no").cast("string"))
 
 
-def topic_messages(stream: DataFrame, cols: list[str], dedup_delay: str = "10 minutes") -> DataFrame:
-    """Each message of a streaming topic once (copies share position and arrival)."""
-    return (stream.select(*cols).withWatermark("arrival", dedup_delay)
-            .dropDuplicatesWithinWatermark(["slot", "msg_offset"]))
+def topic_messages(stream: DataFrame, cols: list[str]) -> DataFrame:
+    """Each message of a streaming topic once."""
+    return each_message_once(stream.select(*cols), ["slot", "msg_offset"])
 
 
 def land_batch(source: str, root: str):

@@ -26,17 +26,16 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from keelstream.sinks.store import AppendTable, KeyedTable
 from keelstream.sources.readings import parse_readings
+from keelstream.streaming.runner import each_message_once
 
 ARRIVAL_ORDER = ["arrival", "slot", "msg_offset"]
 ALERT_SCHEMA = StructType([StructField("id", StringType()), StructField("fire_time", TimestampType())])
 STATE_SCHEMA = StructType([StructField("prev", DoubleType()), StructField("deadline_us", LongType())])
 
 
-def stream_readings(topic_stream: DataFrame, dedup_delay: str = "10 minutes") -> DataFrame:
+def stream_readings(topic_stream: DataFrame) -> DataFrame:
     """Valid readings of a streaming line topic, each message once."""
-    messages = (topic_stream.select("slot", "msg_offset", "arrival", "line")
-                .withWatermark("arrival", dedup_delay)
-                .dropDuplicatesWithinWatermark(["slot", "msg_offset"]))
+    messages = each_message_once(topic_stream.select("slot", "msg_offset", "arrival", "line"), ["slot", "msg_offset"])
     return parse_readings(messages, on_error="quarantine").readings
 
 
@@ -90,8 +89,8 @@ class NoDropProcessor(StatefulProcessor):
 
 
 def no_drop_alert_stream(readings: DataFrame, seconds: float = 10.0) -> DataFrame:
-    """Alerts (id, fire_time) from a stream of readings with a watermark on ``arrival``."""
-    return readings.groupBy("id").transformWithStateInPandas(
+    """Alerts (id, fire_time) from a stream of readings; timers run on a watermark 10 minutes behind ``arrival``."""
+    return readings.withWatermark("arrival", "10 minutes").groupBy("id").transformWithStateInPandas(
         statefulProcessor=NoDropProcessor(int(seconds * 1_000_000)), outputStructType=ALERT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 

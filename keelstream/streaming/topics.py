@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.sinks.store import AppendTable, KeyedTable
+from keelstream.streaming.runner import each_message_once
 
 
-def topic_values(stream: DataFrame, dedup_delay: str = "10 minutes") -> DataFrame:
+def topic_values(stream: DataFrame) -> DataFrame:
     """slot, msg_offset, arrival and value = the line exactly as sent, each message once."""
-    return (stream.select("slot", "msg_offset", "arrival", F.col("line").alias("value"))
-            .withWatermark("arrival", dedup_delay)
-            .dropDuplicatesWithinWatermark(["slot", "msg_offset"]))
+    values = stream.select("slot", "msg_offset", "arrival", F.col("line").alias("value"))
+    return each_message_once(values, ["slot", "msg_offset"])
 
 
 def store_with_positions(messages: AppendTable, positions: KeyedTable):

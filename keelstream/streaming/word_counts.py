@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from keelstream.sources.words import tokens
+from keelstream.streaming.runner import each_message_once
 
 TOKEN_ORDER = ["arrival", "slot", "msg_offset", "pos"]
 COUNT_SCHEMA = StructType([
@@ -44,10 +45,9 @@ class RunningCount(StatefulProcessor):
         pass
 
 
-def message_stream(stream: DataFrame, dedup_delay: str = "10 minutes") -> DataFrame:
-    """Each word message once: copies share their identity and arrival, so state lasts ``dedup_delay``."""
-    return (stream.withWatermark("arrival", dedup_delay)
-            .dropDuplicatesWithinWatermark(["topic", "slot", "msg_offset"]))
+def message_stream(stream: DataFrame) -> DataFrame:
+    """Each word message once."""
+    return each_message_once(stream, ["topic", "slot", "msg_offset"])
 
 
 def running_counts(stream_messages: DataFrame) -> DataFrame:
