@@ -60,8 +60,8 @@ class DelayedTimer(StatefulProcessor):
 
 
 def delayed_timer_stream(messages: DataFrame, delay_seconds: int = 5) -> DataFrame:
-    """Rows and timers of a stream of (line, arrival) messages with a watermark on ``arrival``."""
-    keyed = messages.where(F.col("line").isNotNull()).select("line", "arrival")
+    """Rows and timers of a stream of (line, arrival) messages; timers run on a watermark 10 minutes behind ``arrival``."""
+    keyed = messages.where(F.col("line").isNotNull()).select("line", "arrival").withWatermark("arrival", "10 minutes")
     return keyed.groupBy("line").transformWithStateInPandas(
         statefulProcessor=DelayedTimer(delay_seconds * 1000), outputStructType=OUTPUT, outputMode="Append",
         timeMode="EventTime")

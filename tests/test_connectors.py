@@ -18,14 +18,14 @@ from keelstream.streaming.windows import window_counts_stream
 def test_lines_and_csv_tables(spark):
     folder = work_path(spark, "csv_in", unique=True)
     # Made-up sensor lines for the reader.
-    spark.createDataFrame([("sensor_1,1547718199,35.8",), ("sensor_6,1547718201,15.4",)], "v string") \
+    spark.createDataFrame([("probe_a,1700000001,12.5",), ("probe_b,1700000002,-3.0",)], "v string") \
         .coalesce(1).write.text(folder)
     assert sorted(r.line for r in files.read_lines(spark, folder).collect()) == [
-        "sensor_1,1547718199,35.8", "sensor_6,1547718201,15.4"]
+        "probe_a,1700000001,12.5", "probe_b,1700000002,-3.0"]
     t = files.csv_table(spark, folder, "id string, ts bigint, temp double", view="sensor_csv")
-    assert spark.sql("SELECT max(temp) AS m FROM sensor_csv").first().m == 35.8
+    assert spark.sql("SELECT max(temp) AS m FROM sensor_csv").first().m == 12.5
     timed = files.with_event_time(t)
-    assert timed.where("rt = timestamp'2019-01-17 09:43:19'").count() == 1
+    assert timed.where("rt = timestamp'2023-11-14 22:13:21'").count() == 1
 
 
 def test_merge_statement():
