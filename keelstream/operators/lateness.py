@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Buckets, Running, running
+from keelstream.operators.scan import Running, running
 from keelstream.operators.windows import windows_of
 
 ON_TIME, ALLOWED, EXPIRED = "on_time", "allowed", "expired"
@@ -36,7 +36,7 @@ def classify_windows(df: DataFrame, size: int, slide: int | None, lateness: int,
     return w.withColumn("status", status)
 
 
-def lateness_emissions(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, size: int,
+def lateness_emissions(df: DataFrame, keys: list[str], order: list[str], bucket: Column, size: int,
                        slide: int | None = None, lateness: int = 2, ts_col: str = "ts",
                        wm_col: str = "wm") -> DataFrame:
     """Window counts with corrections: keys, window_start, window_end, emission, count.
@@ -77,3 +77,17 @@ def expired_rows(df: DataFrame, size: int, slide: int | None = None, lateness: i
     last_start = F.floor(F.col(ts_col) / step) * step
     end = last_start + F.lit(size)
     return df.where(F.col(wm_col).isNotNull() & (F.col(wm_col) >= end + F.lit(lateness)))
+
+
+def lateness_report(df: DataFrame, keys: list[str], size: int, lateness: int = 2, delay: int = 2, ts_col: str = "ts",
+                    wm_col: str = "wm") -> DataFrame:
+    """Per key, how many rows are on time, allowed and expired for their ``size``-second window.
+
+    ``delay_needed`` is the smallest watermark delay, in whole seconds, under
+    which all of the key's rows would be on time; ``delay`` is the one that
+    ``wm_col`` was made with.
+    """
+    c = classify_windows(df, size, None, lateness, ts_col, wm_col)
+    needed = F.col(wm_col) + F.lit(delay + 1) - F.unix_seconds(F.col("window_end"))
+    return c.groupBy(*keys).agg(*[F.count_if(F.col("status") == s).alias(s) for s in (ON_TIME, ALLOWED, EXPIRED)],
+                                F.greatest(F.max(needed), F.lit(0)).cast("bigint").alias("delay_needed"))

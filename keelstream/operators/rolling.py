@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Buckets, Running, running
+from keelstream.operators.scan import Running, running
 
 
-def rolling_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
+def rolling_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
                 first_cols: tuple[str, ...] = ("ts",)) -> DataFrame:
     """Running maximum of ``value``; ``first_cols`` keep the key's first row's values."""
     first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
@@ -24,7 +24,7 @@ def rolling_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column
     return r.withColumns({value: F.col("_max"), **firsts}).drop("_max", "_first")
 
 
-def rolling_max_by(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
+def rolling_max_by(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
                    carry: tuple[str, ...] = ("ts", "temp")) -> DataFrame:
     """The whole row holding the running maximum of ``value``; the earliest wins a tie.
 
@@ -42,14 +42,14 @@ def rolling_max_by(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     return r.withColumns({c: F.col(f"_best._c{i}") for i, c in enumerate(carry)}).drop("_best")
 
 
-def rolling_reduce(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets,
+def rolling_reduce(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                    value: str = "temp") -> DataFrame:
     """Running maximum of ``value``, every other column from the current row."""
     r = running(df, keys, order, bucket, [Running("max", value, "_max")])
     return r.withColumn(value, F.col("_max")).drop("_max")
 
 
-def running_count_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
+def running_count_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
                       peers: bool = False) -> DataFrame:
     """Add ``cnt`` and ``max_<value>``: rows so far and their maximum.
 
@@ -59,39 +59,48 @@ def running_count_max(df: DataFrame, keys: list[str], order: list[str], bucket:
                    [Running("count", F.lit(1), "cnt"), Running("max", value, f"max_{value}")], peers=peers)
 
 
-def occurrence_number(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets,
+def occurrence_number(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                       name: str = "n") -> DataFrame:
     """``name`` = 1 + the number of earlier rows with the same key."""
     return running(df, keys, order, bucket, [Running("count", F.lit(1), name)])
 
 
-def previous_value(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
+def previous_value(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
                    name: str = "prev_temp") -> DataFrame:
     """``name`` = ``value`` of the key's previous row, null on its first row."""
     return running(df, keys, order, bucket, [Running("prev", value, name)])
 
 
-def jump_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, limit: float = 10.0,
+def jump_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column, limit: float = 10.0,
                 value: str = "temp") -> DataFrame:
     """Rows whose ``value`` differs from the key's previous one by more than ``limit``."""
     p = previous_value(df, keys, order, bucket, value, "prev_temp")
     return p.where(F.col("prev_temp").isNotNull() & (F.abs(F.col(value) - F.col("prev_temp")) > F.lit(limit)))
 
 
-def max_changelog(df: DataFrame, keys: list[str], order: list[str], bucket: Column | Buckets, value: str = "temp",
-                  out: str = "max_temp") -> DataFrame:
-    """The running maximum as retractions and additions (``is_add``, ``out``).
+def changelog(df: DataFrame, keys: list[str], order: list[str], bucket: Column, aggs: list[Running]) -> DataFrame:
+    """Each key's running aggregates as retractions and additions, ``is_add`` telling which.
 
-    A key's first row adds its value; a row that raises the maximum retracts
-    the old one and adds the new; a row that leaves it unchanged emits nothing.
+    A key's first row adds its result; a row that changes the result retracts
+    the whole old one and adds the new; a row that leaves it equal emits
+    nothing.  ``aggs`` may be any counts, sums, maxima and minima.
     """
-    r = running(df, keys, order, bucket, [Running("max", value, "_now"), Running("max", value, "_was", before=True)])
-    now, was = F.col("_now"), F.col("_was")
-    changes = (
-        F.when(was.isNull(), F.array(F.struct(F.lit(True).alias("is_add"), now.alias(out))))
-        .when(now > was, F.array(F.struct(F.lit(False).alias("is_add"), was.alias(out)),
-                                 F.struct(F.lit(True).alias("is_add"), now.alias(out))))
-        .otherwise(F.array().cast(f"array<struct<is_add:boolean,{out}:double>>"))
-    )
-    rest = [c for c in r.columns if c not in ("_now", "_was")]
-    return r.select(*rest, F.inline(changes))
+    now = [Running(a.kind, a.expr, f"_now_{a.name}") for a in aggs]
+    was = [Running(a.kind, a.expr, f"_was_{a.name}", before=True) for a in aggs]
+    r = running(df, keys, order, bucket, [*now, *was, Running("count", F.lit(1), "_nth")])
+
+    def change(is_add: bool, state: str) -> Column:
+        return F.struct(F.lit(is_add).alias("is_add"), *[F.col(f"_{state}_{a.name}").alias(a.name) for a in aggs])
+
+    first = F.col("_nth") == 1
+    equal = F.lit(True)
+    for a in aggs:
+        equal = equal & F.col(f"_now_{a.name}").eqNullSafe(F.col(f"_was_{a.name}"))
+    changes = F.when(first, F.array(change(True, "now"))).otherwise(F.array(change(False, "was"), change(True, "now")))
+    return r.where(first | ~equal).select(*df.columns, F.inline(changes))
+
+
+def max_changelog(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp",
+                  out: str = "max_temp") -> DataFrame:
+    """The running maximum of ``value`` as a changelog."""
+    return changelog(df, keys, order, bucket, [Running("max", value, out)])

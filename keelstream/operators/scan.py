@@ -41,7 +41,6 @@ _BUCKET = "_scan_bucket"
 _SUPER = "_scan_super"
 # Buckets per super-bucket in the two-level carry.
 FANOUT = 1024
-_WIDTHS: dict = {}
 
 
 @dataclass(frozen=True)
@@ -60,18 +59,6 @@ class Running:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
-@dataclass(frozen=True)
-class Buckets:
-    """A bucket column and an estimate of how many buckets it yields.
-
-    The scan uses one carry level when the estimate fits in one super-bucket
-    and two otherwise; either gives the same result.
-    """
-
-    column: Column
-    count: int
-
-
 def time_bucket(col: Column | str, width_seconds: float) -> Column:
     """Bucket of a timestamp: its epoch microseconds floored to ``width_seconds``."""
     c = F.col(col) if isinstance(col, str) else col
@@ -86,42 +73,28 @@ def seconds_bucket(col: Column | str, width_seconds: float) -> Column:
     return F.floor(c / F.lit(width))
 
 
-def bucket_seconds(df: DataFrame, time_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   seconds: bool = False) -> float:
+def bucket_seconds(df: DataFrame, time_col: str, rows_per_bucket: int | None = None, seconds: bool = False) -> float:
     """A bucket width that puts about ``rows_per_bucket`` rows of ``df`` in each bucket.
 
-    One aggregate row (count, first and last time) reaches the driver.  Pass
-    the raw input table, which is cheaper to count than a derived one.  The
-    width is remembered per set of input files, so jobs over the same files
-    compute it once.
+    The width follows the middle 98% of the times, so a few far-off clocks
+    don't widen the buckets of all other rows.  One aggregate row reaches the
+    driver.  Pass the raw input table, which is cheaper to count than a derived
+    one.  ``rows_per_bucket`` defaults to the session's ``keelstream.scan.rowsPerBucket``.
     """
-    return bucket_plan(df, time_col, rows_per_bucket, seconds)[0]
-
-
-def bucket_plan(df: DataFrame, time_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                seconds: bool = False) -> tuple[float, int]:
-    """(bucket width in seconds, estimated number of buckets), as ``bucket_seconds`` sizes them."""
-    key = (tuple(sorted(df.inputFiles())), time_col, rows_per_bucket, seconds)
-    if key[0] and key in _WIDTHS:
-        return _WIDTHS[key]
+    rows = rows_per_bucket or int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     c = F.col(time_col)
     t = c.cast("double") if seconds else F.unix_micros(c) / F.lit(1_000_000.0)
-    n, lo, hi = df.agg(F.count(c), F.min(t), F.max(t)).first()
-    if not n or lo is None or hi is None or hi <= lo:
-        plan = (3600.0, 1)
-    else:
-        width = max(MIN_BUCKET_SECONDS, (hi - lo) * rows_per_bucket / n)
-        plan = (width, int((hi - lo) / width) + 2)
-    if key[0]:
-        _WIDTHS[key] = plan
-    return plan
+    n, span = df.agg(F.count(c), F.percentile_approx(t, [0.01, 0.99])).first()
+    if not n or span[1] <= span[0]:
+        return 3600.0
+    return max(MIN_BUCKET_SECONDS, (span[1] - span[0]) / 0.98 * rows / n)
 
 
 def running(
     df: DataFrame,
     keys: list[str],
     order: list[Column | str],
-    bucket: Column | Buckets,
+    bucket: Column,
     aggs: list[Running],
     inclusive: bool = True,
     peers: bool = False,
@@ -136,13 +109,13 @@ def running(
     ``prev`` is always the value of the row just before, or null for a key's
     first row.  ``bucket`` must not decrease along ``order`` within a key.
     ``fanout`` is the number of buckets per super-bucket of the carry.
+    Keys must not be null.
     """
     if peers and not inclusive:
         raise ValueError("peers frames are inclusive")
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     part = [*keys, _BUCKET]
-    one_level = isinstance(bucket, Buckets) and bucket.count <= fanout
-    d = df.withColumn(_BUCKET, bucket.column if isinstance(bucket, Buckets) else bucket)
+    d = df.withColumn(_BUCKET, bucket)
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     if peers:
@@ -174,7 +147,7 @@ def running(
 
     with_local = d.withColumns(local)
     per_bucket = d.groupBy(*part).agg(*totals)
-    carried = _carry_one_level(per_bucket, keys, aggs) if one_level else _carry(per_bucket, keys, aggs, fanout)
+    carried = _carry(per_bucket, keys, aggs, fanout)
 
     joined = with_local.join(carried, on=part, how="left")
     out = {}
@@ -194,24 +167,6 @@ def running(
     return joined.withColumns(out).drop(*helper)
 
 
-def _carry_one_level(per_bucket: DataFrame, keys: list[str], aggs: list[Running]) -> DataFrame:
-    """Each bucket's aggregate over all earlier buckets of its key, from one window over the totals."""
-    wk = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    carry = {}
-    for a in aggs:
-        t = F.col(f"_t_{a.name}")
-        if a.kind in ("count", "sum"):
-            carry[f"_c_{a.name}"] = F.sum(t).over(before)
-        elif a.kind == "max":
-            carry[f"_c_{a.name}"] = F.max(t).over(before)
-        elif a.kind == "min":
-            carry[f"_c_{a.name}"] = F.min(t).over(before)
-        else:
-            carry[f"_c_{a.name}"] = F.lag(t).over(wk)
-    return per_bucket.select(*keys, _BUCKET, *[v.alias(k) for k, v in carry.items()])
-
-
 def _carry(per_bucket: DataFrame, keys: list[str], aggs: list[Running], fanout: int) -> DataFrame:
     """Each bucket's aggregate over all earlier buckets of its key, in two levels.
 
@@ -268,7 +223,7 @@ def _carry(per_bucket: DataFrame, keys: list[str], aggs: list[Running], fanout:
     return both.select(*keys, _BUCKET, *[v.alias(k) for k, v in out.items()])
 
 
-def row_numbers(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column | Buckets,
+def row_numbers(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
                 name: str = "n") -> DataFrame:
     """1, 2, 3, ... per key in ``order``: the running count of rows."""
     return running(df, keys, order, bucket, [Running("count", F.lit(1), name)])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Buckets, Running, running
+from keelstream.operators.scan import Running, running
 
 
 def _seconds(n: int) -> str:
@@ -63,7 +63,7 @@ def arrival_window_counts(df: DataFrame, keys: list[str], size: int, slide: int
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float, bucket: Column | Buckets,
+def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float, bucket: Column,
              tiebreak: list[str] | None = None) -> DataFrame:
     """Sessions per key: rows at most ``gap_seconds`` after the previous one join it.
 
@@ -86,6 +86,31 @@ def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float
                     "count"))
 
 
+def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float, ts_col: str = "ts",
+                         wm_col: str = "wm") -> DataFrame:
+    """Sessions per key as a stream closes them: keys, ``session_start``, ``session_end`` and ``count``.
+
+    A row whose time plus ``gap`` isn't past the watermark it saw is dropped.
+    Any other joins a neighbour at most ``gap`` seconds away, unless that
+    neighbour's session had closed by then.  So a row at ``ts`` that saw ``wm``
+    reaches back over the seconds from ``max(ts - gap, wm - gap + 1)`` on, and a
+    session ends at each second that no later one reaches back to.  Two scans
+    over the seconds, latest first, find these ends; neither sorts a whole key
+    in one task.  ``width`` is the scan's bucket width in seconds.
+    """
+    ts, wm = F.col(ts_col), F.col(wm_col)
+    reach = F.greatest(ts - F.lit(gap), wm - F.lit(gap - 1))
+    d = (df.where(wm.isNull() | (ts + F.lit(gap) > wm))
+         .groupBy(*keys, (-ts).alias("_back")).agg(F.count(F.lit(1)).alias("_rows"), F.min(reach).alias("_reach")))
+    bucket = F.floor(F.col("_back") / F.lit(max(1, int(width))))
+    d = running(d, keys, ["_back"], bucket, [Running("min", "_reach", "_reached", before=True)])
+    ends = F.when(F.col("_reached").isNull() | (F.col("_reached") > -F.col("_back")), -F.col("_back"))
+    d = running(d.withColumn("_end", ends), keys, ["_back"], bucket, [Running("min", "_end", "_last")])
+    return (d.groupBy(*keys, "_last").agg(F.max("_back").alias("_first"), F.sum("_rows").alias("count"))
+            .select(*keys, F.timestamp_seconds(-F.col("_first")).alias("session_start"),
+                    F.timestamp_seconds(F.col("_last") + F.lit(gap)).alias("session_end"), "count"))
+
+
 def count_windows(numbered: DataFrame, keys: list[str], size: int, slide: int | None = None,
                   n_col: str = "n", aggs: list[Column] | None = None, full_only: bool | None = None) -> DataFrame:
     """Aggregates over a key's rows by position ``n`` (1, 2, 3, ...).

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import (DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, Buckets, bucket_plan,
-                                       seconds_bucket, time_bucket)
+from keelstream.operators.scan import bucket_seconds, seconds_bucket, time_bucket
 from keelstream.sources.readings import parse_json_readings, read_reading_files, readings_from_feed
 from keelstream.sources.tables import file_lines, read_table, word_messages
 from keelstream.sources.words import tokens
@@ -38,34 +37,22 @@ def word_topic_tokens(spark: SparkSession, base_dir: str, topic: str = "words")
     return tokens(word_messages(spark, base_dir, topic=topic), sep=sep).withColumn("pos", F.col("pos").cast("int"))
 
 
-def rows_per_bucket(spark: SparkSession) -> int:
-    """Rows per scan bucket: the session's ``keelstream.scan.rowsPerBucket``, else the default."""
-    return int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-
-
-def _plan(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> tuple[float, int]:
-    return bucket_plan(read_table(spark, base_dir, table), col, rows_per_bucket(spark))
-
-
 def bucket_width(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> float:
-    """Bucket width in seconds giving about ``rows_per_bucket`` rows of the raw table per bucket."""
-    return _plan(spark, base_dir, table, col)[0]
+    """Bucket width in seconds for a raw table, from the spread of its arrival times."""
+    return bucket_seconds(read_table(spark, base_dir, table), col)
 
 
-def micros_bucket(spark: SparkSession, base_dir: str, table: str, col: str) -> Buckets:
-    """Buckets of a column holding epoch microseconds, sized from the table's arrival span."""
-    width, count = _plan(spark, base_dir, table)
-    width_us = max(1, int(round(max(1.0, width) * 1_000_000)))
-    return Buckets(F.floor(F.col(col) / F.lit(width_us)), count)
+def micros_bucket(spark: SparkSession, base_dir: str, table: str, col: str) -> Column:
+    """Buckets of a column holding epoch microseconds, sized from the table's arrival times."""
+    width_us = max(1, int(round(max(1.0, bucket_width(spark, base_dir, table)) * 1_000_000)))
+    return F.floor(F.col(col) / F.lit(width_us))
 
 
-def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> Buckets:
-    """Buckets of ``col`` sized from the raw table so each holds about ``rows_per_bucket`` rows."""
-    width, count = _plan(spark, base_dir, table, col)
-    return Buckets(time_bucket(col, width), count)
+def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> Column:
+    """Buckets of ``col`` sized from the raw table's arrival times."""
+    return time_bucket(col, bucket_width(spark, base_dir, table, col))
 
 
-def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed", col: str = "ts") -> Buckets:
-    """Buckets of event-time seconds, sized like ``arrival_bucket`` from the table's arrival span."""
-    width, count = _plan(spark, base_dir, table)
-    return Buckets(seconds_bucket(col, max(1.0, width)), count)
+def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed", col: str = "ts") -> Column:
+    """Buckets of event-time seconds, sized like ``arrival_bucket`` from the table's arrival times."""
+    return seconds_bucket(col, max(1.0, bucket_width(spark, base_dir, table)))

@@ -282,6 +282,31 @@ SQL["udtf_split"] = SQL["lateral_split"]
 SQL["udtaf_top2"] = SQL["top_n_per_key"]
 SQL["resumable_word_count"] = SQL["running_word_count"]
 
+SQL["lateness_report"] = f"""WITH {WATERMARKED}, e AS (SELECT id, wm, CAST(floor(ts / 5) * 5 + 5 AS BIGINT) AS w_end FROM wm2)
+    SELECT id, count(*) FILTER (wm IS NULL OR wm < w_end) AS on_time, count(*) FILTER (wm >= w_end AND wm < w_end + 2) AS allowed,
+           count(*) FILTER (wm >= w_end + 2) AS expired, greatest(0, coalesce(max(wm + 3 - w_end), 0)) AS delay_needed
+    FROM e GROUP BY id"""
+SQL["stats_changelog"] = f"""WITH {SENSOR_READINGS}, s AS (SELECT slot, msg_offset, arrival, id, count(*) OVER {RUN} AS cnt,
+        min(temp) OVER {RUN} AS min_temp, max(temp) OVER {RUN} AS max_temp FROM readings)
+    SELECT slot, msg_offset, id, true AS is_add, cnt, min_temp, max_temp FROM s UNION ALL
+    SELECT * FROM (SELECT slot, msg_offset, id, false, lag(cnt) OVER w AS was, lag(min_temp) OVER w, lag(max_temp) OVER w
+                   FROM s WINDOW w AS ({W_ID})) WHERE was IS NOT NULL"""
+SQL["window_totals_sql"] = f"""WITH {WATERMARKED}, c AS (SELECT id, floor(ts / 5) * 5 AS st, temp FROM wm2
+        WHERE wm IS NULL OR wm < floor(ts / 5) * 5 + 5),
+    g AS (SELECT id, st, count(*) AS n FROM c GROUP BY id, st)
+    SELECT id, to_timestamp(st) AS window_start, to_timestamp(st + 5) AS window_end, n,
+           (SELECT count(*) FROM c WHERE c.id = g.id AND c.st <= g.st), (SELECT max(temp) FROM c WHERE c.id = g.id AND c.st <= g.st)
+    FROM g"""
+SQL["readings_analytics_landed"] = f"""WITH landed AS ({SQL["readings_landing"]}),
+    n AS (SELECT *, floor(ts / 5) * 5 AS win, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts) <= 5 THEN 0 ELSE 1 END AS new
+          FROM landed),
+    s AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY ts) AS session FROM n)
+    SELECT source, src_ref, id, ts, temp, count(*) OVER t AS cnt, max(temp) OVER t AS max_temp,
+           -(max({{'v': temp, 't': -ts}}) OVER t).t AS max_ts,
+           to_timestamp(win) AS window_start, count(*) OVER w AS window_cnt, max(temp) OVER w AS window_max,
+           to_timestamp(min(ts) OVER g) AS session_start, count(*) OVER g AS session_cnt
+    FROM s WINDOW t AS (PARTITION BY id ORDER BY ts), w AS (PARTITION BY id, win), g AS (PARTITION BY id, session)"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""

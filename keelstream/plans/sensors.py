@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, alerts, lateness, rolling, routing, windows
+from keelstream.operators.scan import Running
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
-                                     ts_bucket)
+                                     bucket_width, ts_bucket)
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, set_aside
 from keelstream.sources.readings import parse_readings
@@ -240,3 +241,42 @@ def lateness_slide_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_side_output_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings no 5 s window accepted under a 2 s delay and 2 s lateness."""
     return lateness.expired_rows(_with_wm(spark, base_dir, 2), 5, None, 2).select(*IDENTITY, "id", "ts", "temp")
+
+
+def lateness_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor: readings on time, allowed and expired for their 5 s window, and the delay that would keep all."""
+    return lateness.lateness_report(_with_wm(spark, base_dir, 2), ["id"], 5, 2, 2)
+
+
+def session_event_watermarked_job(spark: SparkSession, base_dir: str, gap: int = 5) -> DataFrame:
+    """Event-time sessions per sensor as a stream with a 2 s watermark emits them."""
+    return windows.watermarked_sessions(_with_wm(spark, base_dir, 2), ["id"], gap, bucket_width(spark, base_dir, "sensor_feed"))
+
+
+def stats_changelog_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, minimum and maximum temp per sensor as retractions and additions."""
+    stats = [Running("count", F.lit(1), "cnt"), Running("min", "temp", "min_temp"), Running("max", "temp", "max_temp")]
+    out = rolling.changelog(feed_readings(spark, base_dir), ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), stats)
+    return out.select(*IDENTITY, "id", "is_add", "cnt", "min_temp", "max_temp")
+
+
+#: Readings per sensor and 5 s window that the watermark accepts, with the sensor's totals up to that window.
+#: The totals run over one row per window, however many readings a sensor sends.
+WINDOW_TOTALS = """
+WITH counted AS (
+  SELECT id, w.start AS window_start, w.end AS window_end, count(*) AS count, max(temp) AS top
+  FROM (SELECT id, temp, wm, window(rt, '5 seconds') AS w FROM timed_readings)
+  WHERE wm IS NULL OR wm < w.end
+  GROUP BY id, w)
+SELECT id, window_start, window_end, count,
+       sum(count) OVER so_far AS total, max(top) OVER so_far AS max_temp
+FROM counted
+WINDOW so_far AS (PARTITION BY id ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def window_totals_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In SQL: each sensor's count per 5 s event-time window, with its running total and maximum."""
+    timed = _with_wm(spark, base_dir, 2).select("id", "temp", F.timestamp_seconds("ts").alias("rt"), F.timestamp_seconds("wm").alias("wm"))
+    timed.createOrReplaceTempView("timed_readings")
+    return spark.sql(WINDOW_TOTALS)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import duck, multiset_diff, rows_of_duck, rows_of_spark
-from keelstream.plans import files, landing, outputs, sensors, user_functions, words
+from keelstream.plans import analytics, files, landing, outputs, sensors, user_functions, words
 from keelstream.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -79,6 +79,10 @@ JOBS = {
     "lateness_tumble": sensors.lateness_tumble_job,
     "lateness_slide": sensors.lateness_slide_job,
     "late_side_output": sensors.late_side_output_job,
+    "lateness_report": sensors.lateness_report_job,
+    "stats_changelog": sensors.stats_changelog_job,
+    "window_totals_sql": sensors.window_totals_sql_job,
+    "readings_analytics_landed": analytics.readings_analytics_job,
 }
 SQL = reference_sql()
 # Folders under the test-data root: the smallest scale, and the copy with nulls and repeated rows and keys.

@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
+from keelstream.operators.scan import Running, bucket_seconds, running
 from keelstream.operators.watermark import with_watermark_column
+from keelstream.operators.windows import watermarked_sessions
 
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-5, 5)), min_size=1, max_size=40)
 
@@ -54,3 +55,38 @@ def test_peer_frame_matches_range_window(spark, vals, width):
     w = Window.partitionBy("k").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
     want = df.select("seq", F.count(F.lit(1)).over(w).alias("n"), F.max("v").over(w).alias("mx"))
     assert sorted((r.seq, r.n, r.mx) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def replayed_sessions(readings: list[tuple[str, int]], gap: int) -> list[tuple]:
+    """Sessions one reading at a time: drop late ones, join open neighbours, else open a new session."""
+    sessions: list[dict] = []
+    seen = None
+    for key, ts in readings:
+        wm = None if seen is None else seen - 2
+        seen = ts if seen is None else max(seen, ts)
+        if wm is not None and ts + gap <= wm:
+            continue
+        near = [s for s in sessions if s["key"] == key and (wm is None or max(s["ts"]) + gap > wm)
+                and any(abs(t - ts) <= gap for t in s["ts"])]
+        sessions = [s for s in sessions if s not in near]
+        sessions.append({"key": key, "ts": [ts] + [t for s in near for t in s["ts"]]})
+    return sorted((s["key"], min(s["ts"]), max(s["ts"]) + gap, len(s["ts"])) for s in sessions)
+
+
+@settings(max_examples=25, deadline=None)
+@given(steps=st.lists(st.tuples(st.sampled_from("ab"), st.integers(-8, 9)), min_size=1, max_size=60), width=st.integers(1, 40))
+def test_sessions_equal_a_replay_in_arrival_order(spark, steps, width):
+    readings, clock = [], 100
+    for key, step in steps:
+        readings.append((key, clock + step))
+        clock += 1 if step < 3 else 3
+    df = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(readings)], "seq long, k string, ts long")
+    wm = with_watermark_column(df, F.floor(F.col("seq") / 7), "ts", 2, ["seq"])
+    got = watermarked_sessions(wm, ["k"], 5, width).select(
+        "k", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "count")
+    assert sorted(tuple(r) for r in got.collect()) == replayed_sessions(readings, 5)
+
+
+def test_one_wrong_clock_does_not_widen_the_buckets(spark):
+    df = spark.range(1000).select(F.timestamp_seconds(F.when(F.col("id") == 0, 0).otherwise(1_700_000_000 + F.col("id"))).alias("t"))
+    assert 90 < bucket_seconds(df, "t", 100) < 110
