@@ -65,10 +65,17 @@ def _replay_segments(duration_us: int, n_keys: int):
 
 
 def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column, clock: str = "arrival",
-                   duration_seconds: float = 10.0, value: str = "temp", out: str = "fire_time") -> DataFrame:
-    """Alerts (keys, ``out``) for rises not followed by a fall within ``duration_seconds`` of ``clock``."""
+                   duration_seconds: float = 10.0, value: str = "temp", out: str = "fire_time",
+                   state: DataFrame | None = None) -> DataFrame:
+    """Alerts (keys, ``out``) for rises not followed by a fall within ``duration_seconds`` of ``clock``.
+
+    ``state`` continues earlier rows: per key, their ``last`` value and the ``deadline`` still pending, if any.
+    """
     prev = running(df.select(*keys, *order, *([clock] if clock not in order else []), value),
                    keys, order, bucket, [Running("prev", value, "_prev")])
+    if state is not None:
+        prev = (prev.join(state.select(*keys, F.col("last").alias("_last")), keys, "left")
+                .withColumn("_prev", F.coalesce("_prev", "_last")).drop("_last"))
     v, p = F.col(value), F.col("_prev")
     arms = p.isNull() | (v > p)
     falls = p.isNotNull() & (v < p)
@@ -80,6 +87,13 @@ def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Col
                      F.unix_micros(F.col(clock)).alias("_t"),
                      arms.alias("_arm"),
                      *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]))
+    if state is not None:
+        # A pending deadline is a rise before all new rows; without order values it sorts first.
+        armed = F.unix_micros("deadline") - F.lit(int(round(duration_seconds * 1_000_000)))
+        pending = state.where("deadline is not null").select(
+            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.lit(0).cast("bigint").alias("_seg"),
+            armed.alias("_t"), F.lit(True).alias("_arm"))
+        moves = moves.unionByName(pending, allowMissingColumns=True)
     key_aliases = [f"_k{i}" for i in range(len(keys))]
     key_types = dict(df.dtypes)
     schema = ", ".join([f"_k{i} {key_types[k]}" for i, k in enumerate(keys)] + ["_fire bigint"])

@@ -307,6 +307,22 @@ SQL["readings_analytics_landed"] = f"""WITH landed AS ({SQL["readings_landing"]}
            to_timestamp(min(ts) OVER g) AS session_start, count(*) OVER g AS session_cnt
     FROM s WINDOW t AS (PARTITION BY id ORDER BY ts), w AS (PARTITION BY id, win), g AS (PARTITION BY id, session)"""
 
+SQL["live_readings"] = f"""WITH {SENSOR_READINGS}, b AS (SELECT *, first_value(ts) OVER w AS first_ts, lag(temp) OVER w AS prev_temp,
+        max({{'v': temp, 'a': -epoch_us(arrival), 's': -slot, 'o': -msg_offset, 'ts': ts}}) OVER w AS best
+        FROM readings WINDOW w AS ({W_ID}))
+    SELECT slot, msg_offset, id, ts, temp, CASE WHEN temp > 30 THEN 'high' ELSE 'low' END AS route, first_ts, best.v AS max_temp,
+           best.ts AS max_ts, prev_temp, coalesce(abs(temp - prev_temp) > 10, false) AS jump FROM b"""
+SQL["reading_count_windows"] = f"""WITH {SENSOR_READINGS}, n AS (SELECT id, row_number() OVER ({W_ID}) AS n, count(*) OVER w AS count,
+        min(temp) OVER w AS min_temp, max(temp) OVER w AS max_temp, round(avg(temp) OVER w, 4) AS avg_temp
+        FROM readings WINDOW w AS ({W_ID} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+    SELECT 'tumble' AS kind, * FROM n WHERE n % 5 = 0 UNION ALL SELECT 'slide', * FROM n WHERE n % 2 = 0"""
+SQL["no_drop_alert_stream"] = f"""WITH RECURSIVE {SENSOR_READINGS}
+    SELECT * FROM ({SQL["no_drop_alert"]}) WHERE fire_time <= (SELECT max(arrival) FROM readings)"""
+SQL["lateness_tumble_stream"] = f"""WITH {SENSOR_READINGS}
+    SELECT 'window' AS kind, id, window_start, window_end, emission, count, NULL AS slot, NULL AS msg_offset, NULL AS ts, NULL AS temp
+    FROM ({SQL["lateness_tumble"]}) WHERE epoch(window_end) <= (SELECT max(ts) - 2 FROM readings) UNION ALL
+    SELECT 'late', id, NULL, NULL, NULL, NULL, slot, msg_offset, ts, temp FROM ({SQL["late_side_output"]})"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""

@@ -95,6 +95,15 @@ class AppendTable:
             writer = writer.partitionBy(split_by)
         writer.parquet(f"{self.path}/batch={int(batch_id)}")
 
+    def read_batch(self, batch_id: int, schema: str) -> DataFrame:
+        """The rows of one batch."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/batch={int(batch_id)}")
+
+    def read_previous(self, batch_id: int, schema: str) -> DataFrame:
+        """The rows of the last committed batch before ``batch_id``; none for the first."""
+        earlier = [i for i in self.batches() if i < int(batch_id)]
+        return self.read_batch(earlier[-1], schema) if earlier else self.spark.createDataFrame([], schema)
+
     def read_part(self, part: str, schema: str | None = None) -> DataFrame | None:
         """The rows filed under ``part`` (for example ``kind=readings``) in every committed batch."""
         fs_paths = [f"{self.path}/batch={i}/{part}" for i in self.batches()]
@@ -116,7 +125,10 @@ class AppendTable:
         ids = self.batches()
         if not ids:
             return self.spark.createDataFrame([], schema) if schema else None
-        return self.spark.read.parquet(*[f"{self.path}/batch={i}" for i in ids])
+        folders = [f"{self.path}/batch={i}" for i in ids]
+        if not schema:
+            return self.spark.read.parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("batch")
 
 
 def set_aside(rows: DataFrame, name: str, path: str | None = None) -> None:

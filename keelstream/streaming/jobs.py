@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelstream.sinks.store import AppendTable, KeyedTable
 from keelstream.streaming import landing, monitor, runner, topics
+from keelstream.streaming.sensors import run_no_drop_alerts
 
 SENSOR_FEED_SCHEMA = "slot int, msg_offset bigint, arrival timestamp, msg_key string, line string"
 SENSOR_JSON_SCHEMA = "slot int, msg_offset bigint, arrival timestamp, payload string"
@@ -25,11 +26,7 @@ def run_sensor_monitor(spark: SparkSession, inbox: str, root: str, seconds: floa
     runner.run_available(counts.writeStream.outputMode("update")
                          .option("checkpointLocation", f"{root}/checkpoints/counts")
                          .foreachBatch(monitor.upsert_counts(KeyedTable(spark, f"{root}/counts", ["id"]))))
-    readings = monitor.stream_readings(runner.read_landed(spark, inbox, SENSOR_FEED_SCHEMA))
-    alerts = monitor.no_drop_alert_stream(readings, seconds)
-    runner.run_available(alerts.writeStream.outputMode("append")
-                         .option("checkpointLocation", f"{root}/checkpoints/alerts")
-                         .foreachBatch(monitor.append_batches(AppendTable(spark, f"{root}/alerts"))))
+    run_no_drop_alerts(spark, inbox, root, seconds=seconds)
 
 
 def run_landing(spark: SparkSession, feed_inbox: str, json_inbox: str, files_inbox: str, root: str) -> DataFrame:

@@ -1,37 +1,14 @@
-"""Streaming sensor monitor: absolute counts per sensor and no-drop alerts, restartable.
-
-Two queries read the landed topic, each with its own checkpoint:
-
-- counts: a streaming aggregate in update mode; each micro-batch upserts the
-  changed sensors' absolute counts into a keyed table, tagged with the batch
-  id, so a replayed batch leaves the table as it was;
-- alerts: a stateful processor keeps ``(prev, deadline)`` per sensor and an
-  event-time timer on the recorded arrival; a rise arms the timer, a fall
-  deletes it, and a fired timer appends ``(id, fire_time)`` to the alert log.
-
-Rows of a micro-batch are replayed in arrival order before timers fire, so a
-deadline at or before a row's time fires at that row, as in the batch form.
-Deadlines after the last watermark stay pending until later data moves it.
-"""
+"""Absolute reading counts per sensor from a stream, kept current in a keyed table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from keelstream.sinks.store import AppendTable, KeyedTable
+from keelstream.sinks.store import KeyedTable
 from keelstream.sources.readings import parse_readings
 from keelstream.streaming.runner import each_message_once
 
-ARRIVAL_ORDER = ["arrival", "slot", "msg_offset"]
-ALERT_SCHEMA = StructType([StructField("id", StringType()), StructField("fire_time", TimestampType())])
-STATE_SCHEMA = StructType([StructField("prev", DoubleType()), StructField("deadline_us", LongType())])
-
 
 def stream_readings(topic_stream: DataFrame) -> DataFrame:
     """Valid readings of a streaming line topic, each message once."""
@@ -39,62 +16,6 @@ def stream_readings(topic_stream: DataFrame) -> DataFrame:
     return parse_readings(messages, on_error="quarantine").readings
 
 
-class NoDropProcessor(StatefulProcessor):
-    """Per-sensor no-drop alert with an event-time timer on the arrival clock."""
-
-    def __init__(self, duration_us: int = 10_000_000):
-        self.duration_us = duration_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("no_drop", STATE_SCHEMA)
-
-    @staticmethod
-    def _timer_ms(deadline_us: int) -> int:
-        return -(-deadline_us // 1_000)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="mergesort")
-        prev, deadline = (self.state.get() if self.state.exists() else (None, None))
-        fired = []
-        times = batch["arrival"].to_numpy().astype("datetime64[us]").astype("int64").tolist()
-        for t_us, temp in zip(times, batch["temp"].tolist()):
-            if deadline is not None and deadline <= t_us:
-                fired.append(deadline)
-                self.handle.deleteTimer(self._timer_ms(deadline))
-                deadline = None
-            if prev is None or temp > prev:
-                if deadline is None:
-                    deadline = t_us + self.duration_us
-                    self.handle.registerTimer(self._timer_ms(deadline))
-            elif temp < prev and deadline is not None:
-                self.handle.deleteTimer(self._timer_ms(deadline))
-                deadline = None
-            prev = temp
-        self.state.update((prev, deadline))
-        if fired:
-            yield pd.DataFrame({"id": [key[0]] * len(fired),
-                                "fire_time": [pd.Timestamp(d, unit="us") for d in fired]})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        when_ms = expiredTimerInfo.getExpiryTimeInMs()
-        if self.state.exists():
-            prev, deadline = self.state.get()
-            if deadline is not None and self._timer_ms(deadline) == when_ms:
-                self.state.update((prev, None))
-                yield pd.DataFrame({"id": [key[0]], "fire_time": [pd.Timestamp(deadline, unit="us")]})
-
-    def close(self) -> None:
-        pass
-
-
-def no_drop_alert_stream(readings: DataFrame, seconds: float = 10.0) -> DataFrame:
-    """Alerts (id, fire_time) from a stream of readings; timers run on a watermark 10 minutes behind ``arrival``."""
-    return readings.withWatermark("arrival", "10 minutes").groupBy("id").transformWithStateInPandas(
-        statefulProcessor=NoDropProcessor(int(seconds * 1_000_000)), outputStructType=ALERT_SCHEMA,
-        outputMode="Append", timeMode="EventTime")
-
-
 def upsert_counts(table: KeyedTable):
     """A ``foreachBatch`` writer upserting absolute counts, idempotent per batch id."""
 
@@ -102,12 +23,3 @@ def upsert_counts(table: KeyedTable):
         table.upsert(batch.select("id", F.col("count").cast("bigint").alias("count")), batch_id)
 
     return write
-
-
-def append_batches(table: AppendTable):
-    """A ``foreachBatch`` writer appending each batch once under its batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-
-    return write

@@ -1,48 +1,23 @@
-"""Running word counts on a stream, with per-word state that survives restarts.
-
-Each word's count lives in keyed state (``transformWithStateInPandas``).  A
-micro-batch's tokens of one word arrive together, possibly in several
-pandas chunks; they are ordered by token order and numbered from the stored
-count, so the emitted counts continue across micro-batches and across a stop
-and restart from the same checkpoint.  Order *between* micro-batches is the
-source's: files must land in arrival order.
+"""Running word counts on a stream, continued across micro-batches and restarts.
+
+A micro-batch's tokens are numbered per word by the bucketed scan and each
+word's stored total is added, so a frequent word is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from keelstream.operators.scan import row_numbers
+from keelstream.sinks.store import AppendTable
 from keelstream.sources.words import tokens
+from keelstream.streaming.follow import batch_bucket, follow_topic
 from keelstream.streaming.runner import each_message_once
 
+MESSAGE = "topic string, slot int, msg_offset bigint, arrival timestamp, line string"
 TOKEN_ORDER = ["arrival", "slot", "msg_offset", "pos"]
-COUNT_SCHEMA = StructType([
-    StructField("slot", IntegerType()), StructField("msg_offset", LongType()), StructField("pos", IntegerType()),
-    StructField("word", StringType()), StructField("count", LongType()),
-])
-
-
-class RunningCount(StatefulProcessor):
-    """Numbers each word's tokens 1, 2, 3, ... across micro-batches."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", StructType([StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(TOKEN_ORDER, kind="mergesort")
-        start = self.seen.get()[0] if self.seen.exists() else 0
-        batch["count"] = range(start + 1, start + 1 + len(batch))
-        self.seen.update((int(start + len(batch)),))
-        yield batch[["slot", "msg_offset", "pos", "word", "count"]]
-
-    def close(self) -> None:
-        pass
+COUNTED = "slot int, msg_offset bigint, pos int, word string, count bigint"
 
 
 def message_stream(stream: DataFrame) -> DataFrame:
@@ -50,9 +25,18 @@ def message_stream(stream: DataFrame) -> DataFrame:
     return each_message_once(stream, ["topic", "slot", "msg_offset"])
 
 
-def running_counts(stream_messages: DataFrame) -> DataFrame:
-    """Per token of space-separated lines: slot, msg_offset, pos, word and the word's running count."""
-    toks = tokens(stream_messages.where(F.col("topic") == "words"), sep=" ")
-    toks = toks.select("word", "arrival", "slot", "msg_offset", F.col("pos").cast("int").alias("pos"))
-    return toks.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCount(), outputStructType=COUNT_SCHEMA, outputMode="Append", timeMode="None")
+def run_running_counts(spark: SparkSession, inbox: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Each token of the space-separated topic with its word's count so far; returns all that was emitted."""
+    totals, out = AppendTable(spark, f"{root}/totals"), AppendTable(spark, f"{root}/counts")
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        before = totals.read_previous(batch_id, "word string, total bigint")
+        found = tokens(messages.where("topic = 'words'"), sep=" ").select("word", *TOKEN_ORDER)
+        numbered = row_numbers(found, ["word"], TOKEN_ORDER, batch_bucket(messages), "n").join(before, "word", "left")
+        out.append(numbered.select("slot", "msg_offset", F.col("pos").cast("int").alias("pos"), "word",
+                                   (F.col("n") + F.coalesce("total", F.lit(0))).alias("count")), batch_id)
+        counted = out.read_batch(batch_id, COUNTED).select("word", F.col("count").alias("total"))
+        totals.append(before.unionByName(counted).groupBy("word").agg(F.max("total").alias("total")), batch_id)
+
+    follow_topic(spark, inbox, MESSAGE, ["topic", "slot", "msg_offset"], root, handle, max_files)
+    return out.read(COUNTED)

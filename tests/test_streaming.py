@@ -7,12 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import rows_of_spark
+from compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 from keelstream.plans import inputs, landing, words
+from keelstream.plans.reference_sql import reference_sql
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, KeyedTable
 from keelstream.sources.tables import read_table
-from keelstream.streaming import jobs, runner, word_counts
+from keelstream.streaming import jobs, runner, sensors, word_counts
 
 CUT = "2026-03-02 09:00:00"
 
@@ -32,26 +33,24 @@ def base(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-def test_running_word_count_across_restart(spark, base):
-    root = work_path(spark, "stream_words", unique=True)
-    runner.use_rocksdb_state(spark)
-    first, second = _halves(spark, base, "word_feed")
-    schema = ", ".join(f"{n} {t}" for n, t in first.dtypes)
-
-    def run():
-        stream = runner.read_landed(spark, f"{root}/inbox/*", schema)
-        counts = word_counts.running_counts(word_counts.message_stream(stream))
-        runner.run_available(counts.writeStream.format("parquet").option("path", f"{root}/out")
-                             .option("checkpointLocation", f"{root}/ck"))
-
-    _land(first, f"{root}/inbox", 1)
-    run()
-    _land(second, f"{root}/inbox", 2)
-    run()
-    run()
-    got = rows_of_spark(spark.read.parquet(f"{root}/out"))
-    want = rows_of_spark(words.running_word_count_job(spark, base))
-    assert sorted(got) == sorted(want)
+@pytest.mark.parametrize(("name", "table", "run"), [
+    ("live_readings", "sensor_feed", sensors.run_live_readings),
+    ("reading_count_windows", "sensor_feed", sensors.run_reading_count_windows),
+    ("no_drop_alert_stream", "sensor_feed", sensors.run_no_drop_alerts),
+    ("lateness_tumble_stream", "sensor_feed", sensors.run_lateness_windows),
+    ("running_word_count", "word_feed", word_counts.run_running_counts)])
+def test_following_job_across_batches_and_a_restart(spark, base, name, table, run):
+    root = work_path(spark, "follow", name, unique=True)
+    first, second = _halves(spark, base, table)
+    early = F.col("arrival") < F.lit("2026-03-02 08:30:00").cast("timestamp")
+    _land(first.where(early).coalesce(1), f"{root}/inbox", 1)
+    _land(first.where(~early).coalesce(1), f"{root}/inbox", 2)
+    run(spark, f"{root}/inbox/*", root, 1)
+    _land(second.coalesce(1), f"{root}/inbox", 3)
+    run(spark, f"{root}/inbox/*", root, 1)
+    got = rows_of_spark(run(spark, f"{root}/inbox/*", root, 1))
+    want = rows_of_duck(duck(base), reference_sql()[name])
+    assert want and multiset_diff(got, want) == ([], [])
 
 
 def test_sensor_monitor_stream_equals_batch(spark, base):
@@ -146,38 +145,6 @@ def test_computed_event_time_stream_keeps_every_row(spark, base):
         rows_of_spark(file_jobs.computed_event_time_job(spark, base).select(*cols)))
 
 
-def test_lateness_stream_one_arrival_per_batch(spark):
-    from keelstream.operators import lateness
-    from keelstream.operators.watermark import with_watermark_column
-    from keelstream.streaming.lateness import lateness_stream
-
-    root = work_path(spark, "stream_late", unique=True)
-    schema = "slot int, msg_offset bigint, arrival timestamp, id string, ts bigint, temp double"
-    times = [1, 7, 2, 9, 3]
-    for i, t in enumerate(times):
-        spark.createDataFrame([(0, i, None, "a", t, 1.0)], schema).withColumn(
-            "arrival", F.timestamp_seconds(F.lit(1000 + i))).coalesce(1).write.parquet(f"{root}/inbox/part={i}")
-    stream = runner.read_landed(spark, f"{root}/inbox/*", schema, 1)
-    out = lateness_stream(stream)
-    runner.run_available(out.writeStream.format("parquet").option("path", f"{root}/out")
-                         .option("checkpointLocation", f"{root}/ck").outputMode("append"))
-    got = spark.read.parquet(f"{root}/out")
-    windows = sorted((_epoch(r.window_start), r.emission, r["count"]) for r in got.where("kind = 'window'").collect())
-    late = [r.msg_offset for r in got.where("kind = 'late'").collect()]
-    batch = spark.createDataFrame([(0, i, None, "a", t, 1.0) for i, t in enumerate(times)], schema)
-    wm = with_watermark_column(batch, F.lit(0), "ts", 2, ["msg_offset"])
-    want = lateness.lateness_emissions(wm, ["id"], ["msg_offset"], F.lit(0), 5, None, 2).collect()
-    want = sorted((_epoch(r.window_start), r.emission, r["count"]) for r in want)
-    # The last window, [5, 10), closes only when the key is heard from again.
-    assert windows == [w for w in want if w[0] != 5] and late == [4]
-
-
-def _epoch(t) -> int:
-    import calendar
-
-    return calendar.timegm(t.utctimetuple()) if t.tzinfo else calendar.timegm(t.timetuple())
-
-
 def test_over_event_time_stream_releases_final_rows(spark):
     from keelstream.operators import rolling
     from keelstream.operators.watermark import with_watermark_column
