@@ -37,6 +37,7 @@ ROWS_PER_BUCKET_CONF = "keelstream.scan.rowsPerBucket"
 # The narrowest bucket, in seconds.
 MIN_BUCKET_SECONDS = 0.001
 
+_KEY = "_scan_key"
 _BUCKET = "_scan_bucket"
 _SUPER = "_scan_super"
 # Buckets per super-bucket in the two-level carry.
@@ -109,13 +110,16 @@ def running(
     ``prev`` is always the value of the row just before, or null for a key's
     first row.  ``bucket`` must not decrease along ``order`` within a key.
     ``fanout`` is the number of buckets per super-bucket of the carry.
-    Keys must not be null.
+    Rows with a null key are a key of their own: keys are compared as one
+    struct, whose null fields equal each other, so the join needs no shuffle
+    beyond the window's.
     """
     if peers and not inclusive:
         raise ValueError("peers frames are inclusive")
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    part = [*keys, _BUCKET]
-    d = df.withColumn(_BUCKET, bucket)
+    key = {_KEY: F.struct(*keys)} if keys else {}
+    part = [*key, _BUCKET]
+    d = df.withColumns({**key, _BUCKET: bucket})
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     if peers:
@@ -147,7 +151,7 @@ def running(
 
     with_local = d.withColumns(local)
     per_bucket = d.groupBy(*part).agg(*totals)
-    carried = _carry(per_bucket, keys, aggs, fanout)
+    carried = _carry(per_bucket, [*key], aggs, fanout)
 
     joined = with_local.join(carried, on=part, how="left")
     out = {}
@@ -163,7 +167,7 @@ def running(
             out[a.name] = F.least(lo, ca)
         else:
             out[a.name] = F.when(F.col(f"_f_{a.name}"), ca).otherwise(lo)
-    helper = [c for c in joined.columns if c.startswith(("_l_", "_c_", "_f_"))] + [_BUCKET]
+    helper = [c for c in joined.columns if c.startswith(("_l_", "_c_", "_f_"))] + part
     return joined.withColumns(out).drop(*helper)
 
 

@@ -63,7 +63,10 @@ class KeyedTable:
             df.write.mode("overwrite").parquet(f"{self.path}/version=0")
 
     def upsert(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge ``batch`` (at most one row per key) as version ``batch_id + 1``; False if already applied."""
+        """Merge ``batch`` (at most one row per key) as version ``batch_id + 1``; False if already applied.
+
+        A null key is a key like any other.
+        """
         target = int(batch_id) + 1
         versions = self.versions()
         if versions and versions[-1] > target:
@@ -71,8 +74,8 @@ class KeyedTable:
         base = [v for v in versions if v < target]
         if base:
             current = self.spark.read.parquet(f"{self.path}/version={base[-1]}")
-            kept = current.join(batch.select(*self.keys), on=self.keys, how="left_anti")
-            merged = kept.unionByName(batch.select(*current.columns))
+            both = current.withColumn("_new", F.lit(0)).unionByName(batch.select(*current.columns).withColumn("_new", F.lit(1)))
+            merged = both.groupBy(*self.keys).agg(F.max_by(F.struct(*current.columns), "_new").alias("_row")).select("_row.*")
         else:
             merged = batch
         merged.write.mode("overwrite").parquet(f"{self.path}/version={target}")

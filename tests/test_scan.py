@@ -11,7 +11,7 @@ from keelstream.operators.scan import Running, bucket_seconds, running
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.operators.windows import watermarked_sessions
 
-rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-5, 5)), min_size=1, max_size=40)
+rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-5, 5)), min_size=1, max_size=40)
 
 
 @settings(max_examples=12, deadline=None)

@@ -98,3 +98,11 @@ def test_router_and_side_outputs_partition_the_readings(spark, data_dir):
     assert high.where("temp <= 30").count() == 0 and low.where("temp > 30").count() == 0
     side = sensors.side_output_job(spark, base)
     assert side.count() == n and side.where("branch = 'main' AND line IS NULL").count() == 0
+
+
+def test_upsert_replaces_the_row_of_a_null_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id", "part"])
+    schema = "id string, part int, n long"
+    table.upsert(spark.createDataFrame([("a", 1, 1), (None, 1, 1), ("b", None, 1)], schema), 0)
+    table.upsert(spark.createDataFrame([(None, 1, 2), ("b", None, None), ("c", 1, 2)], schema), 1)
+    assert set(map(tuple, table.read().collect())) == {("a", 1, 1), (None, 1, 2), ("b", None, None), ("c", 1, 2)}
