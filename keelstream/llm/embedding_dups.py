@@ -17,6 +17,20 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_points(points: np.ndarray, most: int, apart: float = 0.8) -> np.ndarray:
+    """The first ``most`` unit vectors whose cosine to every one chosen before is below ``apart``.
+
+    A large group of near copies so gives one reference point. With many of them, noise would decide which are
+    nearest, and its members would share few.
+    """
+    free, chosen = np.ones(len(points), bool), []
+    while free.any() and len(chosen) < most:
+        chosen.append(int(free.argmax()))
+        free &= points @ points[chosen[-1]] < apart
+        free[chosen[-1]] = False
+    return points[chosen]
+
+
 def shared_pivot_pairs(left: np.ndarray, right: np.ndarray, pivot: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows (i, j) of ``left`` and ``right`` that share ``pivot`` and at least ``least`` pivots in all.
 
@@ -45,8 +59,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95, pivots: int
                            tile: int = 1024, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """Links by cosine: (vec_id, n_links, component_id, kept), one row per row of ``rows``.
 
-    A vector is described by its ``nearest`` reference points. The reference points are the ``pivots``
-    distinct vectors with the smallest hashes, a bounded sample, while every vector is indexed. Vectors
+    A vector is described by its ``nearest`` reference points. The reference points are up to ``pivots``
+    vectors that keep apart from each other, from a bounded sample, while every vector is indexed. Vectors
     that share at least ``shared`` of them are compared by cosine in double precision and linked at ``threshold``
     or more. ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links
     reach, and ``kept`` marks it.
@@ -60,8 +74,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95, pivots: int
     """
     rows = rows.select(F.col(f"`{vec_id}`").alias("vec_id"), F.col(f"`{embedding}`").alias("embedding"))
     single = cut_lineage(distinct_vectors(rows, "vec_id", "embedding").withColumn("node", F.monotonically_increasing_id()))
-    sample = single.select("vector").orderBy(F.xxhash64("vector"), "node").limit(pivots).toPandas()["vector"]
-    by_size = {n: unit_rows(part) for n, part in sample.groupby(sample.map(len))} if len(sample) else {}
+    sample = single.select("vector").orderBy(F.xxhash64("vector"), "node").limit(16 * pivots).toPandas()["vector"]
+    by_size = {n: spread_points(unit_rows(part), pivots) for n, part in sample.groupby(sample.map(len))} if len(sample) else {}
     keys = max(1, nearest - shared + 1)
 
     def describe(batches):

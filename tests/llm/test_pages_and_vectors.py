@@ -76,6 +76,16 @@ def test_near_duplicate_vectors_against_all_pairs(spark, tile):
     assert embedding_dups.near_duplicate_vectors(vectors(spark, [])).count() == 0
 
 
+def test_links_inside_a_group_with_a_third_of_the_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 64))
+    x[:1000] = x[0] + rng.normal(size=(1000, 64)) * 0.2
+    got = embedding_dups.near_duplicate_vectors(vectors(spark, [(k, v.tolist()) for k, v in enumerate(x)])).where("vec_id < 1000").collect()
+    unit = x[:1000] / np.linalg.norm(x[:1000], axis=1, keepdims=True)
+    assert sum(r.n_links for r in got) >= 0.95 * ((unit @ unit.T >= 0.95).sum() - 1000)
+    assert np.mean([r.component_id == 0 for r in got]) > 0.99
+
+
 def test_nearest_neighbours_against_all_products(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1200, 16)).astype(np.float32) * rng.uniform(0.5, 2, (1200, 1)).astype(np.float32)
