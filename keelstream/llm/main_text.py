@@ -26,38 +26,80 @@ BLOCKS = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements around the main text, and words in a class, id or role that mark others as such.
 AROUND = set("head nav footer aside form button select dialog menu".split())
+#: Those that never wrap a whole page.
+APART = AROUND - {"form"} | {"header"}
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|discussion|disqus|footer|gdpr|login|masthead|menu|modal|nav"
+    r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|discussion|disqus|footer|gdpr|login|masthead|menu|modal|nav"
     r"|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|side|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?=$|[\s_-])",
     re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+def unmarked_words(parents: list[int], marks: list[bool], words: list[int]) -> int:
+    """Words that lie in no marked element. Parents come before their children."""
+    around = list(marks)
+    for k in range(1, len(parents)):
+        around[k] = around[k] or around[parents[k]]
+    return sum(n for n, a in zip(words, around, strict=True) if not a)
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(tag or "", text, whether it lies around the main text) for every tag and text of a page."""
-    open_tags: list[tuple[str, bool]] = []
+    """(tag or "", text, whether it lies around the main text) for every tag and text of a page.
+
+    The mark of an element doesn't count if the element is a wrapper of the main text, such as a form around the
+    whole page: if it holds the ``main`` element or else the first article, or, on a page with neither, most words.
+    """
+    found: list[tuple[str, str, int]] = []
+    # By element, the page itself first: its parent, its tag, whether it is marked, and the words in it.
+    parents, names, marks, words = [0], [""], [False], [0]
+    open_tags: list[tuple[str, int]] = []
+    main = article = 0
     for _, closing, tag, attributes, text in TOKEN.findall(page):
-        around = bool(open_tags) and open_tags[-1][1]
+        at = open_tags[-1][1] if open_tags else 0
         if text:
-            yield "", text, around
+            words[at] += len(text.split())
+            found.append(("", text, at))
         elif tag:
             tag = tag.lower()
             if closing:
                 if any(tag == name for name, _ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
-                yield f"/{tag}", "", around
+                found.append((f"/{tag}", "", at))
                 continue
             if tag in BLOCKS and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()
-                around = bool(open_tags) and open_tags[-1][1]
+                at = open_tags[-1][1] if open_tags else 0
             inside = any(name in ("article", "main") for name, _ in open_tags)
-            around = around or tag in AROUND or (tag == "header" and not inside)
-            around = around or (tag not in ("html", "body", "article", "main") and any(MARKED.search("".join(v)) for v in NAMED.findall(attributes)))
+            named = tag not in ("html", "body", "main") and any(MARKED.search("".join(v)) for v in NAMED.findall(attributes))
+            parents.append(at)
+            names.append(tag)
+            marks.append(tag in AROUND or (tag == "header" and not inside) or (named and tag != "article"))
+            words.append(0)
+            at = len(parents) - 1
+            if tag == "main":
+                main = main or at
+            elif tag == "article" and not article and not named and not any(name in APART for name, _ in open_tags):
+                article = at
             if tag not in VOID:
-                open_tags.append((tag, around))
-            yield tag, "", around
+                open_tags.append((tag, at))
+            found.append((tag, "", at))
+    free = unmarked_words(parents, marks, words)
+    for k in range(len(parents) - 1, 0, -1):
+        words[parents[k]] += words[k]
+    if at := main or article:
+        while at:
+            marks[at], at = False, parents[at]
+    else:
+        for k, name in enumerate(names):
+            # Long comments beside a short text hold most words too, but leave more than a tenth of them outside.
+            if marks[k] and name not in APART and 2 * words[k] > words[0] and (name == "form" or words[k] > 9 * free):
+                marks[k] = False
+    for k in range(1, len(parents)):
+        marks[k] = marks[k] or marks[parents[k]]
+    for tag, text, at in found:
+        yield tag, text, marks[at]
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:

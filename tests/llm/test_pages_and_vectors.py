@@ -35,6 +35,23 @@ def test_main_text_without_what_surrounds_it(spark):
     assert main_text.extract_main_text(none, main_text.train_page_weights(none)).count() == 0
 
 
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+@pytest.mark.parametrize("wrapper", ["form id=page", "div class='content has-sidebar'", "div class='row no-sidebar'", "div class='layout sidebar-right'"])
+def test_main_text_inside_a_marked_wrapper(wrapper, body):
+    text = f"<p>{WORDS}</p><p>{WORDS}</p>"
+    side = "<div class=sidebar><p>Other things to read</p></div>"
+    page = FRAME.format(f"<{wrapper}>{body.format(text)}{side}</{wrapper.split()[0]}>")
+    weights = main_text.learn_weights([FRAME.format(f"<article>{text}</article>")] * 5)
+    assert main_text.extract(page, weights) == f"{WORDS}\n{WORDS}"
+
+
+def test_long_comments_stay_out_of_the_main_text():
+    weights = main_text.learn_weights([FRAME.format(f"<article><p>{WORDS}</p></article>")] * 5)
+    comments = f"<p>{WORDS}</p>" * 5
+    for each in (comments, f"<article class=comment-body>{comments}</article>"):
+        assert main_text.extract(FRAME.format(f"<div><p>{WORDS}</p></div><div id=comments>{each}</div>"), weights) == WORDS
+
+
 def test_archives_round_trip(spark, tmp_path):
     same, other = "é" * 600, "x" * 999
     rows = [(1, "http://a/1 2", same), (2, None, same), (3, "u", same), (4, "u", other), (5, "u", other), (6, "u", None), (7, "u", ""), (8, "u", "a\r\n\r\nb" * 300_000), (9, "u", "q" * 1500), (9, "u", "q" * 1500)]
