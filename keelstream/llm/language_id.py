@@ -137,20 +137,23 @@ class ByteGRU:
 def train_language_model(labelled: DataFrame, rows_per_language: int = 400, window: int = 512) -> ByteGRU | None:
     """Network for the languages of ``labelled(text, lang)``; None where no text has a language.
 
-    Training takes a random window of ``window`` characters of at most ``rows_per_language`` texts of each
+    Training takes a random window of ``window`` characters of at most ``rows_per_language`` different texts of each
     language, those with the smallest hashes, so the sample is bounded, the same on every run, and drawn
-    from the whole table. Prediction reads every text in full.
+    from the whole table. Copies of a text count once. Prediction reads every text in full.
     """
-    counts = labelled.where("lang is not null").groupBy("lang").count().collect()
+    key = F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 1)
+    usable = labelled.where("lang is not null and length(trim(text)) > 0")
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct(key)).collect()
     if not counts:
         return None
-    key = F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 1)
-    # Hashes are evenly spread: this share of them holds about four times the texts wanted, so few go to the sort.
-    share = F.create_map(*[F.lit(v) for lang, rows in counts for v in (lang, 4.0 * rows_per_language / rows)])
-    usable = labelled.where("lang is not null and length(trim(text)) > 0").where(key / F.lit(2.0**63) <= share[F.col("lang")])
+    # Different texts have evenly spread hashes: this share of them holds about four times the texts wanted, or all
+    # texts of a language with fewer, so few go to the sort.
+    share = F.create_map(*[F.lit(v) for lang, texts in counts for v in (lang, 4.0 * rows_per_language / max(1, texts))])
+    usable = usable.where(key / F.lit(2.0**63) <= share[F.col("lang")])
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - window, F.lit(1))).cast("int") + 1
     cut = usable.select("lang", F.substring("text", start, F.lit(window)).alias("text"), key.alias("key"))
-    first = Window.partitionBy("lang").orderBy("key", "text")
+    cut = cut.groupBy("lang", "key").agg(F.min("text").alias("text"))
+    first = Window.partitionBy("lang").orderBy("key")
     sample = cut.withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows_per_language)
     rows = sorted(sample.select("lang", "key", "text").collect())
     if not rows:

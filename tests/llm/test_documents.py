@@ -69,6 +69,13 @@ def test_language_of_held_out_texts_and_odd_rows(spark):
     assert language_id.identify_language(documents(spark, fresh[:1]), None).first().lang_pred == "und"
 
 
+def test_copies_count_once_in_language_training(spark, monkeypatch):
+    monkeypatch.setattr(language_id.ByteGRU, "fit", lambda self, texts, labels: sorted(zip(labels, texts, strict=True)))
+    rows = [(k, f"text {k % 3} of {lang}", lang, "s") for lang in "abcdefgh" for k in range(300)]
+    got = language_id.train_language_model(documents(spark, rows), rows_per_language=4)
+    assert got == sorted({(lang, text) for _, text, lang, _ in rows})
+
+
 def test_network_gradients_match_finite_differences():
     net = language_id.ByteGRU(["aa", "bb"], hidden=3)
     net.params = {k: v.astype(np.float64) for k, v in net.params.items()}
