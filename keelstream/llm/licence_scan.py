@@ -24,6 +24,8 @@ SPELLINGS = {
     r"\bnon (infringement|commercial)\b": "non$1",
     r"\backnowledgement": "acknowledgment",
 }
+#: Many copies of a licence end here, without the advice on how to apply it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 COPYRIGHT_LINE = r"(?im)^[\s#*/;-]*(?:copyright\b.*(?:\d{4}|\(c\)|©)|(?:\(c\)|©)\s*\d{4}|all rights reserved).*$"
 
 
@@ -36,8 +38,9 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(digest, licence_id) of each licence text in this package and each notice."""
+    """(digest, licence_id) of each licence text in this package, with and without its appendix, and each notice."""
     texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+    texts += [(name, text.partition(END_OF_TERMS)[0] + END_OF_TERMS) for name, text in texts if END_OF_TERMS in text]
     texts += [(name, notice) for name, notices in NOTICES.items() for notice in notices]
     known = spark.createDataFrame(texts, "licence_id string, text string")
     return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence_id")

@@ -220,3 +220,13 @@ def test_licences_in_any_spelling(spark):
             (3, None, None, None), (4, "", None, None), (5, mit + " but changed", None, None), (6, "The MIT License was released under it.", None, None)]
     got = sorted((r.doc_id, r.licence_id, r.line) for r in licence_scan.scan_licences(documents(spark, rows, "line")).collect())
     assert got == [(1, "MIT", None), (2, "MIT", 2)]
+
+
+def test_full_texts_of_long_licences(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
+    folder = licence_scan.Path(licence_scan.__file__).parent / "licences"
+    texts = [(folder / f"{name}.txt").read_text() for name in names]
+    rows = [(k, text.replace("\n", "\r\n"), None, None) for k, text in enumerate(texts)]
+    rows.append((len(names), texts[0].split("APPENDIX")[0], None, None))
+    got = {(r.doc_id, r.licence_id) for r in licence_scan.scan_licences(documents(spark, rows)).where("line is null").collect()}
+    assert got == set(enumerate([*names, "Apache-2.0"]))
