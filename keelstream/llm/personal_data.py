@@ -18,17 +18,23 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: An unbroken value of six characters or more with a digit in it: what the labelers vote on.
+#: What the labelers vote on: an unbroken value of six characters or more with a digit in it, groups of digits and
+#: capitals one space apart, and any value right after an announcing word.
 VALUE = re.compile(r"(?<![A-Za-z0-9_+/~-])(?=[A-Za-z_+/~-]*+[0-9])[A-Za-z0-9_+/~-]{6,}+")
+GROUPS = re.compile(r"(?<![A-Za-z0-9_+/~-])[A-Z]*+[0-9][A-Z0-9]*+(?: [A-Z0-9]+)* [A-Z]*+[0-9][A-Z0-9]*+(?![A-Za-z0-9_+/~-])")
 KEY_SHAPE = re.compile(r"(?=.*[0-9])(?:[0-9a-f]{16,}|[0-9A-F]{16,}|[A-Z0-9]{16,}|[A-Za-z0-9_+/-]{24,})|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+GROUPS_SHAPE = re.compile(r"[0-9]{3} [0-9]{2} [0-9]{4}|[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?")
 PLAIN_SHAPE = re.compile(r"[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]{1,4}|[0-9]{1,11}[a-z]{0,3}|[A-Za-z]+-?[0-9]{1,4}")
 #: Words that announce a credential or an identity number, and beginnings of well-known access keys.
-ANNOUNCED = re.compile(r"(?i)(?:pass(?:word|wd|phrase|port)|pwd|token|secret|credential|api.?key|access.?key|ssn|iban|account)[^A-Za-z0-9]{0,6}$")
+ANNOUNCING = r"(?i)(?:pass(?:word|wd|phrase|port)|pwd|token|secret|credential|api.?key|access.?key|ssn|iban|account)"
+ANNOUNCED = re.compile(ANNOUNCING + r"[^A-Za-z0-9]{0,6}$")
+#: The value ends at a quote, a blank or the next assignment, without the punctuation of its sentence.
+AFTER = re.compile(ANNOUNCING + r"[\s\"'=:]{1,6}((?:[^\s\"'<>,;&]|[,;&](?![\w.-]*=))+(?<![.,;:!?)\]}]))")
 KNOWN_START = re.compile(r"AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|eyJ")
 #: Words that announce a harmless number.
 COUNTED = re.compile(r"(?i)(?:page|version|chapter|figure|section|year|room|model|article)\W{0,3}$")
 ASSIGNED = re.compile(r"[=:]\s?[\"']?$")
-LABELERS, FEATURES = 4, 7
+LABELERS, FEATURES = 4, 8
 
 
 def luhn(digits: str) -> bool:
@@ -64,22 +70,25 @@ def value_signals(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[in
     Votes are those of the labelers for shape, word lists, context and randomness: 0 against, 1 none, 2 for,
     as digits to base 3. Features are bits for the classifier.
     """
-    found = []
-    for m in VALUE.finditer(text):
-        start, end = m.span()
-        if any(a < end and start < b for _, a, b in taken):
+    found, done = [], 0
+    proposed = {m.span() for p in (VALUE, GROUPS) for m in p.finditer(text)} | {m.span(1) for m in AFTER.finditer(text)}
+    for start, end in sorted(proposed, key=lambda s: (s[0], -s[1])):
+        if start < done or any(a < end and start < b for _, a, b in taken):
             continue
-        value, before = m.group(), text[max(0, start - 24) : start]
+        done = end
+        value, before = text[start:end], text[max(0, start - 24) : start]
         named, assigned = bool(ANNOUNCED.search(before)), bool(ASSIGNED.search(before))
         turns = len(re.findall(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", value))
-        shaped, started = bool(KEY_SHAPE.fullmatch(value)), bool(KNOWN_START.match(value))
+        grouped = " " in value
+        shaped, started = bool((GROUPS_SHAPE if grouped else KEY_SHAPE).fullmatch(value)), bool(KNOWN_START.match(value))
+        announced = named and (assigned or shaped)
         votes = (
-            2 if shaped else 0 if PLAIN_SHAPE.fullmatch(value) else 1,
+            2 if shaped else 0 if grouped or PLAIN_SHAPE.fullmatch(value) else 1,
             2 if named or started else 0 if COUNTED.search(before) else 1,
-            2 if named and assigned else 1 if assigned or started else 0,
+            2 if announced else 1 if assigned or started else 0,
             2 if turns >= 3 and len(value) >= 12 else 0 if turns <= 1 else 1,
         )
-        bits = (shaped, named, started, assigned, turns >= 3, len(value) >= 12, len(value) >= 18)
+        bits = (shaped, named, started, assigned, turns >= 3, len(value) >= 12, len(value) >= 18, announced)
         found.append((start, end, sum(v * 3**k for k, v in enumerate(votes)), sum(b << k for k, b in enumerate(bits))))
     return found
 

@@ -214,6 +214,17 @@ def test_personal_data_patterns_and_learned_values(spark):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_announced_values_in_groups_and_without_digits(spark):
+    # Made-up credentials and identity numbers, beside the usual keys and harmless numbers.
+    rows = [(k, f'set password="{k:02d}f3a9c27be41d80{k:02d}" then "room {k + 100}b" and covid{k}19', None, None) for k in range(200)]
+    told = {"IBAN: DE89 3704 0044 0532 0130 00": "IBAN: [secret]", "SSN 123 45 6789": "SSN [secret]", "password: correcthorsebattery": "password: [secret]"}
+    plain = ["The password reset takes a while", "Rows 12 14 and 2024 01 05 follow", "A secret garden"]
+    rows += [(1000 + k, f"{text}.", None, None) for k, text in enumerate([*told, *plain])]
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents(spark, rows)).collect()}
+    assert [clean[1000 + k] for k in range(6)] == [f"{text}." for text in [*told.values(), *plain]]
+    assert clean[7] == 'set password="[secret]" then "room 107b" and covid719'
+
+
 def test_licences_in_any_spelling(spark):
     mit = (licence_scan.Path(licence_scan.__file__).parent / "licences" / "MIT.txt").read_text()
     rows = [(1, "Copyright (c) 2020 Some One\n\n" + mit.upper().replace("SUBLICENSE", "sub-licence"), None, None), (2, "Text.\n  released under the MIT licence!\nMore", None, None),
