@@ -14,9 +14,10 @@ from keelstream.session import work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without any letter. ``lang`` stays as it was."""
+    """Drop documents without a language: null texts and those without any letter. A null ``lang`` becomes the predicted one."""
     model = language_id.train_language_model(docs)
-    return language_id.identify_language(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    known = language_id.identify_language(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

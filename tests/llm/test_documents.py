@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from keelstream.llm import language_id, licence_scan, mixing, packing, personal_data, simhash
 from keelstream.llm.components import connected_components
 
@@ -69,6 +70,15 @@ def test_language_of_held_out_texts_and_odd_rows(spark):
     assert language_id.identify_language(documents(spark, fresh[:1]), None).first().lang_pred == "und"
 
 
+def test_pipeline_fills_in_missing_languages(spark):
+    rows = [(k, invented("ab"[k % 2] * 2, 20, k), "ab"[k % 2] * 2, "s") for k in range(200)]
+    rows += [(500, invented("bb", 30, 900), None, "s"), (501, invented("bb", 30, 901), "aa", "s"), (502, "12 + 3!", "aa", "s"), (503, None, None, "s")]
+    docs = documents(spark, rows)
+    got = corpus_pipeline.known_language(spark, docs, "")
+    assert got.columns == docs.columns
+    assert {r.doc_id: r.lang for r in got.where("doc_id >= 500").collect()} == {500: "bb", 501: "aa"}
+
+
 def test_copies_count_once_in_language_training(spark, monkeypatch):
     monkeypatch.setattr(language_id.ByteGRU, "fit", lambda self, texts, labels: sorted(zip(labels, texts, strict=True)))
     rows = [(k, f"text {k % 3} of {lang}", lang, "s") for lang in "abcdefgh" for k in range(300)]
