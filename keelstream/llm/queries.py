@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.llm import archives, embedding_dups, language_id, licence_scan, main_text, mixing, packing, personal_data, simhash, vector_search
+from keelstream.llm import (
+    archives,
+    embedding_dups,
+    language_id,
+    licence_scan,
+    main_text,
+    mixing,
+    packing,
+    personal_data,
+    quality_rules,
+    simhash,
+    vector_codes,
+    vector_search,
+    whitening,
+)
 from keelstream.session import work_path
 
 
@@ -76,3 +90,18 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = _table(spark, base_dir, "pages")
     return main_text.extract_main_text(pages, main_text.train_page_weights(pages), keep=["page_id", "url"])
+
+
+def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures of every document and whether to keep it, by cutoffs that labelled documents prove for its language."""
+    return quality_rules.apply_quality_rules(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector along the four directions in which vectors vary most."""
+    return whitening.whiten(_table(spark, base_dir, "embeddings"))
+
+
+def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of every vector, in 16 parts of 64 entries."""
+    return vector_codes.compress_vectors(_table(spark, base_dir, "embeddings"))
