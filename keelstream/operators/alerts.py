@@ -10,58 +10,47 @@ deadline.  For each row in order, on a clock that never goes back:
 4. the value becomes the previous one.
 
 Deadlines still pending after the last row fire too.  Falls cut a key's rows
-into segments that never share a deadline, so segments are independent: the
-bucketed scan numbers them, and each segment is then replayed on its own,
-spread over tasks by ``(key, segment)``.  Only rises and falls are replayed;
-other rows cannot arm or clear anything.
+into segments that never share a deadline.  A segment's first rise arms its
+first deadline, and each deadline is followed by that of the next rise at or
+after it.  Most segments end before their first deadline.  In the others, a
+jump table gives every rise the one that arms next.  Joined with itself, it
+jumps two rises ahead, then four, and so on, so a segment of any length is
+followed in few steps, each spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.operators.scan import Running, running
+from keelstream.session import written
+
+SEGMENT = ["_key", "_seg"]
+
+
+def _next_rises(rises: DataFrame, wait: int, clock: str, bucket: Column) -> DataFrame:
+    """The jump table: for each rise at ``_t``, ``_to`` is its segment's first rise ``wait`` or more microseconds later.
+
+    Seen from the latest time back, that is the last rise before the deadline comes up.
+    """
+    at = rises.select(*SEGMENT, "_t", F.col("_t").alias("_rise"), F.lit(None).cast("long").alias("_from"))
+    due = rises.select(*SEGMENT, (F.col("_t") + wait).alias("_t"), F.lit(None).cast("long").alias("_rise"), F.col("_t").alias("_from"))
+    both = at.unionByName(due).withColumn(clock, F.timestamp_micros("_t"))
+    order = [-F.col("_t"), F.col("_from").isNotNull()]
+    jumps = running(both, SEGMENT, order, -bucket, [Running("min", "_rise", "_to")])
+    return jumps.where("_from is not null and _to is not null").select(*SEGMENT, F.col("_from").alias("_t"), "_to")
 
 
-def _replay_segments(duration_us: int, n_keys: int):
-    """A mapInPandas step replaying deadlines over rows sorted by (keys, segment, order)."""
-
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, deadline = None, None
-        for pdf in batches:
-            out_keys, out_times = [], []
-            key_cols = [pdf[f"_k{i}"].to_numpy() for i in range(n_keys)]
-            segs, times, kinds = pdf["_seg"].to_numpy(), pdf["_t"].to_numpy(), pdf["_arm"].to_numpy()
-            for i in range(len(pdf)):
-                group = (*(k[i] for k in key_cols), segs[i])
-                if group != current:
-                    if deadline is not None:
-                        out_keys.append(current[:-1])
-                        out_times.append(deadline)
-                    current, deadline = group, None
-                t = int(times[i])
-                if deadline is not None and deadline <= t:
-                    out_keys.append(current[:-1])
-                    out_times.append(deadline)
-                    deadline = None
-                if kinds[i]:
-                    if deadline is None:
-                        deadline = t + duration_us
-                else:
-                    deadline = None
-            if out_times:
-                cols = {f"_k{j}": [k[j] for k in out_keys] for j in range(n_keys)}
-                yield pd.DataFrame({**cols, "_fire": np.asarray(out_times, dtype="int64")})
-        if deadline is not None:
-            cols = {f"_k{j}": [current[j]] for j in range(n_keys)}
-            yield pd.DataFrame({**cols, "_fire": np.asarray([deadline], dtype="int64")})
-
-    return step
+def _armed(first: DataFrame, jumps: DataFrame) -> DataFrame:
+    """All rises that arm a deadline, from each segment's ``first`` one on."""
+    while True:
+        further = written(first.join(jumps, [*SEGMENT, "_t"]).select(*SEGMENT, F.col("_to").alias("_t"), "_fall"), "armed")
+        if further.isEmpty():
+            return first
+        first = first.unionByName(further)
+        then = jumps.select(*SEGMENT, F.col("_t").alias("_to"), F.col("_to").alias("_after"))
+        jumps = written(jumps.join(then, [*SEGMENT, "_to"]).select(*SEGMENT, "_t", F.col("_after").alias("_to")), "jumps")
 
 
 def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Column, clock: str = "arrival",
@@ -69,40 +58,37 @@ def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Col
                    state: DataFrame | None = None) -> DataFrame:
     """Alerts (keys, ``out``) for rises not followed by a fall within ``duration_seconds`` of ``clock``.
 
-    ``state`` continues earlier rows: per key, their ``last`` value and the ``deadline`` still pending, if any.
+    ``bucket`` is a function of ``clock``.  ``state`` continues earlier rows: per key, their ``last`` value and the
+    ``deadline`` still pending, if any.
     """
+    wait = int(round(duration_seconds * 1_000_000))
     prev = running(df.select(*keys, *order, *([clock] if clock not in order else []), value),
                    keys, order, bucket, [Running("prev", value, "_prev")])
     if state is not None:
         prev = (prev.join(state.select(*keys, F.col("last").alias("_last")), keys, "left")
                 .withColumn("_prev", F.coalesce("_prev", "_last")).drop("_last"))
     v, p = F.col(value), F.col("_prev")
-    arms = p.isNull() | (v > p)
-    falls = p.isNotNull() & (v < p)
-    seg = running(prev.withColumn("_fall", falls.cast("int")), keys, order, bucket,
-                  [Running("sum", "_fall", "_seg", before=True)])
-    moves = (seg.where(arms | falls)
-             .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                     F.coalesce(F.col("_seg"), F.lit(0)).cast("bigint").alias("_seg"),
-                     F.unix_micros(F.col(clock)).alias("_t"),
-                     arms.alias("_arm"),
-                     *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]))
+    rises, falls = p.isNull() | (v > p), p.isNotNull() & (v < p)
+    seg = running(prev.withColumn("_fall", falls.cast("int")), keys, order, bucket, [Running("sum", "_fall", "_seg", before=True)])
+    key, number = F.struct(*keys).alias("_key"), F.coalesce(F.col("_seg"), F.lit(0)).cast("long").alias("_seg")
+    moves = seg.where(rises | falls).select(key, number, F.unix_micros(clock).alias("_t"), rises.alias("_rise"))
     if state is not None:
-        # A pending deadline is a rise before all new rows; without order values it sorts first.
-        armed = F.unix_micros("deadline") - F.lit(int(round(duration_seconds * 1_000_000)))
-        pending = state.where("deadline is not null").select(
-            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.lit(0).cast("bigint").alias("_seg"),
-            armed.alias("_t"), F.lit(True).alias("_arm"))
-        moves = moves.unionByName(pending, allowMissingColumns=True)
-    key_aliases = [f"_k{i}" for i in range(len(keys))]
-    key_types = dict(df.dtypes)
-    schema = ", ".join([f"_k{i} {key_types[k]}" for i, k in enumerate(keys)] + ["_fire bigint"])
-    fired = (moves.repartition(*key_aliases, "_seg")
-             .sortWithinPartitions(*key_aliases, "_seg", *[f"_o{i}" for i in range(len(order))])
-             .select(*key_aliases, "_seg", "_t", "_arm")
-             .mapInPandas(_replay_segments(int(round(duration_seconds * 1_000_000)), len(keys)), schema))
-    return fired.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)],
-                        F.timestamp_micros("_fire").alias(out))
+        # A pending deadline is a rise before all new rows.
+        moves = moves.unionByName(state.where("deadline is not null").select(
+            key, F.lit(0).cast("long").alias("_seg"), (F.unix_micros("deadline") - wait).alias("_t"), F.lit(True).alias("_rise")))
+    moves = written(moves, "moves")
+    rise = F.when(F.col("_rise"), F.col("_t"))
+    segments = moves.groupBy(*SEGMENT).agg(F.min(rise).alias("_t"), F.max(rise).alias("_last"), F.max(F.when(~F.col("_rise"), F.col("_t"))).alias("_fall"))
+    segments = written(segments.where("_t is not null"), "segments")
+    armed = segments.select(*SEGMENT, "_t", "_fall")
+    lasting = segments.where(F.col("_last") >= F.col("_t") + wait)
+    if not lasting.isEmpty():
+        among = moves.where("_rise").join(lasting.select(*SEGMENT), SEGMENT, "left_semi").select(*SEGMENT, "_t").distinct()
+        chains = _armed(lasting.select(*SEGMENT, "_t", "_fall"), written(_next_rises(among, wait, clock, bucket), "jumps"))
+        armed = segments.where(F.col("_last") < F.col("_t") + wait).select(*SEGMENT, "_t", "_fall").unionByName(chains)
+    fire = F.col("_t") + wait
+    return armed.where(F.col("_fall").isNull() | (fire <= F.col("_fall"))).select(
+        *[F.col(f"_key.{k}").alias(k) for k in keys], F.timestamp_micros(fire).alias(out))
 
 
 def delayed_timers(df: DataFrame, key: str = "line", clock: str = "arrival", delay_seconds: int = 5) -> DataFrame:

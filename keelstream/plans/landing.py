@@ -1,9 +1,8 @@
 """Landing and monitoring jobs that keep tables current across runs.
 
-Each job takes a ``batch_id``; the tables are idempotent per batch id, so a
-rerun of the same batch changes nothing.  The Structured Streaming forms in
-``keelstream.streaming`` feed the same table writers from ``foreachBatch``,
-with the stream checkpoint holding read positions and keyed state.
+Landing takes a ``batch_id``; its tables are idempotent per batch id, so a
+rerun of the same batch changes nothing.  The other jobs follow the topic as a
+stream (``keelstream.streaming``) and go on from their saved positions.
 """
 
 from __future__ import annotations
@@ -11,43 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators import aggregates, alerts
-from keelstream.plans.inputs import ARRIVAL_ORDER, arrival_bucket, feed_readings
 from keelstream.session import work_path
-from keelstream.sinks.store import AppendTable, KeyedTable
+from keelstream.sinks.store import AppendTable
 from keelstream.sources.readings import parse_json_readings, parse_readings, read_reading_files
-from keelstream.sources.tables import file_lines, read_table, sensor_messages
+from keelstream.sources.tables import file_lines, read_table, topic_files
+from keelstream.streaming import jobs
 
 READINGS_SCHEMA = "source string, src_ref string, id string, ts bigint, temp double"
 QUARANTINE_SCHEMA = "source string, src_ref string, raw string, error string"
 
 
-def _tagged(parsed_valid: DataFrame, parsed_bad: DataFrame, source: str, ref, raw: str) -> DataFrame:
-    good = parsed_valid.select(F.lit("readings").alias("kind"), F.lit(source).alias("source"), ref.alias("src_ref"),
-                               "id", "ts", "temp", F.lit(None).cast("string").alias("raw"),
-                               F.lit(None).cast("string").alias("error"))
-    bad = parsed_bad.select(F.lit("quarantine").alias("kind"), F.lit(source).alias("source"), ref.alias("src_ref"),
-                            F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("ts"),
-                            F.lit(None).cast("double").alias("temp"), F.col(raw).alias("raw"), "error")
-    return good.unionByName(bad)
+def tagged_rows(parsed: DataFrame, source: str, identity: list[str], raw: str) -> DataFrame:
+    """Rows parsed with ``on_error="tag"`` as ``kind`` 'readings' (id, ts, temp) or 'quarantine' (raw text and error)."""
+    good = F.col("error").isNull()
+    return parsed.select(
+        F.when(good, F.lit("readings")).otherwise(F.lit("quarantine")).alias("kind"), F.lit(source).alias("source"),
+        F.concat_ws(":", *[F.col(c).cast("string") for c in identity]).alias("src_ref"),
+        *[F.when(good, F.col(c)).alias(c) for c in ("id", "ts", "temp")], F.when(~good, F.col(raw)).alias("raw"), "error")
 
 
 def landing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every input row of the three sources once, as ``kind`` 'readings' or 'quarantine'.
 
-    Topic messages are parsed where read; valid rows are deduplicated as typed
-    rows, bad ones with their raw text.  File lines are each their own row.
+    Each source is read and parsed once.  Messages are deduplicated as typed rows, and only bad ones still carry
+    their raw text.  File lines are each their own row.
     """
-    ref = F.concat_ws(":", F.col("slot").cast("string"), F.col("msg_offset").cast("string"))
-    fref = F.concat_ws(":", F.col("file"), F.col("line_no").cast("string"))
-    feed_raw = read_table(spark, base_dir, "sensor_feed").select("slot", "msg_offset", "arrival", "line")
-    feed = parse_readings(feed_raw, on_error="quarantine")
-    json_raw = read_table(spark, base_dir, "sensor_json").select("slot", "msg_offset", "arrival", "payload")
-    js = parse_json_readings(json_raw, on_error="quarantine")
-    fl = read_reading_files(file_lines(spark, base_dir), on_error="quarantine")
-    return (_tagged(feed.readings.distinct(), feed.quarantine.distinct(), "feed", ref, "line")
-            .unionByName(_tagged(js.readings.distinct(), js.quarantine.distinct(), "json", ref, "payload"))
-            .unionByName(_tagged(fl.readings, fl.quarantine, "file", fref, "line")))
+    feed = parse_readings(read_table(spark, base_dir, "sensor_feed").select("slot", "msg_offset", "line"), on_error="tag").readings
+    js = parse_json_readings(read_table(spark, base_dir, "sensor_json").select("slot", "msg_offset", "payload"), on_error="tag").readings
+    lines = read_reading_files(file_lines(spark, base_dir), on_error="tag").readings
+    return (tagged_rows(feed, "feed", ["slot", "msg_offset"], "line").distinct()
+            .unionByName(tagged_rows(js, "json", ["slot", "msg_offset"], "payload").distinct())
+            .unionByName(tagged_rows(lines, "file", ["file", "line_no"], "line")))
 
 
 def quarantine_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,35 +61,21 @@ def readings_landing_job(spark: SparkSession, base_dir: str, path: str | None =
     return table.read_part("kind=readings", READINGS_SCHEMA).select("source", "src_ref", "id", "ts", "temp")
 
 
-def topic_lines_job(spark: SparkSession, base_dir: str, path: str | None = None, batch_id: int = 0) -> DataFrame:
+def topic_lines_job(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Each message of the sensor topic once, its value the line exactly as sent.
 
-    Messages go to a table below ``path``, and the highest offset read of each slot to a table of positions. A
-    later batch adds only messages that aren't there yet.
+    The topic is read as a stream from its earliest message.  Messages and the positions read go to tables below
+    ``path``; another run with it reads on from there.
     """
     root = path or work_path(spark, "tables", "topic", unique=True)
-    messages, positions = AppendTable(spark, f"{root}/messages"), KeyedTable(spark, f"{root}/positions", ["slot"])
-    values = sensor_messages(spark, base_dir).select("slot", "msg_offset", "arrival", F.col("line").alias("value"))
-    messages.append(messages.without_earlier(values, batch_id, ["slot", "msg_offset"]), batch_id)
-    stored = messages.read()
-    positions.upsert(stored.groupBy("slot").agg(F.max("msg_offset").alias("msg_offset")), batch_id)
-    return stored.select("slot", "msg_offset", "arrival", "value")
+    return jobs.run_topic_lines(spark, topic_files(base_dir, "sensor_feed"), root)
 
 
-def sensor_monitor_job(spark: SparkSession, base_dir: str, path: str | None = None, batch_id: int = 0,
-                       seconds: float = 10.0) -> DataFrame:
-    """Reading counts per sensor upserted into a count table; no-drop alerts appended to an alert log.
+def sensor_monitor_job(spark: SparkSession, base_dir: str, path: str | None = None, seconds: float = 10.0) -> DataFrame:
+    """Reading counts per sensor kept in a count table; no-drop alerts appended to an alert log.
 
-    Both come from the typed readings, which are written once per batch. An alert that an earlier batch logged
-    isn't logged again. Returns the count table.
+    The topic is read as a stream. Another run with the same ``path`` reads on where this one stopped, and both
+    tables are then those of a single run. Returns the count table.
     """
     root = path or work_path(spark, "tables", "monitor", unique=True)
-    folder = f"{root}/readings/batch={int(batch_id)}"
-    feed_readings(spark, base_dir).write.mode("overwrite").parquet(folder)
-    readings = spark.read.parquet(folder)
-    counts = KeyedTable(spark, f"{root}/counts", ["id"])
-    counts.upsert(aggregates.count_per_key(readings, ["id"], "count"), batch_id)
-    fired = alerts.no_drop_alerts(readings, ["id"], ARRIVAL_ORDER, arrival_bucket(spark, base_dir, "sensor_feed"), "arrival", seconds)
-    log = AppendTable(spark, f"{root}/alerts")
-    log.append(log.without_earlier(fired, batch_id, ["id", "fire_time"]), batch_id)
-    return counts.read()
+    return jobs.run_sensor_monitor(spark, topic_files(base_dir, "sensor_feed"), root, seconds)

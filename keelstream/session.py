@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,3 +51,10 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         names.append(uuid.uuid4().hex)
     return "/".join([checkpoint_root(spark), "keelstream", *names])
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written below the shared checkpoint folder and read back."""
+    path = work_path(df.sparkSession, "steps", name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,11 +4,11 @@ Both are folders of Parquet files below a shared path.  A write is tagged
 with a batch id, so delivering the same batch twice (``foreachBatch`` is
 at-least-once) leaves the table as if it had arrived once.
 
-- ``KeyedTable`` keeps one row per key.  Batch ``b`` writes a new version
-  ``version=b`` from the latest version before ``b`` and the batch, the
-  batch winning per key.  Re-running ``b`` rebuilds the same version; a
-  batch older than the latest version is already applied and is skipped.
-  Upserts carry absolute values, never increments.
+- ``KeyedTable`` keeps one row per key.  Batch ``b`` writes a new version from
+  the latest version before it and the batch, the batch winning per key, and
+  only for the parts of the table that have its keys.  Re-running ``b`` rebuilds
+  the same version; a batch older than the latest version is already applied
+  and is skipped.
 - ``AppendTable`` writes batch ``b`` to ``batch=b``, replacing any earlier
   attempt of that batch, so a retried batch is never appended twice.
 
@@ -43,28 +43,53 @@ def _committed(spark: SparkSession, path: str, prefix: str) -> list[int]:
 
 
 class KeyedTable:
-    """A table with one row per ``keys``, updated by idempotent upserts."""
+    """A table with one row per ``keys``, updated by idempotent upserts.
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+    Rows are filed in ``parts`` by a hash of their key.  A version writes only
+    the parts that its batch touches, and a list of which version holds each
+    part; the other parts stay the files they were.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], parts: int = 8):
+        self.spark, self.path, self.keys, self.parts = spark, path.rstrip("/"), list(keys), parts
 
     def versions(self) -> list[int]:
         return _committed(self.spark, self.path, "version=")
 
+    def files(self, version: int | None = None) -> dict[int, str]:
+        """The folder of each part, in the latest version or another; empty parts have none."""
+        version = self.versions()[-1] if version is None else version
+        held = self.spark.read.schema("part int, version int").parquet(f"{self.path}/version={version}").collect()
+        return {r.part: f"{self.path}/rows/version={r.version}/_part={r.part}" for r in held}
+
     def read(self, schema: str | None = None) -> DataFrame | None:
-        v = self.versions()
-        if not v:
+        """The latest version's rows."""
+        folders = [*self.files().values()] if self.versions() else []
+        if not folders:
             return self.spark.createDataFrame([], schema) if schema else None
-        return self.spark.read.parquet(f"{self.path}/version={v[-1]}")
+        return self.spark.read.parquet(*folders)
 
     def seed(self, df: DataFrame) -> None:
         """Start the table from existing rows, as version 0, unless it has a version."""
         if not self.versions():
-            df.write.mode("overwrite").parquet(f"{self.path}/version=0")
+            self._commit(0, {}, self._file(df, f"{self.path}/rows/version=0"))
+
+    def _file(self, rows: DataFrame, folder: str) -> list[int]:
+        """Write ``rows`` by part; returns the parts that have any."""
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+        rows.withColumn("_part", part).repartition(self.parts, "_part").write.mode("overwrite").partitionBy("_part").parquet(folder)
+        fs, path = _fs(self.spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return [int(n.removeprefix("_part=")) for n in names if n.startswith("_part=")]
+
+    def _commit(self, version: int, held: dict[int, int], written: list[int]) -> None:
+        rows = [*(held | dict.fromkeys(written, version)).items()]
+        self.spark.createDataFrame(rows, "part int, version int").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> bool:
+    def upsert(self, batch: DataFrame, batch_id: int, add: tuple[str, ...] = ()) -> bool:
         """Merge ``batch`` (at most one row per key) as version ``batch_id + 1``; False if already applied.
 
+        The batch's values replace the stored ones, except that the columns in ``add`` are added to them.
         A null key is a key like any other.
         """
         target = int(batch_id) + 1
@@ -72,13 +97,23 @@ class KeyedTable:
         if versions and versions[-1] > target:
             return False
         base = [v for v in versions if v < target]
-        if base:
-            current = self.spark.read.parquet(f"{self.path}/version={base[-1]}")
-            both = current.withColumn("_new", F.lit(0)).unionByName(batch.select(*current.columns).withColumn("_new", F.lit(1)))
-            merged = both.groupBy(*self.keys).agg(F.max_by(F.struct(*current.columns), "_new").alias("_row")).select("_row.*")
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={target}")
+        held = {p: int(f.split("/version=")[-1].split("/")[0]) for p, f in self.files(base[-1]).items()} if base else {}
+        folder = f"{self.path}/rows/version={target}"
+        if not held:
+            self._commit(target, {}, self._file(batch, folder))
+            return True
+        touched = self._file(batch, f"{self.path}/incoming/version={target}")
+        new = [f"{self.path}/incoming/version={target}/_part={p}" for p in touched]
+        old = [f"{self.path}/rows/version={held[p]}/_part={p}" for p in touched if p in held]
+        if new:
+            rows = self.spark.read.parquet(*new).withColumn("_new", F.lit(1))
+            if old:
+                rows = self.spark.read.parquet(*old).withColumn("_new", F.lit(0)).unionByName(rows)
+            names = [c for c in rows.columns if c != "_new"]
+            latest = F.max_by(F.struct(*names), "_new").alias("_row")
+            merged = rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(latest, *[F.sum(c).alias(f"_sum_{c}") for c in add])
+            self._file(merged.select(*[F.col(f"_sum_{c}").alias(c) if c in add else F.col(f"_row.{c}") for c in names]), folder)
+        self._commit(target, held, touched)
         return True
 
 

@@ -10,6 +10,8 @@ codegen and push nothing through Python.
 - ``"fail"`` (the default): the first bad row stops the job with its identity.
 - ``"quarantine"``: bad rows go to a separate DataFrame, with their identity,
   raw text and the reason, and every input row is in exactly one of the two.
+- ``"tag"``: all rows stay together, with the raw text and ``error``, for jobs
+  that write both kinds from one parse.
 """
 
 from __future__ import annotations
@@ -66,8 +68,10 @@ def _typed_fields(s: Column, sep: Column | str, pattern: str) -> tuple[Column, C
 
 
 def _finish(tagged: DataFrame, identity: list[str], raw_col: str, on_error: str, drop_raw: bool) -> Parsed:
-    if on_error not in ("fail", "quarantine"):
-        raise ValueError("on_error must be 'fail' or 'quarantine'")
+    if on_error not in ("fail", "quarantine", "tag"):
+        raise ValueError("on_error must be 'fail', 'quarantine' or 'tag'")
+    if on_error == "tag":
+        return Parsed(tagged, None)
     extra = [raw_col] if drop_raw else []
     if on_error == "fail":
         reason = F.concat(

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def topic_files(base_dir: str, name: str) -> str:
+    """The files of a table as a stream source: a pattern, as a stream takes a single file only by pattern."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet*"
+
+
 def messages(df: DataFrame, identity: list[str]) -> DataFrame:
     """Each message once.
 

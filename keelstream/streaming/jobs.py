@@ -1,84 +1,70 @@
-"""Restartable streaming jobs over landed topic and file folders.
+"""Restartable jobs over landed topic and file folders.
 
 Each run processes what has landed (``availableNow``) and stops; running
-again with the same ``root`` resumes from the checkpoints below it.
+again with the same ``root`` resumes from the positions and tables below it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelstream.operators.aggregates import count_per_key
 from keelstream.sinks.store import AppendTable, KeyedTable
-from keelstream.streaming import landing, monitor, runner, topics
-from keelstream.streaming.sensors import run_no_drop_alerts
+from keelstream.sources.files import with_event_time
+from keelstream.sources.readings import read_reading_files
+from keelstream.sources.words import tokens
+from keelstream.streaming import landing, runner
+from keelstream.streaming.follow import follow_topic
+from keelstream.streaming.sensors import FEED, IDENTITY, log_no_drops, typed_readings
+from keelstream.streaming.word_counts import MESSAGE
 
-SENSOR_FEED_SCHEMA = "slot int, msg_offset bigint, arrival timestamp, msg_key string, line string"
-SENSOR_JSON_SCHEMA = "slot int, msg_offset bigint, arrival timestamp, payload string"
 READING_FILES_SCHEMA = "file string, line_no int, line string"
-READINGS_SCHEMA = "source string, src_ref string, id string, ts bigint, temp double"
 
 
-def run_sensor_monitor(spark: SparkSession, inbox: str, root: str, seconds: float = 10.0) -> None:
-    """Update the count table and the alert log from everything landed in ``inbox``."""
-    runner.use_rocksdb_state(spark)
-    readings = monitor.stream_readings(runner.read_landed(spark, inbox, SENSOR_FEED_SCHEMA))
-    counts = readings.groupBy("id").count()
-    runner.run_available(counts.writeStream.outputMode("update")
-                         .option("checkpointLocation", f"{root}/checkpoints/counts")
-                         .foreachBatch(monitor.upsert_counts(KeyedTable(spark, f"{root}/counts", ["id"]))))
-    run_no_drop_alerts(spark, inbox, root, seconds=seconds)
+def run_sensor_monitor(spark: SparkSession, inbox: str, root: str, seconds: float = 10.0, max_files: int | None = None) -> DataFrame:
+    """Bring each sensor's reading count and the log of no-drop alerts up to date; returns the counts.
+
+    The log has the alerts whose deadline the clock has reached. Those that are still pending are saved, so that a
+    fall after a stop cancels them as it would have without the stop.
+    """
+    counts = KeyedTable(spark, f"{root}/counts", ["id"])
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        readings = typed_readings(messages, root, batch_id)
+        counts.upsert(count_per_key(readings, ["id"]), batch_id, add=("count",))
+        log_no_drops(readings, root, batch_id, seconds)
+
+    follow_topic(spark, inbox, FEED, IDENTITY, root, handle, max_files)
+    return counts.read("id string, count bigint")
 
 
 def run_landing(spark: SparkSession, feed_inbox: str, json_inbox: str, files_inbox: str, root: str) -> DataFrame:
     """Land everything that arrived in the three inboxes; return the readings table."""
-    feeds = {
-        "feed": landing.topic_messages(runner.read_landed(spark, feed_inbox, SENSOR_FEED_SCHEMA),
-                                       ["slot", "msg_offset", "arrival", "line"]),
-        "json": landing.topic_messages(runner.read_landed(spark, json_inbox, SENSOR_JSON_SCHEMA),
-                                       ["slot", "msg_offset", "arrival", "payload"]),
-        "file": runner.read_landed(spark, files_inbox, READING_FILES_SCHEMA),
-    }
-    for source, stream in feeds.items():
-        runner.run_available(stream.writeStream.option("checkpointLocation", f"{root}/checkpoints/{source}")
-                             .foreachBatch(landing.land_batch(source, root)))
-    return landing.read_landed_readings(spark, root, READINGS_SCHEMA)
+    for source, inbox in zip(landing.SOURCES, (feed_inbox, json_inbox, files_inbox), strict=True):
+        landing.land_source(spark, source, inbox, root)
+    return landing.read_landed(spark, root, "readings").select("source", "src_ref", "id", "ts", "temp")
 
 
 def run_topic_lines(spark: SparkSession, inbox: str, root: str) -> DataFrame:
-    """Read the landed topic from its stored positions; return every message read so far."""
-    messages = AppendTable(spark, f"{root}/messages")
-    positions = KeyedTable(spark, f"{root}/positions", ["slot"])
-    stream = topics.topic_values(runner.read_landed(spark, inbox, SENSOR_FEED_SCHEMA))
-    runner.run_available(stream.writeStream.option("checkpointLocation", f"{root}/checkpoints/topic")
-                         .foreachBatch(topics.store_with_positions(messages, positions)))
-    return messages.read("slot int, msg_offset bigint, arrival timestamp, value string")
-
-
-WORD_FEED_SCHEMA = "topic string, slot int, msg_offset bigint, arrival timestamp, line string"
+    """Read the landed topic on from its stored positions; return every message read so far."""
+    follow_topic(spark, inbox, FEED, IDENTITY, root, lambda messages, batch_id: None)
+    return AppendTable(spark, f"{root}/messages").read(FEED).select(*IDENTITY, "arrival", F.col("line").alias("value"))
 
 
 def run_word_count_table(spark: SparkSession, inbox: str, root: str) -> DataFrame:
-    """Keep absolute counts of space-separated words in a table keyed by word; return the table."""
-    from keelstream.sources.words import tokens
-    from keelstream.streaming.word_counts import message_stream
-
-    msgs = message_stream(runner.read_landed(spark, inbox, WORD_FEED_SCHEMA))
-    counts = tokens(msgs.where("topic = 'words'"), sep=" ").groupBy("word").count()
+    """Keep counts of space-separated words in a table keyed by word; return the table."""
     table = KeyedTable(spark, f"{root}/word_counts", ["word"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.selectExpr("word", "CAST(count AS BIGINT) AS ct"), batch_id)
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        table.upsert(count_per_key(tokens(messages.where("topic = 'words'"), sep=" "), ["word"], "ct"), batch_id, add=("ct",))
 
-    runner.run_available(counts.writeStream.outputMode("update")
-                         .option("checkpointLocation", f"{root}/checkpoints/word_counts").foreachBatch(write))
+    follow_topic(spark, inbox, MESSAGE, ["topic", *IDENTITY], root, handle)
     return table.read("word string, ct bigint")
 
 
 def run_computed_event_time(spark: SparkSession, inbox: str, root: str) -> DataFrame:
     """Landed CSV lines as typed readings with ``rt`` and a 1 s watermark on it; return the rows so far."""
-    from keelstream.sources.files import with_event_time
-    from keelstream.sources.readings import read_reading_files
-
     lines = runner.read_landed(spark, inbox, READING_FILES_SCHEMA)
     timed = with_event_time(read_reading_files(lines, on_error="quarantine").readings, "ts", "1 second", "rt")
     runner.run_available(timed.writeStream.format("parquet").option("path", f"{root}/rows")

@@ -1,59 +1,44 @@
 """Streaming landing of readings from the line topic, the JSON topic and dropped files.
 
-Each source is one streaming query with its own checkpoint (read positions:
-offsets or landed files).  Each micro-batch is parsed, valid rows are
-appended to the readings table and bad ones to the quarantine table, both
-under the batch id, so a retried batch replaces its own rows and a restart
+Each source is followed by itself.  Each micro-batch is parsed once and written
+once, valid rows to the readings table and bad ones to the quarantine table
+below the batch id, so a retried batch replaces its own rows and a restart
 continues after the last committed batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from keelstream.sinks.store import AppendTable
 from keelstream.sources.readings import parse_json_readings, parse_readings, read_reading_files
-from keelstream.streaming.runner import each_message_once
-
-
-def _topic_ref():
-    return F.concat_ws(":", F.col("slot").cast("string"), F.col("msg_offset").cast("string"))
-
-
-def _file_ref():
-    return F.concat_ws(":", F.col("file"), F.col("line_no").cast("string"))
+from keelstream.streaming.follow import follow_topic
 
+#: Per source: its columns, a row's position, its raw text and its parser.
+SOURCES: dict[str, tuple[str, list[str], str, Callable]] = {
+    "feed": ("slot int, msg_offset bigint, arrival timestamp, msg_key string, line string", ["slot", "msg_offset"], "line", parse_readings),
+    "json": ("slot int, msg_offset bigint, arrival timestamp, payload string", ["slot", "msg_offset"], "payload", parse_json_readings),
+    "file": ("file string, line_no int, line string", ["file", "line_no"], "line", read_reading_files),
+}
+LANDED = "kind string, source string, src_ref string, id string, ts bigint, temp double, raw string, error string"
 
-def topic_messages(stream: DataFrame, cols: list[str]) -> DataFrame:
-    """Each message of a streaming topic once."""
-    return each_message_once(stream.select(*cols), ["slot", "msg_offset"])
 
+def land_source(spark: SparkSession, source: str, inbox: str, root: str) -> None:
+    """Land what arrived in one source's ``inbox`` since the last run."""
+    from keelstream.plans.landing import tagged_rows
 
-def land_batch(source: str, root: str):
-    """A ``foreachBatch`` writer for one source into ``root``/readings and ``root``/quarantine."""
+    schema, identity, raw, parse = SOURCES[source]
+    table = AppendTable(spark, f"{root}/landed/{source}")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if source == "feed":
-            parsed, ref, raw = parse_readings(batch, on_error="quarantine"), _topic_ref(), "line"
-        elif source == "json":
-            parsed, ref, raw = parse_json_readings(batch, on_error="quarantine"), _topic_ref(), "payload"
-        else:
-            parsed, ref, raw = read_reading_files(batch, on_error="quarantine"), _file_ref(), "line"
-        spark = batch.sparkSession
-        good = parsed.readings.select(F.lit(source).alias("source"), ref.alias("src_ref"), "id", "ts", "temp")
-        bad = parsed.quarantine.select(F.lit(source).alias("source"), ref.alias("src_ref"),
-                                       F.col(raw).alias("raw"), "error")
-        AppendTable(spark, f"{root}/readings/{source}").append(good, batch_id)
-        AppendTable(spark, f"{root}/quarantine/{source}").append(bad, batch_id)
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        table.append(tagged_rows(parse(messages, on_error="tag").readings, source, identity, raw), batch_id, split_by="kind")
 
-    return write
+    follow_topic(spark, inbox, schema, identity, f"{root}/followed/{source}", handle)
 
 
-def read_landed_readings(spark, root: str, schema: str) -> DataFrame:
-    """The readings table: every committed batch of every source."""
-    parts = [AppendTable(spark, f"{root}/readings/{s}").read(schema) for s in ("feed", "json", "file")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def read_landed(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The rows of one ``kind``, 'readings' or 'quarantine', of every source."""
+    feed, js, lines = (AppendTable(spark, f"{root}/landed/{s}").read(LANDED) for s in SOURCES)
+    return feed.unionByName(js).unionByName(lines).where(f"kind = '{kind}'").drop("kind")

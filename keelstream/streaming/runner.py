@@ -44,15 +44,6 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def each_message_once(stream: DataFrame, identity: list[str]) -> DataFrame:
-    """The first delivery of every message, however late it comes.
-
-    The positions seen are kept in the query's state for good.  A watermark would free them, but it would
-    also drop every message behind it, such as those of a slot that catches up after an outage.
-    """
-    return stream.dropDuplicates(identity)
-
-
 def run_available(writer: DataStreamWriter, timeout_seconds: float | None = None) -> StreamingQuery:
     """Process everything available now, then stop; raise if the query failed.
 

@@ -27,13 +27,13 @@ READING = "slot int, msg_offset bigint, arrival timestamp, id string, ts bigint,
 IDENTITY = ["slot", "msg_offset"]
 
 
-def _readings(messages: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """The micro-batch's readings, written once; its bad lines go to a table of their own."""
-    parsed = parse_readings(messages, on_error="quarantine")
-    AppendTable(messages.sparkSession, f"{root}/set_aside").append(parsed.quarantine, batch_id)
+def typed_readings(messages: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The micro-batch's readings. Lines are parsed once and written once, the bad ones apart with their reason."""
     table = AppendTable(messages.sparkSession, f"{root}/parsed")
-    table.append(parsed.readings.select(*IDENTITY, "arrival", "id", "ts", "temp"), batch_id)
-    return table.read_batch(batch_id, READING)
+    tagged = parse_readings(messages, on_error="tag").readings.withColumn("valid", F.col("error").isNull())
+    table.append(tagged.select(*IDENTITY, "arrival", "id", "ts", "temp", F.when(~F.col("valid"), F.col("line")).alias("line"), "error", "valid"),
+                 batch_id, split_by="valid")
+    return table.read_batch(batch_id, READING + ", valid boolean").where("valid").drop("valid")
 
 
 def _carried(before: DataFrame, changed: DataFrame, key: str) -> DataFrame:
@@ -74,7 +74,7 @@ def run_live_readings(spark: SparkSession, inbox: str, root: str, max_files: int
 
     def handle(messages: DataFrame, batch_id: int) -> None:
         before = sensors.read_previous(batch_id, SENSOR)
-        rows = with_history(_readings(messages, root, batch_id), before, limit)
+        rows = with_history(typed_readings(messages, root, batch_id), before, limit)
         routed.append(label_high_low(rows, threshold, out="route"), batch_id, split_by="route")
         rows = routed.read_batch(batch_id, LIVE)
         jumps.append(rows.where("jump").select(*IDENTITY, "id", "prev_temp", "temp"), batch_id)
@@ -102,7 +102,7 @@ def run_reading_count_windows(spark: SparkSession, inbox: str, root: str, max_fi
     tails, numbered, out = (AppendTable(spark, f"{root}/{name}") for name in ("tails", "numbered", "summaries"))
 
     def handle(messages: DataFrame, batch_id: int) -> None:
-        before, readings = tails.read_previous(batch_id, TAIL), _readings(messages, root, batch_id)
+        before, readings = tails.read_previous(batch_id, TAIL), typed_readings(messages, root, batch_id)
         r = row_numbers(readings, ["id"], ARRIVAL_ORDER, batch_bucket(readings), "k").join(before.select("id", "n"), "id", "left")
         new = r.select("id", (F.col("k") + F.coalesce("n", F.lit(0))).alias("n"), "temp", F.lit(True).alias("new"))
         old = before.select("id", F.inline("recent")).withColumn("new", F.lit(False))
@@ -124,27 +124,29 @@ def run_reading_count_windows(spark: SparkSession, inbox: str, root: str, max_fi
 CLOCKED = "id string, last double, deadline timestamp, clock timestamp"
 
 
+def log_no_drops(readings: DataFrame, root: str, batch_id: int, seconds: float) -> None:
+    """Add a micro-batch's no-drop alerts to the log; save the deadlines that the clock hasn't reached, and the clock."""
+    sensors, due, log = (AppendTable(readings.sparkSession, f"{root}/{name}") for name in ("sensors", "deadlines", "alerts"))
+    before = sensors.read_previous(batch_id, CLOCKED)
+    due.append(no_drop_alerts(readings, ["id"], ARRIVAL_ORDER, batch_bucket(readings), "arrival", seconds, state=before), batch_id)
+    deadlines = due.read_batch(batch_id, "id string, fire_time timestamp")
+    clock = readings.select("arrival").union(before.select("clock")).agg(F.max("arrival").alias("clock"))
+    timed = deadlines.join(F.broadcast(clock))
+    log.append(timed.where("fire_time <= clock").select("id", "fire_time"), batch_id)
+    pending = timed.where("fire_time > clock").select("id", F.col("fire_time").alias("deadline"))
+    last = latest_per_key(readings, ["id"], ARRIVAL_ORDER, ["temp"]).toDF("id", "last")
+    known = _carried(before.select("id", "last"), last, "id").join(pending, "id", "left")
+    sensors.append(known.join(F.broadcast(clock)).select("id", "last", "deadline", "clock"), batch_id)
+
+
 def run_no_drop_alerts(spark: SparkSession, inbox: str, root: str, max_files: int | None = None, seconds: float = 10.0) -> DataFrame:
     """No-drop alerts whose deadline the clock has reached, the clock being the latest arrival of any sensor.
 
     Later deadlines are saved, to fire or be cancelled when the topic goes on.
     """
-    sensors, due, log = (AppendTable(spark, f"{root}/{name}") for name in ("sensors", "deadlines", "alerts"))
-
-    def handle(messages: DataFrame, batch_id: int) -> None:
-        before, readings = sensors.read_previous(batch_id, CLOCKED), _readings(messages, root, batch_id)
-        due.append(no_drop_alerts(readings, ["id"], ARRIVAL_ORDER, batch_bucket(readings), "arrival", seconds, state=before), batch_id)
-        deadlines = due.read_batch(batch_id, "id string, fire_time timestamp")
-        clock = readings.select("arrival").union(before.select("clock")).agg(F.max("arrival").alias("clock"))
-        timed = deadlines.join(F.broadcast(clock))
-        log.append(timed.where("fire_time <= clock").select("id", "fire_time"), batch_id)
-        pending = timed.where("fire_time > clock").select("id", F.col("fire_time").alias("deadline"))
-        last = latest_per_key(readings, ["id"], ARRIVAL_ORDER, ["temp"]).toDF("id", "last")
-        known = _carried(before.select("id", "last"), last, "id").join(pending, "id", "left")
-        sensors.append(known.join(F.broadcast(clock)).select("id", "last", "deadline", "clock"), batch_id)
-
-    follow_topic(spark, inbox, FEED, IDENTITY, root, handle, max_files)
-    return log.read("id string, fire_time timestamp")
+    follow_topic(spark, inbox, FEED, IDENTITY, root,
+                 lambda messages, batch_id: log_no_drops(typed_readings(messages, root, batch_id), root, batch_id, seconds), max_files)
+    return AppendTable(spark, f"{root}/alerts").read("id string, fire_time timestamp")
 
 
 EMITTED = ("kind string, id string, window_start timestamp, window_end timestamp, emission int, count bigint, slot int, "
@@ -155,7 +157,7 @@ def run_lateness_windows(spark: SparkSession, inbox: str, root: str, max_files:
                          delay: int = 2, lateness: int = 2) -> DataFrame:
     """Event-time window counts, their corrections and late readings, each emitted once.
 
-    A window fires when a reading of any sensor moves the watermark to its end. The readings of windows that can
+    Late readings are filed apart from the counts. A window fires when a reading of any sensor moves the watermark to its end. The readings of windows that can
     still change are saved; those of a window whose lateness has passed are not.
     """
     held, out = AppendTable(spark, f"{root}/open"), AppendTable(spark, f"{root}/emitted")
@@ -166,7 +168,7 @@ def run_lateness_windows(spark: SparkSession, inbox: str, root: str, max_files:
         return fired.where(F.unix_seconds("window_end") <= watermark)
 
     def handle(messages: DataFrame, batch_id: int) -> None:
-        before, readings = held.read_previous(batch_id, schema), _readings(messages, root, batch_id)
+        before, readings = held.read_previous(batch_id, schema), typed_readings(messages, root, batch_id)
         seen, latest = before.agg(F.max("ts")).first()[0], readings.agg(F.max("ts")).first()[0]
         if latest is None:
             held.append(before, batch_id)
@@ -181,9 +183,9 @@ def run_lateness_windows(spark: SparkSession, inbox: str, root: str, max_files:
         if seen is not None:
             fired = fired.join(emissions(before, seen - delay), ["id", "window_start", "emission"], "left_anti")
         out.append(fired.withColumn("kind", F.lit("window")).unionByName(
-            expired.drop("wm", "arrival").withColumn("kind", F.lit("late")), allowMissingColumns=True), batch_id)
+            expired.drop("wm", "arrival").withColumn("kind", F.lit("late")), allowMissingColumns=True), batch_id, split_by="kind")
         closes = F.floor(F.col("ts") / size) * size + size + lateness
         held.append(rows.where(closes > watermark), batch_id)
 
     follow_topic(spark, inbox, FEED, IDENTITY, root, handle, max_files)
-    return out.read(EMITTED)
+    return out.read(EMITTED).select(*[c.split()[0] for c in EMITTED.split(", ")])

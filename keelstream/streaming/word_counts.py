@@ -13,18 +13,12 @@ from keelstream.operators.scan import row_numbers
 from keelstream.sinks.store import AppendTable
 from keelstream.sources.words import tokens
 from keelstream.streaming.follow import batch_bucket, follow_topic
-from keelstream.streaming.runner import each_message_once
 
 MESSAGE = "topic string, slot int, msg_offset bigint, arrival timestamp, line string"
 TOKEN_ORDER = ["arrival", "slot", "msg_offset", "pos"]
 COUNTED = "slot int, msg_offset bigint, pos int, word string, count bigint"
 
 
-def message_stream(stream: DataFrame) -> DataFrame:
-    """Each word message once."""
-    return each_message_once(stream, ["topic", "slot", "msg_offset"])
-
-
 def run_running_counts(spark: SparkSession, inbox: str, root: str, max_files: int | None = None) -> DataFrame:
     """Each token of the space-separated topic with its word's count so far; returns all that was emitted."""
     totals, out = AppendTable(spark, f"{root}/totals"), AppendTable(spark, f"{root}/counts")

@@ -13,6 +13,7 @@ from keelstream.plans.reference_sql import reference_sql
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, KeyedTable
 from keelstream.sources.tables import read_table
+from keelstream.sources.readings import parse_readings
 from keelstream.streaming import jobs, runner, sensors, word_counts
 
 CUT = "2026-03-02 09:00:00"
@@ -62,14 +63,12 @@ def test_sensor_monitor_stream_equals_batch(spark, base):
     jobs.run_sensor_monitor(spark, f"{root}/inbox/*", root)
     jobs.run_sensor_monitor(spark, f"{root}/inbox/*", root)
     counts = sorted(rows_of_spark(KeyedTable(spark, f"{root}/counts", ["id"]).read()))
-    batch_root = work_path(spark, "batch_monitor", unique=True)
-    assert counts == sorted(rows_of_spark(landing.sensor_monitor_job(spark, base, path=batch_root)))
-    streamed = sorted(rows_of_spark(AppendTable(spark, f"{root}/alerts").read()))
-    batch = sorted(rows_of_spark(AppendTable(spark, f"{batch_root}/alerts").read()))
-    last = read_table(spark, base, "sensor_feed").agg(F.max("arrival")).first()[0]
-    fired_in_batch = [r for r in batch if r[1][1] <= int(last.timestamp() * 1_000_000)]
-    assert set(streamed) <= set(batch) and len(streamed) == len(set(streamed))
-    assert set(fired_in_batch) <= set(streamed)
+    once_root = work_path(spark, "monitor_once", unique=True)
+    assert counts == sorted(rows_of_spark(landing.sensor_monitor_job(spark, base, path=once_root)))
+    stopped, once = (AppendTable(spark, f"{r}/alerts").read() for r in (root, once_root))
+    want = rows_of_duck(duck(base), reference_sql()["no_drop_alert_stream"])
+    assert want and multiset_diff(rows_of_spark(stopped.select("id", "fire_time")), want) == ([], [])
+    assert multiset_diff(rows_of_spark(once.select("id", "fire_time")), want) == ([], [])
 
 
 def test_landing_stream_restart_adds_nothing_twice(spark, base):
@@ -96,10 +95,10 @@ def test_topic_lines_resume_from_positions(spark, base):
     _land(second, f"{root}/inbox", 2)
     got = jobs.run_topic_lines(spark, f"{root}/inbox/*", root)
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(landing.topic_lines_job(spark, base)))
-    positions = {r.slot: r.msg_offset for r in KeyedTable(spark, f"{root}/positions", ["slot"]).read().collect()}
-    top = {r.slot: r.m for r in read_table(spark, base, "sensor_feed").groupBy("slot")
-           .agg(F.max("msg_offset").alias("m")).collect()}
-    assert positions == top
+    positions = AppendTable(spark, f"{root}/positions").read_previous(10**6, "slot int, first bigint, last bigint").collect()
+    offsets = {(r.slot, r.msg_offset) for r in read_table(spark, base, "sensor_feed").collect()}
+    assert {(r.slot, o) for r in positions for o in range(r.first, r.last + 1)} == offsets
+    assert all((r.slot, r.last + 1) not in offsets for r in positions), "a stretch without a gap is one row"
 
 
 def test_word_count_table_stream_restart(spark, base):
@@ -118,14 +117,13 @@ def test_word_count_table_stream_restart(spark, base):
 
 def test_grouped_aggregates_run_on_streams(spark, base):
     from keelstream.operators import aggregates
-    from keelstream.streaming.monitor import stream_readings
-
     root = work_path(spark, "stream_minmax", unique=True)
     first, second = _halves(spark, base, "sensor_feed")
     # One file per half, read one per micro-batch: files land in arrival order, as a topic delivers them.
     _land(first.coalesce(1), f"{root}/inbox", 1)
     _land(second.coalesce(1), f"{root}/inbox", 2)
-    stream = stream_readings(runner.read_landed(spark, f"{root}/inbox/*", jobs.SENSOR_FEED_SCHEMA, 1))
+    messages = runner.read_landed(spark, f"{root}/inbox/*", sensors.FEED, 1).dropDuplicates(["slot", "msg_offset"])
+    stream = parse_readings(messages, on_error="quarantine").readings
     mm = aggregates.min_max_per_key(stream, ["id"])
     table = KeyedTable(spark, f"{root}/minmax", ["id"])
     runner.run_available(mm.writeStream.outputMode("update").option("checkpointLocation", f"{root}/ck")
@@ -180,7 +178,7 @@ def test_delayed_timer_stream_matches_batch_up_to_the_watermark(spark, base):
     first, second = _halves(spark, base, "word_feed")
     _land(first.where("topic = 'words'").coalesce(1), f"{root}/inbox", 1)
     _land(second.where("topic = 'words'").coalesce(1), f"{root}/inbox", 2)
-    stream = word_counts.message_stream(runner.read_landed(spark, f"{root}/inbox/*", jobs.WORD_FEED_SCHEMA, 1))
+    stream = runner.read_landed(spark, f"{root}/inbox/*", word_counts.MESSAGE, 1).dropDuplicates(["topic", "slot", "msg_offset"])
     runner.run_available(delayed_timer_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
                          .option("checkpointLocation", f"{root}/ck").outputMode("append"))
     got = rows_of_spark(spark.read.parquet(f"{root}/out").select("kind", "line", "time"))
