@@ -104,3 +104,29 @@ def max_changelog(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
                   out: str = "max_temp") -> DataFrame:
     """The running maximum of ``value`` as a changelog."""
     return changelog(df, keys, order, bucket, [Running("max", value, out)])
+
+
+def top_n_changelog(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str = "temp", n: int = 2,
+                    before: DataFrame | None = None) -> DataFrame:
+    """Each key's ``n`` highest values as retractions and additions: ``df``'s columns, rank, is_add and ``value``.
+
+    A row emits a change for each rank whose value it moves, and for no other.  A value that comes in pushes the
+    lowest of what it passes down: the second rank is the running maximum of what the first one gave up or refused,
+    and so on, so each rank is one scan.  ``before`` holds the keys' ranks (keys, rank, ``value``) from earlier rows.
+    """
+    names = [c for c in df.columns if c != value]
+    r = df.withColumn("_moved", F.col(value))
+    if before is not None:
+        ranks = [F.max(F.when(F.col("rank") == k, F.col(value))).alias(f"_held{k}") for k in range(1, n + 1)]
+        r = r.join(before.groupBy(*keys).agg(*ranks), keys, "left")
+    changes = []
+    for k in range(1, n + 1):
+        r = running(r, keys, order, bucket, [Running("max", "_moved", f"_now{k}"), Running("max", "_moved", f"_was{k}", before=True)])
+        if before is not None:
+            r = r.withColumns({f"_{at}{k}": F.greatest(f"_{at}{k}", f"_held{k}") for at in ("now", "was")})
+        now, was = F.col(f"_now{k}"), F.col(f"_was{k}")
+        r = r.withColumn("_moved", F.when(was.isNotNull(), F.least("_moved", was)))
+        row = lambda is_add, v, k=k: F.struct(F.lit(k).alias("rank"), F.lit(is_add).alias("is_add"), v.alias(value))
+        changed = ~now.eqNullSafe(was)
+        changes += [F.when(changed & was.isNotNull(), row(False, was)), F.when(changed, row(True, now))]
+    return r.select(*names, F.inline(F.array_compact(F.array(*changes))))

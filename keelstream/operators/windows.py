@@ -64,30 +64,36 @@ def arrival_window_counts(df: DataFrame, keys: list[str], size: int, slide: int
 
 
 def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float, bucket: Column,
-             tiebreak: list[str] | None = None) -> DataFrame:
+             tiebreak: list[str] | None = None, before: DataFrame | None = None) -> DataFrame:
     """Sessions per key: rows at most ``gap_seconds`` after the previous one join it.
 
     ``time_us`` is the row time in epoch microseconds.  Returns keys,
     ``session_start`` and ``session_end`` (last row plus the gap, as UTC
     timestamps) and ``count``.  Two scans find each row's predecessor and then
     its session's first row; neither sorts a whole key in one task.
+    ``before`` holds sessions of earlier rows that later ones may still join, as returned here.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     order = [F.col("_t"), *[F.col(c) for c in (tiebreak or [])]]
-    d = df.select(*keys, *(tiebreak or []), time_us.alias("_t"))
+    d = df.select(*keys, *(tiebreak or []), time_us.alias("_t")).withColumns({"_from": F.col("_t"), "_rows": F.lit(1).cast("long")})
+    if before is not None:
+        # An open session counts as its last row, with the rest of it in tow.
+        held = before.select(*keys, (F.unix_micros("session_end") - gap_us).alias("_t"), F.unix_micros("session_start").alias("_from"),
+                             F.col("count").alias("_rows"))
+        d = d.unionByName(held, allowMissingColumns=True)
     d = running(d, keys, order, bucket, [Running("max", "_t", "_prev", before=True)])
     starts = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), F.col("_t"))
     d = running(d.withColumn("_start", starts), keys, order, bucket, [Running("max", "_start", "_session")])
     return (d.groupBy(*keys, "_session")
-            .agg(F.count(F.lit(1)).alias("count"), F.max("_t").alias("_last"))
+            .agg(F.sum("_rows").alias("count"), F.max("_t").alias("_last"), F.min("_from").alias("_first"))
             .select(*keys,
-                    F.timestamp_micros(F.col("_session")).alias("session_start"),
+                    F.timestamp_micros(F.col("_first")).alias("session_start"),
                     F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"),
                     "count"))
 
 
 def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float, ts_col: str = "ts",
-                         wm_col: str = "wm") -> DataFrame:
+                         wm_col: str = "wm", before: DataFrame | None = None) -> DataFrame:
     """Sessions per key as a stream closes them: keys, ``session_start``, ``session_end`` and ``count``.
 
     A row whose time plus ``gap`` isn't past the watermark it saw is dropped.
@@ -97,11 +103,21 @@ def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float,
     session ends at each second that no later one reaches back to.  Two scans
     over the seconds, latest first, find these ends; neither sorts a whole key
     in one task.  ``width`` is the scan's bucket width in seconds.
+
+    ``before`` holds sessions of earlier rows that are still open, as returned
+    here.  Each counts as its first and its last second, the last one reaching
+    back to the first.
     """
     ts, wm = F.col(ts_col), F.col(wm_col)
     reach = F.greatest(ts - F.lit(gap), wm - F.lit(gap - 1))
     d = (df.where(wm.isNull() | (ts + F.lit(gap) > wm))
          .groupBy(*keys, (-ts).alias("_back")).agg(F.count(F.lit(1)).alias("_rows"), F.min(reach).alias("_reach")))
+    if before is not None:
+        first, last = F.unix_seconds("session_start"), F.unix_seconds("session_end") - gap
+        ends = [F.struct((-at).alias("_back"), n.cast("long").alias("_rows"), to.alias("_reach"))
+                for at, n, to in ((first, F.lit(0), first - gap), (last, F.col("count"), first))]
+        d = (d.unionByName(before.select(*keys, F.inline(F.array(*ends))))
+             .groupBy(*keys, "_back").agg(F.sum("_rows").alias("_rows"), F.min("_reach").alias("_reach")))
     bucket = F.floor(F.col("_back") / F.lit(max(1, int(width))))
     d = running(d, keys, ["_back"], bucket, [Running("min", "_reach", "_reached", before=True)])
     ends = F.when(F.col("_reached").isNull() | (F.col("_reached") > -F.col("_back")), -F.col("_back"))

@@ -318,6 +318,20 @@ SQL["reading_count_windows"] = f"""WITH {SENSOR_READINGS}, n AS (SELECT id, row_
     SELECT 'tumble' AS kind, * FROM n WHERE n % 5 = 0 UNION ALL SELECT 'slide', * FROM n WHERE n % 2 = 0"""
 SQL["no_drop_alert_stream"] = f"""WITH RECURSIVE {SENSOR_READINGS}
     SELECT * FROM ({SQL["no_drop_alert"]}) WHERE fire_time <= (SELECT max(arrival) FROM readings)"""
+SQL["top_temps_live"] = f"""WITH {SENSOR_READINGS},
+    ranked AS (SELECT slot, msg_offset, arrival, id, list_reverse_sort(list(temp) OVER {RUN}) AS tops FROM readings),
+    both_ranks AS (SELECT *, unnest([1, 2]) AS rank FROM ranked),
+    steps AS (SELECT slot, msg_offset, id, rank, tops[rank] AS now,
+              lag(tops[rank]) OVER (PARTITION BY id, rank ORDER BY {ARRIVAL}) AS was FROM both_ranks)
+    SELECT slot, msg_offset, id, rank, true AS is_add, now AS temp FROM steps WHERE now IS DISTINCT FROM was
+    UNION ALL
+    SELECT slot, msg_offset, id, rank, false, was FROM steps WHERE was IS NOT NULL AND now IS DISTINCT FROM was"""
+SQL["word_windows_live"] = f"""WITH clock AS (SELECT max(arrival) AS now FROM word_feed WHERE topic = 'words')
+    SELECT 'tumble' AS kind, word, window_start, window_end, count FROM ({SQL["tumble_arrival"]}), clock WHERE window_end <= now
+    UNION ALL
+    SELECT 'slide', word, window_start, window_end, count FROM ({SQL["slide_arrival"]}), clock WHERE window_end <= now
+    UNION ALL
+    SELECT 'session', word, session_start, session_end, count FROM ({SQL["session_arrival"]}), clock WHERE session_end < now"""
 SQL["lateness_tumble_stream"] = f"""WITH {SENSOR_READINGS}
     SELECT 'window' AS kind, id, window_start, window_end, emission, count, NULL AS slot, NULL AS msg_offset, NULL AS ts, NULL AS temp
     FROM ({SQL["lateness_tumble"]}) WHERE epoch(window_end) <= (SELECT max(ts) - 2 FROM readings) UNION ALL

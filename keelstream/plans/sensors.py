@@ -15,11 +15,12 @@ from keelstream.operators import aggregates, alerts, lateness, rolling, routing,
 from keelstream.operators.scan import Running
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
-                                     bucket_width, ts_bucket)
+                                     ts_bucket)
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, set_aside
 from keelstream.sources.readings import parse_readings
-from keelstream.sources.tables import sensor_messages
+from keelstream.sources.tables import sensor_messages, topic_files
+from keelstream.streaming.event_time import run_sessions
 
 IDENTITY = ["slot", "msg_offset"]
 
@@ -248,9 +249,13 @@ def lateness_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lateness.lateness_report(_with_wm(spark, base_dir, 2), ["id"], 5, 2, 2)
 
 
-def session_event_watermarked_job(spark: SparkSession, base_dir: str, gap: int = 5) -> DataFrame:
-    """Event-time sessions per sensor as a stream with a 2 s watermark emits them."""
-    return windows.watermarked_sessions(_with_wm(spark, base_dir, 2), ["id"], gap, bucket_width(spark, base_dir, "sensor_feed"))
+def session_event_watermarked_job(spark: SparkSession, base_dir: str, gap: int = 5, path: str | None = None) -> DataFrame:
+    """Event-time sessions per sensor, followed as a stream with a 2 s watermark, with those still open at its end.
+
+    Each session is written once, when the watermark reaches its end. Another run with the same ``path`` goes on.
+    """
+    root = path or work_path(spark, "tables", "sessions", unique=True)
+    return run_sessions(spark, topic_files(base_dir, "sensor_feed"), root, gap=gap, ended=True)
 
 
 def stats_changelog_job(spark: SparkSession, base_dir: str) -> DataFrame:

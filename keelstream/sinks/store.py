@@ -62,9 +62,10 @@ class KeyedTable:
         held = self.spark.read.schema("part int, version int").parquet(f"{self.path}/version={version}").collect()
         return {r.part: f"{self.path}/rows/version={r.version}/_part={r.part}" for r in held}
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """The latest version's rows."""
-        folders = [*self.files().values()] if self.versions() else []
+    def read(self, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+        """The latest version's rows, or those of the last version before batch ``before``."""
+        versions = [v for v in self.versions() if before is None or v <= before]
+        folders = [*self.files(versions[-1]).values()] if versions else []
         if not folders:
             return self.spark.createDataFrame([], schema) if schema else None
         return self.spark.read.parquet(*folders)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keelstream.operators import lateness as late
 from keelstream.operators.alerts import no_drop_alerts
+from keelstream.operators.rolling import top_n_changelog
 from keelstream.operators.routing import label_high_low
 from keelstream.operators.scan import Running, row_numbers, running
 from keelstream.operators.watermark import ARRIVAL_ORDER, with_watermark_column
@@ -89,6 +90,28 @@ def run_live_readings(spark: SparkSession, inbox: str, root: str, max_files: int
     return routed.read(LIVE).select(*IDENTITY, "id", "ts", "temp", "route", "first_ts", "max_temp", "max_ts", "prev_temp", "jump")
 
 
+CHANGE = "slot int, msg_offset bigint, arrival timestamp, id string, rank int, is_add boolean, temp double"
+TOP = "id string, rank int, temp double"
+
+
+def run_top_temps(spark: SparkSession, inbox: str, root: str, max_files: int | None = None, n: int = 2) -> DataFrame:
+    """Each sensor's ``n`` highest temperatures as retractions and additions.
+
+    The changes are applied to a table keyed by sensor and rank, which is also what the next micro-batch starts from.
+    """
+    changes, top = AppendTable(spark, f"{root}/changes"), KeyedTable(spark, f"{root}/top", ["id", "rank"])
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        readings = typed_readings(messages, root, batch_id)
+        found = top_n_changelog(readings, ["id"], ARRIVAL_ORDER, batch_bucket(readings), "temp", n, top.read(TOP, before=batch_id))
+        changes.append(found.select(*IDENTITY, "arrival", "id", "rank", "is_add", "temp"), batch_id)
+        added = changes.read_batch(batch_id, CHANGE).where("is_add")
+        top.upsert(latest_per_key(added, ["id", "rank"], ARRIVAL_ORDER, ["temp"]), batch_id)
+
+    follow_topic(spark, inbox, FEED, IDENTITY, root, handle, max_files)
+    return changes.read(CHANGE).drop("arrival")
+
+
 TAIL = "id string, n bigint, recent array<struct<n: bigint, temp: double>>"
 SUMMARY = "kind string, id string, n bigint, count bigint, min_temp double, max_temp double, avg_temp double"
 

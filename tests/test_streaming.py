@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, KeyedTable
 from keelstream.sources.tables import read_table
 from keelstream.sources.readings import parse_readings
-from keelstream.streaming import jobs, runner, sensors, word_counts
+from keelstream.streaming import event_time, jobs, runner, sensors, word_counts, word_windows
 
 CUT = "2026-03-02 09:00:00"
 
@@ -39,6 +40,8 @@ def base(data_dir):
     ("reading_count_windows", "sensor_feed", sensors.run_reading_count_windows),
     ("no_drop_alert_stream", "sensor_feed", sensors.run_no_drop_alerts),
     ("lateness_tumble_stream", "sensor_feed", sensors.run_lateness_windows),
+    ("top_temps_live", "sensor_feed", sensors.run_top_temps),
+    ("word_windows_live", "word_feed", word_windows.run_word_windows),
     ("running_word_count", "word_feed", word_counts.run_running_counts)])
 def test_following_job_across_batches_and_a_restart(spark, base, name, table, run):
     root = work_path(spark, "follow", name, unique=True)
@@ -143,30 +146,49 @@ def test_computed_event_time_stream_keeps_every_row(spark, base):
         rows_of_spark(file_jobs.computed_event_time_job(spark, base).select(*cols)))
 
 
-def test_over_event_time_stream_releases_final_rows(spark):
-    from keelstream.operators import rolling
-    from keelstream.operators.watermark import with_watermark_column
-    from keelstream.streaming.over import over_event_time_stream
-
-    root = work_path(spark, "stream_over", unique=True)
-    schema = "slot int, msg_offset bigint, arrival timestamp, id string, ts bigint, temp double"
-    # Made-up readings: out-of-order times, a repeated time and one row behind the watermark.
-    data = [(1, 10.0), (3, 12.0), (2, 11.0), (3, 9.0), (8, 7.0), (4, 30.0), (12, 1.0), (20, 2.0), (30, 3.0)]
-    for i, (t, v) in enumerate(data):
-        spark.createDataFrame([(0, i, None, "a", t, v)], schema).withColumn(
-            "arrival", F.timestamp_seconds(F.lit(1000 + i))).coalesce(1).write.parquet(f"{root}/inbox/part={i}")
-    stream = runner.read_landed(spark, f"{root}/inbox/*", schema, 1)
-    runner.run_available(over_event_time_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
-                         .option("checkpointLocation", f"{root}/ck").outputMode("append"))
-    got = sorted(rows_of_spark(spark.read.parquet(f"{root}/out")))
-    batch = spark.createDataFrame([(0, i, None, "a", t, v) for i, (t, v) in enumerate(data)], schema)
-    wm = with_watermark_column(batch, F.lit(0), "ts", 2, ["msg_offset"])
-    kept = wm.where(F.col("wm").isNull() | (F.col("ts") > F.col("wm")))
-    want = rolling.running_count_max(kept, ["id"], ["ts"], F.lit(0), "temp", peers=True)
-    want = sorted(rows_of_spark(want.select("slot", "msg_offset", "id", "ts", "cnt", "max_temp")))
-    assert got and set(got) <= set(want)
-    released_ts = max(r[3] for r in got)
-    assert [w for w in want if w[3] <= released_ts] == got
+def replayed_sessions(readings, gap, delay):
+    """Sessions reading by reading: (id, start, end, count), and the last watermark."""
+    open_, closed, newest = [], [], None
+    for key, ts in readings:
+        wm = None if newest is None else newest - delay
+        if wm is not None:
+            closed += [s for s in open_ if s[2] + gap <= wm]
+            open_ = [s for s in open_ if s[2] + gap > wm]
+        if wm is None or ts + gap > wm:
+            near = [s for s in open_ if s[0] == key and s[1] - gap <= ts <= s[2] + gap]
+            open_ = [s for s in open_ if s not in near]
+            open_.append((key, min([ts, *[s[1] for s in near]]), max([ts, *[s[2] for s in near]]), 1 + sum(s[3] for s in near)))
+        newest = ts if newest is None else max(ts, newest)
+    return sorted((k, a, b + gap, n) for k, a, b, n in closed + open_), newest - delay
+
+
+def test_event_time_results_come_out_once_they_are_final(spark):
+    """Made-up readings, out of order and in four batches; sensor ``c`` goes silent early."""
+    rng, now, rows = random.Random(7), 100, []
+    for k in range(600):
+        now += rng.choice([0, 0, 1, 1, 2, 6])
+        rows.append((0, k, "c" if k < 20 else rng.choice("aaab"), now - rng.choice([0, 0, 0, 1, 2, 3, 7, 12]), float(rng.randrange(50))))
+    root, once = work_path(spark, "event_time", unique=True), work_path(spark, "sessions", unique=True)
+    for part in range(4):
+        lines = [(s, o, None, f"{i},{t},{v}") for s, o, i, t, v in rows[part * 150:part * 150 + 150]]
+        df = spark.createDataFrame(lines, "slot int, msg_offset bigint, msg_key string, line string").withColumn("arrival", F.timestamp_seconds(F.col("msg_offset") + 1000))
+        _land(df.coalesce(1), f"{root}/inbox", part)
+        if part % 2:
+            got = event_time.run_event_time_results(spark, f"{root}/inbox/*", root, 1)
+    seconds = [F.unix_seconds(c).alias(c) for c in ("session_start", "session_end")]
+    want, watermark = replayed_sessions([(r[2], r[3]) for r in rows], 5, 2)
+    assert sorted(tuple(r) for r in got.where("kind = 'session'").select("id", *seconds, "count").collect()) == [s for s in want if s[2] <= watermark]
+    everything = event_time.run_sessions(spark, f"{root}/inbox/*", once, ended=True).select("id", *seconds, "count")
+    assert sorted(tuple(r) for r in everything.collect()) == want
+
+    kept, newest = [], None
+    for _, o, i, t, v in rows:
+        if newest is None or t > newest - 2:
+            kept.append((o, i, t, v))
+        newest = t if newest is None else max(t, newest)
+    upto = lambda i, t: [v for _, j, u, v in kept if j == i and u <= t]
+    totals = sorted((o, i, t, len(upto(i, t)), max(upto(i, t))) for o, i, t, _ in kept if t <= watermark)
+    assert sorted(tuple(r) for r in got.where("kind = 'total'").select("msg_offset", "id", "ts", "count", "max_temp").collect()) == totals
 
 
 def test_delayed_timer_stream_matches_batch_up_to_the_watermark(spark, base):
