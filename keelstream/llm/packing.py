@@ -7,7 +7,9 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import add
+from itertools import compress
+from operator import add, not_
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -18,13 +20,30 @@ from tokenizers import Tokenizer
 
 from keelstream.llm.components import cut_lineage
 
-#: Words whose ids a Python process remembers, and pieces that it packs at once: both bound its memory.
-REMEMBERED = 200_000
+#: Words whose ids a Python process remembers, and pieces that a task packs: both bound its memory.
+REMEMBERED = 300_000
 PACKED_AT_ONCE = 200_000
 #: Signs that may follow a word's letters without changing how those are encoded.
 CLOSING = ".,;:!?)*#%&$-"
 
 
+class Memory(dict):
+    """A dictionary for about ``size`` entries: when half as many are new, those not used since the last time go."""
+
+    def __init__(self, size: int):
+        self.size, self.older = size, {}
+
+    def missing(self, keys: set) -> set:
+        """The ``keys`` that aren't known; those that are stay."""
+        if len(self) > self.size // 2:
+            self.older = dict(self)
+            self.clear()
+        new = keys - self.keys()
+        known = new & self.older.keys()
+        self.update(zip(known, map(self.older.__getitem__, known), strict=True))
+        return new - known
+
+
 class WordEncoder:
     """Ids of texts by a tokenizer that lowers case and never joins across white space, letters and other signs.
 
@@ -36,7 +55,7 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.ends = np.array([i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")], np.uint32)
-        self.words, self.letters = {}, {}
+        self.words, self.letters = Memory(REMEMBERED), Memory(REMEMBERED)
 
     def _encode_each(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -50,34 +69,31 @@ class WordEncoder:
         return [raw[a:b] for a, b in zip([0, *stops], stops, strict=False)]
 
     def _learn(self, new: set[bytes]) -> None:
-        whole, words, cores, tails = [], [], [], []
-        for word in new:
-            text = word.decode()
-            core = text.rstrip(CLOSING)
-            # The lower case of a capital sigma depends on its place, which tokenizers ignore.
-            if core.isalpha() and "\u03a3" not in core:
-                words.append(word)
-                cores.append(core.lower())
-                tails.append(text[len(core) :])
-            else:
-                whole.append(text)
-        for encode, found in ((self._encode_letters, cores), (self._encode_each, tails)):
-            wanted = list(set(found) - self.letters.keys())
+        if not new:
+            return
+        listed = list(new)
+        joined = b"\n".join(listed).decode()
+        texts, lower = joined.split("\n"), joined.lower().split("\n")
+        cores = [w.rstrip(CLOSING) for w in lower]
+        # The lower case of a capital sigma depends on its place, which tokenizers ignore. Some letters are taken
+        # apart into a letter and a mark, which isn't one.
+        plain = [c.isalpha() and (c.isascii() or ("\u03a3" not in w and normalize("NFC", c).isalpha())) for c, w in zip(cores, texts, strict=True)]
+        whole = [w for w, p in zip(texts, plain, strict=True) if not p]
+        self.words.update(zip(compress(listed, map(not_, plain)), self._encode_each(whole), strict=True))
+        tails = [w[len(c) :] for w, c in zip(compress(lower, plain), compress(cores, plain), strict=True)]
+        parts = list(compress(cores, plain)), tails
+        for encode, found in zip((self._encode_letters, self._encode_each), parts, strict=True):
+            wanted = list(self.letters.missing(set(found)))
             for start in range(0, len(wanted), 5000):
                 part = wanted[start : start + 5000]
                 self.letters.update(zip(part, encode(part), strict=True))
-        ids = self.letters.__getitem__
-        self.words.update(zip(words, map(add, map(ids, cores), map(ids, tails)), strict=True))
-        self.words.update(zip((w.encode() for w in whole), self._encode_each(whole), strict=True))
+            found[:] = map(self.letters.__getitem__, found)
+        self.words.update(zip(compress(listed, plain), map(add, *parts), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, without special ones."""
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        if len(self.letters) > REMEMBERED:
-            self.letters = {}
-        self._learn(set().union(*split) - self.words.keys())
+        self._learn(self.words.missing(set().union(*split)))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -117,48 +133,46 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], lis
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pieces of all documents, packed within each task.
-
-    Returns (doc_id, piece, start, length, ids_crc32, bin, offset, used): ``bin`` is the task's sequence that
-    holds the piece at ``offset``, and ``used`` the number of ids in that sequence.
-    """
-    types = dict(docs.dtypes)
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, waiting, made = word_encoder(tokenizer), [], TaskContext.get().partitionId() << 33
-        end = np.array([end_id], "<u4").tobytes()
-
-        def packed() -> pd.DataFrame:
-            nonlocal made
-            out = pd.DataFrame(waiting, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            bins, out["offset"], used = best_fit(out["length"].tolist(), capacity)
-            out["bin"], out["used"] = np.array(bins, np.int64) + made, np.array(used, np.int64)[bins]
-            made += len(used)
-            waiting.clear()
-            return out
+    """Pieces of all documents: (doc_id, piece, start, length, ids_crc32)."""
 
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for rows in batches:
             for first in range(0, len(rows), 500):
-                part = rows.iloc[first : first + 500]
+                part, found = rows.iloc[first : first + 500], []
                 for key, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist()), strict=True):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[at : at + 4 * capacity]
-                        waiting.append((key, piece, at // 4, len(cut) // 4, zlib.crc32(cut)))
-            if len(waiting) >= PACKED_AT_ONCE:
-                yield packed()
-        if waiting:
-            yield packed()
+                        found.append((key, piece, at // 4, len(cut) // 4, zlib.crc32(cut)))
+                yield pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    schema = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    return docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).mapInPandas(encode, schema)
+
+
+def packed_by_group(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pieces`` dealt at random to groups of about ``PACKED_AT_ONCE`` and packed there: also bin, offset, used.
+
+    ``bin`` is the group's sequence that holds the piece at ``offset``, and ``used`` the number of ids in it. Texts
+    of like length often lie together in the input; dealing gives every group a mix that fills its sequences.
+    """
+    groups = -(-pieces.count() // PACKED_AT_ONCE)
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        bins, offsets, used = best_fit(rows["length"].tolist(), capacity)
+        bins = np.array(bins, np.int64)
+        return rows.assign(bin=(int(rows["team"].iat[0]) << 33) + bins, offset=np.array(offsets, np.int64), used=np.array(used, np.int64)[bins]).drop(columns="team")
 
-    schema = f"doc_id {types[doc_id]}, piece int, start long, length long, ids_crc32 long, bin long, offset long, used long"
-    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    return source.mapInPandas(lambda b: (d[["doc_id", "piece", "start", "length", "ids_crc32", "bin", "offset", "used"]] for d in pack(b)), schema)
+    team = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(max(groups, 1))).cast("int")
+    schema = ", ".join([*[f"{c} {t}" for c, t in pieces.dtypes], "bin long, offset long, used long"])
+    return pieces.withColumn("team", team).groupBy("team").applyInPandas(pack, schema)
 
 
 def merge_bins(bins: DataFrame, capacity: int, full: float = 0.97, fan_in: int = 16) -> DataFrame:
     """Where underfull bins go: (bin, sequence_id, shift), from ``bins(bin, used)``.
 
-    Bins are the items now. Those that are not nearly full meet the ones of ``fan_in`` neighbouring tasks,
+    Bins are the items now. Those that are not nearly full meet the ones of ``fan_in`` groups of pieces,
     and best fit joins them. What is still at most half full goes on to the next round with the results of
     ``fan_in`` neighbouring groups, until one group is left. A group passes on one such bin at most, since two
     of them would have been joined, so no task gets more than its neighbours' leftovers.
@@ -194,6 +208,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     the end id alone, repeated rows are packed each by itself, and an empty table gives an empty result.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = cut_lineage(tokenized_pieces(docs, tokenizer, capacity, end_id, doc_id, text))
+    pieces = cut_lineage(packed_by_group(cut_lineage(tokenized_pieces(docs, tokenizer, capacity, end_id, doc_id, text)), capacity))
     places = merge_bins(pieces.select("bin", "used").distinct(), capacity)
     return pieces.join(places, "bin").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", (F.col("offset") + F.col("shift")).alias("offset"))

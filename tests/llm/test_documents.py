@@ -141,6 +141,35 @@ def test_simhash_groups_of_odd_rows(spark):
     assert simhash.simhash_groups(documents(spark, [])).count() == 0
 
 
+def test_ids_of_every_letter_with_closing_signs():
+    """Made-up words of each letter there is, some of which the tokenizer takes apart, against the tokenizer itself."""
+    encoder = packing.WordEncoder(TOKENIZER)
+    letters = [c for c in map(chr, range(0x250000 >> 4)) if c.isalpha()]
+    texts = [" ".join(f"{a}{b}{sign}" for a in letters[start : start + 300]) for start, (b, sign) in
+             zip(range(0, len(letters), 300), [(b, s) for b in ("", "a", "\u095c") for s in (",", "!)", "")] * len(letters), strict=False)]
+    texts += ["\u091c\u095c , \u091c\u095c, \u03a3\u03a3 \u03b1\u03a3. \u0130x, a\u0301, A.B 12% \u00bd"]
+    want = [e.ids for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
+def test_memory_forgets_what_is_not_used():
+    memory = packing.Memory(10)
+    for k in range(100):
+        new = memory.missing({"often", k})
+        assert new == ({"often", k} if k == 0 else {k})
+        memory.update(dict.fromkeys(new, b""))
+        assert len(memory) + len(memory.older) <= 16
+
+
+def test_sorted_input_packs_as_well_as_mixed(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PACKED_AT_ONCE", 100)
+    sizes = [60] * 300 + [40] * 300
+    rows = [(k, " ".join(["a"] * (n - 1)), "aa", "s") for k, n in enumerate(sizes)]
+    got = packing.pack_documents(documents(spark, rows).repartitionByRange(6, "doc_id"), TOKENIZER, capacity=100).collect()
+    assert len({r.sequence_id for r in got}) <= 1.05 * 300
+
+
 def test_packing_keeps_every_id_in_place(spark):
     from tokenizers import Tokenizer
 
