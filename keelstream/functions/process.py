@@ -1,168 +1,90 @@
-"""General per-key processing with state, timers and side outputs.
+"""Per-key processing with state, timers and side outputs, on Spark's own state stores and timers.
 
-A ``KeyedProcess`` sees one key's rows in order, keeps any Python state for
-that key, registers and deletes timers on two clocks (processing time from
-``clock``, event time from ``watermark``) and emits rows tagged with an
-output name, so one pass can feed a main output and side outputs.
+User logic is a ``StatefulProcessor``: Spark keeps its state per key across
+micro-batches and restarts, and calls it with a key's new rows and when its
+timers are due.  ``run_keyed_process`` runs one over a landed topic and files
+its outputs apart.  ``NoDropAlert`` is such a processor: an alert unless a
+rise is followed by a fall in time, and a side output for cancelled alerts.
 
-Rows are shuffled by key and sorted within each task, then replayed by
-``mapInPandas`` batch by batch: state lives only for the key being replayed,
-so memory stays bounded, but a key's rows do run in one task.  Logic that is
-associative should use the bucketed scan instead, which splits hot keys.
-
-A timer fires before the first row whose clock reaches it, in time order;
-timers still pending after a key's last row fire at the end.
+A key's rows of one micro-batch are processed by one task, in arrival order;
+``max_files`` bounds a micro-batch.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-PROCESSING, EVENT = "processing", "event"
-
-
-class Context:
-    """What a ``KeyedProcess`` callback can do: read the clocks, set timers, emit rows."""
-
-    def __init__(self):
-        self.key = None
-        self.state: dict = {}
-        self.processing_time = None
-        self.watermark = None
-        self._timers: list[tuple[int, str]] = []
-        self._deleted: set[tuple[int, str]] = set()
-        self.out: list[tuple] = []
-
-    def register_timer(self, when: int, domain: str = PROCESSING) -> None:
-        item = (int(when), domain)
-        self._deleted.discard(item)
-        if item not in self._timers:
-            heapq.heappush(self._timers, item)
-
-    def delete_timer(self, when: int, domain: str = PROCESSING) -> None:
-        self._deleted.add((int(when), domain))
-
-    def emit(self, output: str, *values) -> None:
-        self.out.append((output, *values))
-
-    def _due(self, domain: str, now) -> list[int]:
-        if now is None:
-            return []
-        due, keep = [], []
-        while self._timers:
-            when, dom = heapq.heappop(self._timers)
-            if (when, dom) in self._deleted:
-                self._deleted.discard((when, dom))
-                continue
-            if dom == domain and when <= now:
-                due.append(when)
-            else:
-                keep.append((when, dom))
-        for item in keep:
-            heapq.heappush(self._timers, item)
-        return due
-
-    def _all(self) -> list[tuple[int, str]]:
-        out = sorted(t for t in self._timers if t not in self._deleted)
-        self._timers, self._deleted = [], set()
-        return out
-
-
-class KeyedProcess:
-    """Subclass and override; times are epoch microseconds."""
-
-    def open(self, ctx: Context) -> None:
-        """Called once per key before its first row."""
-
-    def process(self, row: dict, ctx: Context) -> None:
-        """Called for each row of the key, in order."""
-
-    def on_timer(self, when: int, domain: str, ctx: Context) -> None:
-        """Called when a timer fires."""
-
-
-def keyed_process(df: DataFrame, keys: list[str], order: list[str], process: KeyedProcess, output_schema: str,
-                  clock: str | None = None, watermark: str | None = None) -> DataFrame:
-    """Run ``process`` over each key's rows in ``order``; ``output_schema`` starts with ``output string``.
-
-    ``clock`` is a timestamp column giving processing time; ``watermark`` an
-    epoch-microsecond column giving event time.  Emitted tuples follow
-    ``output_schema``.
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
+
+from keelstream.sinks.store import AppendTable
+from keelstream.sources.readings import parse_readings
+from keelstream.streaming import runner
+
+FEED = "slot int, msg_offset bigint, arrival timestamp, msg_key string, line string"
+OUTPUT = "output string, id string, time timestamp, temp double"
+
+
+class NoDropAlert(StatefulProcessor):
+    """Output 'alert' when a rise isn't followed by a fall within ``wait`` seconds, 'cancel' for a fall that comes in time."""
+
+    def __init__(self, wait: float = 10.0):
+        self.wait = pd.Timedelta(seconds=wait)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("last", StructType().add("temp", "double").add("due", "timestamp"))
+
+    @staticmethod
+    def _timer(due: pd.Timestamp) -> int:
+        return -(-due.value // 1_000_000)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True).sort_values(["arrival", "slot", "msg_offset"])
+        last, due = self.state.get() if self.state.exists() else (None, None)
+        due = armed = None if due is None else pd.Timestamp(due)
+        out = []
+        for now, temp in zip(new["arrival"], new["temp"], strict=True):
+            if due is not None and due <= now:
+                out.append(("alert", key[0], due, None))
+                due = None
+            if last is None or temp > last:
+                due = due or now + self.wait
+            elif temp < last and due is not None:
+                out.append(("cancel", key[0], now, temp))
+                due = None
+            last = temp
+        if armed is not None and armed != due:
+            self.handle.deleteTimer(self._timer(armed))
+        if due is not None and armed != due:
+            self.handle.registerTimer(self._timer(due))
+        self.state.update((last, due))
+        yield pd.DataFrame(out, columns=["output", "id", "time", "temp"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, due = self.state.get()
+        self.state.update((last, None))
+        yield pd.DataFrame([("alert", key[0], pd.Timestamp(due), None)], columns=["output", "id", "time", "temp"])
+
+    def close(self) -> None:
+        pass
+
+
+def run_keyed_process(spark: SparkSession, inbox: str, root: str, processor: StatefulProcessor, max_files: int | None = None,
+                      clock: str = "EventTime") -> DataFrame:
+    """Run ``processor`` per sensor over the readings that landed since the last run; returns all outputs so far.
+
+    Its timers run on the recorded arrival (``clock`` 'EventTime') or on the machine's time ('ProcessingTime').
     """
-    cols = list(dict.fromkeys([*keys, *order, *df.columns]))
-    extra = {}
-    if clock:
-        extra["_pt"] = F.unix_micros(F.col(clock))
-    if watermark:
-        extra["_wm"] = F.col(watermark)
-    prepared = df.select(*cols).withColumns(extra) if extra else df.select(*cols)
-    ordered = prepared.repartition(*keys).sortWithinPartitions(*keys, *order)
-    field_names = [f.split()[0] for f in output_schema.split(",")]
-
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ctx, current = Context(), None
-
-        def fire(domain: str, now) -> None:
-            for when in ctx._due(domain, now):
-                process.on_timer(when, domain, ctx)
-
-        def close_key() -> None:
-            for when, domain in ctx._all():
-                process.on_timer(when, domain, ctx)
-            # Timers set meanwhile lie after the key's end; they must not reach the next key.
-            ctx._all()
-
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                key = tuple(row[k] for k in keys)
-                if key != current:
-                    if current is not None:
-                        close_key()
-                    ctx.key, ctx.state, current = key, {}, key
-                    process.open(ctx)
-                ctx.processing_time = row.get("_pt")
-                ctx.watermark = row.get("_wm")
-                fire(PROCESSING, ctx.processing_time)
-                fire(EVENT, ctx.watermark)
-                process.process(row, ctx)
-            if ctx.out:
-                yield pd.DataFrame(ctx.out, columns=field_names)
-                ctx.out = []
-        if current is not None:
-            close_key()
-        if ctx.out:
-            yield pd.DataFrame(ctx.out, columns=field_names)
-
-    return ordered.mapInPandas(step, output_schema)
-
-
-class NoDropAlert(KeyedProcess):
-    """The no-drop alert as per-row logic: a rise arms a timer, a fall deletes it.
-
-    Main output ``alert`` rows carry the fire time; side output ``cancel``
-    rows carry the falls that deleted a pending timer.
-    """
-
-    def __init__(self, duration_us: int = 10_000_000, value: str = "temp"):
-        self.duration_us, self.value = duration_us, value
-
-    def process(self, row: dict, ctx: Context) -> None:
-        v, prev, deadline = row[self.value], ctx.state.get("prev"), ctx.state.get("deadline")
-        if prev is None or v > prev:
-            if deadline is None:
-                deadline = ctx.processing_time + self.duration_us
-                ctx.register_timer(deadline)
-        elif v < prev and deadline is not None:
-            ctx.delete_timer(deadline)
-            ctx.emit("cancel", ctx.key[0], int(ctx.processing_time), float(v))
-            deadline = None
-        ctx.state.update(prev=v, deadline=deadline)
-
-    def on_timer(self, when: int, domain: str, ctx: Context) -> None:
-        ctx.emit("alert", ctx.key[0], int(when), None)
-        ctx.state["deadline"] = None
+    runner.use_rocksdb_state(spark)
+    messages = runner.read_landed(spark, inbox, FEED, max_files).withWatermark("arrival", "1 second")
+    readings = parse_readings(messages.dropDuplicatesWithinWatermark(["slot", "msg_offset"]), on_error="quarantine").readings
+    outputs = readings.select("slot", "msg_offset", "arrival", "id", "temp").groupBy("id").transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=StructType.fromDDL(OUTPUT), outputMode="Append", timeMode=clock)
+    table = AppendTable(spark, f"{root}/outputs")
+    runner.run_available(outputs.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+                         .foreachBatch(lambda batch, batch_id: table.append(batch, batch_id, split_by="output")))
+    return table.read(OUTPUT).select(*[F.col(c.split()[0]) for c in OUTPUT.split(", ")])

@@ -2,12 +2,13 @@
 
 - Scalar: a SQL function (``CREATE TEMPORARY FUNCTION ... RETURN``) is
   inlined by the optimizer and runs in generated code; nothing leaves the JVM.
-- Table function: a Python UDTF over Arrow batches, callable with SQL
-  ``LATERAL`` and ``DataFrame.lateralJoin``.
+- Table function: a SQL function that returns a table, inlined as well, for
+  SQL ``LATERAL`` and ``DataFrame.lateralJoin``.
 - Aggregate: a mergeable accumulator of built-in aggregates (combined
-  map-side) and a vectorized finish step, so a group is never gathered whole.
-- Table aggregate: a per-task partial result and a final merge per key, both
-  in pandas over bounded inputs.
+  map-side) and a finish step, so a group is never gathered whole.
+  For SQL, the finish step is registered as an aggregate over partial sums.
+- Table aggregate: a partial result per task, merged in levels, all in pandas
+  over bounded inputs.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf, udtf
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
+
+from keelstream.sources.words import split_keep_inner
 
 
 def register_id_length(spark: SparkSession, name: str = "id_length") -> Callable[[Column], Column]:
@@ -29,26 +32,20 @@ def register_id_length(spark: SparkSession, name: str = "id_length") -> Callable
     return lambda col: F.call_function(name, col)
 
 
-@udtf(returnType=StructType([StructField("pos", IntegerType()), StructField("word", StringType()),
-                             StructField("len", IntegerType())]), useArrow=True)
-class SplitParts:
-    """Rows (pos, word, len) for the '_'-separated parts of a string; trailing empty parts dropped."""
-
-    def eval(self, s: str | None):
-        if s is None:
-            return
-        parts = s.split("_")
-        if s != "":
-            while parts and parts[-1] == "":
-                parts.pop()
-        for i, p in enumerate(parts):
-            yield i, p, len(p)
+#: The '_'-separated parts of ``s`` with place and length, without empty parts at the end.
+SPLIT_PARTS = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS TABLE (pos INT, word STRING, len INT)
+RETURN SELECT pos, col, char_length(col) FROM posexplode(
+  CASE WHEN s = '' THEN array('')
+       WHEN regexp_replace(s, r'_+\z', '') <> '' THEN split(regexp_replace(s, r'_+\z', ''), '_') END)
+"""
 
 
-def register_split_parts(spark: SparkSession, name: str = "split_parts"):
-    """Register the part splitter as a SQL table function and return it for ``lateralJoin``."""
-    spark.udtf.register(name, SplitParts)
-    return SplitParts
+def register_split_parts(spark: SparkSession, name: str = "split_parts") -> Callable[[Column], DataFrame]:
+    """Register the part splitter as a SQL table function; returns it for ``lateralJoin``."""
+    spark.sql(SPLIT_PARTS.format(name=name))
+    return lambda col: spark.tvf.posexplode(split_keep_inner(col, "_")).select(
+        "pos", F.col("col").alias("word"), F.char_length("col").alias("len"))
 
 
 @dataclass(frozen=True)
@@ -56,8 +53,8 @@ class UserAggregate:
     """An aggregate given as accumulators and a finish step.
 
     ``accumulators`` are built-in aggregate expressions of the input (they
-    merge across tasks); ``finish`` is a pandas UDF turning their values into
-    the result.
+    merge across tasks); ``finish`` turns their values into the result, as an
+    expression or a pandas UDF.
     """
 
     accumulators: Callable[[Column], list[Column]]
@@ -70,13 +67,21 @@ class UserAggregate:
         return partial.select(*keys, self.finish(*[F.col(n) for n in names]).alias(name))
 
 
-@pandas_udf(DoubleType())
-def _mean_finish(total: pd.Series, count: pd.Series) -> pd.Series:
-    return total.astype("float64") / count.astype("float64")
+# Mean from a sum and a count.
+MEAN = UserAggregate(lambda v: [F.sum(v), F.count(v)], F.try_divide)
 
 
-# Mean from a sum and a count.
-MEAN = UserAggregate(lambda v: [F.sum(v), F.count(v)], _mean_finish)
+def register_mean(spark: SparkSession, name: str = "mean_of") -> None:
+    """Register the SQL aggregate ``name(total, n)``: the mean from partial sums and counts.
+
+    Spark gathers what a user aggregate gets per group, so a query first adds up its rows, by key and a few salts.
+    """
+
+    @pandas_udf(DoubleType())
+    def mean_of(total: pd.Series, n: pd.Series) -> float:
+        return float(total.sum() / n.sum())
+
+    spark.udf.register(name, mean_of)
 
 
 def _top_rows(pdf: pd.DataFrame, keys: list[str], value: str, n: int) -> pd.DataFrame:
@@ -84,27 +89,33 @@ def _top_rows(pdf: pd.DataFrame, keys: list[str], value: str, n: int) -> pd.Data
     return ranked.groupby(keys, sort=False, dropna=False).head(n)
 
 
-def top_n_table_aggregate(df: DataFrame, keys: list[str], value: str = "temp", n: int = 2) -> DataFrame:
-    """The ``n`` highest values per key with ranks, as a two-phase table aggregate.
+def top_n_table_aggregate(df: DataFrame, keys: list[str], value: str = "temp", n: int = 2, fan_in: int = 1000) -> DataFrame:
+    """The ``n`` highest values per key with ranks, as a table aggregate merged in levels.
 
-    Each task keeps its top ``n`` per key batch by batch (``mapInPandas``),
-    then one pandas call per key ranks at most ``n`` rows per input batch.
+    Each task keeps its top ``n`` per key. Those of ``fan_in`` tasks are merged per key, then the results, so no
+    call gets more than ``n * fan_in`` rows for up to ``fan_in`` squared tasks, however frequent a key is.
     """
     key_types = dict(df.dtypes)
     cols = [*keys, value]
-    partial_schema = ", ".join(f"{c} {key_types[c]}" for c in cols)
+    schema = ", ".join(f"{c} {key_types[c]}" for c in cols)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        top = None
         for pdf in batches:
-            yield _top_rows(pdf, keys, value, n)
+            top = _top_rows(pdf if top is None else pd.concat([top, pdf]), keys, value, n)
+        if top is not None:
+            yield top.assign(_task=TaskContext.get().partitionId() // fan_in)
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _top_rows(pdf, keys, value, n)[cols]
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
         top = _top_rows(pdf, keys, value, n).copy()
         top["rank"] = range(1, len(top) + 1)
         return top
 
-    return (df.select(*cols).mapInPandas(partial, partial_schema)
-            .groupBy(*keys).applyInPandas(final, partial_schema + ", rank int"))
+    tops = df.select(*cols).mapInPandas(partial, f"{schema}, _task int")
+    return tops.groupBy(*keys, "_task").applyInPandas(merge, schema).groupBy(*keys).applyInPandas(final, schema + ", rank int")
 
 
 def with_task_index(df: DataFrame, columns: list[str], setup: Callable[[int], object] | None = None,

@@ -23,21 +23,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
+from keelstream.operators.scan import Running, bucket_seconds, running, time_bucket
 from keelstream.session import written
 
 SEGMENT = ["_key", "_seg"]
 
 
-def _next_rises(rises: DataFrame, wait: int, clock: str, bucket: Column) -> DataFrame:
+def _next_rises(rises: DataFrame, wait: int) -> DataFrame:
     """The jump table: for each rise at ``_t``, ``_to`` is its segment's first rise ``wait`` or more microseconds later.
 
     Seen from the latest time back, that is the last rise before the deadline comes up.
     """
     at = rises.select(*SEGMENT, "_t", F.col("_t").alias("_rise"), F.lit(None).cast("long").alias("_from"))
     due = rises.select(*SEGMENT, (F.col("_t") + wait).alias("_t"), F.lit(None).cast("long").alias("_rise"), F.col("_t").alias("_from"))
-    both = at.unionByName(due).withColumn(clock, F.timestamp_micros("_t"))
-    order = [-F.col("_t"), F.col("_from").isNotNull()]
+    both = at.unionByName(due).withColumn("_at", F.timestamp_micros("_t"))
+    order, bucket = [-F.col("_t"), F.col("_from").isNotNull()], time_bucket("_at", bucket_seconds(both, "_at"))
     jumps = running(both, SEGMENT, order, -bucket, [Running("min", "_rise", "_to")])
     return jumps.where("_from is not null and _to is not null").select(*SEGMENT, F.col("_from").alias("_t"), "_to")
 
@@ -58,7 +58,7 @@ def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Col
                    state: DataFrame | None = None) -> DataFrame:
     """Alerts (keys, ``out``) for rises not followed by a fall within ``duration_seconds`` of ``clock``.
 
-    ``bucket`` is a function of ``clock``.  ``state`` continues earlier rows: per key, their ``last`` value and the
+    ``state`` continues earlier rows: per key, their ``last`` value and the
     ``deadline`` still pending, if any.
     """
     wait = int(round(duration_seconds * 1_000_000))
@@ -84,7 +84,7 @@ def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     lasting = segments.where(F.col("_last") >= F.col("_t") + wait)
     if not lasting.isEmpty():
         among = moves.where("_rise").join(lasting.select(*SEGMENT), SEGMENT, "left_semi").select(*SEGMENT, "_t").distinct()
-        chains = _armed(lasting.select(*SEGMENT, "_t", "_fall"), written(_next_rises(among, wait, clock, bucket), "jumps"))
+        chains = _armed(lasting.select(*SEGMENT, "_t", "_fall"), written(_next_rises(among, wait), "jumps"))
         armed = segments.where(F.col("_last") < F.col("_t") + wait).select(*SEGMENT, "_t", "_fall").unionByName(chains)
     fire = F.col("_t") + wait
     return armed.where(F.col("_fall").isNull() | (fire <= F.col("_fall"))).select(

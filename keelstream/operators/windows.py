@@ -138,8 +138,11 @@ def count_windows(numbered: DataFrame, keys: list[str], size: int, slide: int |
     sent to the few windows holding it and an ordinary grouped aggregate
     does the rest, so no window needs its rows in one place.
     """
-    aggs = aggs or [F.count(F.lit(1)).alias("count")]
     n = F.col(n_col)
+    if slide is not None and aggs is None:
+        # How many rows a window holds follows from where it closes.
+        return numbered.where(n % slide == 0).select(*keys, n.alias("k"), F.least(n, F.lit(size)).cast("long").alias("count"))
+    aggs = aggs or [F.count(F.lit(1)).alias("count")]
     if slide is None:
         out = numbered.withColumn("window_no", F.floor((n - 1) / size) + 1)
         grouped = out.groupBy(*keys, "window_no").agg(*aggs, F.count(F.lit(1)).alias("_rows"))

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, routing
 from keelstream.plans.inputs import feed_readings, file_readings, json_readings
-from keelstream.sinks.store import set_aside
+from keelstream.sinks.store import valid_rows
 from keelstream.sources.files import with_event_time
 from keelstream.sources.readings import parse_json_readings, read_reading_files
-from keelstream.sources.tables import file_lines, json_messages
+from keelstream.sources.tables import file_lines, read_table
 
 FILE_KEY = ["file", "line_no"]
 
 
 def read_reading_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid landed lines: file, line_no, id, ts, temp; the others go to a quarantine table."""
-    set_aside(invalid_file_lines(spark, base_dir), "reading_files")
-    return file_readings(spark, base_dir)
+    parsed = read_reading_files(file_lines(spark, base_dir), on_error="tag").readings
+    return valid_rows(parsed, "line", "reading_files").select(*FILE_KEY, "id", "ts", "temp")
 
 
 def invalid_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,8 +44,9 @@ def split_select_job(spark: SparkSession, base_dir: str, threshold: float = 30.0
 
 def parse_json_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid JSON readings: slot, msg_offset, arrival, id, ts, temp; bad messages go to a quarantine table."""
-    set_aside(parse_json_readings(json_messages(spark, base_dir)).quarantine, "sensor_json")
-    return json_readings(spark, base_dir).select("slot", "msg_offset", "arrival", "id", "ts", "temp")
+    messages = read_table(spark, base_dir, "sensor_json").select("slot", "msg_offset", "arrival", "payload")
+    parsed = valid_rows(parse_json_readings(messages, on_error="tag").readings, "payload", "sensor_json", once=True)
+    return parsed.select("slot", "msg_offset", "arrival", "id", "ts", "temp")
 
 
 def json_topic_max_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators import aggregates, lateness
+from keelstream.operators import aggregates, lateness, windows
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import ARRIVAL_ORDER, arrival_bucket, feed_readings, file_readings, word_topic_tokens
-from keelstream.session import work_path
+from keelstream.session import work_path, written
 from keelstream.sinks import files, topics
 from keelstream.sinks.store import AppendTable, KeyedTable, latest_per_key
 from keelstream.sources.tables import read_table, sensor_messages
@@ -128,20 +128,41 @@ def max_doc_upsert_job(spark: SparkSession, base_dir: str, path: str | None = No
     return table.read()
 
 
+def _window_docs(counts: DataFrame, *values: str) -> DataFrame:
+    doc_id = F.concat_ws("_", F.col("id"), F.unix_seconds("window_start").cast("string"))
+    return counts.select(doc_id.alias("doc_id"), "id", "window_start", "window_end", *values)
+
+
+def _timed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return with_watermark_column(feed_readings(spark, base_dir), arrival_bucket(spark, base_dir, "sensor_feed"), "ts", 2, ARRIVAL_ORDER)
+
+
 def window_count_upsert_job(spark: SparkSession, base_dir: str, path: str | None = None,
                             batch_id: int = 0) -> DataFrame:
     """Each 5 s window's final count (on-time plus allowed) upserted under '<id>_<start>'."""
-    r = with_watermark_column(feed_readings(spark, base_dir), arrival_bucket(spark, base_dir, "sensor_feed"),
-                              "ts", 2, ARRIVAL_ORDER)
-    counts = lateness.final_window_counts(r, ["id"], 5, None, 2)
-    docs = counts.select(
-        F.concat_ws("_", F.col("id"), F.unix_seconds("window_start").cast("string")).alias("doc_id"),
-        "id", "window_start", "window_end", "count")
+    counts = lateness.final_window_counts(_timed_readings(spark, base_dir), ["id"], 5, None, 2)
     table = KeyedTable(spark, _path(spark, "window_counts", path), ["doc_id"])
-    table.upsert(docs, batch_id)
+    table.upsert(_window_docs(counts, "count"), batch_id)
     return table.read()
 
 
+def window_counts_repaired_job(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The table of 5 s window counts with the readings that came too late for it added, ``late`` saying how many.
+
+    The counts are written first, and the late readings to a table of their own; their counts per window are then
+    merged into the table. Doing that again changes nothing, as it is the same batch.
+    """
+    root = _path(spark, "repaired", path)
+    timed = written(_timed_readings(spark, base_dir), "timed")
+    counts, late = KeyedTable(spark, f"{root}/counts", ["doc_id"]), AppendTable(spark, f"{root}/late")
+    counts.upsert(_window_docs(lateness.final_window_counts(timed, ["id"], 5, None, 2), "count"), 0)
+    late.append(lateness.expired_rows(timed, 5, None, 2).select("id", "ts", "temp"), 0)
+    missed = windows.event_window_counts(late.read(), ["id"], 5, wm_col=None)
+    counts.upsert(_window_docs(missed.withColumn("late", F.col("count")), "late", "count"), 1, add=("late", "count"))
+    table = counts.read("doc_id string, id string, window_start timestamp, window_end timestamp, late bigint, count bigint")
+    return table.withColumn("late", F.coalesce("late", F.lit(0)))
+
+
 def word_count_table_job(spark: SparkSession, base_dir: str, path: str | None = None, batch_id: int = 0) -> DataFrame:
     """Absolute counts of space-separated words upserted into a table keyed by word."""
     table = KeyedTable(spark, _path(spark, "word_counts", path), ["word"])

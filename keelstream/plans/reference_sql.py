@@ -318,6 +318,20 @@ SQL["reading_count_windows"] = f"""WITH {SENSOR_READINGS}, n AS (SELECT id, row_
     SELECT 'tumble' AS kind, * FROM n WHERE n % 5 = 0 UNION ALL SELECT 'slide', * FROM n WHERE n % 2 = 0"""
 SQL["no_drop_alert_stream"] = f"""WITH RECURSIVE {SENSOR_READINGS}
     SELECT * FROM ({SQL["no_drop_alert"]}) WHERE fire_time <= (SELECT max(arrival) FROM readings)"""
+SQL["id_part_temps_sql"] = f"""WITH {SENSOR_READINGS}, parts AS (SELECT * FROM ({SQL["lateral_split"]}))
+    SELECT word, CAST(length(word) AS INTEGER) AS len, count(*) AS readings, avg(temp) AS avg_temp
+    FROM parts JOIN readings USING (slot, msg_offset) GROUP BY word"""
+SQL["window_counts_repaired"] = f"""WITH {WATERMARKED}, c AS (SELECT id, floor(ts / 5) * 5 AS st, wm FROM wm2)
+    SELECT id || '_' || CAST(CAST(st AS BIGINT) AS VARCHAR) AS doc_id, id, to_timestamp(st) AS window_start, to_timestamp(st + 5) AS window_end,
+           count(*) FILTER (wm >= st + 7) AS late, count(*) AS count FROM c GROUP BY id, st"""
+COUNTED = {name: f"SELECT id, count(*) AS n FROM ({SQL[query]}) GROUP BY id" for name, query in {
+    "jumps": "jump_alert", "no_drops": "no_drop_alert", "sessions": "session_event", "expired": "late_side_output"}.items()}
+SQL["sensor_report"] = f"""WITH RECURSIVE {SENSOR_READINGS},
+    r AS (SELECT id, count(*) AS readings, min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS avg_temp, count(*) FILTER (temp > 30) AS high,
+                 arg_max({{'t': temp, 'a': arrival}}, {{'a': arrival, 's': slot, 'o': msg_offset}}) AS last FROM readings GROUP BY id)
+    SELECT id, readings, min_temp, max_temp, avg_temp, high, last.t AS last_temp, last.a AS last_seen,
+           {", ".join(f"coalesce({name}.n, 0) AS {name}" for name in COUNTED)}
+    FROM r {" ".join(f"LEFT JOIN ({query}) {name} USING (id)" for name, query in COUNTED.items())}"""
 SQL["top_temps_live"] = f"""WITH {SENSOR_READINGS},
     ranked AS (SELECT slot, msg_offset, arrival, id, list_reverse_sort(list(temp) OVER {RUN}) AS tops FROM readings),
     both_ranks AS (SELECT *, unnest([1, 2]) AS rank FROM ranked),

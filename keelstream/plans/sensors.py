@@ -17,9 +17,9 @@ from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
                                      ts_bucket)
 from keelstream.session import work_path
-from keelstream.sinks.store import AppendTable, set_aside
+from keelstream.sinks.store import AppendTable, valid_rows
 from keelstream.sources.readings import parse_readings
-from keelstream.sources.tables import sensor_messages, topic_files
+from keelstream.sources.tables import read_table, sensor_messages, topic_files
 from keelstream.streaming.event_time import run_sessions
 
 IDENTITY = ["slot", "msg_offset"]
@@ -33,10 +33,15 @@ def _with_wm(spark: SparkSession, base_dir: str, delay: int) -> DataFrame:
     return with_watermark_column(feed_readings(spark, base_dir), _bucket(spark, base_dir), "ts", delay, ARRIVAL_ORDER)
 
 
+def landed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid readings of the topic, parsed and written once; bad lines stay in a quarantine table."""
+    lines = read_table(spark, base_dir, "sensor_feed").select(*IDENTITY, "arrival", "line")
+    return valid_rows(parse_readings(lines, on_error="tag").readings, "line", "sensor_feed", once=True)
+
+
 def parse_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings of the topic: slot, msg_offset, arrival, id, ts, temp; bad lines go to a quarantine table."""
-    set_aside(quarantined_lines(spark, base_dir), "sensor_feed")
-    return feed_readings(spark, base_dir).select(*IDENTITY, "arrival", "id", "ts", "temp")
+    return landed_readings(spark, base_dir).select(*IDENTITY, "arrival", "id", "ts", "temp")
 
 
 def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,3 +290,25 @@ def window_totals_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
     timed = _with_wm(spark, base_dir, 2).select("id", "temp", F.timestamp_seconds("ts").alias("rt"), F.timestamp_seconds("wm").alias("wm"))
     timed.createOrReplaceTempView("timed_readings")
     return spark.sql(WINDOW_TOTALS)
+
+
+def sensor_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per sensor: readings, temps, hot readings, last temp and arrival, jumps, no-drop alerts, sessions, expired readings.
+
+    Lines are parsed once, and bad ones set aside. The counts of the four other results come together in one pass.
+    """
+    r, bucket = landed_readings(spark, base_dir), _bucket(spark, base_dir)
+    found = {
+        "jumps": rolling.jump_alerts(r, ["id"], ARRIVAL_ORDER, bucket),
+        "no_drops": alerts.no_drop_alerts(r, ["id"], ARRIVAL_ORDER, bucket, "arrival", 10.0),
+        "sessions": windows.sessions(r, ["id"], F.col("ts") * F.lit(1_000_000), 5, micros_bucket(spark, base_dir, "sensor_feed", "_t"), IDENTITY),
+        "expired": lateness.expired_rows(with_watermark_column(r, bucket, "ts", 2, ARRIVAL_ORDER), 5, None, 2),
+    }
+    events = routing.union_all(*[df.select("id", F.lit(name).alias("event")) for name, df in found.items()])
+    counts = events.groupBy("id").agg(*[F.count_if(F.col("event") == name).alias(name) for name in found])
+    last = F.max_by(F.struct("temp", "arrival"), F.struct(*ARRIVAL_ORDER)).alias("last")
+    report = r.groupBy("id").agg(F.count("*").alias("readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
+                                 F.avg("temp").alias("avg_temp"), F.count_if(F.col("temp") > 30).alias("high"), last)
+    return report.join(counts, "id", "left").select(
+        "id", "readings", "min_temp", "max_temp", "avg_temp", "high", F.col("last.temp").alias("last_temp"), F.col("last.arrival").alias("last_seen"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in found])

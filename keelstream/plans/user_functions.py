@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.functions import udfs
-from keelstream.functions.process import NoDropAlert, keyed_process
-from keelstream.plans.inputs import ARRIVAL_ORDER, feed_readings
+from keelstream.functions.process import NoDropAlert, run_keyed_process
+from keelstream.plans.inputs import feed_readings
+from keelstream.session import work_path
+from keelstream.sources.tables import topic_files
 
 IDENTITY = ["slot", "msg_offset"]
 
@@ -36,9 +38,43 @@ def udtf_split_job(spark: SparkSession, base_dir: str, use_sql: bool = False) ->
     return r.lateralJoin(split(F.col("id").outer())).select(*IDENTITY, "id", "pos", "word", "len")
 
 
-def udaf_avg_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean temp per sensor from a user aggregate of (sum, count)."""
-    return udfs.MEAN.apply(feed_readings(spark, base_dir), ["id"], "temp", "avg_temp")
+#: Partial sums per sensor and salt, so that the user aggregate gets few rows however many a sensor sends.
+MEAN_SQL = """
+SELECT id, mean_of(total, n) AS avg_temp
+FROM (SELECT id, sum(temp) AS total, count(temp) AS n FROM readings_for_udaf GROUP BY id, pmod(msg_offset, 16))
+GROUP BY id
+"""
+
+
+def udaf_avg_job(spark: SparkSession, base_dir: str, use_sql: bool = False) -> DataFrame:
+    """Mean temp per sensor from a user aggregate of (sum, count), via SQL or the DataFrame API."""
+    readings = feed_readings(spark, base_dir)
+    if use_sql:
+        udfs.register_mean(spark)
+        readings.createOrReplaceTempView("readings_for_udaf")
+        return spark.sql(MEAN_SQL)
+    return udfs.MEAN.apply(readings, ["id"], "temp", "avg_temp")
+
+
+#: Parts of the sensor ids with their mean temp: a table function, then an aggregate over partial sums, then a scalar function.
+PART_TEMPS_SQL = """
+WITH partial AS (
+  SELECT t.word, sum(r.temp) AS total, count(*) AS n
+  FROM readings_for_parts r, LATERAL split_parts(r.id) t
+  GROUP BY t.word, pmod(r.msg_offset, 16)),
+counted AS (SELECT word, total, n, sum(n) OVER (PARTITION BY word) AS readings FROM partial)
+SELECT word, id_length(word) AS len, readings, mean_of(total, n) AS avg_temp
+FROM counted GROUP BY word, readings
+"""
+
+
+def id_part_temps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In SQL: each part of the sensor ids with its length, its occurrences and the mean temp over them."""
+    udfs.register_id_length(spark)
+    udfs.register_split_parts(spark)
+    udfs.register_mean(spark)
+    feed_readings(spark, base_dir).createOrReplaceTempView("readings_for_parts")
+    return spark.sql(PART_TEMPS_SQL)
 
 
 def udtaf_top2_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,16 +96,11 @@ def partition_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return udfs.with_task_index(feed_readings(spark, base_dir), ["id"], setup=_task_started, teardown=_task_ended)
 
 
-KEYED_PROCESS_SCHEMA = "output string, id string, time_us bigint, temp double"
-
-
-def keyed_process_job(spark: SparkSession, base_dir: str, seconds: float = 10.0) -> DataFrame:
-    """The no-drop alert written as per-row user logic with timers and a side output.
+def keyed_process_job(spark: SparkSession, base_dir: str, seconds: float = 10.0, path: str | None = None) -> DataFrame:
+    """The no-drop alert as user logic with state, timers and a side output.
 
-    Rows: ``output`` 'alert' (main: id, fire time) or 'cancel' (side: a fall
-    that deleted a pending timer, with its time and temp).
+    Rows: ``output`` 'alert' (id and the time it was due) or 'cancel' (a fall that came in time, with its temp).
+    Another run with the same ``path`` goes on from the saved state.
     """
-    r = feed_readings(spark, base_dir).select(*ARRIVAL_ORDER, "id", "temp")
-    out = keyed_process(r, ["id"], ARRIVAL_ORDER, NoDropAlert(int(seconds * 1_000_000)), KEYED_PROCESS_SCHEMA,
-                        clock="arrival")
-    return out.select("output", "id", F.timestamp_micros("time_us").alias("time"), "temp")
+    root = path or work_path(spark, "tables", "keyed_process", unique=True)
+    return run_keyed_process(spark, topic_files(base_dir, "sensor_feed"), root, NoDropAlert(seconds))

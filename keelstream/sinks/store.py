@@ -68,7 +68,7 @@ class KeyedTable:
         folders = [*self.files(versions[-1]).values()] if versions else []
         if not folders:
             return self.spark.createDataFrame([], schema) if schema else None
-        return self.spark.read.parquet(*folders)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
 
     def seed(self, df: DataFrame) -> None:
         """Start the table from existing rows, as version 0, unless it has a version."""
@@ -91,7 +91,7 @@ class KeyedTable:
         """Merge ``batch`` (at most one row per key) as version ``batch_id + 1``; False if already applied.
 
         The batch's values replace the stored ones, except that the columns in ``add`` are added to them.
-        A null key is a key like any other.
+        The batch may bring new columns; read the table with a schema then, as untouched parts lack them.  A null key is a key like any other.
         """
         target = int(batch_id) + 1
         versions = self.versions()
@@ -109,7 +109,7 @@ class KeyedTable:
         if new:
             rows = self.spark.read.parquet(*new).withColumn("_new", F.lit(1))
             if old:
-                rows = self.spark.read.parquet(*old).withColumn("_new", F.lit(0)).unionByName(rows)
+                rows = self.spark.read.parquet(*old).withColumn("_new", F.lit(0)).unionByName(rows, allowMissingColumns=True)
             names = [c for c in rows.columns if c != "_new"]
             latest = F.max_by(F.struct(*names), "_new").alias("_row")
             merged = rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(latest, *[F.sum(c).alias(f"_sum_{c}") for c in add])
@@ -170,10 +170,16 @@ class AppendTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("batch")
 
 
-def set_aside(rows: DataFrame, name: str, path: str | None = None) -> None:
-    """Write what a parser rejected to a quarantine table of its own, or to ``path``."""
-    spark = rows.sparkSession
-    AppendTable(spark, path or work_path(spark, "tables", "quarantine", name, unique=True)).append(rows, 0)
+def valid_rows(tagged: DataFrame, raw: str, name: str, once: bool = False) -> DataFrame:
+    """The valid rows of a parse that tags its rows with ``error``; the others go to a quarantine table, with their ``raw`` text.
+
+    One pass writes both, so input is read and parsed once.  ``once`` keeps one of equal rows.
+    """
+    spark, bad = tagged.sparkSession, F.col("error").isNotNull()
+    rows = tagged.withColumns({raw: F.when(bad, F.col(raw)), "valid": ~bad})
+    folder = work_path(spark, "tables", "parsed", name, unique=True)
+    AppendTable(spark, folder).append(rows.distinct() if once else rows, 0, split_by="valid")
+    return AppendTable(spark, folder).read_batch(0, ", ".join(f"`{c}` {t}" for c, t in rows.dtypes)).where("valid").drop(raw, "error", "valid")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

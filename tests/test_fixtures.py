@@ -161,12 +161,16 @@ def test_no_drop_alert_fall_cancels(series):
     assert got == [("sensor_1", 209), ("sensor_1", 317), ("sensor_10", 215), ("sensor_6", 211), ("sensor_7", 212)]
 
 
-def test_keyed_process_matches_no_drop_alert(series):
-    from keelstream.functions.process import NoDropAlert, keyed_process
-
-    out = keyed_process(_clocked(series), ["id"], ORDER, NoDropAlert(10_000_000), "output string, id string, "
-                        "time_us bigint, temp double", clock="clock")
-    fired = sorted((r.id, r.time_us // 1_000_000 - BASE) for r in out.where("output = 'alert'").collect())
+def test_keyed_process_matches_no_drop_alert(series, spark, tmp_path):
+    """In two runs: the first stops while deadlines are pending."""
+    from keelstream.functions.process import FEED, NoDropAlert, run_keyed_process
+
+    line = F.concat_ws(",", "id", "ts", "temp").alias("line")
+    feed = _clocked(series).select(F.lit(0).alias("slot"), F.col("seq").alias("msg_offset"), F.col("clock").alias("arrival"), F.lit(None).cast("string").alias("msg_key"), line)
+    for part, rows in enumerate((feed.where("msg_offset <= 12"), feed.where("msg_offset > 12"))):
+        rows.select(*[c.split()[0] for c in FEED.split(", ")]).coalesce(1).write.parquet(f"{tmp_path}/inbox/part={part}")
+        out = run_keyed_process(spark, f"{tmp_path}/inbox/*", f"{tmp_path}/root", NoDropAlert(10))
+    fired = sorted((r.id, r.s - BASE) for r in out.where("output = 'alert'").select("id", F.unix_seconds("time").alias("s")).collect())
     assert fired == [("sensor_1", 209), ("sensor_1", 317), ("sensor_10", 215), ("sensor_6", 211), ("sensor_7", 212)]
     assert [r.temp for r in out.where("output = 'cancel'").collect()] == [67.0]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from keelstream.plans import sensors, words
+from keelstream.plans import landing, sensors, user_functions, words
 
 
 def plan(df) -> str:
@@ -14,7 +14,8 @@ def plan(df) -> str:
 def test_builtin_jobs_run_no_python(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     for job in (sensors.rolling_max_job, sensors.slide_event_job, sensors.lateness_tumble_job,
-                words.batch_word_count_job, words.count_slide_job, sensors.session_event_job):
+                words.batch_word_count_job, words.count_slide_job, sensors.session_event_job,
+                user_functions.udtf_split_job, user_functions.udaf_avg_job):
         text = plan(job(spark, base))
         assert "Python" not in text and "ArrowEval" not in text, job.__name__
 
@@ -24,6 +25,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "msg_key" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_landing_reads_each_source_once(spark, data_dir):
+    text = plan(landing.landing_rows(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("FileScan parquet") == 3
+
+
 def test_running_windows_are_bucketed(spark, data_dir):
     text = plan(sensors.over_arrival_job(spark, os.path.join(data_dir, "sf0.001")))
     windows = [line for line in text.splitlines() if "Window [" in line]

@@ -67,6 +67,9 @@ JOBS = {
     "retract_changelog": sensors.retract_changelog_job,
     "udf_scalar": user_functions.udf_scalar_job,
     "udtf_split": user_functions.udtf_split_job,
+    "id_part_temps_sql": user_functions.id_part_temps_job,
+    "window_counts_repaired": outputs.window_counts_repaired_job,
+    "sensor_report": sensors.sensor_report_job,
     "udaf_avg": user_functions.udaf_avg_job,
     "udtaf_top2": user_functions.udtaf_top2_job,
     "slide_reduce": sensors.slide_reduce_job,
@@ -108,7 +111,7 @@ def test_job_equals_reference_sql(spark, dataset, name):
 
 def test_sql_and_table_forms_agree(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
-    for job in (sensors.select_where_job, user_functions.udf_scalar_job, user_functions.udtf_split_job):
+    for job in (sensors.select_where_job, user_functions.udf_scalar_job, user_functions.udtf_split_job, user_functions.udaf_avg_job):
         a = rows_of_spark(job(spark, path, use_sql=False))
         b = rows_of_spark(job(spark, path, use_sql=True))
         assert sorted(a) == sorted(b)
