@@ -26,12 +26,16 @@ SPELLINGS = {
 }
 #: Many copies of a licence end here, without the advice on how to apply it.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
-COPYRIGHT_LINE = r"(?im)^[\s#*/;-]*(?:copyright\b.*(?:\d{4}|\(c\)|©)|(?:\(c\)|©)\s*\d{4}|all rights reserved).*$"
+#: Lines that name the holder. Within a licence, "copyright" may start a line too, but no name follows it.
+COPYRIGHT_LINE = r"(?im)^[\s#*/;-]*(?:copyright\b.*(?:\d{4}|\(c\)|©)|(?-i:Copyright:?\s+[\p{Lu}<\[{])|(?:\(c\)|©)\s*\d{4}|all rights reserved).*$"
+#: Titles that short licences are published under.
+TITLE_LINE = (r"(?im)^[\s#*/;-]*(?:the\s+)?(?:mit|isc|zlib|(?:(?:new|modified|revised|simplified|\d-clause)\s+)?bsd(?:[\s-]+\d-clause)?"
+              r"(?:\s+\"(?:new|simplified)\"(?:\s+or\s+\"(?:revised|freebsd)\")?)?)\s+licen[cs]e(?:\s*\([\w\s-]+\))?[\s#*/;:.-]*$")
 
 
 def canonical(text: Column) -> Column:
-    """Words in lower case, one space apart, without punctuation and copyright lines, in one spelling."""
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}]+", " "))
+    """Words in lower case, one space apart, without punctuation, title and copyright lines, in one spelling."""
+    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), TITLE_LINE, "")), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         words = F.regexp_replace(words, spelling, usual)
     return words

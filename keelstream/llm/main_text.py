@@ -12,10 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, an element whose content is no markup, another tag, or text.
+#: A comment, an element whose content is no markup, another tag, or text. A tag whose quote is never closed ends at
+#: the next ``>``. Each form takes all that it has looked at, so a page of any shape is read once.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?:[\"'][^>]*+)?)(>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
 #: Elements that end a line of text.
@@ -33,7 +34,22 @@ MARKED = re.compile(
     r"|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|side|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?=$|[\s_-])",
     re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Elements whose id often repeats their heading, and so says nothing about their place on the page.
+WRITTEN = set("h1 h2 h3 h4 h5 h6 p section li dt dd figure table blockquote".split())
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+
+
+def is_marked(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether a class, role or id marks an element as lying around the main text.
+
+    Inside an article, an id counts only if it is such a word and nothing else.
+    """
+    for kind, *values in NAMED.findall(attributes):
+        value = "".join(values)
+        found = MARKED.search(value)
+        if found and (kind.lower() != "id" or (tag not in WRITTEN and (not inside or found.group() == value))):
+            return True
+    return False
 
 
 def unmarked_words(parents: list[int], marks: list[bool], words: list[int]) -> int:
@@ -54,8 +70,18 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     # By element, the page itself first: its parent, its tag, whether it is marked, and the words in it.
     parents, names, marks, words = [0], [""], [False], [0]
     open_tags: list[tuple[str, int]] = []
+    depth: Counter[str] = Counter()
     main = article = 0
-    for _, closing, tag, attributes, text in TOKEN.findall(page):
+
+    def leave() -> str:
+        name = open_tags.pop()[0]
+        depth[name] -= 1
+        return name
+
+    for _, closing, tag, attributes, end, text in TOKEN.findall(page):
+        if tag and not end:
+            # A tag that the page breaks off in is text, such as "a <b".
+            tag, text = "", f"<{closing}{tag}{attributes}"
         at = open_tags[-1][1] if open_tags else 0
         if text:
             words[at] += len(text.split())
@@ -63,16 +89,16 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
         elif tag:
             tag = tag.lower()
             if closing:
-                if any(tag == name for name, _ in open_tags):
-                    while open_tags.pop()[0] != tag:
+                if depth[tag]:
+                    while leave() != tag:
                         pass
                 found.append((f"/{tag}", "", at))
                 continue
             if tag in BLOCKS and open_tags and open_tags[-1][0] == "p":
-                open_tags.pop()
+                leave()
                 at = open_tags[-1][1] if open_tags else 0
-            inside = any(name in ("article", "main") for name, _ in open_tags)
-            named = tag not in ("html", "body", "main") and any(MARKED.search("".join(v)) for v in NAMED.findall(attributes))
+            inside = depth["article"] + depth["main"] > 0
+            named = tag not in ("html", "body", "main") and is_marked(tag, attributes, inside)
             parents.append(at)
             names.append(tag)
             marks.append(tag in AROUND or (tag == "header" and not inside) or (named and tag != "article"))
@@ -80,10 +106,11 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
             at = len(parents) - 1
             if tag == "main":
                 main = main or at
-            elif tag == "article" and not article and not named and not any(name in APART for name, _ in open_tags):
+            elif tag == "article" and not article and not named and not any(depth[name] for name in APART):
                 article = at
             if tag not in VOID:
                 open_tags.append((tag, at))
+                depth[tag] += 1
             found.append((tag, "", at))
     free = unmarked_words(parents, marks, words)
     for k in range(len(parents) - 1, 0, -1):
@@ -102,23 +129,27 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
         yield tag, text, marks[at]
 
 
-def learn_weights(pages: list[str]) -> dict[str, float]:
-    """Scores of words and tags from pages that mark their main text with an ``article`` element.
+def count_tokens(page: str) -> tuple[Counter[str], Counter[str]]:
+    """How often each tag, and words, occur inside and outside of a page's ``article`` elements."""
+    inside, outside, depth = Counter(), Counter(), 0
+    for tag, text, around in tokens(page):
+        depth = max(0, depth - (tag == "/article"))
+        (inside if depth else outside)["around" if around else tag or "word"] += len(text.split()) if text else 1
+        depth += tag == "article"
+    return inside, outside
+
+
+def learn_weights(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """Scores of words and tags from how often each occurs inside and outside the main text of labelled pages.
 
     A score is the log of how much more often the token occurs inside than outside. Words score between 0.1
     and 1 and tags at most -0.05; one never seen scores -0.2. What lies around the main text is left out of it
     anyway, so each token there costs little, and an advert doesn't cut an article in two.
     """
-    inside, outside = Counter(), Counter()
-    for page in pages:
-        depth = 0
-        for tag, text, around in tokens(page or ""):
-            depth = max(0, depth - (tag == "/article"))
-            (inside if depth else outside)["around" if around else tag or "word"] += len(text.split()) if text else 1
-            depth += tag == "article"
-    odds = {k: math.log((inside[k] + 0.5) / (outside[k] + 0.5)) for k in {*inside, *outside, "around", "word"}}
+    known = {"around": (0, 0), "word": (0, 0), **counts}
+    odds = {k: math.log((inside + 0.5) / (outside + 0.5)) for k, (inside, outside) in known.items()}
     weights = {k: max(-10.0, min(-0.05, v)) for k, v in odds.items()}
-    return weights | {"word": min(1.0, max(0.1, odds["word"])) if pages else 1.0, "around": max(-0.1, weights["around"])}
+    return weights | {"word": min(1.0, max(0.1, odds["word"])) if counts else 1.0, "around": max(-0.1, weights["around"])}
 
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
@@ -146,14 +177,22 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
 def train_page_weights(pages: DataFrame, rows: int = 2000, page: str = "html") -> dict[str, float]:
     """Weights from at most ``rows`` different pages with an ``article`` element, those with the smallest hashes.
 
-    The hashes are sorted first, so that only the chosen pages leave their tasks.
+    Tokens are counted where the pages are; one row for each kind of token reaches the driver.
     """
     column = F.col(f"`{page}`")
     labelled = pages.where(F.lower(column).contains("</article>")).select(F.xxhash64(column).alias("key"), column.alias("html"))
     chosen = labelled.select("key").distinct().orderBy("key").limit(rows).agg(F.max("key")).first()[0]
     if chosen is None:
-        return learn_weights([])
-    return learn_weights([r.html for r in labelled.where(F.col("key") <= chosen).dropDuplicates(["key"]).sort("key").collect()])
+        return learn_weights({})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            for html_text in part["html"]:
+                inside, outside = count_tokens(html_text)
+                yield pd.DataFrame([(k, inside[k], outside[k]) for k in {*inside, *outside}], columns=["token", "inside", "outside"])
+
+    counted = labelled.where(F.col("key") <= chosen).dropDuplicates(["key"]).mapInPandas(count, "token string, inside long, outside long")
+    return learn_weights({r.token: (r.inside, r.outside) for r in counted.groupBy("token").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()})
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], page: str = "html", keep: list[str] | None = None) -> DataFrame:

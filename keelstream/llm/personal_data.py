@@ -30,6 +30,10 @@ ANNOUNCING = r"(?i)(?:pass(?:word|wd|phrase|port)|pwd|token|secret|credential|ap
 ANNOUNCED = re.compile(ANNOUNCING + r"[^A-Za-z0-9]{0,6}$")
 #: The value ends at a quote, a blank or the next assignment, without the punctuation of its sentence.
 AFTER = re.compile(ANNOUNCING + r"[\s\"'=:]{1,6}((?:[^\s\"'<>,;&]|[,;&](?![\w.-]*=))+(?<![.,;:!?)\]}]))")
+#: What stands after such a word without being one: short or joined plain words, names of constants, variables and
+#: attributes, calls, and placeholders.
+HARMLESS = re.compile(
+    r"[^\W\d_]{1,11}|[^\W\d_]+(?:[_-][^\W\d_]+)+|[A-Z][A-Z0-9_]*_[A-Z0-9_]+|[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+|[A-Za-z_][\w.]*[(\[].*|[$%]?[{(\[].*|\$[A-Za-z_]\w*|[*.x_-]+")
 KNOWN_START = re.compile(r"AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|eyJ")
 #: Words that announce a harmless number.
 COUNTED = re.compile(r"(?i)(?:page|version|chapter|figure|section|year|room|model|article)\W{0,3}$")
@@ -77,13 +81,14 @@ def value_signals(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[in
             continue
         done = end
         value, before = text[start:end], text[max(0, start - 24) : start]
-        named, assigned = bool(ANNOUNCED.search(before)), bool(ASSIGNED.search(before))
+        harmless = bool(HARMLESS.fullmatch(value))
+        named, assigned = not harmless and bool(ANNOUNCED.search(before)), bool(ASSIGNED.search(before))
         turns = len(re.findall(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", value))
         grouped = " " in value
         shaped, started = bool((GROUPS_SHAPE if grouped else KEY_SHAPE).fullmatch(value)), bool(KNOWN_START.match(value))
         announced = named and (assigned or shaped)
         votes = (
-            2 if shaped else 0 if grouped or PLAIN_SHAPE.fullmatch(value) else 1,
+            2 if shaped else 0 if grouped or harmless or PLAIN_SHAPE.fullmatch(value) else 1,
             2 if named or started else 0 if COUNTED.search(before) else 1,
             2 if announced else 1 if assigned or started else 0,
             2 if turns >= 3 and len(value) >= 12 else 0 if turns <= 1 else 1,

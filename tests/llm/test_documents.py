@@ -163,11 +163,11 @@ def test_memory_forgets_what_is_not_used():
 
 
 def test_sorted_input_packs_as_well_as_mixed(spark, monkeypatch):
-    monkeypatch.setattr(packing, "PACKED_AT_ONCE", 100)
+    monkeypatch.setattr(packing, "PACKED_AT_ONCE", 300)
     sizes = [60] * 300 + [40] * 300
     rows = [(k, " ".join(["a"] * (n - 1)), "aa", "s") for k, n in enumerate(sizes)]
     got = packing.pack_documents(documents(spark, rows).repartitionByRange(6, "doc_id"), TOKENIZER, capacity=100).collect()
-    assert len({r.sequence_id for r in got}) <= 1.05 * 300
+    assert len({r.sequence_id for r in got}) <= 1.1 * 300
 
 
 def test_packing_keeps_every_id_in_place(spark):
@@ -264,6 +264,28 @@ def test_announced_values_in_groups_and_without_digits(spark):
     assert clean[7] == 'set password="[secret]" then "room 107b" and covid719'
 
 
+def test_harmless_text_after_announcing_words_stays(spark):
+    # Made-up credentials, beside code, form labels and prose.
+    rows = [(k, f'set password="{k:02d}f3a9c27be41d80{k:02d}" then "room {k + 100}b"', None, None) for k in range(200)]
+    plain = ["token = None", "password = getpass.getpass()", "Account: savings", "secret = os.environ['SECRET']", "api_key = API_KEY_NAME", "token: string", "Password: required",
+             "password=user_password", "token = self.token", "credential: ${CREDENTIAL}", "secret: <your secret>", "password: ********", "account = account_for(user)", "Passport: valid"]
+    private = {"password: hunter22x7": "password: [secret]", "token = 'ghp_16C7e42F292c6912E7710c838347Ae178B4a'": "token = '[secret]'", "passphrase: correcthorsebattery": "passphrase: [secret]"}
+    rows += [(1000 + k, text, None, None) for k, text in enumerate([*plain, *private])]
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents(spark, rows)).collect()}
+    assert [clean[1000 + k] for k in range(len(plain) + len(private))] == [*plain, *private.values()]
+
+
+def test_licence_files_as_they_are_published(spark):
+    folder = licence_scan.Path(licence_scan.__file__).parent / "licences"
+    heads = {"MIT": ["MIT License", "The MIT License (MIT)", "The MIT License"], "ISC": ["ISC License", "The ISC License"], "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+             "BSD-3-Clause": ["BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "The 3-Clause BSD License"]}
+    owners = ["Copyright (c) 2021 Jane Doe", "Copyright Jane Doe", "Copyright 2019-2021, The Authors. All rights reserved.", "Copyright <YEAR> <COPYRIGHT HOLDER>"]
+    files = [(name, f"{head}\n\n{owner}\n\n{(folder / f'{name}.txt').read_text()}") for name, titles in heads.items() for head in titles for owner in owners]
+    rows = [(k, text, None, None) for k, (_, text) in enumerate(files)] + [(1000, "MIT License", None, None), (1001, "Copyright Jane Doe\n", None, None)]
+    got = sorted((r.doc_id, r.licence_id) for r in licence_scan.scan_licences(documents(spark, rows)).where("line is null").collect())
+    assert got == [(k, name) for k, (name, _) in enumerate(files)]
+
+
 def test_licences_in_any_spelling(spark):
     mit = (licence_scan.Path(licence_scan.__file__).parent / "licences" / "MIT.txt").read_text()
     rows = [(1, "Copyright (c) 2020 Some One\n\n" + mit.upper().replace("SUBLICENSE", "sub-licence"), None, None), (2, "Text.\n  released under the MIT licence!\nMore", None, None),

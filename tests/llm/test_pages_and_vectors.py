@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +14,12 @@ FRAME = '<html><head><title>T</title></head><body><nav><ul><li><a href="/">Home
 WORDS = "these are several words of running text that tell a story"
 
 
+def learned(labelled):
+    """Weights from pages, counted here rather than by Spark."""
+    counts = [main_text.count_tokens(page) for page in labelled]
+    return main_text.learn_weights({t: (sum(i[t] for i, _ in counts), sum(o[t] for _, o in counts)) for t in set().union(*[{*i, *o} for i, o in counts])})
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(k, u, h, "clash") for k, u, h in rows], "page_id long, url string, html string, text string")
 
@@ -41,12 +48,12 @@ def test_main_text_inside_a_marked_wrapper(wrapper, body):
     text = f"<p>{WORDS}</p><p>{WORDS}</p>"
     side = "<div class=sidebar><p>Other things to read</p></div>"
     page = FRAME.format(f"<{wrapper}>{body.format(text)}{side}</{wrapper.split()[0]}>")
-    weights = main_text.learn_weights([FRAME.format(f"<article>{text}</article>")] * 5)
+    weights = learned([FRAME.format(f"<article>{text}</article>")] * 5)
     assert main_text.extract(page, weights) == f"{WORDS}\n{WORDS}"
 
 
 def test_long_comments_stay_out_of_the_main_text():
-    weights = main_text.learn_weights([FRAME.format(f"<article><p>{WORDS}</p></article>")] * 5)
+    weights = learned([FRAME.format(f"<article><p>{WORDS}</p></article>")] * 5)
     comments = f"<p>{WORDS}</p>" * 5
     for each in (comments, f"<article class=comment-body>{comments}</article>"):
         assert main_text.extract(FRAME.format(f"<div><p>{WORDS}</p></div><div id=comments>{each}</div>"), weights) == WORDS
@@ -120,3 +127,26 @@ def test_nearest_neighbours_against_all_products(spark):
     few = vectors(spark, [(0, [1.0, 0.0]), (20, [0.5, 2.0]), (3, [1.0, 0.0])])
     assert [(r.query_id, r.vec_id) for r in vector_search.nearest_neighbours(few, few.where("vec_id = 0")).orderBy("rank").collect()] == [(0, 3), (0, 20)]
     assert vector_search.nearest_neighbours(vectors(spark, []), vectors(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("part", [
+    "<h2 id='discussion'>Kept</h2>", "<h2 id=search>Kept</h2>", "<p id='menu-planning'>Kept</p>", "<section id='related-work'><h3>Kept</h3></section>",
+    "<div id='social-impact'>Kept</div>", "<section id='discussion'><p>Kept</p></section>"])
+def test_main_text_keeps_parts_named_after_their_heading(part):
+    weights = learned([FRAME.format(f"<article><h2>Head</h2><p>{WORDS}</p></article>")] * 5)
+    page = FRAME.format(f"<article><p>{WORDS}</p>{part}<div id=comments>Nice one</div><div class='share-buttons'>Share</div><p>{WORDS}</p></article>")
+    assert main_text.extract(page, weights) == f"{WORDS}\nKept\n{WORDS}"
+
+
+@pytest.mark.parametrize("broken", ["<li>x ", "<a '", "<a \"'", "<!", "<script ", "<p><b>", "</div>", "<div><span class='", "< a <b"])
+def test_broken_pages_take_time_in_proportion(broken):
+    weights = learned([FRAME.format(f"<article><p>{WORDS}</p></article>")] * 5)
+    start = time.process_time()
+    main_text.extract(broken * (1_000_000 // len(broken)) + "\">", weights)
+    assert time.process_time() - start < 30
+
+
+def test_text_in_broken_tags():
+    weights = learned([FRAME.format(f"<article><p>{WORDS}</p></article>")] * 5)
+    assert main_text.extract(f"<p>{WORDS} where a <b", weights) == f"{WORDS} where a <b"
+    assert main_text.extract(f"<p title=\"5' tall\">{WORDS}</p><p title='x>next</p>", weights) == f"{WORDS}\nnext"
