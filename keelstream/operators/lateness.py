@@ -36,25 +36,50 @@ def classify_windows(df: DataFrame, size: int, slide: int | None, lateness: int,
     return w.withColumn("status", status)
 
 
+def window_totals(df: DataFrame, keys: list[str], size: int, slide: int | None = None, lateness: int = 2, ts_col: str = "ts",
+                  wm_col: str = "wm", before: DataFrame | None = None) -> DataFrame:
+    """Counts per window: keys, window_start, window_end, on_time, earlier, allowed, latest.
+
+    ``before`` holds the totals of the rows before ``df``, so totals can be carried from one micro-batch to the next.
+    ``allowed`` counts the late but allowed rows of ``df``, ``earlier`` those before it, and ``latest`` is the highest event time.
+    """
+    group = [*keys, "window_start", "window_end"]
+    c = classify_windows(df, size, slide, lateness, ts_col, wm_col)
+    status = F.col("status")
+    now = (c.where(status != EXPIRED).groupBy(*group)
+           .agg(F.count_if(status == ON_TIME).alias("on_time"), F.lit(0).cast("bigint").alias("earlier"),
+                F.count_if(status == ALLOWED).alias("allowed"), F.max(ts_col).alias("latest")))
+    if before is None:
+        return now
+    old = before.select(*group, "on_time", (F.col("earlier") + F.col("allowed")).alias("earlier"), F.lit(0).cast("bigint").alias("allowed"), "latest")
+    return old.unionByName(now).groupBy(*group).agg(*[F.sum(n).alias(n) for n in ("on_time", "earlier", "allowed")], F.max("latest").alias("latest"))
+
+
 def lateness_emissions(df: DataFrame, keys: list[str], order: list[str], bucket: Column, size: int,
                        slide: int | None = None, lateness: int = 2, ts_col: str = "ts",
-                       wm_col: str = "wm") -> DataFrame:
+                       wm_col: str = "wm", totals: DataFrame | None = None, fired: int | None = None) -> DataFrame:
     """Window counts with corrections: keys, window_start, window_end, emission, count.
 
     On-time rows are counted by a grouped aggregate; allowed rows are numbered
     per window in ``order`` by the bucketed scan and added to that count.
+
+    When ``df`` goes on from earlier rows, ``totals`` are the ``window_totals`` of both, and windows that end at
+    ``fired`` or before have given their first count already.
     """
     wins = ["window_start", "window_end"]
     c = classify_windows(df, size, slide, lateness, ts_col, wm_col)
-    on_time = (c.where(F.col("status") == ON_TIME)
-               .groupBy(*keys, *wins).agg(F.count(F.lit(1)).alias("on_time")))
+    if totals is None:
+        totals = (c.where(F.col("status") == ON_TIME)
+                  .groupBy(*keys, *wins).agg(F.count(F.lit(1)).alias("on_time"), F.lit(0).alias("earlier")))
+    on_time = totals.select(*keys, *wins, "on_time", "earlier")
     allowed = c.where(F.col("status") == ALLOWED).select(*keys, *wins, *order)
     numbered = running(allowed, [*keys, "window_start"], order, bucket, [Running("count", F.lit(1), "k")])
+    counted, k = F.coalesce("on_time", F.lit(0)), F.col("k") + F.coalesce("earlier", F.lit(0))
     corrections = (numbered.join(on_time, on=[*keys, *wins], how="left")
-                   .select(*keys, *wins,
-                           (F.col("k") + F.when(F.col("on_time").isNull(), 0).otherwise(1)).cast("int").alias("emission"),
-                           (F.col("k") + F.coalesce(F.col("on_time"), F.lit(0))).alias("count")))
-    first = on_time.select(*keys, *wins, F.lit(1).alias("emission"), F.col("on_time").alias("count"))
+                   .select(*keys, *wins, (k + F.when(counted > 0, 1).otherwise(0)).cast("int").alias("emission"), (k + counted).alias("count")))
+    first = on_time.where("on_time > 0").select(*keys, *wins, F.lit(1).alias("emission"), F.col("on_time").alias("count"))
+    if fired is not None:
+        first = first.where(F.unix_seconds("window_end") > fired)
     return first.unionByName(corrections)
 
 

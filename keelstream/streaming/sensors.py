@@ -176,39 +176,39 @@ EMITTED = ("kind string, id string, window_start timestamp, window_end timestamp
            "msg_offset bigint, ts bigint, temp double")
 
 
+WINDOW_TOTALS = "id string, window_start timestamp, window_end timestamp, on_time bigint, earlier bigint, allowed bigint, latest bigint"
+
+
 def run_lateness_windows(spark: SparkSession, inbox: str, root: str, max_files: int | None = None, size: int = 5,
                          delay: int = 2, lateness: int = 2) -> DataFrame:
     """Event-time window counts, their corrections and late readings, each emitted once.
 
-    Late readings are filed apart from the counts. A window fires when a reading of any sensor moves the watermark to its end. The readings of windows that can
-    still change are saved; those of a window whose lateness has passed are not.
+    Late readings are filed apart from the counts. A window fires when a reading of any sensor moves the watermark to its end.
+    Of a window that can still change, only the counts are saved; one whose lateness has passed is forgotten.
     """
-    held, out = AppendTable(spark, f"{root}/open"), AppendTable(spark, f"{root}/emitted")
-    schema = READING + ", wm bigint"
-
-    def emissions(rows: DataFrame, watermark: int) -> DataFrame:
-        fired = late.lateness_emissions(rows, ["id"], ARRIVAL_ORDER, batch_bucket(rows), size, None, lateness)
-        return fired.where(F.unix_seconds("window_end") <= watermark)
+    windows, marked, out = (AppendTable(spark, f"{root}/{name}") for name in ("windows", "marked", "emitted"))
+    end = F.unix_seconds("window_end")
 
     def handle(messages: DataFrame, batch_id: int) -> None:
-        before, readings = held.read_previous(batch_id, schema), typed_readings(messages, root, batch_id)
-        seen, latest = before.agg(F.max("ts")).first()[0], readings.agg(F.max("ts")).first()[0]
+        before, readings = windows.read_previous(batch_id, WINDOW_TOTALS), typed_readings(messages, root, batch_id)
+        seen, latest = before.agg(F.max("latest")).first()[0], readings.agg(F.max("ts")).first()[0]
         if latest is None:
-            held.append(before, batch_id)
+            windows.append(before, batch_id)
             return
-        timed = with_watermark_column(readings, batch_bucket(readings), "ts", delay)
+        timed, fired = with_watermark_column(readings, batch_bucket(readings), "ts", delay), None
         if seen is not None:
-            timed = timed.withColumn("wm", F.greatest("wm", F.lit(seen - delay)))
+            fired = seen - delay
+            timed = timed.withColumn("wm", F.greatest("wm", F.lit(fired)))
+            before = before.where(end + lateness > fired)
+        marked.append(timed, batch_id)
+        timed = marked.read_batch(batch_id, READING + ", wm bigint")
+        windows.append(late.window_totals(timed, ["id"], size, None, lateness, before=before), batch_id)
+        totals = windows.read_batch(batch_id, WINDOW_TOTALS)
+        counts = late.lateness_emissions(timed, ["id"], ARRIVAL_ORDER, batch_bucket(timed), size, None, lateness, totals=totals, fired=fired)
         watermark = max(latest, latest if seen is None else seen) - delay
-        expired = late.expired_rows(timed, size, None, lateness)
-        rows = before.unionByName(timed)
-        fired = emissions(rows, watermark)
-        if seen is not None:
-            fired = fired.join(emissions(before, seen - delay), ["id", "window_start", "emission"], "left_anti")
-        out.append(fired.withColumn("kind", F.lit("window")).unionByName(
-            expired.drop("wm", "arrival").withColumn("kind", F.lit("late")), allowMissingColumns=True), batch_id, split_by="kind")
-        closes = F.floor(F.col("ts") / size) * size + size + lateness
-        held.append(rows.where(closes > watermark), batch_id)
+        expired = late.expired_rows(timed, size, None, lateness).drop("wm", "arrival")
+        out.append(counts.where(end <= watermark).withColumn("kind", F.lit("window")).unionByName(
+            expired.withColumn("kind", F.lit("late")), allowMissingColumns=True), batch_id, split_by="kind")
 
     follow_topic(spark, inbox, FEED, IDENTITY, root, handle, max_files)
     return out.read(EMITTED).select(*[c.split()[0] for c in EMITTED.split(", ")])
