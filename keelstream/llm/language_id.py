@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: Bytes of a text that the network reads in one go; it starts afresh for the next ones.
 STEPS = 64
-LETTER = re.compile(r"[^\W\d_]")
 #: Text pieces that pass through the network together, which bounds a task's memory.
 BLOCK = 2048
 
@@ -174,7 +172,7 @@ def identify_language(docs: DataFrame, model: ByteGRU | None, text: str = "text"
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in (batch.iloc[k : k + 1000] for batch in batches for k in range(0, len(batch), 1000)):
-            known = np.array([bool(model) and isinstance(t, str) and bool(LETTER.search(t)) for t in rows["_text"]], bool)
+            known = np.array([bool(model) and isinstance(t, str) and any(map(str.isalpha, t)) for t in rows["_text"]], bool)
             lang, score = np.full(len(rows), UNDETERMINED, object), np.zeros(len(rows))
             if known.any():
                 lang[known], score[known] = model.classify(rows["_text"][known].tolist())

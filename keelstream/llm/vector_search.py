@@ -11,15 +11,11 @@ from keelstream.llm.components import cut_lineage
 from keelstream.llm.vectors import is_usable
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """The vectors scaled by the longest one and lengthened to norm 1 by a component of their own.
-
-    Among points of equal norm, the nearest one to a query also has the largest inner product with it. The
-    row added at the end stands for "no neighbour".
-    """
-    scaled = vectors / max(np.linalg.norm(vectors, axis=1).max(initial=0), 1e-300)
-    rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1, keepdims=True)))
-    return np.vstack([np.hstack([scaled, rest]), np.zeros((1, vectors.shape[1] + 1))]).astype(np.float32)
+def with_lengths(vectors: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+    """The vectors' directions, times ``lengths`` if given. The row added at the end stands for "no neighbour"."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scaled = units if lengths is None else units * lengths[:, None]
+    return np.vstack([scaled, np.zeros((1, vectors.shape[1]))]).astype(np.float32)
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, expand: int = 4) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +78,7 @@ def prune(points: np.ndarray, own: np.ndarray, candidates: np.ndarray, degree: i
 
 
 def build_graph(points: np.ndarray, degree: int = 32, beam: int = 64, slack: float = 1.2, batch: int = 1024) -> np.ndarray:
-    """Neighbours of each point of ``on_sphere``, a row of ``degree`` for each.
+    """Neighbours of each point by direction, a row of ``degree`` for each; the last point stands for "no neighbour".
 
     Points enter in batches that double up to ``batch``. A greedy search in the graph so far proposes each one's
     neighbours, pruning keeps the diverse ones, and those get a link back and are pruned in turn.
@@ -111,66 +107,78 @@ def build_graph(points: np.ndarray, degree: int = 32, beam: int = 64, slack: flo
     return graph
 
 
-def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, beam: int = 256, shard_rows: int = 20_000, query_rows: int = 2048,
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, beam: int = 256, shard_rows: int = 20_000, query_rows: int = 8192,
                        vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product for each query: (query_id, rank, vec_id, score).
 
-    Distinct vectors are dealt at random into shards of about ``shard_rows``, each with a graph of its own, and
-    every block of ``query_rows`` queries searches every shard. ``beam`` trades time for recall. Scores are
-    inner products of the original vectors in double precision. Nearest come first, ties go to the smaller id, and a
-    query never finds rows with its own id.
+    Distinct vectors are dealt at random into shards of about ``shard_rows``, and every block of ``query_rows``
+    queries searches every shard. ``beam`` trades time for recall. Scores are inner products of the original vectors in
+    double precision. Nearest come first, ties go to the smaller id, and a query never finds rows with its own id.
+
+    Within a shard, each doubling of the vectors' length has a graph of its own, linked by direction and walked by inner
+    product. Queries start with the longest vectors and leave out those too short to get among their best.
 
     Equal vectors are one point of a graph, with the ids that a result can hold: their k + 1 smallest. Null, zero
-    and non-finite vectors take no part, vectors only meet those of their length, and a repeated query row counts once.
+    and non-finite vectors take no part, vectors only meet those with as many components, and a repeated query row counts once.
     """
-    table = lambda df: df.select(F.col(f"`{vec_id}`").alias("id"), F.col(f"`{embedding}`").cast("array<double>").alias("vector")).where(is_usable(F.col("vector")) & F.col("id").isNotNull())
     kind = dict(rows.dtypes)[vec_id]
+    single = dict(rows.dtypes)[embedding] == dict(queries.dtypes)[embedding] == "array<float>"
+    number = np.float32 if single else np.float64
+    vector = F.col(f"`{embedding}`").cast("array<float>" if single else "array<double>").alias("vector")
+    table = lambda df: df.select(F.col(f"`{vec_id}`").alias("id"), vector).where(is_usable(F.col("vector")) & F.col("id").isNotNull())
     smallest = Window.partitionBy("vector").orderBy("id")
     few = table(rows).distinct().withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
-    points = cut_lineage(few.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    sizes = points.groupBy(F.size("vector").alias("size")).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
-    dealt = points.withColumn("size", F.size("vector")).join(sizes, "size").withColumn("shard", F.pmod(F.xxhash64("vector"), "shards").cast("int"))
+    points = cut_lineage(few.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("size", F.size("vector")))
+    asked = cut_lineage(table(queries).distinct().withColumn("size", F.size("vector")))
+    shards, blocks = max(1, -(-points.count() // shard_rows)), max(1, -(-asked.count() // query_rows))
 
     def index(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("ids", key=lambda ids: ids.map(lambda x: x[0]))
-        vectors = np.stack(part["vector"].to_numpy())
-        middle = int((vectors @ vectors.mean(0)).argmax())
-        order = np.r_[middle, np.delete(np.arange(len(part)), middle)]
-        graph = build_graph(on_sphere(vectors[order]))
-        ids = part["ids"].to_numpy()[order]
-        return pd.DataFrame({"size": part["size"].iloc[:1], "shard": part["shard"].iloc[:1], "ids": [np.concatenate(ids)], "copies": [np.array([len(i) for i in ids])],
-                             "vectors": [vectors[order].tobytes()], "graph": [graph.astype(np.int32).tobytes()]})
-
-    # A graph takes long to build for its few bytes, so shards aren't merged into fewer tasks by size.
-    tasks = 4 * (sizes.agg(F.sum("shards")).first()[0] or 1)
-    indexed = cut_lineage(dealt.repartition(tasks, "size", "shard").groupBy("size", "shard").applyInPandas(index, f"size int, shard int, ids array<{kind}>, copies array<int>, vectors binary, graph binary"))
-
-    asked = cut_lineage(table(queries).distinct().withColumn("size", F.size("vector")))
-    blocks = asked.groupBy("size").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("blocks")).join(sizes, "size")
-    sent = asked.join(blocks, "size").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    shards = indexed.join(blocks, "size").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        every, ids = np.stack(part["vector"].to_numpy()).astype(float), part["ids"].to_numpy()
+        lengths, graphs = np.linalg.norm(every, axis=1), []
+        doubling = np.frexp(lengths)[1]
+        for d in np.unique(doubling):
+            own = np.flatnonzero(doubling == d)
+            middle = int((every[own] @ every[own].mean(0)).argmax())
+            own = np.r_[own[middle], np.delete(own, middle)]
+            graphs.append((part["size"].iloc[0], part["shard"].iloc[0], lengths[own].max(), np.concatenate(ids[own]), np.array([len(i) for i in ids[own]]),
+                           every[own].astype(number).tobytes(), build_graph(with_lengths(every[own])).astype(np.int32).tobytes()))
+        return pd.DataFrame(graphs, columns=["size", "shard", "longest", "ids", "copies", "vectors", "graph"])
+
+    # Building and walking a graph takes long for its few bytes, so shards aren't merged into fewer tasks by size.
+    dealt = points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")).repartition(4 * shards, "size", "shard")
+    indexed = cut_lineage(dealt.groupBy("size", "shard").applyInPandas(
+        index, f"size int, shard int, longest double, ids array<{kind}>, copies array<int>, vectors binary, graph binary"))
 
     def search(part: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(part) and len(shard):
-            size, ids, copies = int(shard["size"].iloc[0]), shard["ids"].iloc[0], shard["copies"].iloc[0]
-            vectors = np.frombuffer(shard["vectors"].iloc[0]).reshape(-1, size)
-            graph = np.frombuffer(shard["graph"].iloc[0], np.int32).reshape(len(vectors) + 1, -1)
-            asked, ends = np.stack(part["vector"].to_numpy()), np.cumsum(copies)
-            lengthened = np.hstack([asked / np.linalg.norm(asked, axis=1, keepdims=True), np.zeros((len(asked), 1))]).astype(np.float32)
-            for low in range(0, len(part), 512):
-                near, _ = beam_search(on_sphere(vectors), graph, lengthened[low : low + 512], max(beam, k + 1))
-                for own, query, best in zip(part["id"].iloc[low:], asked[low:], near[:, : k + 8], strict=False):
-                    best = best[best < len(vectors)]
-                    scores = np.repeat((vectors[best] * query).sum(1), copies[best])
-                    members = np.concatenate([ids[ends[b] - copies[b] : ends[b]] for b in best])
-                    scores, members = scores[members != own], members[members != own]
+        if part.empty or shard.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        asked = np.stack(part["vector"].to_numpy()).astype(float)
+        own, norms = part["id"].to_numpy(), np.linalg.norm(asked, axis=1)
+        units, kth = (asked / norms[:, None]).astype(np.float32), np.full(len(part), -np.inf)
+        best = [(np.empty(0), own[:0])] * len(part)
+        for graph in shard.sort_values("longest", ascending=False).itertuples():
+            vectors = np.frombuffer(graph.vectors, number).reshape(-1, asked.shape[1]).astype(float)
+            links, ends = np.frombuffer(graph.graph, np.int32).reshape(len(vectors) + 1, -1), np.cumsum(graph.copies)
+            points = with_lengths(vectors, np.linalg.norm(vectors, axis=1) / graph.longest)
+            waiting = np.flatnonzero(kth <= norms * graph.longest * (1 + 1e-9))
+            for some in np.array_split(waiting, -(-len(waiting) // 512) or 1):
+                near, _ = beam_search(points, links, units[some], max(beam, k + 1))
+                for q, met in zip(some, near[:, : k + 8], strict=True):
+                    met = met[met < len(vectors)]
+                    scores = np.r_[best[q][0], np.repeat((vectors[met] * asked[q]).sum(1), graph.copies[met])]
+                    members = np.concatenate([best[q][1], *[graph.ids[ends[m] - graph.copies[m] : ends[m]] for m in met]])
+                    scores, members = scores[members != own[q]], members[members != own[q]]
                     top = np.lexsort((members, -scores))[:k]
-                    found.append(pd.DataFrame({"query_id": own, "vec_id": members[top], "score": scores[top]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["size", "shard", "block"]
-    sent, shards = sent.select(*keys, "id", "vector"), shards.select(*keys, "ids", "copies", "vectors", "graph")
-    found = sent.groupBy(*keys).cogroup(shards.groupBy(*keys)).applyInPandas(search, f"query_id {kind}, vec_id {kind}, score double")
+                    best[q] = scores[top], members[top]
+                    kth[q] = scores[top[-1]] if len(top) == k else -np.inf
+        return pd.DataFrame({"query_id": np.repeat(own, [len(s) for s, _ in best]), "vec_id": np.concatenate([m for _, m in best]),
+                             "score": np.concatenate([s for s, _ in best])})
+
+    keys, tasks = ["size", "shard", "block"], 2 * shards * blocks
+    sent = asked.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))})
+    met = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    found = sent.repartition(tasks, *keys).groupBy(*keys).cogroup(met.repartition(tasks, *keys).groupBy(*keys)).applyInPandas(
+        search, f"query_id {kind}, vec_id {kind}, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

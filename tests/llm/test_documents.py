@@ -58,7 +58,7 @@ def test_components_of_chains_stars_and_odd_links(spark):
 def test_language_of_held_out_texts_and_odd_rows(spark):
     rows = [(k, invented("ab"[k % 2] * 2, 3 + k % 40, k), "ab"[k % 2] * 2, "s") for k in range(200)]
     model = language_id.train_language_model(documents(spark, rows))
-    odd = [(1000, None, "aa", "s"), (1001, "", None, None), (1002, "12 + 3!", "aa", "s"), (1003, invented("bb", 30_000), None, "s")]
+    odd = [(1000, None, "aa", "s"), (1001, "", None, None), (1002, "12 + 3! ½ ² ① Ⅷ", "aa", "s"), (1003, invented("bb", 30_000), None, "s")]
     fresh = [(500 + k, invented("ab"[k % 2] * 2, 20, 900 + k), None, "s") for k in range(50)]
     got = {r.doc_id: r for r in language_id.identify_language(documents(spark, odd + fresh + fresh[:1], "score"), model).collect()}
     assert [got[k].lang_pred for k in range(1000, 1004)] == ["und", "und", "und", "bb"]

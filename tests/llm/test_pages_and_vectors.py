@@ -129,6 +129,18 @@ def test_nearest_neighbours_against_all_products(spark):
     assert vector_search.nearest_neighbours(vectors(spark, []), vectors(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0, 0.3, 1])
+def test_nearest_neighbours_of_unstructured_vectors_of_any_length(spark, spread):
+    rng = np.random.default_rng(5)
+    x = (rng.normal(size=(4000, 48)) * np.exp(rng.normal(0, spread, (4000, 1)))).astype(np.float32)
+    rows = vectors(spark, [(k, v.tolist()) for k, v in enumerate(x)])
+    got = vector_search.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), beam=128).collect()
+    products = x[::20].astype(float) @ x.astype(float).T
+    products[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    assert len(got) == 4000 and np.mean([r.vec_id in best[r.query_id // 20] for r in got]) > 0.95
+
+
 @pytest.mark.parametrize("part", [
     "<h2 id='discussion'>Kept</h2>", "<h2 id=search>Kept</h2>", "<p id='menu-planning'>Kept</p>", "<section id='related-work'><h3>Kept</h3></section>",
     "<div id='social-impact'>Kept</div>", "<section id='discussion'><p>Kept</p></section>"])
