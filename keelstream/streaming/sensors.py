@@ -195,7 +195,8 @@ def run_lateness_windows(spark: SparkSession, inbox: str, root: str, max_files:
         if latest is None:
             windows.append(before, batch_id)
             return
-        timed, fired = with_watermark_column(readings, batch_bucket(readings), "ts", delay), None
+        bucket, fired = batch_bucket(readings), None
+        timed = with_watermark_column(readings, bucket, "ts", delay)
         if seen is not None:
             fired = seen - delay
             timed = timed.withColumn("wm", F.greatest("wm", F.lit(fired)))
@@ -204,7 +205,7 @@ def run_lateness_windows(spark: SparkSession, inbox: str, root: str, max_files:
         timed = marked.read_batch(batch_id, READING + ", wm bigint")
         windows.append(late.window_totals(timed, ["id"], size, None, lateness, before=before), batch_id)
         totals = windows.read_batch(batch_id, WINDOW_TOTALS)
-        counts = late.lateness_emissions(timed, ["id"], ARRIVAL_ORDER, batch_bucket(timed), size, None, lateness, totals=totals, fired=fired)
+        counts = late.lateness_emissions(timed, ["id"], ARRIVAL_ORDER, bucket, size, None, lateness, totals=totals, fired=fired)
         watermark = max(latest, latest if seen is None else seen) - delay
         expired = late.expired_rows(timed, size, None, lateness).drop("wm", "arrival")
         out.append(counts.where(end <= watermark).withColumn("kind", F.lit("window")).unionByName(
