@@ -24,6 +24,7 @@ only sets how many rows one task sorts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +35,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # Session setting that overrides the default.
 ROWS_PER_BUCKET_CONF = "keelstream.scan.rowsPerBucket"
+# Rows from which the busy keys are estimated.
+SAMPLED_ROWS = 1_000_000
 # The narrowest bucket, in seconds.
 MIN_BUCKET_SECONDS = 0.001
 
@@ -91,6 +94,25 @@ def bucket_seconds(df: DataFrame, time_col: str, rows_per_bucket: int | None = N
     return max(MIN_BUCKET_SECONDS, (span[1] - span[0]) / 0.98 * rows / n)
 
 
+def busy_key_bucket(bucket: Column, key: str, table: DataFrame, typed: Callable[[DataFrame], DataFrame] | None = None) -> Column:
+    """``bucket`` for the keys that send more than a bucket's rows; all rows of any other key are one bucket.
+
+    Most keys then have one total and no carry, however many buckets a busy key needs.  Which keys are busy is
+    estimated from about ``SAMPLED_ROWS`` rows of ``table``, which ``typed`` turns into rows that have ``key``.  The
+    estimate only sets how many rows one task sorts, never a result.  The busy keys reach the driver: at most two for
+    each bucket that ``table`` fills.
+    """
+    rows = int(table.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+    n = table.count()
+    if n <= rows:
+        return F.lit(0).cast("long")
+    share = min(1.0, SAMPLED_ROWS / n)
+    part = table if share == 1.0 else table.sample(share, seed=0)
+    counts = (typed(part) if typed else part).groupBy(key).count()
+    busy = [r[0] for r in counts.where(F.col("count") > share * rows / 2).select(key).collect() if r[0] is not None]
+    return F.when(F.col(key).isNull() | F.col(key).isin(busy), bucket).otherwise(F.lit(0)).cast("long")
+
+
 def running(
     df: DataFrame,
     keys: list[str],

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import bucket_seconds, seconds_bucket, time_bucket
-from keelstream.sources.readings import parse_json_readings, read_reading_files, readings_from_feed
+from keelstream.operators.scan import bucket_seconds, busy_key_bucket, seconds_bucket, time_bucket
+from keelstream.sources.readings import parse_json_readings, parse_readings, read_reading_files, readings_from_feed
 from keelstream.sources.tables import file_lines, read_table, word_messages
 from keelstream.sources.words import tokens
 
@@ -56,3 +56,9 @@ def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "a
 def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed", col: str = "ts") -> Column:
     """Buckets of event-time seconds, sized like ``arrival_bucket`` from the table's arrival times."""
     return seconds_bucket(col, max(1.0, bucket_width(spark, base_dir, table)))
+
+
+def sensor_bucket(spark: SparkSession, base_dir: str, bucket: Column) -> Column:
+    """``bucket`` for the busy sensors of the line topic, one bucket for each other sensor."""
+    lines = read_table(spark, base_dir, "sensor_feed").select("slot", "msg_offset", "line")
+    return busy_key_bucket(bucket, "id", lines, lambda part: parse_readings(part, on_error="quarantine").readings)

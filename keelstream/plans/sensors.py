@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, alerts, lateness, rolling, routing, windows
-from keelstream.operators.scan import Running
+from keelstream.operators.scan import Running, busy_key_bucket
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
-                                     ts_bucket)
+                                     sensor_bucket, ts_bucket)
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, valid_rows
 from keelstream.sources.readings import parse_readings
@@ -29,6 +29,10 @@ def _bucket(spark: SparkSession, base_dir: str):
     return arrival_bucket(spark, base_dir, "sensor_feed")
 
 
+def _sensor_bucket(spark: SparkSession, base_dir: str):
+    return sensor_bucket(spark, base_dir, _bucket(spark, base_dir))
+
+
 def _with_wm(spark: SparkSession, base_dir: str, delay: int) -> DataFrame:
     return with_watermark_column(feed_readings(spark, base_dir), _bucket(spark, base_dir), "ts", delay, ARRIVAL_ORDER)
 
@@ -127,35 +131,35 @@ def lateral_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_max_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running maximum temp per sensor, ts of the sensor's first reading."""
     r = feed_readings(spark, base_dir)
-    out = rolling.rolling_max(r, ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), "temp", ("ts",))
+    out = rolling.rolling_max(r, ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), "temp", ("ts",))
     return out.select(*IDENTITY, "id", "ts", "temp")
 
 
 def rolling_max_by_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reading, the earliest reading so far holding the sensor's maximum temp."""
     r = feed_readings(spark, base_dir)
-    out = rolling.rolling_max_by(r, ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), "temp", ("ts", "temp"))
+    out = rolling.rolling_max_by(r, ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), "temp", ("ts", "temp"))
     return out.select(*IDENTITY, "id", "ts", "temp")
 
 
 def rolling_reduce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running maximum temp per sensor with the current reading's ts."""
     r = feed_readings(spark, base_dir)
-    out = rolling.rolling_reduce(r, ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), "temp")
+    out = rolling.rolling_reduce(r, ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), "temp")
     return out.select(*IDENTITY, "id", "ts", "temp")
 
 
 def over_arrival_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative count and maximum temp per sensor in arrival order."""
     r = feed_readings(spark, base_dir)
-    out = rolling.running_count_max(r, ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), "temp")
+    out = rolling.running_count_max(r, ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), "temp")
     return out.select(*IDENTITY, "id", "cnt", "max_temp")
 
 
 def over_event_time_job(spark: SparkSession, base_dir: str, delay: int = 2) -> DataFrame:
     """Cumulative count and maximum per sensor in event-time order; rows behind the watermark dropped."""
     kept = _with_wm(spark, base_dir, delay).where(F.col("wm").isNull() | (F.col("ts") > F.col("wm")))
-    out = rolling.running_count_max(kept, ["id"], ["ts"], ts_bucket(spark, base_dir), "temp", peers=True)
+    out = rolling.running_count_max(kept, ["id"], ["ts"], sensor_bucket(spark, base_dir, ts_bucket(spark, base_dir)), "temp", peers=True)
     return out.select(*IDENTITY, "id", "ts", "cnt", "max_temp")
 
 
@@ -177,20 +181,20 @@ def top_n_per_key_job(spark: SparkSession, base_dir: str, n: int = 2) -> DataFra
 def jump_alert_job(spark: SparkSession, base_dir: str, limit: float = 10.0) -> DataFrame:
     """Readings more than ``limit`` away from the sensor's previous reading."""
     r = feed_readings(spark, base_dir)
-    out = rolling.jump_alerts(r, ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), limit)
+    out = rolling.jump_alerts(r, ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), limit)
     return out.select(*IDENTITY, "id", "prev_temp", "temp")
 
 
 def no_drop_alert_job(spark: SparkSession, base_dir: str, seconds: float = 10.0) -> DataFrame:
     """Alerts when a sensor rose and did not fall within ``seconds`` of arrival time."""
     r = feed_readings(spark, base_dir)
-    return alerts.no_drop_alerts(r, ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), "arrival", seconds)
+    return alerts.no_drop_alerts(r, ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), "arrival", seconds)
 
 
 def retract_changelog_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maximum temp per sensor as retractions and additions."""
     r = feed_readings(spark, base_dir)
-    out = rolling.max_changelog(r, ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), "temp", "max_temp")
+    out = rolling.max_changelog(r, ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), "temp", "max_temp")
     return out.select(*IDENTITY, "id", "is_add", "max_temp")
 
 
@@ -228,20 +232,20 @@ def slide_reduce_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_event_job(spark: SparkSession, base_dir: str, gap: int = 5) -> DataFrame:
     """Readings per sensor per event-time session closed by a ``gap``-second silence."""
     r = feed_readings(spark, base_dir)
-    bucket = micros_bucket(spark, base_dir, "sensor_feed", "_t")
+    bucket = sensor_bucket(spark, base_dir, micros_bucket(spark, base_dir, "sensor_feed", "_t"))
     return windows.sessions(r, ["id"], F.col("ts") * F.lit(1_000_000), gap, bucket, tiebreak=IDENTITY)
 
 
 def lateness_tumble_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s counts per sensor, 2 s delay, 2 s lateness: a first result, then corrections."""
     return lateness.lateness_emissions(_with_wm(spark, base_dir, 2), ["id"], ARRIVAL_ORDER,
-                                       _bucket(spark, base_dir), 5, None, 2)
+                                       _sensor_bucket(spark, base_dir), 5, None, 2)
 
 
 def lateness_slide_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """30 s counts every 5 s per sensor, 2 s delay, 2 s lateness, with corrections."""
     return lateness.lateness_emissions(_with_wm(spark, base_dir, 2), ["id"], ARRIVAL_ORDER,
-                                       _bucket(spark, base_dir), 30, 5, 2)
+                                       _sensor_bucket(spark, base_dir), 30, 5, 2)
 
 
 def late_side_output_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,7 +270,7 @@ def session_event_watermarked_job(spark: SparkSession, base_dir: str, gap: int =
 def stats_changelog_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, minimum and maximum temp per sensor as retractions and additions."""
     stats = [Running("count", F.lit(1), "cnt"), Running("min", "temp", "min_temp"), Running("max", "temp", "max_temp")]
-    out = rolling.changelog(feed_readings(spark, base_dir), ["id"], ARRIVAL_ORDER, _bucket(spark, base_dir), stats)
+    out = rolling.changelog(feed_readings(spark, base_dir), ["id"], ARRIVAL_ORDER, _sensor_bucket(spark, base_dir), stats)
     return out.select(*IDENTITY, "id", "is_add", "cnt", "min_temp", "max_temp")
 
 
@@ -297,12 +301,14 @@ def sensor_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Lines are parsed once, and bad ones set aside. The counts of the four other results come together in one pass.
     """
-    r, bucket = landed_readings(spark, base_dir), _bucket(spark, base_dir)
+    r, clock = landed_readings(spark, base_dir), _bucket(spark, base_dir)
+    bucket = busy_key_bucket(clock, "id", r)
+    by_second = busy_key_bucket(micros_bucket(spark, base_dir, "sensor_feed", "_t"), "id", r)
     found = {
         "jumps": rolling.jump_alerts(r, ["id"], ARRIVAL_ORDER, bucket),
         "no_drops": alerts.no_drop_alerts(r, ["id"], ARRIVAL_ORDER, bucket, "arrival", 10.0),
-        "sessions": windows.sessions(r, ["id"], F.col("ts") * F.lit(1_000_000), 5, micros_bucket(spark, base_dir, "sensor_feed", "_t"), IDENTITY),
-        "expired": lateness.expired_rows(with_watermark_column(r, bucket, "ts", 2, ARRIVAL_ORDER), 5, None, 2),
+        "sessions": windows.sessions(r, ["id"], F.col("ts") * F.lit(1_000_000), 5, by_second),
+        "expired": lateness.expired_rows(with_watermark_column(r, clock, "ts", 2, ARRIVAL_ORDER), 5, None, 2),
     }
     events = routing.union_all(*[df.select("id", F.lit(name).alias("event")) for name, df in found.items()])
     counts = events.groupBy("id").agg(*[F.count_if(F.col("event") == name).alias(name) for name in found])

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, bucket_seconds, running
+from keelstream.operators.scan import Running, bucket_seconds, busy_key_bucket, running
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.operators.windows import watermarked_sessions
 
@@ -90,3 +90,15 @@ def test_sessions_equal_a_replay_in_arrival_order(spark, steps, width):
 def test_one_wrong_clock_does_not_widen_the_buckets(spark):
     df = spark.range(1000).select(F.timestamp_seconds(F.when(F.col("id") == 0, 0).otherwise(1_700_000_000 + F.col("id"))).alias("t"))
     assert 90 < bucket_seconds(df, "t", 100) < 110
+
+
+def test_only_busy_keys_are_split_into_buckets(spark):
+    """With 300 rows to a bucket, a key of 1,000 rows is split; 200 keys of 5 rows each are one bucket each."""
+    busy, quiet = [(i, "busy") for i in range(1000)], [(i, f"quiet{i % 200}") for i in range(1000)]
+    df = spark.createDataFrame(busy + quiet, "seq long, k string")
+    bucket = busy_key_bucket(F.floor(F.col("seq") / 100), "k", df)
+    held = {r.k: r.n for r in df.groupBy("k").agg(F.count_distinct(bucket).alias("n")).collect()}
+    assert held.pop("busy") == 10
+    assert len(held) == 200 and set(held.values()) == {1}
+    counted = running(df, ["k"], ["seq"], bucket, [Running("count", F.lit(1), "n")]).collect()
+    assert {(r.k, r.seq, r.n) for r in counted} == {("busy", i, i + 1) for i in range(1000)} | {(f"quiet{i % 200}", i, i // 200 + 1) for i in range(1000)}
