@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, bucket_seconds, running, seconds_bucket
+from keelstream.operators.scan import Running, bucket_seconds, busy_key_bucket, running, seconds_bucket
 from keelstream.operators.windows import accepted_windows
 from keelstream.plans.landing import readings_landing_job
-from keelstream.session import work_path
+from keelstream.session import work_path, written
 from keelstream.sinks.store import AppendTable
 
 
@@ -17,14 +17,14 @@ def per_second(readings: DataFrame) -> DataFrame:
     return readings.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("n"), F.max("temp").alias("top"))
 
 
-def with_sensor_history(readings: DataFrame, size: int = 5, gap: int = 5) -> DataFrame:
+def with_sensor_history(readings: DataFrame, seconds: DataFrame, size: int = 5, gap: int = 5) -> DataFrame:
     """Each reading with its sensor's totals up to its ts, in its window of ``size`` s and in its session.
 
-    A session goes on while neighbouring ts differ by at most ``gap`` seconds.
+    ``seconds`` are the readings ``per_second``. A session goes on while neighbouring ts differ by at most ``gap`` seconds.
     """
-    bucket = seconds_bucket("ts", bucket_seconds(readings, "ts", seconds=True))
+    bucket = busy_key_bucket(seconds_bucket("ts", bucket_seconds(seconds, "ts", seconds=True)), "id", seconds)
     best = F.struct(F.col("top").alias("temp"), (-F.col("ts")).alias("back"))
-    s = running(per_second(readings), ["id"], ["ts"], bucket, [
+    s = running(seconds, ["id"], ["ts"], bucket, [
         Running("sum", "n", "cnt"), Running("max", best, "_best"), Running("max", "ts", "_previous", before=True)])
     starts = F.when(F.col("_previous").isNull() | (F.col("ts") - F.col("_previous") > gap), F.col("ts"))
     s = running(s.withColumn("_starts", starts), ["id"], ["ts"], bucket, [Running("max", "_starts", "_session")])
@@ -45,9 +45,10 @@ def readings_analytics_job(spark: SparkSession, base_dir: str, path: str | None
     """
     root = path or work_path(spark, "tables", "analytics", unique=True)
     readings = readings_landing_job(spark, base_dir, root, batch_id)
-    sliding = (accepted_windows(per_second(readings), 5, 2, wm_col=None)
+    seconds = written(per_second(readings), "seconds")
+    sliding = (accepted_windows(seconds, 5, 2, wm_col=None)
                .groupBy("id", "window_start", "window_end").agg(F.sum("n").alias("count"), F.max("top").alias("max_temp")))
     AppendTable(spark, f"{root}/sliding_windows").append(sliding, batch_id)
-    return with_sensor_history(readings).select(
+    return with_sensor_history(readings, seconds).select(
         "source", "src_ref", "id", "ts", "temp", "cnt", "max_temp", "max_ts", "window_start", "window_cnt", "window_max",
         "session_start", "session_cnt")
