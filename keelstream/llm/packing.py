@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
-from operator import add, not_
 from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,8 +21,10 @@ from tokenizers import Tokenizer
 from keelstream.llm.components import cut_lineage
 
 #: Words whose ids a Python process remembers, and pieces that a task packs: both bound its memory.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 PACKED_AT_ONCE = 200_000
+#: Characters of text that are encoded at once.
+ENCODED_AT_ONCE = 16_000_000
 #: Signs that may follow a word's letters without changing how those are encoded.
 CLOSING = ".,;:!?)*#%&$-"
 
@@ -47,54 +49,58 @@ class Memory(dict):
 class WordEncoder:
     """Ids of texts by a tokenizer that lowers case and never joins across white space, letters and other signs.
 
-    The ids of a text are those of its words in turn, so a word's ids, kept as bytes, serve every text of the
-    task. A word of letters and closing signs, as most are, is looked up by its letters in lower case. New ones
-    are encoded many at a time, and told apart by the tokens that end a word. The rest are encoded each by itself.
+    The ids of a text are those of its words in turn. Columns of words are split, told apart and put together
+    again by Arrow; only what is new among their letters and signs goes to the tokenizer, many at a time. The ids
+    of what came lately are remembered as bytes.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.ends = np.array([i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")], np.uint32)
-        self.words, self.letters = Memory(REMEMBERED), Memory(REMEMBERED)
+        vocab = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        # Letters that tokenizers take for a letter and a mark, which belongs to the signs after it.
+        marked = (c for c in map(chr, range(0x80, sys.maxunicode)) if c.isalpha() and not normalize("NFC", c).lower().isalpha())
+        self.marked = f"[{''.join(marked)}]"
+        self.known = Memory(REMEMBERED)
 
     def _encode_each(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone, encoded as one text and told apart by the tokens that end a word."""
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        stops = (4 * (np.flatnonzero(np.isin(ids, self.ends)) + 1)).tolist()
+        stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
         if len(stops) != len(words):
             return self._encode_each(words)
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *stops], stops, strict=False)]
 
-    def _learn(self, new: set[bytes]) -> None:
-        if not new:
-            return
-        listed = list(new)
-        joined = b"\n".join(listed).decode()
-        texts, lower = joined.split("\n"), joined.lower().split("\n")
-        cores = [w.rstrip(CLOSING) for w in lower]
-        # The lower case of a capital sigma depends on its place, which tokenizers ignore. Some letters are taken
-        # apart into a letter and a mark, which isn't one.
-        plain = [c.isalpha() and (c.isascii() or ("\u03a3" not in w and normalize("NFC", c).isalpha())) for c, w in zip(cores, texts, strict=True)]
-        whole = [w for w, p in zip(texts, plain, strict=True) if not p]
-        self.words.update(zip(compress(listed, map(not_, plain)), self._encode_each(whole), strict=True))
-        tails = [w[len(c) :] for w, c in zip(compress(lower, plain), compress(cores, plain), strict=True)]
-        parts = list(compress(cores, plain)), tails
-        for encode, found in zip((self._encode_letters, self._encode_each), parts, strict=True):
-            wanted = list(self.letters.missing(set(found)))
-            for start in range(0, len(wanted), 5000):
-                part = wanted[start : start + 5000]
-                self.letters.update(zip(part, encode(part), strict=True))
-            found[:] = map(self.letters.__getitem__, found)
-        self.words.update(zip(compress(listed, plain), map(add, *parts), strict=True))
+    def _ids(self, strings: pa.Array) -> pa.Array:
+        """Ids of each string by itself."""
+        found = strings.dictionary_encode()
+        listed = found.dictionary.to_pylist()
+        new = self.known.missing(set(listed))
+        letters = [w for w in new if w.isalpha()]
+        for encode, words in ((self._encode_letters, letters), (self._encode_each, [*new.difference(letters)])):
+            for start in range(0, len(words), 200):
+                part = words[start : start + 200]
+                self.known.update(zip(part, encode(part), strict=True))
+        return pa.array([self.known[w] for w in listed], pa.large_binary()).take(found.indices)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, without special ones."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        self._learn(self.words.missing(set().union(*split)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array([(t or "").encode("utf-8", "replace") for t in texts], pa.binary()).cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        lower = pc.ascii_lower(words.dictionary)
+        letters, signs = pc.utf8_rtrim(lower, CLOSING), pc.struct_field(pc.extract_regex(lower, f"(?P<signs>[{CLOSING}]*)$"), "signs")
+        apart = pc.and_(pc.utf8_is_alpha(letters), pc.invert(pc.match_substring_regex(lower, self.marked)))
+        parts = pc.if_else(apart, letters, words.dictionary), pc.if_else(apart, signs, "")
+        each = pc.binary_join_element_wise(*map(self._ids, parts), pa.scalar(b"", pa.large_binary()))
+        ids = each.take(words.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])[split.offsets.to_numpy()].tolist()
+        raw = b"".join([ids.buffers()[2] or b""])
+        return [raw[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
 
 @lru_cache(maxsize=1)
@@ -138,8 +144,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for rows in batches:
-            for first in range(0, len(rows), 500):
-                part, found = rows.iloc[first : first + 500], []
+            for _, part in rows.groupby(rows["text"].str.len().fillna(0).cumsum() // ENCODED_AT_ONCE):
+                found = []
                 for key, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist()), strict=True):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):

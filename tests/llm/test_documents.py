@@ -162,6 +162,18 @@ def test_memory_forgets_what_is_not_used():
         assert len(memory) + len(memory.older) <= 16
 
 
+def test_letters_are_encoded_once_in_all_their_forms(monkeypatch):
+    encoder, asked = packing.WordEncoder(TOKENIZER), []
+    monkeypatch.setattr(encoder, "_encode_letters", lambda words, encode=encoder._encode_letters: asked.extend(words) or encode(words))
+    monkeypatch.setattr(encoder, "_encode_each", lambda words, encode=encoder._encode_each: asked.extend(words) or encode(words))
+    texts = ["caf\u00e9 Caf\u00e9, CAf\u00e9. caf\u00e9!!", None, " \n"]
+    got = encoder.encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert asked.count("caf\u00e9") == 1 and len(asked) == len(set(asked))
+    asked.clear()
+    assert encoder.encode(["caf\u00e9, caf\u00e9."]) and not asked
+
+
 def test_sorted_input_packs_as_well_as_mixed(spark, monkeypatch):
     monkeypatch.setattr(packing, "PACKED_AT_ONCE", 300)
     sizes = [60] * 300 + [40] * 300
