@@ -76,9 +76,9 @@ class KeyedTable:
             self._commit(0, {}, self._file(df, f"{self.path}/rows/version=0"))
 
     def _file(self, rows: DataFrame, folder: str) -> list[int]:
-        """Write ``rows`` by part; returns the parts that have any."""
+        """Write ``rows`` by part; returns the parts that have any.  A large part is written by several tasks."""
         part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
-        rows.withColumn("_part", part).repartition(self.parts, "_part").write.mode("overwrite").partitionBy("_part").parquet(folder)
+        rows.withColumn("_part", part).hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(folder)
         fs, path = _fs(self.spark, folder)
         names = [s.getPath().getName() for s in fs.listStatus(path)]
         return [int(n.removeprefix("_part=")) for n in names if n.startswith("_part=")]

@@ -10,6 +10,19 @@ from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, KeyedTable
 
 
+def test_a_large_part_of_a_keyed_table_is_written_by_several_tasks(spark, tmp_path):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20k")
+    try:
+        table = KeyedTable(spark, f"{tmp_path}/table", ["k"], parts=2)
+        table.upsert(spark.range(0, 100_000, 1, 8).selectExpr("uuid() AS k", "id"), 0)
+    finally:
+        spark.conf.set(name, before)
+    assert all(len([f for f in os.listdir(folder) if f.endswith(".parquet")]) > 1 for folder in table.files().values())
+    assert table.read().agg({"id": "sum"}).first()[0] == sum(range(100_000))
+
+
 def test_keyed_upsert_is_idempotent(spark):
     t = KeyedTable(spark, work_path(spark, "t", unique=True), ["k"])
     t.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"), 0)
