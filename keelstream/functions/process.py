@@ -7,13 +7,15 @@ its outputs apart.  ``NoDropAlert`` is such a processor: an alert unless a
 rise is followed by a fall in time, and a side output for cancelled alerts.
 
 A key's rows of one micro-batch are processed by one task, in arrival order;
-``max_files`` bounds a micro-batch.
+``max_files`` bounds a micro-batch.  ``NoDropAlert`` holds only the numbers of
+these rows, and gives its outputs out as it goes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from keelstream.streaming import runner
 
 FEED = "slot int, msg_offset bigint, arrival timestamp, msg_key string, line string"
 OUTPUT = "output string, id string, time timestamp, temp double"
+#: Readings whose outputs are given out together.
+AT_ONCE = 10_000
 
 
 class NoDropAlert(StatefulProcessor):
@@ -43,26 +47,28 @@ class NoDropAlert(StatefulProcessor):
         return -(-due.value // 1_000_000)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows), ignore_index=True).sort_values(["arrival", "slot", "msg_offset"])
+        new = pd.concat([part[["arrival", "slot", "msg_offset", "temp"]] for part in rows], ignore_index=True)
+        order = np.lexsort([new["msg_offset"], new["slot"], new["arrival"]])
         last, due = self.state.get() if self.state.exists() else (None, None)
         due = armed = None if due is None else pd.Timestamp(due)
-        out = []
-        for now, temp in zip(new["arrival"], new["temp"], strict=True):
-            if due is not None and due <= now:
-                out.append(("alert", key[0], due, None))
-                due = None
-            if last is None or temp > last:
-                due = due or now + self.wait
-            elif temp < last and due is not None:
-                out.append(("cancel", key[0], now, temp))
-                due = None
-            last = temp
+        for first in range(0, len(order), AT_ONCE):
+            part, out = new.iloc[order[first : first + AT_ONCE]], []
+            for now, temp in zip(part["arrival"], part["temp"], strict=True):
+                if due is not None and due <= now:
+                    out.append(("alert", key[0], due, None))
+                    due = None
+                if last is None or temp > last:
+                    due = due or now + self.wait
+                elif temp < last and due is not None:
+                    out.append(("cancel", key[0], now, temp))
+                    due = None
+                last = temp
+            yield pd.DataFrame(out, columns=["output", "id", "time", "temp"])
         if armed is not None and armed != due:
             self.handle.deleteTimer(self._timer(armed))
         if due is not None and armed != due:
             self.handle.registerTimer(self._timer(due))
         self.state.update((last, due))
-        yield pd.DataFrame(out, columns=["output", "id", "time", "temp"])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         last, due = self.state.get()

@@ -242,3 +242,29 @@ def test_delayed_timers_merge(spark):
     df = spark.createDataFrame([("x", t), ("x", t), ("y", t), (None, t)], "line string, arrival timestamp")
     out = alerts.delayed_timers(df).collect()
     assert sum(r.kind == "row" for r in out) == 3 and sum(r.kind == "timer" for r in out) == 2
+
+
+def test_keyed_process_gives_a_busy_sensors_outputs_out_as_it_goes():
+    import pandas as pd
+
+    from keelstream.functions.process import AT_ONCE, NoDropAlert
+
+    class Handle:
+        """Stands in for the state store: one value and no timers."""
+
+        value = None
+        exists = lambda self: self.value is not None
+        get = lambda self: self.value
+        update = lambda self, value: setattr(self, "value", value)
+        getValueState = lambda self, *_: self
+        registerTimer = deleteTimer = lambda self, _: None
+
+    n = 3 * AT_ONCE
+    # Made-up readings that rise and fall in turn, one a second, latest first.
+    rows = pd.DataFrame({"slot": 0, "msg_offset": range(n), "arrival": pd.date_range("2026-03-02", periods=n, freq="s"), "id": "a",
+                         "temp": [1.0, 2.0] * (n // 2)})[::-1]
+    process = NoDropAlert(10)
+    process.init(Handle())
+    found = list(process.handleInputRows(("a",), iter([rows[: n // 2], rows[n // 2 :]]), None))
+    assert len(found) > 1 and max(map(len, found)) <= AT_ONCE
+    assert [o for part in found for o in part["output"]] == ["cancel"] * (n // 2 - 1)
