@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, running
 from keelstream.operators.windows import windows_of
 
 ON_TIME, ALLOWED, EXPIRED = "on_time", "allowed", "expired"
+# Emissions of one window that are made at a time.
+EMISSIONS_PER_BLOCK = 10_000
 
 
 def classify_windows(df: DataFrame, size: int, slide: int | None, lateness: int, ts_col: str = "ts",
@@ -60,27 +61,24 @@ def lateness_emissions(df: DataFrame, keys: list[str], order: list[str], bucket:
                        wm_col: str = "wm", totals: DataFrame | None = None, fired: int | None = None) -> DataFrame:
     """Window counts with corrections: keys, window_start, window_end, emission, count.
 
-    On-time rows are counted by a grouped aggregate; allowed rows are numbered
-    per window in ``order`` by the bucketed scan and added to that count.
+    Each allowed row adds one to its window's total, whichever row it is, so two counts per window give all of its
+    emissions: no row has to be put in order.  ``order`` and ``bucket`` are accepted for existing callers and change nothing.
 
     When ``df`` goes on from earlier rows, ``totals`` are the ``window_totals`` of both, and windows that end at
     ``fired`` or before have given their first count already.
     """
-    wins = ["window_start", "window_end"]
-    c = classify_windows(df, size, slide, lateness, ts_col, wm_col)
     if totals is None:
-        totals = (c.where(F.col("status") == ON_TIME)
-                  .groupBy(*keys, *wins).agg(F.count(F.lit(1)).alias("on_time"), F.lit(0).alias("earlier")))
-    on_time = totals.select(*keys, *wins, "on_time", "earlier")
-    allowed = c.where(F.col("status") == ALLOWED).select(*keys, *wins, *order)
-    numbered = running(allowed, [*keys, "window_start"], order, bucket, [Running("count", F.lit(1), "k")])
-    counted, k = F.coalesce("on_time", F.lit(0)), F.col("k") + F.coalesce("earlier", F.lit(0))
-    corrections = (numbered.join(on_time, on=[*keys, *wins], how="left")
-                   .select(*keys, *wins, (k + F.when(counted > 0, 1).otherwise(0)).cast("int").alias("emission"), (k + counted).alias("count")))
-    first = on_time.where("on_time > 0").select(*keys, *wins, F.lit(1).alias("emission"), F.col("on_time").alias("count"))
-    if fired is not None:
-        first = first.where(F.unix_seconds("window_end") > fired)
-    return first.unionByName(corrections)
+        totals = window_totals(df, keys, size, slide, lateness, ts_col, wm_col)
+    has_first = F.when(F.col("on_time") > 0, 1).otherwise(0).cast("bigint")
+    start = F.when(F.unix_seconds("window_end") > fired, 0) if fired is not None else F.lit(0)
+    given = F.when(F.col("earlier") == 0, start)
+    w = totals.withColumns({"_first": has_first, "_given": F.coalesce(given, F.col("earlier") + has_first).cast("bigint"),
+                            "_last": F.col("earlier") + F.col("allowed") + has_first}).where("_last > _given")
+    # In blocks, so that no array grows with a window's corrections.
+    w = w.withColumn("_from", F.explode(F.sequence(F.col("_given") + 1, "_last", F.lit(EMISSIONS_PER_BLOCK).cast("bigint"))))
+    w = w.withColumn("_n", F.explode(F.sequence("_from", F.least(F.col("_from") + EMISSIONS_PER_BLOCK - 1, "_last"))))
+    return w.select(*keys, "window_start", "window_end", F.col("_n").cast("int").alias("emission"),
+                    (F.col("on_time") + F.col("_n") - F.col("_first")).alias("count"))
 
 
 def final_window_counts(df: DataFrame, keys: list[str], size: int, slide: int | None = None, lateness: int = 2,

@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # Session setting that overrides the default.
 ROWS_PER_BUCKET_CONF = "keelstream.scan.rowsPerBucket"
+# Rows per bucket of a scan without keys: its carry has one row per bucket, so small ones cost nothing.
+ROWS_PER_SHARED_BUCKET = 250_000
 # Rows from which the busy keys are estimated.
 SAMPLED_ROWS = 1_000_000
 # The narrowest bucket, in seconds.
@@ -94,6 +96,16 @@ def bucket_seconds(df: DataFrame, time_col: str, rows_per_bucket: int | None = N
     return max(MIN_BUCKET_SECONDS, (span[1] - span[0]) / 0.98 * rows / n)
 
 
+def shared_buckets(table: DataFrame, time_col: str = "arrival") -> tuple[Column, int | None]:
+    """Buckets of ``time_col`` for a scan over all rows of ``table``, and the tasks to deal them to.
+
+    Both grow with the table, so what one task sorts doesn't.  A small table is left to the session's own number of tasks.
+    """
+    rows = min(ROWS_PER_SHARED_BUCKET, int(table.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET))))
+    tasks = -(-table.count() // ROWS_PER_SHARED_BUCKET)
+    return time_bucket(time_col, bucket_seconds(table, time_col, rows)), tasks if tasks > 4 else None
+
+
 def busy_key_bucket(bucket: Column, key: str, table: DataFrame, typed: Callable[[DataFrame], DataFrame] | None = None) -> Column:
     """``bucket`` for the keys that send more than a bucket's rows; all rows of any other key are one bucket.
 
@@ -122,6 +134,7 @@ def running(
     inclusive: bool = True,
     peers: bool = False,
     fanout: int = FANOUT,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add one column per ``Running`` aggregate over each key's rows in ``order``.
 
@@ -132,6 +145,7 @@ def running(
     ``prev`` is always the value of the row just before, or null for a key's
     first row.  ``bucket`` must not decrease along ``order`` within a key.
     ``fanout`` is the number of buckets per super-bucket of the carry.
+    ``tasks`` is how many tasks the buckets are dealt to, if not the session's number.
     Rows with a null key are a key of their own: keys are compared as one
     struct, whose null fields equal each other, so the join needs no shuffle
     beyond the window's.
@@ -171,7 +185,7 @@ def running(
         else:
             raise ValueError(f"unknown running aggregate {a.kind!r}")
 
-    with_local = d.withColumns(local)
+    with_local = (d.repartition(tasks, *part) if tasks else d).withColumns(local)
     per_bucket = d.groupBy(*part).agg(*totals)
     carried = _carry(per_bucket, [*key], aggs, fanout)
 

@@ -18,9 +18,12 @@ ARRIVAL_ORDER = ["arrival", "slot", "msg_offset"]
 
 
 def with_watermark_column(df: DataFrame, bucket: Column, time_col: str = "ts", delay: int = 2,
-                          order: list[str] | None = None, out: str = "wm") -> DataFrame:
-    """Add ``out`` = max(``time_col`` of strictly earlier arrivals) - ``delay`` (same unit)."""
-    scanned = running(df, [], order or ARRIVAL_ORDER, bucket, [Running("max", time_col, "_seen", before=True)])
+                          order: list[str] | None = None, out: str = "wm", tasks: int | None = None) -> DataFrame:
+    """Add ``out`` = max(``time_col`` of strictly earlier arrivals) - ``delay`` (same unit).
+
+    ``shared_buckets`` gives the ``bucket`` and ``tasks`` that keep each task small.
+    """
+    scanned = running(df, [], order or ARRIVAL_ORDER, bucket, [Running("max", time_col, "_seen", before=True)], tasks=tasks)
     return scanned.withColumn(out, F.col("_seen") - F.lit(delay)).drop("_seen")
 
 

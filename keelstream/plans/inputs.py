@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import bucket_seconds, busy_key_bucket, seconds_bucket, time_bucket
+from keelstream.operators.scan import bucket_seconds, busy_key_bucket, seconds_bucket, shared_buckets, time_bucket
+from keelstream.operators.watermark import with_watermark_column
 from keelstream.sources.readings import parse_json_readings, parse_readings, read_reading_files, readings_from_feed
 from keelstream.sources.tables import file_lines, read_table, word_messages
 from keelstream.sources.words import tokens
@@ -20,6 +21,12 @@ def feed_readings(spark: SparkSession, base_dir: str, keep_line: bool = False) -
     return readings_from_feed(read_table(spark, base_dir, "sensor_feed"), keep_line=keep_line)
 
 
+def timed_readings(spark: SparkSession, base_dir: str, delay: int = 2) -> DataFrame:
+    """The readings of the sensor line topic with the watermark that each saw, as ``wm``."""
+    bucket, tasks = shared_buckets(read_table(spark, base_dir, "sensor_feed"))
+    return with_watermark_column(feed_readings(spark, base_dir), bucket, "ts", delay, ARRIVAL_ORDER, tasks=tasks)
+
+
 def json_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings of the JSON sensor topic, parsed where read and then each message once."""
     raw = read_table(spark, base_dir, "sensor_json").select("slot", "msg_offset", "arrival", "payload")

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, lateness, windows
-from keelstream.operators.watermark import with_watermark_column
-from keelstream.plans.inputs import ARRIVAL_ORDER, arrival_bucket, feed_readings, file_readings, word_topic_tokens
+from keelstream.plans.inputs import ARRIVAL_ORDER, feed_readings, file_readings, timed_readings, word_topic_tokens
 from keelstream.session import work_path, written
 from keelstream.sinks import files, topics
 from keelstream.sinks.store import AppendTable, KeyedTable, latest_per_key
@@ -133,14 +132,10 @@ def _window_docs(counts: DataFrame, *values: str) -> DataFrame:
     return counts.select(doc_id.alias("doc_id"), "id", "window_start", "window_end", *values)
 
 
-def _timed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_watermark_column(feed_readings(spark, base_dir), arrival_bucket(spark, base_dir, "sensor_feed"), "ts", 2, ARRIVAL_ORDER)
-
-
 def window_count_upsert_job(spark: SparkSession, base_dir: str, path: str | None = None,
                             batch_id: int = 0) -> DataFrame:
     """Each 5 s window's final count (on-time plus allowed) upserted under '<id>_<start>'."""
-    counts = lateness.final_window_counts(_timed_readings(spark, base_dir), ["id"], 5, None, 2)
+    counts = lateness.final_window_counts(timed_readings(spark, base_dir), ["id"], 5, None, 2)
     table = KeyedTable(spark, _path(spark, "window_counts", path), ["doc_id"])
     table.upsert(_window_docs(counts, "count"), batch_id)
     return table.read()
@@ -153,7 +148,7 @@ def window_counts_repaired_job(spark: SparkSession, base_dir: str, path: str | N
     merged into the table. Doing that again changes nothing, as it is the same batch.
     """
     root = _path(spark, "repaired", path)
-    timed = written(_timed_readings(spark, base_dir), "timed")
+    timed = written(timed_readings(spark, base_dir), "timed")
     counts, late = KeyedTable(spark, f"{root}/counts", ["doc_id"]), AppendTable(spark, f"{root}/late")
     counts.upsert(_window_docs(lateness.final_window_counts(timed, ["id"], 5, None, 2), "count"), 0)
     late.append(lateness.expired_rows(timed, 5, None, 2).select("id", "ts", "temp"), 0)

@@ -15,7 +15,7 @@ from keelstream.operators import aggregates, alerts, lateness, rolling, routing,
 from keelstream.operators.scan import Running, busy_key_bucket
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
-                                     sensor_bucket, ts_bucket)
+                                     sensor_bucket, timed_readings, ts_bucket)
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, valid_rows
 from keelstream.sources.readings import parse_readings
@@ -33,10 +33,6 @@ def _sensor_bucket(spark: SparkSession, base_dir: str):
     return sensor_bucket(spark, base_dir, _bucket(spark, base_dir))
 
 
-def _with_wm(spark: SparkSession, base_dir: str, delay: int) -> DataFrame:
-    return with_watermark_column(feed_readings(spark, base_dir), _bucket(spark, base_dir), "ts", delay, ARRIVAL_ORDER)
-
-
 def landed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings of the topic, parsed and written once; bad lines stay in a quarantine table."""
     lines = read_table(spark, base_dir, "sensor_feed").select(*IDENTITY, "arrival", "line")
@@ -158,7 +154,7 @@ def over_arrival_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def over_event_time_job(spark: SparkSession, base_dir: str, delay: int = 2) -> DataFrame:
     """Cumulative count and maximum per sensor in event-time order; rows behind the watermark dropped."""
-    kept = _with_wm(spark, base_dir, delay).where(F.col("wm").isNull() | (F.col("ts") > F.col("wm")))
+    kept = timed_readings(spark, base_dir, delay).where(F.col("wm").isNull() | (F.col("ts") > F.col("wm")))
     out = rolling.running_count_max(kept, ["id"], ["ts"], sensor_bucket(spark, base_dir, ts_bucket(spark, base_dir)), "temp", peers=True)
     return out.select(*IDENTITY, "id", "ts", "cnt", "max_temp")
 
@@ -200,12 +196,12 @@ def retract_changelog_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watermark_bounded_job(spark: SparkSession, base_dir: str, delay: int = 2) -> DataFrame:
     """Event time ``rt`` and the watermark ``wm`` each reading saw, as UTC timestamps."""
-    return _with_wm(spark, base_dir, delay).select(
+    return timed_readings(spark, base_dir, delay).select(
         *IDENTITY, "id", F.timestamp_seconds("ts").alias("rt"), F.timestamp_seconds("wm").alias("wm"))
 
 
 def _window_counts(spark, base_dir, delay, size, slide=None) -> DataFrame:
-    return windows.event_window_counts(_with_wm(spark, base_dir, delay), ["id"], size, slide)
+    return windows.event_window_counts(timed_readings(spark, base_dir, delay), ["id"], size, slide)
 
 
 def watermark_ascending_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,7 +221,7 @@ def slide_event_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def slide_reduce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and 5 s / 2 s window: maximum temp and the ts of the last-arrived reading."""
-    out = windows.event_window_max_last(_with_wm(spark, base_dir, 2), ["id"], ARRIVAL_ORDER, 5, 2)
+    out = windows.event_window_max_last(timed_readings(spark, base_dir, 2), ["id"], ARRIVAL_ORDER, 5, 2)
     return out.select("id", "window_start", "window_end", "max_temp", "ts")
 
 
@@ -238,24 +234,22 @@ def session_event_job(spark: SparkSession, base_dir: str, gap: int = 5) -> DataF
 
 def lateness_tumble_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s counts per sensor, 2 s delay, 2 s lateness: a first result, then corrections."""
-    return lateness.lateness_emissions(_with_wm(spark, base_dir, 2), ["id"], ARRIVAL_ORDER,
-                                       _sensor_bucket(spark, base_dir), 5, None, 2)
+    return lateness.lateness_emissions(timed_readings(spark, base_dir, 2), ["id"], ARRIVAL_ORDER, F.lit(0), 5, None, 2)
 
 
 def lateness_slide_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """30 s counts every 5 s per sensor, 2 s delay, 2 s lateness, with corrections."""
-    return lateness.lateness_emissions(_with_wm(spark, base_dir, 2), ["id"], ARRIVAL_ORDER,
-                                       _sensor_bucket(spark, base_dir), 30, 5, 2)
+    return lateness.lateness_emissions(timed_readings(spark, base_dir, 2), ["id"], ARRIVAL_ORDER, F.lit(0), 30, 5, 2)
 
 
 def late_side_output_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings no 5 s window accepted under a 2 s delay and 2 s lateness."""
-    return lateness.expired_rows(_with_wm(spark, base_dir, 2), 5, None, 2).select(*IDENTITY, "id", "ts", "temp")
+    return lateness.expired_rows(timed_readings(spark, base_dir, 2), 5, None, 2).select(*IDENTITY, "id", "ts", "temp")
 
 
 def lateness_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor: readings on time, allowed and expired for their 5 s window, and the delay that would keep all."""
-    return lateness.lateness_report(_with_wm(spark, base_dir, 2), ["id"], 5, 2, 2)
+    return lateness.lateness_report(timed_readings(spark, base_dir, 2), ["id"], 5, 2, 2)
 
 
 def session_event_watermarked_job(spark: SparkSession, base_dir: str, gap: int = 5, path: str | None = None) -> DataFrame:
@@ -291,7 +285,7 @@ WINDOW so_far AS (PARTITION BY id ORDER BY window_start ROWS BETWEEN UNBOUNDED P
 
 def window_totals_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """In SQL: each sensor's count per 5 s event-time window, with its running total and maximum."""
-    timed = _with_wm(spark, base_dir, 2).select("id", "temp", F.timestamp_seconds("ts").alias("rt"), F.timestamp_seconds("wm").alias("wm"))
+    timed = timed_readings(spark, base_dir, 2).select("id", "temp", F.timestamp_seconds("ts").alias("rt"), F.timestamp_seconds("wm").alias("wm"))
     timed.createOrReplaceTempView("timed_readings")
     return spark.sql(WINDOW_TOTALS)
 

@@ -37,6 +37,12 @@ def test_running_windows_are_bucketed(spark, data_dir):
     assert windows and all("_scan_bucket" in line or "_scan_super" in line for line in windows)
 
 
+def test_corrections_need_no_second_scan(spark, data_dir):
+    """Readings get their watermark once, and a window's corrections follow from its counts."""
+    text = plan(sensors.lateness_tumble_job(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("FileScan parquet") <= 3 and "Window [" in text
+
+
 def test_top_n_limits_before_shuffle(spark, data_dir):
     text = plan(sensors.top_n_per_key_job(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, bucket_seconds, busy_key_bucket, running
+from keelstream.operators import lateness
+from keelstream.operators.scan import Running, bucket_seconds, busy_key_bucket, running, shared_buckets
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.operators.windows import watermarked_sessions
 
@@ -102,3 +103,15 @@ def test_only_busy_keys_are_split_into_buckets(spark):
     assert len(held) == 200 and set(held.values()) == {1}
     counted = running(df, ["k"], ["seq"], bucket, [Running("count", F.lit(1), "n")]).collect()
     assert {(r.k, r.seq, r.n) for r in counted} == {("busy", i, i + 1) for i in range(1000)} | {(f"quiet{i % 200}", i, i // 200 + 1) for i in range(1000)}
+
+
+def test_a_larger_table_is_dealt_to_more_tasks(spark):
+    table = spark.range(2_000_000).select(F.timestamp_seconds(F.col("id") / 100).alias("arrival"))
+    assert shared_buckets(table)[1] == 8 and shared_buckets(table.limit(1000))[1] is None
+
+
+def test_many_corrections_are_made_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lateness, "EMISSIONS_PER_BLOCK", 3)
+    df = spark.createDataFrame([("a", 1, None)] * 2 + [("a", 1, 5)] * 7 + [("b", 1, 6)] * 4 + [("c", 1, 7)], "k string, ts long, wm long")
+    got = sorted((r.k, r.emission, r["count"]) for r in lateness.lateness_emissions(df, ["k"], ["ts"], F.lit(0), 5).collect())
+    assert got == [("a", i + 1, i + 2) for i in range(8)] + [("b", i, i) for i in range(1, 5)]
