@@ -92,7 +92,7 @@ def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float
                     "count"))
 
 
-def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float, ts_col: str = "ts",
+def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float | Column, ts_col: str = "ts",
                          wm_col: str = "wm", before: DataFrame | None = None) -> DataFrame:
     """Sessions per key as a stream closes them: keys, ``session_start``, ``session_end`` and ``count``.
 
@@ -102,7 +102,8 @@ def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float,
     reaches back over the seconds from ``max(ts - gap, wm - gap + 1)`` on, and a
     session ends at each second that no later one reaches back to.  Two scans
     over the seconds, latest first, find these ends; neither sorts a whole key
-    in one task.  ``width`` is the scan's bucket width in seconds.
+    in one task.  ``width`` is the scan's bucket width in seconds, or the bucket
+    itself, of the negated seconds in ``_back``.
 
     ``before`` holds sessions of earlier rows that are still open, as returned
     here.  Each counts as its first and its last second, the last one reaching
@@ -118,7 +119,7 @@ def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float,
                 for at, n, to in ((first, F.lit(0), first - gap), (last, F.col("count"), first))]
         d = (d.unionByName(before.select(*keys, F.inline(F.array(*ends))))
              .groupBy(*keys, "_back").agg(F.sum("_rows").alias("_rows"), F.min("_reach").alias("_reach")))
-    bucket = F.floor(F.col("_back") / F.lit(max(1, int(width))))
+    bucket = width if isinstance(width, Column) else F.floor(F.col("_back") / F.lit(max(1, int(width))))
     d = running(d, keys, ["_back"], bucket, [Running("min", "_reach", "_reached", before=True)])
     ends = F.when(F.col("_reached").isNull() | (F.col("_reached") > -F.col("_back")), -F.col("_back"))
     d = running(d.withColumn("_end", ends), keys, ["_back"], bucket, [Running("min", "_end", "_last")])

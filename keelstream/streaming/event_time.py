@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators.rolling import running_count_max
-from keelstream.operators.scan import bucket_seconds, seconds_bucket
+from keelstream.operators.scan import bucket_seconds, busy_key_bucket, seconds_bucket, shared_buckets
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.operators.windows import watermarked_sessions
 from keelstream.sinks.store import AppendTable
-from keelstream.streaming.follow import batch_bucket, follow_topic
+from keelstream.streaming.follow import follow_topic
 from keelstream.streaming.sensors import FEED, IDENTITY, READING, typed_readings
 
 SESSION = "id string, session_start timestamp, session_end timestamp, count bigint, closed boolean"
@@ -31,8 +31,11 @@ Step = Callable[[DataFrame, int, int], None]
 
 
 def follow_event_time(spark: SparkSession, inbox: str, root: str, steps: list[Step], delay: int = 2, max_files: int | None = None) -> None:
-    """Call each step with every micro-batch's readings; the watermark goes on where the last batch left it."""
-    clock = AppendTable(spark, f"{root}/clock")
+    """Call each step with every micro-batch's readings; the watermark goes on where the last batch left it.
+
+    Readings are written with their watermark, so the steps read them instead of working it out again.
+    """
+    clock, marked = AppendTable(spark, f"{root}/clock"), AppendTable(spark, f"{root}/marked")
 
     def handle(messages: DataFrame, batch_id: int) -> None:
         readings = typed_readings(messages, root, batch_id)
@@ -41,22 +44,30 @@ def follow_event_time(spark: SparkSession, inbox: str, root: str, steps: list[St
         clock.append(spark.createDataFrame([(latest,)], "ts bigint").coalesce(1), batch_id)
         if latest is None:
             return
-        timed = with_watermark_column(readings, batch_bucket(readings), "ts", delay)
+        bucket, tasks = shared_buckets(readings)
+        timed = with_watermark_column(readings, bucket, "ts", delay, tasks=tasks)
         if seen is not None:
             timed = timed.withColumn("wm", F.greatest("wm", F.lit(seen - delay)))
+        marked.append(timed, batch_id)
+        timed = marked.read_batch(batch_id, READING + ", wm bigint")
         for step in steps:
             step(timed, latest - delay, batch_id)
 
     follow_topic(spark, inbox, FEED, IDENTITY, root, handle, max_files)
 
 
+def _busy_bucket(timed: DataFrame, seconds: str) -> Column:
+    """Scan buckets of the column ``seconds`` for the batch's busy sensors; any other sensor is one bucket."""
+    return busy_key_bucket(seconds_bucket(seconds, bucket_seconds(timed, "ts", seconds=True)), "id", timed)
+
+
 def sessions_step(spark: SparkSession, root: str, gap: int) -> Step:
     """Merge the batch's readings into the open sessions; those that the watermark has reached are closed."""
     sessions = AppendTable(spark, f"{root}/sessions")
 
     def step(timed: DataFrame, watermark: int, batch_id: int) -> None:
         before = sessions.read_previous(batch_id, SESSION).where("not closed").drop("closed")
-        found = watermarked_sessions(timed, ["id"], gap, bucket_seconds(timed, "arrival"), before=before)
+        found = watermarked_sessions(timed, ["id"], gap, _busy_bucket(timed, "_back"), before=before)
         sessions.append(found.withColumn("closed", F.unix_seconds("session_end") <= watermark), batch_id)
 
     return step
@@ -70,8 +81,7 @@ def totals_step(spark: SparkSession, root: str) -> Step:
         held = rows.read_previous(batch_id, TOTAL).where("not closed").drop("cnt", "max_temp", "closed")
         done = totals.read_previous(batch_id, "id string, done bigint, top double")
         kept = held.unionByName(timed.where("wm is null or ts > wm").drop("wm"))
-        bucket = seconds_bucket("ts", max(1.0, bucket_seconds(kept, "ts", seconds=True)))
-        counted = running_count_max(kept, ["id"], ["ts"], bucket, "temp", peers=True).join(done, "id", "left")
+        counted = running_count_max(kept, ["id"], ["ts"], _busy_bucket(timed, "ts"), "temp", peers=True).join(done, "id", "left")
         rows.append(counted.select(*held.columns, (F.col("cnt") + F.coalesce("done", F.lit(0))).alias("cnt"),
                                    F.greatest("max_temp", "top").alias("max_temp"), (F.col("ts") <= watermark).alias("closed")), batch_id)
         new = rows.read_batch(batch_id, TOTAL).where("closed").select("id", "cnt", "max_temp")

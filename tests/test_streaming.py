@@ -208,3 +208,18 @@ def test_delayed_timer_stream_matches_batch_up_to_the_watermark(spark, base):
     assert sorted(r for r in got if r[0] == "row") == sorted(r for r in want if r[0] == "row")
     timers = [r for r in got if r[0] == "timer"]
     assert timers and len(timers) == len(set(timers)) and set(timers) <= set(r for r in want if r[0] == "timer")
+
+
+def test_event_time_steps_read_the_watermark(spark, tmp_path):
+    """Each step gets readings with their watermark from a table, not a scan to run again."""
+    # Lines made up for the test.
+    lines = spark.range(6).selectExpr("0 AS slot", "id AS msg_offset", "timestamp_seconds(id) AS arrival", "'a' AS msg_key", "concat('a,', id * 3, ',1.5') AS line")
+    lines.selectExpr("int(slot) AS slot", "msg_offset", "arrival", "msg_key", "line").write.parquet(f"{tmp_path}/inbox/part=1")
+    seen = []
+
+    def step(timed, watermark, batch_id):
+        plan = timed._jdf.queryExecution().executedPlan().toString()
+        seen.append((watermark, "Window" in plan, sorted((r.ts, r.wm) for r in timed.where("wm is not null").collect())))
+
+    event_time.follow_event_time(spark, f"{tmp_path}/inbox/*", f"{tmp_path}/job", [step])
+    assert seen == [(13, False, [(3 * i, 3 * i - 5) for i in range(1, 6)])]
