readings_analytics_landed: find each sensor's history in one shuffle

Symptom: the query shuffled 1,126 MB for 5 million readings, most of it to work out the same running totals again.
Evidence: Spark's event log showed each scan per sensor reading and shuffling its rows again for carries that only sensors split into buckets need, then again for windows and sessions.
Fix: sensors in one bucket need no carry, further scans use the rows where the first one put them, and window and session counts are found there too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2603 -> 1611 s, shuffle 12.28 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 1.73 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 14945 -> 8953 s, shuffle 74.91 -> 46.38 GB, spill 19.73 -> 10.33 GB, read 22.33 -> 14.16 GB, longest task 126 -> 103 s, peak JVM execution memory of a task 1804 -> 1804 MB; with hot keys, at 1 GB of input CPU 2306 -> 1671 s, shuffle 12.28 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 1.73 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelstream.operators.scan import Running, bucket_seconds, busy_key_bucket, running, seconds_bucket
+from keelstream.operators.scan import PLACE, Running, bucket_seconds, busy_key_bucket, running, seconds_bucket
 from keelstream.operators.windows import accepted_windows
 from keelstream.plans.landing import readings_landing_job
 from keelstream.session import work_path, written
@@ -21,20 +23,27 @@ def with_sensor_history(readings: DataFrame, seconds: DataFrame, size: int = 5,
     """Each reading with its sensor's totals up to its ts, in its window of ``size`` s and in its session.
 
     ``seconds`` are the readings ``per_second``. A session goes on while neighbouring ts differ by at most ``gap`` seconds.
+    The seconds are shuffled once, by sensor and, for busy sensors, by blocks of time; all results are found where they then are.
     """
-    bucket = busy_key_bucket(seconds_bucket("ts", bucket_seconds(seconds, "ts", seconds=True)), "id", seconds)
-    best = F.struct(F.col("top").alias("temp"), (-F.col("ts")).alias("back"))
-    s = running(seconds, ["id"], ["ts"], bucket, [
-        Running("sum", "n", "cnt"), Running("max", best, "_best"), Running("max", "ts", "_previous", before=True)])
-    starts = F.when(F.col("_previous").isNull() | (F.col("ts") - F.col("_previous") > gap), F.col("ts"))
-    s = running(s.withColumn("_starts", starts), ["id"], ["ts"], bucket, [Running("max", "_starts", "_session")])
-    s = s.withColumn("_window", F.floor(F.col("ts") / size) * size)
-    in_window = s.groupBy("id", "_window").agg(F.sum("n").alias("window_cnt"), F.max("top").alias("window_max"))
-    in_session = s.groupBy("id", "_session").agg(F.sum("n").alias("session_cnt"))
-    s = s.join(in_window, ["id", "_window"]).join(in_session, ["id", "_session"])
+    # Blocks of whole windows, so that none is cut.
+    width = size * math.ceil(bucket_seconds(seconds, "ts", seconds=True) / size)
+    block = busy_key_bucket(seconds_bucket("ts", width), "id", seconds)
+    # By window and then ts is the order of ts, and the windows' sums need no other.
+    order, ts = ["_window", "ts"], F.col("ts")
+    best = F.struct(F.col("top").alias("temp"), (-ts).alias("back"))
+    s = running(seconds.withColumn("_window", F.floor(ts / size) * size), ["id"], order, block, [
+        Running("sum", "n", "cnt"), Running("max", best, "_best"), Running("max", "ts", "_previous", before=True)], keep_place=True)
+    in_window = Window.partitionBy(*PLACE, "_window")
+    s = s.withColumns({"window_cnt": F.sum("n").over(in_window), "window_max": F.max("top").over(in_window)})
+    # A session's first second, with the number of readings before it.
+    starts = F.when(F.col("_previous").isNull() | (ts - F.col("_previous") > gap), F.struct("ts", (F.col("cnt") - F.col("n")).alias("earlier")))
+    s = running(s.withColumn("_starts", starts), ["id"], order, block, [Running("max", "_starts", "_session")], keep_place=True)
+    # It ends where the next one starts, or with the sensor's last reading.
+    s = running(s, ["id"], [-ts], block, [Running("min", "_starts.earlier", "_until", before=True), Running("max", "cnt", "_all")], falling=True)
     s = s.select("id", "ts", "cnt", F.col("_best.temp").alias("max_temp"), (-F.col("_best.back")).alias("max_ts"),
                  F.timestamp_seconds("_window").alias("window_start"), "window_cnt", "window_max",
-                 F.timestamp_seconds("_session").alias("session_start"), "session_cnt")
+                 F.timestamp_seconds("_session.ts").alias("session_start"),
+                 (F.coalesce("_until", "_all") - F.col("_session.earlier")).alias("session_cnt"))
     return readings.join(s, ["id", "ts"])
 
 
@@ -47,7 +56,8 @@ def readings_analytics_job(spark: SparkSession, base_dir: str, path: str | None
     readings = readings_landing_job(spark, base_dir, root, batch_id)
     seconds = written(per_second(readings), "seconds")
     sliding = (accepted_windows(seconds, 5, 2, wm_col=None)
-               .groupBy("id", "window_start", "window_end").agg(F.sum("n").alias("count"), F.max("top").alias("max_temp")))
+               .groupBy("id", "window_start").agg(F.sum("n").alias("count"), F.max("top").alias("max_temp"))
+               .select("id", "window_start", (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"), "count", "max_temp"))
     AppendTable(spark, f"{root}/sliding_windows").append(sliding, batch_id)
     return with_sensor_history(readings, seconds).select(
         "source", "src_ref", "id", "ts", "temp", "cnt", "max_temp", "max_ts", "window_start", "window_cnt", "window_max",

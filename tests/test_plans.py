@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from keelstream.plans import landing, sensors, user_functions, words
+from keelstream.plans import analytics, landing, sensors, user_functions, words
 
 
 def plan(df) -> str:
@@ -46,3 +46,10 @@ def test_corrections_need_no_second_scan(spark, data_dir):
 def test_top_n_limits_before_shuffle(spark, data_dir):
     text = plan(sensors.top_n_per_key_job(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_sensor_history_shuffles_seconds_once(spark):
+    """One shuffle puts the seconds by sensor, two join them to the readings."""
+    readings = spark.range(200).selectExpr("concat('s', id % 9) AS id", "id AS ts", "double(id) AS temp")
+    text = plan(analytics.with_sensor_history(readings, spark.range(200).selectExpr("concat('s', id % 9) AS id", "id AS ts", "1L AS n", "double(id) AS top")))
+    assert text.count("Exchange hashpartitioning") <= 3

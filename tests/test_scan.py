@@ -58,6 +58,21 @@ def test_peer_frame_matches_range_window(spark, vals, width):
     assert sorted((r.seq, r.n, r.mx) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+@settings(max_examples=6, deadline=None)
+@given(data=rows, width=st.integers(1, 7), fanout=st.sampled_from([1, 3]))
+def test_scans_in_one_place_go_either_way(spark, data, width, fanout):
+    """The second scan takes its buckets from the first, latest row first."""
+    df = spark.createDataFrame([(i, k, float(v)) for i, (k, v) in enumerate(data)], "seq long, k string, v double")
+    bucket = F.floor(F.col("seq") / width)
+    first = running(df, ["k"], ["seq"], bucket, [Running("sum", "v", "s")], fanout=fanout, keep_place=True)
+    got = running(first, ["k"], [-F.col("seq")], bucket, [Running("max", "s", "later", before=True), Running("prev", "v", "next")],
+                  fanout=fanout, falling=True)
+    w = Window.partitionBy("k").orderBy("seq")
+    want = df.withColumn("s", F.sum("v").over(w)).select(
+        "seq", "k", "v", "s", F.max("s").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("later"), F.lead("v").over(w).alias("next"))
+    assert sorted(got.select(want.columns).collect(), key=lambda r: r.seq) == sorted(want.collect(), key=lambda r: r.seq)
+
+
 def replayed_sessions(readings: list[tuple[str, int]], gap: int) -> list[tuple]:
     """Sessions one reading at a time: drop late ones, join open neighbours, else open a new session."""
     sessions: list[dict] = []
