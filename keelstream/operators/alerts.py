sensor_report: estimate busy sensors once and write repeated rises once

Symptom: the report read 85.5 million rows to report on 4 million readings.
Evidence: Spark's event log showed bucket widths and busy sensors estimated twice, the rises behind long no-drop alerts joined four times, and rows shuffled again for the second scan of sessions and alerts.
Fix: estimate both once, write those rises before they are scanned, and run the second scan where the first one put the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3089 -> 1873 s, shuffle 8.04 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 8.91 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1015 -> 638 MB; at 6 GB of input CPU 16877 -> 9491 s, shuffle 51.99 -> 43.70 GB, spill 8.65 -> 5.79 GB, read 60.46 -> 61.97 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 1292 -> 872 MB; with hot keys, at 1 GB of input CPU 2570 -> 1889 s, shuffle 8.04 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 8.91 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1015 -> 638 MB.

@@ -63,7 +63,7 @@ def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     """
     wait = int(round(duration_seconds * 1_000_000))
     prev = running(df.select(*keys, *order, *([clock] if clock not in order else []), value),
-                   keys, order, bucket, [Running("prev", value, "_prev")])
+                   keys, order, bucket, [Running("prev", value, "_prev")], keep_place=True)
     if state is not None:
         prev = (prev.join(state.select(*keys, F.col("last").alias("_last")), keys, "left")
                 .withColumn("_prev", F.coalesce("_prev", "_last")).drop("_last"))
@@ -84,7 +84,8 @@ def no_drop_alerts(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     lasting = segments.where(F.col("_last") >= F.col("_t") + wait)
     if not lasting.isEmpty():
         among = moves.where("_rise").join(lasting.select(*SEGMENT), SEGMENT, "left_semi").select(*SEGMENT, "_t").distinct()
-        chains = _armed(lasting.select(*SEGMENT, "_t", "_fall"), written(_next_rises(among, wait), "jumps"))
+        # The jump table's scan goes over these rises several times.
+        chains = _armed(lasting.select(*SEGMENT, "_t", "_fall"), written(_next_rises(written(among, "rises"), wait), "jumps"))
         armed = segments.where(F.col("_last") < F.col("_t") + wait).select(*SEGMENT, "_t", "_fall").unionByName(chains)
     fire = F.col("_t") + wait
     return armed.where(F.col("_fall").isNull() | (fire <= F.col("_fall"))).select(

@@ -81,7 +81,7 @@ def sessions(df: DataFrame, keys: list[str], time_us: Column, gap_seconds: float
         held = before.select(*keys, (F.unix_micros("session_end") - gap_us).alias("_t"), F.unix_micros("session_start").alias("_from"),
                              F.col("count").alias("_rows"))
         d = d.unionByName(held, allowMissingColumns=True)
-    d = running(d, keys, order, bucket, [Running("max", "_t", "_prev", before=True)])
+    d = running(d, keys, order, bucket, [Running("max", "_t", "_prev", before=True)], keep_place=True)
     starts = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), F.col("_t"))
     d = running(d.withColumn("_start", starts), keys, order, bucket, [Running("max", "_start", "_session")])
     return (d.groupBy(*keys, "_session")

@@ -49,15 +49,15 @@ def bucket_width(spark: SparkSession, base_dir: str, table: str, col: str = "arr
     return bucket_seconds(read_table(spark, base_dir, table), col)
 
 
-def micros_bucket(spark: SparkSession, base_dir: str, table: str, col: str) -> Column:
-    """Buckets of a column holding epoch microseconds, sized from the table's arrival times."""
-    width_us = max(1, int(round(max(1.0, bucket_width(spark, base_dir, table)) * 1_000_000)))
+def micros_bucket(spark: SparkSession, base_dir: str, table: str, col: str, width: float | None = None) -> Column:
+    """Buckets of a column holding epoch microseconds, sized from the table's arrival times, or ``width`` seconds wide."""
+    width_us = max(1, int(round(max(1.0, width or bucket_width(spark, base_dir, table)) * 1_000_000)))
     return F.floor(F.col(col) / F.lit(width_us))
 
 
-def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "arrival") -> Column:
-    """Buckets of ``col`` sized from the raw table's arrival times."""
-    return time_bucket(col, bucket_width(spark, base_dir, table, col))
+def arrival_bucket(spark: SparkSession, base_dir: str, table: str, col: str = "arrival", width: float | None = None) -> Column:
+    """Buckets of ``col`` sized from the raw table's arrival times, or ``width`` seconds wide."""
+    return time_bucket(col, width or bucket_width(spark, base_dir, table, col))
 
 
 def ts_bucket(spark: SparkSession, base_dir: str, table: str = "sensor_feed", col: str = "ts") -> Column:

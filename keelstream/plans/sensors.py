@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators import aggregates, alerts, lateness, rolling, routing, windows
-from keelstream.operators.scan import Running, busy_key_bucket
+from keelstream.operators.scan import Running, busy_key_bucket, busy_keys
 from keelstream.operators.watermark import with_watermark_column
-from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, feed_readings, micros_bucket,
+from keelstream.plans.inputs import (ARRIVAL_ORDER, arrival_bucket, bucket_width, feed_readings, micros_bucket,
                                      sensor_bucket, timed_readings, ts_bucket)
 from keelstream.session import work_path
 from keelstream.sinks.store import AppendTable, valid_rows
@@ -25,8 +25,8 @@ from keelstream.streaming.event_time import run_sessions
 IDENTITY = ["slot", "msg_offset"]
 
 
-def _bucket(spark: SparkSession, base_dir: str):
-    return arrival_bucket(spark, base_dir, "sensor_feed")
+def _bucket(spark: SparkSession, base_dir: str, width: float | None = None):
+    return arrival_bucket(spark, base_dir, "sensor_feed", width=width)
 
 
 def _sensor_bucket(spark: SparkSession, base_dir: str):
@@ -295,9 +295,10 @@ def sensor_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Lines are parsed once, and bad ones set aside. The counts of the four other results come together in one pass.
     """
-    r, clock = landed_readings(spark, base_dir), _bucket(spark, base_dir)
-    bucket = busy_key_bucket(clock, "id", r)
-    by_second = busy_key_bucket(micros_bucket(spark, base_dir, "sensor_feed", "_t"), "id", r)
+    r, width = landed_readings(spark, base_dir), bucket_width(spark, base_dir, "sensor_feed")
+    clock, busy = _bucket(spark, base_dir, width), busy_keys("id", r)
+    bucket = busy_key_bucket(clock, "id", r, busy=busy)
+    by_second = busy_key_bucket(micros_bucket(spark, base_dir, "sensor_feed", "_t", width), "id", r, busy=busy)
     found = {
         "jumps": rolling.jump_alerts(r, ["id"], ARRIVAL_ORDER, bucket),
         "no_drops": alerts.no_drop_alerts(r, ["id"], ARRIVAL_ORDER, bucket, "arrival", 10.0),

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from keelstream.operators.scan import WHOLE_KEY
+from keelstream.operators.windows import sessions
 from keelstream.plans import analytics, landing, sensors, user_functions, words
 
 
@@ -53,3 +57,10 @@ def test_sensor_history_shuffles_seconds_once(spark):
     readings = spark.range(200).selectExpr("concat('s', id % 9) AS id", "id AS ts", "double(id) AS temp")
     text = plan(analytics.with_sensor_history(readings, spark.range(200).selectExpr("concat('s', id % 9) AS id", "id AS ts", "1L AS n", "double(id) AS top")))
     assert text.count("Exchange hashpartitioning") <= 3
+
+
+def test_sessions_shuffle_rows_once(spark):
+    """Both scans find a sensor's rows in one place; only the sessions are shuffled after that."""
+    rows = spark.range(200).selectExpr("concat('s', id % 9) AS id", "id AS ts")
+    text = plan(sessions(rows, ["id"], F.col("ts") * 1_000_000, 5, F.lit(WHOLE_KEY)))
+    assert text.count("Exchange hashpartitioning") == 2
