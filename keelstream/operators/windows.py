@@ -112,15 +112,15 @@ def watermarked_sessions(df: DataFrame, keys: list[str], gap: int, width: float
     ts, wm = F.col(ts_col), F.col(wm_col)
     reach = F.greatest(ts - F.lit(gap), wm - F.lit(gap - 1))
     d = (df.where(wm.isNull() | (ts + F.lit(gap) > wm))
-         .groupBy(*keys, (-ts).alias("_back")).agg(F.count(F.lit(1)).alias("_rows"), F.min(reach).alias("_reach")))
+         .select(*keys, (-ts).alias("_back"), F.lit(1).cast("long").alias("_rows"), reach.alias("_reach")))
     if before is not None:
         first, last = F.unix_seconds("session_start"), F.unix_seconds("session_end") - gap
         ends = [F.struct((-at).alias("_back"), n.cast("long").alias("_rows"), to.alias("_reach"))
                 for at, n, to in ((first, F.lit(0), first - gap), (last, F.col("count"), first))]
-        d = (d.unionByName(before.select(*keys, F.inline(F.array(*ends))))
-             .groupBy(*keys, "_back").agg(F.sum("_rows").alias("_rows"), F.min("_reach").alias("_reach")))
+        d = d.unionByName(before.select(*keys, F.inline(F.array(*ends))))
+    d = d.groupBy(*keys, "_back").agg(F.sum("_rows").alias("_rows"), F.min("_reach").alias("_reach"))
     bucket = width if isinstance(width, Column) else F.floor(F.col("_back") / F.lit(max(1, int(width))))
-    d = running(d, keys, ["_back"], bucket, [Running("min", "_reach", "_reached", before=True)])
+    d = running(d, keys, ["_back"], bucket, [Running("min", "_reach", "_reached", before=True)], keep_place=True)
     ends = F.when(F.col("_reached").isNull() | (F.col("_reached") > -F.col("_back")), -F.col("_back"))
     d = running(d.withColumn("_end", ends), keys, ["_back"], bucket, [Running("min", "_end", "_last")])
     return (d.groupBy(*keys, "_last").agg(F.max("_back").alias("_first"), F.sum("_rows").alias("count"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.operators.rolling import running_count_max
-from keelstream.operators.scan import bucket_seconds, busy_key_bucket, seconds_bucket, shared_buckets
+from keelstream.operators.scan import WHOLE_KEY, bucket_seconds, busy_key_bucket, busy_keys, seconds_bucket, shared_buckets
 from keelstream.operators.watermark import with_watermark_column
 from keelstream.operators.windows import watermarked_sessions
 from keelstream.sinks.store import AppendTable
@@ -56,18 +56,21 @@ def follow_event_time(spark: SparkSession, inbox: str, root: str, steps: list[St
     follow_topic(spark, inbox, FEED, IDENTITY, root, handle, max_files)
 
 
-def _busy_bucket(timed: DataFrame, seconds: str) -> Column:
-    """Scan buckets of the column ``seconds`` for the batch's busy sensors; any other sensor is one bucket."""
-    return busy_key_bucket(seconds_bucket(seconds, bucket_seconds(timed, "ts", seconds=True)), "id", timed)
+def _busy_bucket(timed: DataFrame, seconds: str, busy: list | None) -> Column:
+    """Scan buckets of the column ``seconds`` for the batch's ``busy`` sensors; any other sensor is one bucket."""
+    busy = busy_keys("id", timed) if busy is None else busy
+    if not busy:
+        return F.lit(WHOLE_KEY)
+    return busy_key_bucket(seconds_bucket(seconds, bucket_seconds(timed, "ts", seconds=True)), "id", timed, busy=busy)
 
 
 def sessions_step(spark: SparkSession, root: str, gap: int) -> Step:
     """Merge the batch's readings into the open sessions; those that the watermark has reached are closed."""
     sessions = AppendTable(spark, f"{root}/sessions")
 
-    def step(timed: DataFrame, watermark: int, batch_id: int) -> None:
+    def step(timed: DataFrame, watermark: int, batch_id: int, busy: list | None = None) -> None:
         before = sessions.read_previous(batch_id, SESSION).where("not closed").drop("closed")
-        found = watermarked_sessions(timed, ["id"], gap, _busy_bucket(timed, "_back"), before=before)
+        found = watermarked_sessions(timed, ["id"], gap, _busy_bucket(timed, "_back", busy), before=before)
         sessions.append(found.withColumn("closed", F.unix_seconds("session_end") <= watermark), batch_id)
 
     return step
@@ -77,11 +80,11 @@ def totals_step(spark: SparkSession, root: str) -> Step:
     """Count each sensor's readings and their maximum in event-time order; those up to the watermark are closed."""
     rows, totals = AppendTable(spark, f"{root}/rows"), AppendTable(spark, f"{root}/totals")
 
-    def step(timed: DataFrame, watermark: int, batch_id: int) -> None:
+    def step(timed: DataFrame, watermark: int, batch_id: int, busy: list | None = None) -> None:
         held = rows.read_previous(batch_id, TOTAL).where("not closed").drop("cnt", "max_temp", "closed")
         done = totals.read_previous(batch_id, "id string, done bigint, top double")
         kept = held.unionByName(timed.where("wm is null or ts > wm").drop("wm"))
-        counted = running_count_max(kept, ["id"], ["ts"], _busy_bucket(timed, "ts"), "temp", peers=True).join(done, "id", "left")
+        counted = running_count_max(kept, ["id"], ["ts"], _busy_bucket(timed, "ts", busy), "temp", peers=True).join(done, "id", "left")
         rows.append(counted.select(*held.columns, (F.col("cnt") + F.coalesce("done", F.lit(0))).alias("cnt"),
                                    F.greatest("max_temp", "top").alias("max_temp"), (F.col("ts") <= watermark).alias("closed")), batch_id)
         new = rows.read_batch(batch_id, TOTAL).where("closed").select("id", "cnt", "max_temp")
@@ -92,7 +95,14 @@ def totals_step(spark: SparkSession, root: str) -> Step:
 
 def run_event_time_results(spark: SparkSession, inbox: str, root: str, max_files: int | None = None, gap: int = 5, delay: int = 2) -> DataFrame:
     """Each sensor's sessions and running totals, each given out once, when the watermark has passed it."""
-    follow_event_time(spark, inbox, root, [sessions_step(spark, root, gap), totals_step(spark, root)], delay, max_files)
+    steps = [sessions_step(spark, root, gap), totals_step(spark, root)]
+
+    def both(timed: DataFrame, watermark: int, batch_id: int) -> None:
+        busy = busy_keys("id", timed)
+        for step in steps:
+            step(timed, watermark, batch_id, busy)
+
+    follow_event_time(spark, inbox, root, [both], delay, max_files)
     sessions = AppendTable(spark, f"{root}/sessions").read(SESSION).where("closed").withColumn("kind", F.lit("session"))
     totals = AppendTable(spark, f"{root}/rows").read(TOTAL).where("closed").withColumn("kind", F.lit("total")).withColumnRenamed("cnt", "count")
     return sessions.unionByName(totals, allowMissingColumns=True).select(*[c.split()[0] for c in RESULT.split(", ")])

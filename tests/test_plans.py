@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from keelstream.operators.scan import WHOLE_KEY
-from keelstream.operators.windows import sessions
+from keelstream.operators.windows import sessions, watermarked_sessions
 from keelstream.plans import analytics, landing, sensors, user_functions, words
 
 
@@ -64,3 +64,11 @@ def test_sessions_shuffle_rows_once(spark):
     rows = spark.range(200).selectExpr("concat('s', id % 9) AS id", "id AS ts")
     text = plan(sessions(rows, ["id"], F.col("ts") * 1_000_000, 5, F.lit(WHOLE_KEY)))
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_sessions_are_merged_with_open_ones_in_one_aggregate(spark):
+    """Rows are shuffled to be counted per second and to be scanned, then the sessions are."""
+    rows = spark.range(200).selectExpr("concat('s', id % 9) AS id", "id AS ts", "id - 2 AS wm")
+    held = spark.range(3).selectExpr("concat('s', id) AS id", "timestamp_seconds(0) AS session_start", "timestamp_seconds(9) AS session_end", "2L AS count")
+    text = plan(watermarked_sessions(rows, ["id"], 5, F.lit(WHOLE_KEY), before=held))
+    assert text.count("Exchange hashpartitioning") == 3
